@@ -1,0 +1,113 @@
+"""Numbering and window functions give the plain answers when their work is cut between tasks."""
+
+from collections import defaultdict
+from random import Random
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from tests.awkward import awkward_tables
+from tests.builders import rows_of, sheet, staged, write_tables
+from tests.compare import assert_matches_sql
+from tidygrid.catalog import all_queries
+from tidygrid.operators import windows
+from tidygrid.operators.numbering import SLICE, number_rows, sorted_slices
+from tidygrid.sources.scratch import Scratch
+
+pytestmark = pytest.mark.usefixtures("many_partitions")
+
+
+@pytest.fixture
+def lopsided(spark):
+    """Rows whose key is null for a third and 'hot' for another third."""
+    random = Random(1)
+    keys = [random.choice([None, "hot", f"key {random.randrange(300)}"]) for _ in range(3000)]
+    columns = {
+        "key": keys,
+        "seq": random.sample(range(-10**12, 10**12), len(keys)),
+        "value": [random.randrange(5) for _ in keys],
+    }
+    return spark.createDataFrame(pa.table(columns)).repartition(5)
+
+
+def test_slices_are_even_whatever_the_keys(spark, lopsided):
+    sizes = rows_of(sorted_slices(lopsided, ["key", "seq"], Scratch(spark)).groupBy(SLICE).count(), "count")
+    assert len(sizes) == 8
+    assert max(sizes)[0] < 3000 / 5
+
+
+def test_numbers_have_no_gaps_and_continue_from_each_series_start(spark, lopsided):
+    after = {"hot": 2**40, "other": 0, "unused": 7}
+    rows = lopsided.withColumn("key", F.expr("if(key = 'hot', key, 'other')"))
+    numbered = number_rows(
+        rows, "id", series="key", order=["value", "seq"], after=after, scratch=Scratch(spark)
+    )
+    last = dict(after)
+    for key, _, _, number in rows_of(numbered, "key", "value", "seq", "id"):
+        last[key] += 1
+        assert number == last[key]
+    assert sum(last.values()) - sum(after.values()) == 3000
+
+
+def test_only_groups_beyond_a_task_count_as_crowded(lopsided, configure):
+    assert windows.crowded_groups(lopsided, ["key"]) is None
+    configure(windows.GROUP_ROWS_SETTING, "10")
+    crowded = set(rows_of(lopsided.where(windows.crowded_groups(lopsided, ["key"])), "key"))
+    assert {(None,), ("hot",)} <= crowded
+    assert len(crowded) < 20
+
+
+@pytest.mark.parametrize("unsliced_rows", ["10", "1000000"])
+def test_window_functions_match_a_loop_over_each_group(lopsided, configure, unsliced_rows):
+    configure(windows.GROUP_ROWS_SETTING, unsliced_rows)
+    result = windows.with_window_columns(
+        lopsided,
+        ["key"],
+        ["seq"],
+        before=windows.previous("value"),
+        after=windows.following("value"),
+        place=windows.position(),
+        size=windows.group_size(),
+        least=windows.overall(F.min, "seq"),
+    )
+    groups = defaultdict(list)
+    for row in rows_of(lopsided):
+        groups[row[0]].append(row)
+    expected = []
+    for rows in groups.values():
+        values = [None, *(row[2] for row in rows), None]
+        expected += [
+            (*row, values[place - 1], values[place + 1], place, len(rows), rows[0][1])
+            for place, row in enumerate(rows, 1)
+        ]
+    assert rows_of(result) == expected
+
+
+@pytest.fixture(scope="module")
+def hot_data(tmp_path_factory):
+    """The awkward tables, with half of the files, staged rows and facts in a single group."""
+    random = Random(2)
+    tables = awkward_tables()
+    for number in range(1000, 1120):
+        grid = {2: ["Año", "Solar"], 3: [2020, random.choice([1, 1, 1, 2])]}
+        tables["sheet_cells"] += sheet("generation", grid, file_seq=number)
+    tables["staged_rows"] += [staged(10_000 + no, random.choice([1, 1, 1, 2])) for no in range(800)] * 2
+    for name in ("fact_generacion_electrica", "fact_ventas_energia"):
+        tables[name] += [
+            (10_000 + no, 1, 0, 0, 1, staged(0, random.choice([0, 4, 4, 5, 90]))["medida"])
+            for no in range(700)
+        ]
+    return write_tables(tmp_path_factory.mktemp("hot"), **tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["revision_history", "edition_changes", "duplicate_workbooks", "unique_grain", "sales_outliers"],
+)
+def test_queries_slice_a_hot_group_and_stay_exact(spark, configure, hot_data, name):
+    configure(windows.GROUP_ROWS_SETTING, "60")
+    query = all_queries()[name]
+    result = query(spark, hot_data)
+    assert SLICE in result._jdf.queryExecution().optimizedPlan().toString()
+    assert assert_matches_sql(result, query, hot_data) > 0

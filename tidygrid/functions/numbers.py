@@ -80,10 +80,10 @@ def year_number(number: ColumnOrName) -> Column:
 def _decimal_places(number: Column) -> Column:
     """How far behind the point the last digit other than 0 stands, once the exponent is applied."""
     digits = F.regexp_replace(number, r"\.|[eE].*", "")
-    trailing_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
-    written = F.length(F.regexp_extract(number, r"\.(\d*)", 1))
+    last_significant = F.length(F.btrim(F.concat(F.lit("#"), digits), F.lit("0"))) - 1
+    point = F.length(F.regexp_extract(number, r"^[^.eE]*", 0))
     exponent = F.regexp_extract(number, r"[eE](.*)", 1).try_cast("double")
-    return written - trailing_zeros - F.coalesce(exponent, F.lit(0))
+    return last_significant - point - F.coalesce(exponent, F.lit(0))
 
 
 def as_total(value: ColumnOrName) -> Column:

@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 from tidygrid.functions.numbers import number_text, year_number
 from tidygrid.functions.periods import MONTH_NUMBERS
 from tidygrid.functions.text import header_key
-from tidygrid.operators.layouts import LAYOUTS, Layout, MonthLedger, RegionBlocks, per_layout
+from tidygrid.operators.layouts import (
+    LAYOUTS,
+    Layout,
+    MonthLedger,
+    RegionBlocks,
+    per_layout,
+    with_layout_no,
+)
 from tidygrid.operators.readings import with_technology
 
 SHEET = ("file_seq", "sheet_no", "source_id", "layout")
 SHIFTED = "shifted"
 
-# The folded titles of the year and month columns, which mark a header row as technologies do.
-STUB_TITLES = ("ano", "mes")
+# The folded titles of the year and month columns. They mark both their column and the header row.
+YEAR_TITLE = "ano"
+MONTH_TITLE = "mes"
 
 
 def locate_tables(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -35,7 +43,7 @@ def locate_tables(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
         rows.withColumn("header_row", -richest_header.over(Window.partitionBy(*SHEET))["minus_row"])
         .withColumn("first_col", F.explode_outer(per_layout(LAYOUTS, _first_columns)))
         .withColumn("panel", F.explode(per_layout(LAYOUTS, lambda each: F.lit(list(each.panels)))))
-        .groupBy(*SHEET, "header_row", (F.col("first_col") - F.col("panel")).alias("col_shift"))
+        .groupBy(*SHEET, "layout_no", "header_row", F.expr("first_col - panel AS col_shift"))
         .agg(
             F.count("first_col").alias("votes"),
             F.min("row_no").alias("top_row"),
@@ -79,19 +87,21 @@ def _landmark_rows(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per sheet row, the sorted columns of its `years`, `months` and `headers`."""
     on_data_sheet = per_layout(LAYOUTS, lambda each: F.col("sheet_no").isin(*each.sheets))
     keyed = (
-        cells.where(on_data_sheet)
+        with_layout_no(cells, LAYOUTS)
+        .where(on_data_sheet)
         .withColumn("number", number_text("kind", "cell_value"))
         .withColumn("header_key", F.when(F.col("kind") == "text", header_key("cell_value")))
     )
+    key = F.col("header_key")
     landmarks = {
-        "years": year_number("number").isNotNull(),
-        "months": F.col("header_key").isin(*MONTH_NUMBERS),
-        "headers": F.isnotnull("tecnologia") | F.col("header_key").isin(*STUB_TITLES),
+        "years": year_number("number").isNotNull() | (key == YEAR_TITLE),
+        "months": key.isin(*MONTH_NUMBERS, MONTH_TITLE),
+        "headers": F.isnotnull("tecnologia") | key.isin(YEAR_TITLE, MONTH_TITLE),
     }
     return (
         with_technology(keyed, vocabulary)
         .withColumns({name: F.when(test, F.col("col_no")) for name, test in landmarks.items()})
-        .groupBy(*SHEET, "row_no")
+        .groupBy(*SHEET, "layout_no", "row_no")
         .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in landmarks))
     )
 
@@ -101,7 +111,7 @@ def _first_columns(layout: Layout) -> Column:
     match layout:
         case MonthLedger():
             distance = layout.month_column - layout.panels[0]
-            return F.expr(f"transform(slice(months, 1, 1), month -> month - {distance})")
+            return F.expr(f"array(coalesce(get(months, 0) - {distance}, get(years, 0)))")
         case RegionBlocks():
             # A figure can look like a year, but only a year has headers right next to it.
             return F.expr("filter(years, year -> arrays_overlap(headers, array(year + 1, year + 2)))")

@@ -4,17 +4,18 @@ A layout answers questions about cells and gathered rows with column expressions
 merges the answers, so that any mix of layouts is extracted in one pass over the cells. Row rules
 can use these columns besides `cells`:
 
-    own_year   the year in the row's first cell
-    label      that cell's trimmed text
-    last_year  the nearest `own_year` at or above the row
-    mes        what `month` returned
+    own_year    the year in the row's first cell
+    label       that cell's trimmed text
+    last_year   the nearest `own_year` at or above the row
+    mes         what `month` returned
+    has_detail  what the method of that name returned
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidygrid.functions.numbers import is_numeric
@@ -33,9 +34,10 @@ class Layout(ABC):
     """Panels of `width` columns, each with years or labels in its first column.
 
     `header_row` and `total_column` say where a well-formed sheet prints its first header and its
-    row totals. Of two layouts that report the same figure, the higher `precedence` wins.
+    row totals. Of two layouts that report the same figure, the higher `number` wins.
     """
 
+    number: int
     name: str
     subject: str
     width: int
@@ -43,7 +45,6 @@ class Layout(ABC):
     panels: tuple[int, ...] = (1,)
     header_row: int = 2
     total_column: int | None = None
-    precedence: int = 0
     level: str | None = None
 
     @property
@@ -70,6 +71,9 @@ class Layout(ABC):
     def month(self) -> Column | None:
         return None
 
+    def has_detail(self) -> Column | None:
+        return None
+
     def is_header(self) -> Column | None:
         """Whether a row names the technologies of the rows below it."""
         return None
@@ -171,7 +175,7 @@ class MonthLedger(Layout):
 
     def is_measure(self) -> Column:
         column = F.col("col_no")
-        return column.isin(*self.columns) & ((column != self.total_column) | ~self.has_detail())
+        return column.isin(*self.columns) & ((column != self.total_column) | ~F.col("has_detail"))
 
     def system(self) -> Column:
         return _look_up("col_no", {no: system for no, (system, _) in self.columns.items()})
@@ -212,13 +216,21 @@ class RegionBlocks(Layout):
         return F.lit(self.grid)
 
 
-def per_layout(layouts: Sequence[Layout], rule: Callable[[Layout], Column | str | int | None]) -> Column:
-    """For each row, what `rule` gives for the row's layout; null where it gives None."""
-    name = F.col("layout")
+def with_layout_no(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """Add `layout_no`, which is much cheaper to sort and compare than the layout's name."""
+    cases = " ".join(f"WHEN '{layout.name}' THEN {layout.number}" for layout in layouts)
+    return cells.selectExpr("*", f"CASE layout {cases} END AS layout_no")
+
+
+def per_layout(
+    layouts: Sequence[Layout], rule: Callable[[Layout], Column | str | int | None]
+) -> Column:
+    """For each row, what `rule` gives for the layout in its `layout_no`; null for None."""
+    number = F.col("layout_no")
     choice = None
     for layout in layouts:
         if (value := rule(layout)) is not None:
-            choice = (F if choice is None else choice).when(name == layout.name, value)
+            choice = (F if choice is None else choice).when(number == layout.number, value)
     return F.lit(None) if choice is None else choice
 
 
@@ -228,6 +240,7 @@ def _look_up(column: str, names: Mapping[int, str]) -> Column:
 
 
 GENERATION = YearMatrix(
+    number=1,
     name="generation",
     subject=terms.GENERATION,
     width=14,
@@ -236,6 +249,7 @@ GENERATION = YearMatrix(
 )
 
 SALES = MonthLedger(
+    number=2,
     name="sales",
     subject=terms.SALES,
     width=9,
@@ -254,6 +268,7 @@ SALES = MonthLedger(
 )
 
 CAPACITY_BY_SYSTEM = YearMatrix(
+    number=3,
     name="capacity_system",
     subject=terms.CAPACITY,
     width=10,
@@ -265,13 +280,13 @@ CAPACITY_BY_SYSTEM = YearMatrix(
 )
 
 CAPACITY_BY_REGION = RegionBlocks(
+    number=4,
     name="capacity_region",
     subject=terms.CAPACITY,
     width=10,
     panels=(1, 13),
     grid=terms.NATIONAL_GRID,
     level=terms.REGION_LEVEL,
-    precedence=1,
 )
 
 # The four workbooks that every source must deliver.

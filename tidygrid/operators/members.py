@@ -52,15 +52,18 @@ def distinct_members(rows: DataFrame) -> DataFrame:
 def match_members(
     members: DataFrame, tables: Tables, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
-    """Add `member_key`, the folded member, and `member_id`, the stored member that it refers to.
+    """Add the folded `member_key`, and the `member_id` and `stored_spelling` that it refers to.
 
-    Of several stored members that match, the lowest id is meant. The id is null if none does.
+    Of several stored members that match, the lowest id is meant. Both are null if none does.
     """
     stored = (
         union_all(_stored_labels(dimension, tables[dimension.name]) for dimension in dimensions)
         .withColumn("member_key", folded("label"))
         .groupBy("dimension", "member_key")
-        .agg(F.min("member_id").alias("member_id"))
+        .agg(
+            F.min("member_id").alias("member_id"),
+            F.min_by("label", "member_id").alias("stored_spelling"),
+        )
     )
     return (
         members.where(F.col("dimension").isin([dimension.topic for dimension in dimensions]))

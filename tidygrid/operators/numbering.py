@@ -54,3 +54,10 @@ def number_rows(
         .withColumn(name, F.col(SERIAL) + F.col("_shift"))
         .select(*rows.columns, name)
     )
+
+
+def number_all(rows: DataFrame, name: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
+    """`number_rows` with all rows in one series that starts at 1."""
+    together = rows.withColumn("_series", F.lit("all"))
+    options = {"series": "_series", "order": order, "after": {"all": 0}, "scratch": scratch}
+    return number_rows(together, name, **options).drop("_series")

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,71 +17,70 @@ from tidygrid.functions.numbers import (
 )
 from tidygrid.functions.text import header_key, trimmed
 from tidygrid.model.inputs import POSITION
-from tidygrid.operators.layouts import DATA_ROW, LAYOUTS, Layout, per_layout
+from tidygrid.operators.layouts import DATA_ROW, LAYOUTS, Layout, per_layout, with_layout_no
 from tidygrid.operators.reshape import cell_at, fill_down, gather_rows, unpivot_rows
 
 
 def sheet_rows(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """The gathered rows of all panels, each with its `role` and the year and `headers` in force.
+    """The gathered rows of all panels, each with its `role` and the year and headers in force.
 
-    `stub` is the row's first cell. `headers` maps column numbers to a header and its key.
+    `stub` is the row's first cell. `headers` and `header_keys` have one place per panel column.
     """
-    rows = gather_rows(
-        cells.where(reduce(operator.or_, (layout.covers() for layout in layouts)))
-        .withColumn("panel", per_layout(layouts, lambda layout: layout.panel()))
-        .where("panel IS NOT NULL")
-    )
+    each = partial(per_layout, layouts)
+    covered = cells.where(reduce(operator.or_, (layout.covers() for layout in layouts)))
+    placed = with_layout_no(covered, layouts).withColumn("panel", each(lambda it: it.panel()))
+    columns = F.expr(f"sequence(panel, panel + {max(layout.width for layout in layouts) - 1})")
     own_headers = F.when(
-        per_layout(layouts, lambda layout: layout.is_header()).cast("boolean"),
-        F.transform_values("cells", lambda _, cell: _header(cell["cell_value"])),
+        each(lambda it: it.is_header()).cast("boolean"),
+        F.transform(columns, lambda column: cell_at(column)["cell_value"]),
     )
     return (
-        rows.withColumn("stub", cell_at(F.col("panel")))
+        gather_rows(placed.where("panel IS NOT NULL"))
+        .withColumn("stub", cell_at(F.col("panel")))
         .withColumn("stub_number", number_text("stub.kind", "stub.cell_value"))
+        .withColumn("own_year", year_number("stub_number"))
+        .withColumn("headers", own_headers)
+        .withColumn("header_keys", F.transform("headers", header_key))
         .withColumns(
             {
-                "own_year": year_number("stub_number"),
+                "last_year": fill_down("own_year"),
+                "headers": fill_down("headers"),
+                "header_keys": fill_down("header_keys"),
+            }
+        )
+        .withColumns(
+            {
+                "layout": each(lambda it: it.name),
                 "label": F.when(F.col("stub.kind") == "text", trimmed("stub.cell_value")),
+                "mes": each(lambda it: it.month()).cast("int"),
+                "has_detail": each(lambda it: it.has_detail()).cast("boolean"),
             }
         )
-        .withColumn("headers", own_headers)
-        .withColumns({"last_year": fill_down("own_year"), "headers": fill_down("headers")})
-        .withColumn("mes", per_layout(layouts, lambda layout: layout.month()).cast("int"))
-        .withColumn("role", per_layout(layouts, lambda layout: layout.role()))
+        .withColumn("role", each(lambda it: it.role()))
     )
 
 
-def _header(value: Column) -> Column:
-    return F.struct(value.alias("header"), header_key(value).alias("header_key"))
-
-
 def measure_cells(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Every non-blank cell that stands where a figure belongs, numeric or not."""
-    rows = (
-        sheet_rows(cells, layouts)
-        .where(F.col("role") == DATA_ROW)
-        .withColumns(
-            {
-                "subject": per_layout(layouts, lambda layout: layout.subject),
-                "fecha": per_layout(layouts, lambda layout: layout.period()),
-                "region": per_layout(layouts, lambda layout: layout.region()).cast("string"),
-                "nivel_geografico": per_layout(layouts, lambda layout: layout.level).cast("string"),
-            }
-        )
-    )
-    header = F.try_element_at("headers", "col_no")
+    each = partial(per_layout, layouts)
+    about_row = {
+        "subject": each(lambda it: it.subject),
+        "fecha": each(lambda it: it.period()),
+        "region": each(lambda it: it.region()).cast("string"),
+        "nivel_geografico": each(lambda it: it.level).cast("string"),
+    }
+    rows = sheet_rows(cells, layouts).where(F.col("role") == DATA_ROW).withColumns(about_row)
     return (
         unpivot_rows(rows)
-        .where(per_layout(layouts, lambda layout: layout.is_measure()))
+        .where(each(lambda it: it.is_measure()))
         .select(
             *POSITION,
-            *("panel", "source_id", "layout", "subject", "fecha", "region", "nivel_geografico"),
-            per_layout(layouts, lambda layout: layout.system()).alias("sistema"),
-            per_layout(layouts, lambda layout: layout.client()).cast("string").alias("client"),
-            header["header"].alias("header"),
-            header["header_key"].alias("header_key"),
-            "kind",
-            "cell_value",
+            *("panel", "source_id", "layout", "layout_no", "kind", "cell_value"),
+            *about_row,
+            each(lambda it: it.system()).alias("sistema"),
+            each(lambda it: it.client()).cast("string").alias("client"),
+            F.expr("get(headers, col_no - panel) AS header"),
+            F.expr("get(header_keys, col_no - panel) AS header_key"),
         )
     )
 
@@ -120,7 +119,6 @@ def extract_readings(
     )
 
 
-def extraction_order(layouts: Sequence[Layout] = LAYOUTS) -> Column:
+def extraction_order() -> Column:
     """A reading's place among those of its source: later editions and lower rows come later."""
-    precedence = per_layout(layouts, lambda layout: layout.precedence).alias("precedence")
-    return F.struct(precedence, "file_seq", "sheet_no", "panel", "row_no", "col_no")
+    return F.struct("layout_no", "file_seq", "sheet_no", "panel", "row_no", "col_no")

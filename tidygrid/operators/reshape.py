@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidygrid.functions import ColumnOrName
 
 # A table on a sheet. Tables that stand side by side are told apart by their first column.
-PANEL = ("file_seq", "sheet_no", "panel", "source_id", "layout")
+PANEL = ("file_seq", "sheet_no", "panel", "source_id", "layout_no")
 
 
 def panel_of(first_columns: Sequence[int], width: int) -> Column:
@@ -24,21 +24,20 @@ def panel_of(first_columns: Sequence[int], width: int) -> Column:
 
 
 def gather_rows(cells: DataFrame) -> DataFrame:
-    """One row per panel row, with `cells`: a map from column number to kind and value.
+    """One row per panel row, with its non-blank `cells` as an array in no particular order.
 
-    This runs before the shuffle, so the shuffle carries each row's keys once and no repeated cell.
+    This starts before the shuffle, which so carries each row's keys once and no repeated cell.
     """
-    entry = F.struct("col_no", F.struct("kind", "cell_value"))
     return (
         cells.where("cell_value IS NOT NULL")
-        .groupBy("file_seq", "sheet_no", "row_no", "panel", "source_id", "layout")
-        .agg(F.map_from_entries(F.collect_set(entry)).alias("cells"))
+        .groupBy("file_seq", "sheet_no", "row_no", "panel", "source_id", "layout_no")
+        .agg(F.collect_set(F.struct("col_no", "kind", "cell_value")).alias("cells"))
     )
 
 
 def cell_at(column: Column | int) -> Column:
-    """Kind and value of one cell of a gathered row; null if it is blank."""
-    return F.try_element_at("cells", F.lit(column))
+    """The entry of a gathered row at a column number; null if that cell is blank."""
+    return F.get("cells", F.array_position("cells.col_no", F.lit(column)).cast("int") - 1)
 
 
 def fill_down(value: ColumnOrName) -> Column:
@@ -49,4 +48,4 @@ def fill_down(value: ColumnOrName) -> Column:
 
 def unpivot_rows(rows: DataFrame) -> DataFrame:
     """One row per cell of gathered rows, with all that is known about its row."""
-    return rows.select("*", F.explode("cells").alias("col_no", "cell")).select("*", "cell.*")
+    return rows.select("*", F.inline("cells"))

@@ -7,22 +7,16 @@ from tidygrid.functions.numbers import as_total, ratio, total
 from tidygrid.functions.periods import month_index
 from tidygrid.functions.text import fold_name
 from tidygrid.model import terms
-from tidygrid.model.star import FACT_CAPACITY, FACT_SALES, FACTS
-from tidygrid.operators import union_all, windows
-from tidygrid.operators.facts import on_grid, star_rows
+from tidygrid.model.star import FACT_CAPACITY, FACT_SALES
+from tidygrid.operators import windows
+from tidygrid.operators.facts import on_grid
 from tidygrid.plans.reports import read_star
-from tidygrid.sources.scratch import Scratch
-from tidygrid.sources.tables import Data, open_tables
+from tidygrid.sources.tables import Data
 
 # An outlier is off its year's median by more than this factor, in a year with enough rows to tell.
 OUTLIER_FACTOR = 4
 OUTLIER_MIN_ROWS = 6
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-# A quantile's rank is off by at most one part in this many of the group's size.
-_QUANTILE_ACCURACY = 2000
-
 _SERIES = ("source_id", "id_sistema", "id_tipo_cliente")
 
 
@@ -113,34 +107,3 @@ def _with_twice_median(rows: DataFrame, years: windows.Groups) -> DataFrame:
     ranked = years.add(rows, place=windows.position(), size=windows.group_size())
     middle = F.expr("if(place = (size + 1) div 2, medida, 0) + if(place = size div 2 + 1, medida, 0)")
     return years.add(ranked, twice_median=windows.overall(F.sum, middle))
-
-
-def approx_measure_quantiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Typical and extreme positive figures per item and year, as limits for new deliveries.
-
-    The sketch works on doubles, which cannot hold every measure. A second pass therefore replaces
-    each estimate by the stored measure that it stands for.
-    """
-    tables = open_tables(spark, data)
-    group = ["subject", "item", "anio"]
-    figures = union_all(
-        star_rows(tables, fact)
-        .where(f"nivel_geografico = '{terms.REGION_LEVEL}'" if fact.regional else "true")
-        .selectExpr(f"'{fact.subject}' AS subject", f"{fact.item.label} AS item", "anio", "medida")
-        for fact in FACTS
-    )
-    figures = figures.where("medida > 0").withColumn("size", F.col("medida").cast("double"))
-    sketch = F.percentile_approx("size", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    estimates = Scratch(spark).keep(
-        figures.groupBy(*group).agg(F.count("*").alias("row_count"), sketch.alias("estimates"))
-    )
-    exact = [
-        F.expr(f"min(if(size = estimates[{index}], medida, NULL)) AS {name}")
-        for index, name in enumerate(QUANTILES)
-    ]
-    return (
-        figures.join(estimates, group)
-        .where("array_contains(estimates, size)")
-        .groupBy(*group, "row_count")
-        .agg(*exact)
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidygrid.functions.numbers import amount, as_total, is_numeric, number_text, total
 from tidygrid.model.inputs import FILE, MEASURE, POSITION
-from tidygrid.operators.layouts import HEADED_LAYOUTS, LAYOUTS, Layout, per_layout
+from tidygrid.operators.layouts import HEADED_LAYOUTS, LAYOUTS, Layout, per_layout, with_layout_no
 from tidygrid.operators.readings import (
     extract_readings,
     measure_cells,
@@ -83,11 +83,8 @@ def overwritten_readings(spark: SparkSession, data: Data) -> DataFrame:
 def printed_total_check(spark: SparkSession, data: Data) -> DataFrame:
     """Sheet rows whose printed total is not the sum of their details, whatever their label."""
     totalled = [layout for layout in LAYOUTS if layout.total_column is not None]
-    cells = (
-        read_cells(open_tables(spark, data))
-        .where(" OR ".join(map(_totalled_area, totalled)))
-        .withColumn("panel", F.lit(0))
-    )
+    cells = read_cells(open_tables(spark, data)).where(" OR ".join(map(_totalled_area, totalled)))
+    cells = with_layout_no(cells, totalled).withColumn("panel", F.lit(0))
     is_total = F.col("col_no") == per_layout(totalled, lambda layout: layout.total_column)
     value = F.col("value")
     return (
@@ -103,8 +100,9 @@ def printed_total_check(spark: SparkSession, data: Data) -> DataFrame:
         .withColumn("difference", as_total(F.col("printed") - F.col("computed")))
         .where(F.abs("difference") > F.lit(TOTAL_TOLERANCE))
         .select(
-            *("source_id", "layout", "file_seq", "sheet_no", "row_no"),
-            *("printed", "computed", "details", "difference"),
+            "source_id",
+            per_layout(totalled, lambda layout: layout.name).alias("layout"),
+            *("file_seq", "sheet_no", "row_no", "printed", "computed", "details", "difference"),
         )
     )
 

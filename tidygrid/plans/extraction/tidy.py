@@ -1,7 +1,7 @@
-"""Extracting one kind of workbook at a time.
+"""Sheets as tidy rows.
 
-Each job publishes two tables: the tidy rows under the layout's name, and the readings that it
-rejected, with position and reason, under that name plus `_rejected`.
+Each `extract_` job publishes two tables: the tidy rows under its layout's name, and the readings
+that it rejected, with position and reason, under that name plus `_rejected`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +19,13 @@ from tidygrid.functions.numbers import (
 )
 from tidygrid.functions.periods import month_number
 from tidygrid.functions.text import folded
-from tidygrid.model.inputs import GRAIN, POSITION
+from tidygrid.model.inputs import FILE, GRAIN, POSITION, STAGED_ROWS
+from tidygrid.model.terms import SALES
 from tidygrid.operators import layouts
 from tidygrid.operators.dedupe import last_wins
+from tidygrid.operators.numbering import number_all
 from tidygrid.operators.readings import extract_readings, extraction_order
+from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Data, open_tables, read_cells, read_vocabulary
 
@@ -79,6 +82,29 @@ def _extract(
     return store.publish(published, job=f"extract {layout.name}")[layout.name]
 
 
+def stage_readings(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """The readings of all four layouts as one table of `staged_rows`, in extraction order.
+
+    A rejected reading is staged without its item or its measure, so that validation finds it.
+    """
+    tables = open_tables(spark, data)
+    readings = extract_readings(read_cells(tables), read_vocabulary(spark, tables))
+    landed = tables["sheet_cells"].groupBy(*FILE).agg(F.min("landed_at").alias("staged_at"))
+    is_sale = F.col("subject") == SALES
+    rows = readings.join(landed, list(FILE)).select(
+        *("source_id", "staged_at", "subject", "fecha", "sistema"),
+        F.when(~is_sale, F.col("item")).alias("tecnologia"),
+        F.when(is_sale, F.col("item")).alias("tipo_cliente"),
+        *("region", "nivel_geografico", "medida"),
+        extraction_order().alias("place"),
+    )
+    store = TableStore(spark, output)
+    with Scratch(spark) as scratch:
+        numbered = number_all(rows, "row_seq", ["source_id", "place"], scratch)
+        written = store.write("staged_rows", numbered.select(*STAGED_ROWS.names))
+    return store.publish({"staged_rows": written}, job="stage readings")["staged_rows"]
+
+
 def cleanse_cells(spark: SparkSession, data: Data) -> DataFrame:
     """Every distinct cell read as a label, a measure, a year and a month, for new layouts to use."""
     key = F.when(F.col("kind") == "text", folded("cell_value"))
@@ -108,11 +134,10 @@ def renewable_share_from_sheets(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = open_tables(spark, data)
     vocabulary = read_vocabulary(spark, tables)
-    generation = [layouts.GENERATION]
-    readings = extract_readings(read_cells(tables), vocabulary, generation)
+    readings = extract_readings(read_cells(tables), vocabulary, [layouts.GENERATION])
     technologies = vocabulary.where("topic = 'technology'").selectExpr("term AS item", "renewable")
     source_years = (
-        last_wins(readings, extraction_order(generation), [*GRAIN, "reason"])
+        last_wins(readings, extraction_order(), [*GRAIN, "reason"])
         .join(technologies, "item", "left")
         .groupBy("source_id", F.year("fecha").alias("anio"))
         .agg(

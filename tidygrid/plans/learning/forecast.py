@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidygrid.functions.periods import month_start
 from tidygrid.model.terms import FIRST_YEAR
-from tidygrid.plans.reports.sales import monthly_sales
+from tidygrid.plans.reports import monthly_sales
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Data

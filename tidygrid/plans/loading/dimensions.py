@@ -88,6 +88,21 @@ def _upsert(
     return {each: written[each.name].read_labelled(spark, "action") for each in dimensions}
 
 
+def member_matches(spark: SparkSession, data: Data) -> DataFrame:
+    """The stored member that each staged date and name refers to, and how that one is spelled."""
+    tables = open_tables(spark, data)
+    matched = match_members(distinct_members(read_valid_rows(spark, tables)), tables)
+    outcome = """CASE WHEN member_id IS NULL THEN 'new'
+        WHEN stored_spelling = member THEN 'exact' ELSE 'respelled' END AS outcome"""
+    return matched.selectExpr("dimension", "member", "member_id", "stored_spelling", outcome)
+
+
+def planned_member_ids(spark: SparkSession, data: Data) -> DataFrame:
+    """The id that each staged date and name has, or would get from a merge. Nothing is changed."""
+    tables = open_tables(spark, data)
+    return assign_members(read_valid_rows(spark, tables), tables, Scratch(spark))
+
+
 def resolve_surrogate_keys(spark: SparkSession, data: Data) -> DataFrame:
     """The current staged rows with their stored members' ids, null where a member is missing."""
     tables = open_tables(spark, data)

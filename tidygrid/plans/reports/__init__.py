@@ -8,8 +8,8 @@ those, and the repair job removes them.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidygrid.functions.numbers import ratio
-from tidygrid.model.star import Fact
+from tidygrid.functions.numbers import ratio, total
+from tidygrid.model.star import FACT_SALES, Fact
 from tidygrid.operators.facts import star_rows
 from tidygrid.sources.tables import Data, open_tables
 
@@ -19,6 +19,18 @@ def read_star(spark: SparkSession, data: Data, fact: Fact) -> DataFrame:
     return star_rows(open_tables(spark, data), fact)
 
 
+def monthly_sales(spark: SparkSession, data: Data) -> DataFrame:
+    """Each source's `gwh` per `month_start`.
+
+    Windows over a source are safe on this: however many facts it has, it has one row a month.
+    """
+    return (
+        read_star(spark, data, FACT_SALES)
+        .groupBy("source_id", "month_start")
+        .agg(total("medida").alias("gwh"))
+    )
+
+
 def share_within(value: str, *keys: str) -> Column:
     """A row's part of the sum over all rows with its keys. For rows that are aggregated already."""
     return ratio(value, F.sum(value).over(Window.partitionBy(*keys)))

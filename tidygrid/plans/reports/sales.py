@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidygrid.functions.numbers import ratio, total
 from tidygrid.functions.periods import month_index
 from tidygrid.model.star import FACT_SALES
-from tidygrid.plans.reports import read_star, share_within
+from tidygrid.plans.reports import monthly_sales, read_star, share_within
 from tidygrid.sources.tables import Data
 
 
@@ -39,18 +39,6 @@ def sales_by_client(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def monthly_sales(spark: SparkSession, data: Data) -> DataFrame:
-    """Each source's `gwh` per `month_start`.
-
-    Windows over a source are safe on this: however many facts it has, it has one row a month.
-    """
-    return (
-        read_star(spark, data, FACT_SALES)
-        .groupBy("source_id", "month_start")
-        .agg(total("medida").alias("gwh"))
-    )
-
-
 def sales_rolling_year(spark: SparkSession, data: Data) -> DataFrame:
     """Each source's monthly sales, with year to date, trailing twelve months and annual growth.
 

@@ -7,7 +7,7 @@ from os import PathLike, fspath
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tidygrid.errors import SchemaMismatch
 from tidygrid.model.inputs import INPUT_SCHEMAS, VOCABULARY
@@ -16,10 +16,11 @@ from tidygrid.model.vocabulary import built_in_terms
 from tidygrid.sources import files
 from tidygrid.sources.store import WHOLE, Release, StoredTable, TableStore
 
+Folder = str | PathLike
 Tables = Mapping[str, DataFrame]
 
 # What a query reads: a folder of <table>.parquet, a published location, or DataFrames by name.
-Data = str | PathLike | Tables
+Data = Folder | Tables
 
 DECLARED_SCHEMAS = INPUT_SCHEMAS | {table.name: table.schema for table in TABLES}
 
@@ -58,17 +59,21 @@ def read_checked(tables: Tables, name: str) -> DataFrame:
 
 def require_columns(name: str, found: StructType, declared: StructType) -> None:
     """Raise `SchemaMismatch`, naming every declared column that is absent or of another type."""
-    types = {column.name: column.dataType.simpleString() for column in found}
+    types = {column.name: _type_name(column) for column in found}
     wrong = [
-        f"{column.name} should be {column.dataType.simpleString()} "
-        f"but is {types.get(column.name, 'absent')}"
+        f"{column.name} should be {_type_name(column)} but is {types.get(column.name, 'absent')}"
         for column in declared
-        if types.get(column.name) != column.dataType.simpleString()
+        if types.get(column.name) != _type_name(column)
     ]
     if wrong:
         raise SchemaMismatch(f"In {name}, {'; '.join(wrong)}.")
 
 
+def _type_name(column: StructField) -> str:
+    """Times are UTC throughout, so it does not matter whether a writer marked them as such."""
+    return column.dataType.simpleString().removesuffix("_ntz")
+
+
 def read_vocabulary(spark: SparkSession, tables: Tables) -> DataFrame:
     """The supplied vocabulary, or else the built-in one."""
     if "vocabulary" in tables:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidygrid.errors import MissingInput
 from tidygrid.model.inputs import SHEET_CELLS, WORKBOOKS
-from tidygrid.operators.numbering import number_rows
+from tidygrid.operators.numbering import number_all
 from tidygrid.sources import files, xlsx
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release
@@ -61,14 +61,10 @@ def read_workbook_folder(
     found = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="[!~]*.{xlsx,XLSX}"
     )
-    numbers = number_rows(
-        found.selectExpr("'landed' AS series", "modificationTime", "path"),
-        "file_seq",
-        series="series",
-        order=["modificationTime", "path"],
-        after={"landed": 0},
-        scratch=Scratch(spark),
-    )
+    if found.isEmpty():
+        raise MissingInput(f"There are no .xlsx files in {folder}.")
+    order = ["modificationTime", "path"]
+    numbers = number_all(found.select(*order), "file_seq", order, Scratch(spark))
     below = F.substr("path", F.lit(len(folder) + 1))
     source = F.regexp_extract(below, r"/(\d{1,18})/", 1).try_cast("bigint")
     layouts = [F.when(below.rlike(f"(?iu){test}"), name) for name, test in layout_patterns.items()]

@@ -2,6 +2,7 @@
 
 Each job has a `start_` function, which takes a streaming DataFrame and returns the running query,
 and a `stream_` function, which processes whatever has arrived in a folder and returns the result.
+Given an interval as `every`, either keeps running instead.
 
 Spark runs a batch again if the job stopped before noting it as done. Every batch here can run
 twice with the effect of once: appended rows replace the part that bears the batch's number, and

@@ -1,7 +1,5 @@
 """Tables kept current from a stream of landed workbooks."""
 
-from os import PathLike
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,7 @@ from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.operators.readings import extract_readings
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release, StoredTable, TableStore
-from tidygrid.sources.tables import open_tables, read_vocabulary
+from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
 from tidygrid.sources.workbooks import decode_workbooks
 from tidygrid.streaming.runtime import read_stream, start_batches, upsert_buckets
 
@@ -68,12 +66,13 @@ def _ingest(files: DataFrame, vocabulary: DataFrame, scratch: Scratch) -> dict[s
 
 
 def stream_workbook_ingest(
-    spark: SparkSession, folder: str | PathLike, output: str | None = None
+    spark: SparkSession, data: Folder, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up on the landed workbooks and return what became of each."""
     store = TableStore(spark, output)
-    vocabulary = read_vocabulary(spark, open_tables(spark, folder))
-    start_workbook_ingest(read_stream(spark, folder, "workbooks"), vocabulary, store).awaitTermination()
+    vocabulary = read_vocabulary(spark, open_tables(spark, data))
+    workbooks = read_stream(spark, data, "workbooks")
+    start_workbook_ingest(workbooks, vocabulary, store, every).awaitTermination()
 
     release = store.latest()
     refused = (
@@ -138,9 +137,9 @@ def _latest_states(states: DataFrame) -> DataFrame:
 
 
 def stream_source_ready(
-    spark: SparkSession, folder: str | PathLike, output: str | None = None
+    spark: SparkSession, data: Folder, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up on the landed workbooks and return which sources can be loaded, and since when."""
     store = TableStore(spark, output)
-    start_source_ready(read_stream(spark, folder, "workbooks"), store).awaitTermination()
+    start_source_ready(read_stream(spark, data, "workbooks"), store, every).awaitTermination()
     return store.latest()[SOURCE_READINESS]

@@ -1,14 +1,14 @@
 """Reading a folder as a stream, running batches, and upserting them into a stored table."""
 
 from collections.abc import Callable
-from os import PathLike, fspath
+from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidygrid.sources.store import Release, StoredTable, TableStore
-from tidygrid.sources.tables import DECLARED_SCHEMAS
+from tidygrid.sources.tables import DECLARED_SCHEMAS, Folder
 
 # A batch takes about this much input for each core. That also bounds what a hot key can weigh.
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -18,7 +18,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def read_stream(
-    spark: SparkSession, folder: str | PathLike, name: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: Folder, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table `<folder>/<name>.parquet`, a file or a folder of files, with its declared schema."""
     if files_per_batch:

@@ -1,7 +1,6 @@
 """Tables kept current from a stream of extracted rows."""
 
 from collections.abc import Callable
-from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from tidygrid.operators.dedupe import last_wins
 from tidygrid.operators.validation import checked_rows, invalid_rows, passes, valid_rows
 from tidygrid.session import run_together
 from tidygrid.sources.store import Release, StoredTable, TableStore
-from tidygrid.sources.tables import open_tables, read_vocabulary
+from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
 from tidygrid.streaming.runtime import append, read_stream, start_batches, upsert_buckets
 
 CURRENT_VALUES = "current_values"
@@ -135,33 +134,34 @@ def start_daily_intake(
 
 
 def stream_current_values(
-    spark: SparkSession, folder: str | PathLike, output: str | None = None
+    spark: SparkSession, data: Folder, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up on the staged rows and return the latest value of every figure."""
-    return _catch_up(start_current_values, spark, folder, output)[CURRENT_VALUES]
+    return _catch_up(start_current_values, spark, data, output, every)[CURRENT_VALUES]
 
 
 def stream_sales_totals(
-    spark: SparkSession, folder: str | PathLike, output: str | None = None
+    spark: SparkSession, data: Folder, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up on the staged rows and return the monthly sales by client type."""
-    return _catch_up(start_sales_totals, spark, folder, output)[SALES_TOTALS]
+    return _catch_up(start_sales_totals, spark, data, output, every)[SALES_TOTALS]
 
 
 def stream_daily_intake(
-    spark: SparkSession, folder: str | PathLike, output: str | None = None
+    spark: SparkSession, data: Folder, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up on the staged rows and return their volume and quality per day."""
-    return _catch_up(start_daily_intake, spark, folder, output)[DAILY_INTAKE]
+    return _catch_up(start_daily_intake, spark, data, output, every)[DAILY_INTAKE]
 
 
 def _catch_up(
     start: Callable[[DataFrame, DataFrame, TableStore], StreamingQuery],
     spark: SparkSession,
-    folder: str | PathLike,
+    data: Folder,
     output: str | None,
+    every: str | None,
 ) -> Release:
     store = TableStore(spark, output)
-    vocabulary = read_vocabulary(spark, open_tables(spark, folder))
-    start(read_stream(spark, folder, "staged_rows"), vocabulary, store).awaitTermination()
+    vocabulary = read_vocabulary(spark, open_tables(spark, data))
+    start(read_stream(spark, data, "staged_rows"), vocabulary, store, every).awaitTermination()
     return store.latest()
