@@ -14,7 +14,9 @@ from tidygrid.model.terms import NATIONAL_GRID
 
 LARGEST = "99999999999999.999999"
 
-SOUND_FIGURES = [0, 3, 12.5, 2020, " 7.25\xa0", "+.5", "5.", "1e1", "0.0000025", "-0.0000005", LARGEST]
+SOUND_FIGURES = [
+    0, 3, 12.5, 2020, " 7.25\xa0", "+.5", "5.", "1e1", "0.0000025", "-0.0000005", LARGEST
+]
 JUNK = [None, "", " ", "-", "1,5", "1d", "NaN", True, ("error", "#N/A"), ("number", None)]
 REJECTED_FIGURES = [-1, "-6E-7", "1E+21", "-9.9E+307", "99999999999999.9999995"]
 HEADERS = ["Solar", " EÓLICA* ", "Petróleo", "Diesel", "Gas\xa0Natural", "carbón", "Biomasa"]
@@ -85,7 +87,9 @@ def _grid(random: Random, layout: str | None, source_id: int) -> Grid:
         return body | {2: [2017, *random.choices(headers, k=15)]}
 
     labels = REGIONS + [" TOTAL", "Total SEN", "42", 42, None]
-    labels += {2: ["Tarapacá"], 3: ["TARAPACA"], 5: ODD_REGIONS[:3] * 3, 6: ODD_REGIONS}.get(source_id, [])
+    labels += {2: ["Tarapacá"], 3: ["TARAPACA"], 5: ODD_REGIONS[:3] * 3, 6: ODD_REGIONS}.get(
+        source_id, []
+    )
 
     def panel_row() -> list:
         if random.random() < 0.25:
@@ -107,7 +111,13 @@ def _staged_rows(random: Random) -> list[dict]:
         "nivel_geografico": [None, "region", "z" * 21],
         "medida": [None, Decimal("-0.000001")],
     }
-    dates = [date(1900, 1, 1), date(2020, 1, 1), date(2020, 1, 15), date(2020, 12, 31), date(2100, 12, 31)]
+    dates = [
+        date(1900, 1, 1),
+        date(2020, 1, 1),
+        date(2020, 1, 15),
+        date(2020, 12, 31),
+        date(2100, 12, 31),
+    ]
     rows = []
     for row_seq in random.sample(range(-50, 5000), 1500):
         source_id = random.choice([1, 1, 1, 2, 3, 4, 4, 5, 6])
@@ -123,12 +133,16 @@ def _staged_rows(random: Random) -> list[dict]:
             tecnologia=random.choice(["Solar", "Eólica", "Petcoke"]),
             tipo_cliente=random.choice(["Libre", "Total", "Distribuidor"]),
             region=random.choice(
-                {2: ["BIOBIO", "ñuble", "", ODD_REGIONS[-1]], 4: ODD_REGIONS[:2]}.get(source_id, REGIONS[:3])
+                {2: ["BIOBIO", "ñuble", "", ODD_REGIONS[-1]], 4: ODD_REGIONS[:2]}.get(
+                    source_id, REGIONS[:3]
+                )
             ),
             nivel_geografico=random.choice(["SISTEMA", "REGION"]),
         )
         if source_id > 4:
-            row |= {name: random.choice(odd) for name, odd in breaches.items() if random.random() < 0.1}
+            row |= {
+                name: random.choice(odd) for name, odd in breaches.items() if random.random() < 0.1
+            }
         rows.append(row)
     return rows + random.choices(rows, k=100) + [staged(9000, None, source_id=7)]
 
@@ -138,7 +152,14 @@ def _warehouse(random: Random) -> dict[str, list]:
     days += [date(2020, 1, 1), date(2020, 12, 31), date(1899, 12, 31), date(2100, 12, 31)]
     dimensions = {
         "dim_date": [
-            (3 * no, day, random.choice([day.year] * 9 + [0]), no % 6, no % 14, MONTH_NAMES[day.month - 1])
+            (
+                3 * no,
+                day,
+                random.choice([day.year] * 9 + [0]),
+                no % 6,
+                no % 14,
+                MONTH_NAMES[day.month - 1],
+            )
             for no, day in enumerate(days)
         ],
         "dim_sistema": [

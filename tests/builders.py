@@ -161,7 +161,8 @@ def xlsx_archive(sheets: Sequence[str], shared_strings: str = "") -> bytes:
             f'<Relationship Id="r{no}" Type="{roles}/{role}" Target="{target}"/>'
             for no, (role, target) in enumerate(targets)
         )
-        return f'<Relationships xmlns="{standard}/package/2006/relationships">{inner}</Relationships>'
+        namespace = f"{standard}/package/2006/relationships"
+        return f'<Relationships xmlns="{namespace}">{inner}</Relationships>'
 
     names = [f"worksheets/sheet{len(sheets) - no}.xml" for no in range(len(sheets))]
     tabs = "".join(f'<sheet name="Hoja{no}" r:id="r{no}"/>' for no in range(len(sheets)))

@@ -34,8 +34,12 @@ def assert_matches_sql(result: DataFrame, query: Callable, folder: Path | str) -
     for name in found.column_names:
         if found[name].equals(expected[name]):
             continue
-        for index, (left, right) in enumerate(zip(found[name].to_pylist(), expected[name].to_pylist())):
-            assert _same(left, right), (found.take([index]).to_pylist(), expected.take([index]).to_pylist())
+        for index, (left, right) in enumerate(
+            zip(found[name].to_pylist(), expected[name].to_pylist())
+        ):
+            assert _same(left, right), (
+                found.take([index]).to_pylist(), expected.take([index]).to_pylist()
+            )
     return found.num_rows
 
 

@@ -13,13 +13,24 @@ from tidygrid.sources.tables import open_tables
 
 
 def moved(cells, rows, columns):
-    return [cell | {"row_no": cell["row_no"] + rows, "col_no": cell["col_no"] + columns} for cell in cells]
+    return [
+        cell | {"row_no": cell["row_no"] + rows, "col_no": cell["col_no"] + columns}
+        for cell in cells
+    ]
 
 
 def test_tables_are_located_despite_figures_that_look_like_years(spark, tmp_path):
-    matrix = {0: ["Solar"], 2: [None, "Gas", "Solar"], 3: [2020, 1999, 2], 4: [2021, 3, 4], 5: ["2022*", 2000]}
+    matrix = {
+        0: ["Solar"],
+        2: [None, "Gas", "Solar"],
+        3: [2020, 1999, 2],
+        4: [2021, 3, 4],
+        5: ["2022*", 2000],
+    }
     ledger = {3: [2020, "Ene", 1], 4: [None, "Febrero", 2021], 5: [None, "Marzo", 3]}
-    blocks = {0: {1: 2020, 2: "Gas", 13: 2021, 14: "Solar"}, 1: {1: "Maule", 2: 2000, 13: "Maule", 14: 1}}
+    blocks = {
+        0: {1: 2020, 2: "Gas", 13: 2021, 14: "Solar"}, 1: {1: "Maule", 2: 2000, 13: "Maule", 14: 1}
+    }
     cells = (
         sheet("generation", matrix, file_seq=1)
         + moved(sheet("generation", matrix, file_seq=2), 1, 0) * 2
@@ -53,7 +64,9 @@ def test_realigning_undoes_any_shift_of_the_sample_sheets(spark, sample_data):
 
     cells = scratch.keep(tables["sheet_cells"].join(in_place, list(SHEET), "semi"))
     down = F.expr("row_no + if(layout = 'capacity_region', 0, pmod(hash(file_seq, sheet_no), 9))")
-    shifted = cells.withColumns({"row_no": down, "col_no": F.expr("col_no + pmod(hash(file_seq), 6) - 1")})
+    shifted = cells.withColumns(
+        {"row_no": down, "col_no": F.expr("col_no + pmod(hash(file_seq), 6) - 1")}
+    )
     restored = realign(shifted, scratch.keep(locate_tables(shifted, vocabulary)))
     compared = (*POSITION, "fecha", "sistema", "item", "region", "medida", "reason")
     expected = rows_of(extract_readings(cells, vocabulary), *compared)

@@ -21,7 +21,8 @@ MATRIX = {
 
 def test_matrix_keeps_zeros_and_drops_junk_footnotes_and_totals(spark, tmp_path):
     data = write_tables(tmp_path, sheet_cells=sheet("generation", MATRIX) * 2)
-    assert rows_of(tidy.extract_generation(spark, data), "year(fecha)", "tecnologia", "energia_gwh") == [
+    generation = tidy.extract_generation(spark, data)
+    assert rows_of(generation, "year(fecha)", "tecnologia", "energia_gwh") == [
         (2020, "Diésel", 7),
         (2020, "Diésel", 10),
         (2020, "Solar", 0),
@@ -96,7 +97,9 @@ def test_a_new_layout_needs_only_a_declaration(spark, tmp_path):
         width=2,
     )
     grid = {0: {5: "Solar", 9: "Gas"}, 1: {4: 2020, 5: 1, 6: 99, 8: 2021, 9: 2}}
-    tables = open_tables(spark, write_tables(tmp_path, sheet_cells=sheet("island", grid, sheet_no=0)))
+    tables = open_tables(
+        spark, write_tables(tmp_path, sheet_cells=sheet("island", grid, sheet_no=0))
+    )
     readings = extract_readings(tables["sheet_cells"], read_vocabulary(spark, {}), [island])
     assert rows_of(readings, "year(fecha)", "sistema", "item", "medida") == [
         (2020, "Isla", "Solar", 1),

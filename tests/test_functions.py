@@ -33,9 +33,8 @@ def evaluate(spark, values, *columns):
 def read_numbers(spark, values, kind="text"):
     number = numbers.number_text(F.lit(kind), "value")
     amount = numbers.amount(number)
-    return evaluate(
-        spark, values, numbers.as_measure(amount), numbers.range_fault(amount), numbers.year_number(number)
-    )
+    readings = numbers.as_measure(amount), numbers.range_fault(amount), numbers.year_number(number)
+    return evaluate(spark, values, *readings)
 
 
 def read_number_in_python(value):
@@ -76,7 +75,21 @@ def test_rounding_is_half_even_and_comes_before_the_range_check(spark):
 
 
 def test_junk_and_other_kinds_are_not_numbers(spark):
-    junk = [None, "", "-", ".", "1,5", "1d", "1_000", "NaN", "Infinity", "0x1F", "1e", "١٢", "9" * 30_000 + "x"]
+    junk = [
+        None,
+        "",
+        "-",
+        ".",
+        "1,5",
+        "1d",
+        "1_000",
+        "NaN",
+        "Infinity",
+        "0x1F",
+        "1e",
+        "١٢",
+        "9" * 30_000 + "x",
+    ]
     assert set(read_numbers(spark, junk)) == {(None, None, None)}
     assert read_numbers(spark, ["2020"], kind="date") == [(None, None, None)]
 
@@ -94,7 +107,9 @@ def test_folding_agrees_with_unicodedata_for_every_long_established_character(sp
         if unicodedata.ucd_3_2_0.category(chr(point)) not in ("Cn", "Co", "Cs")
     ]
     values = [" ".join(established[start : start + 50]) for start in range(0, len(established), 50)]
-    assert evaluate(spark, values, text.folded("value")) == [text.fold_name(each) for each in values]
+    assert evaluate(spark, values, text.folded("value")) == [
+        text.fold_name(each) for each in values
+    ]
 
 
 def test_folding_trims_all_white_space_but_keeps_inner_spaces(spark):

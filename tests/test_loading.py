@@ -28,7 +28,9 @@ from tidygrid.sources.tables import open_tables
 def test_create_adds_only_what_is_missing_unless_told_to_drop(spark, awkward_data, tmp_path):
     warehouse = working_copy(spark, open_tables(spark, awkward_data), str(tmp_path), [FACT_SALES])
     created = create_warehouse(spark, warehouse.location)
-    assert {name: rows.columns for name, rows in created.items()} == {t.name: t.columns for t in TABLES}
+    assert {name: rows.columns for name, rows in created.items()} == {
+        t.name: t.columns for t in TABLES
+    }
     assert created[FACT_SALES.name].count() == 700
     assert create_warehouse(spark, warehouse.location).number == created.number
     assert all_facts(create_warehouse(spark, warehouse.location, drop_existing=True)).isEmpty()
@@ -47,10 +49,14 @@ def test_a_reload_keeps_member_ids_and_replaces_only_delivering_sources(spark, t
         (1, "SIC", "Sistema interconectado histórico", "Chile"),
         (2, NATIONAL_GRID, "Nacional consolidado", "Chile"),
     ]
-    assert rows_of(first["dim_tecnologia"]) == [(1, "Solar", "Renovable no convencional", "Sol", True)]
+    assert rows_of(first["dim_tecnologia"]) == [
+        (1, "Solar", "Renovable no convencional", "Sol", True)
+    ]
 
     cells = delivery(1, ["Biobio", "Atacama"], solar=6) + delivery(2, ["Aysén"], solar=-1)
-    second = loads.load_sheets(spark, write_tables(tmp_path / "second", sheet_cells=cells), warehouse)
+    second = loads.load_sheets(
+        spark, write_tables(tmp_path / "second", sheet_cells=cells), warehouse
+    )
     assert rows_of(second[DIM_REGION.name], "id_region", "region", "zona_geografica") == [
         (1, "Biobío", "Sin clasificar"),
         (2, "Maule", "Centro Sur"),
@@ -59,7 +65,9 @@ def test_a_reload_keeps_member_ids_and_replaces_only_delivering_sources(spark, t
         (5, "Atacama", "Norte"),
     ]
     generation = all_facts(second).where("subject = 'generation'")
-    assert rows_of(generation, "fact_id", "source_id", "medida") == [(2, 2, 5), (3, 3, 5), (4, 1, 6)]
+    assert rows_of(generation, "fact_id", "source_id", "medida") == [
+        (2, 2, 5), (3, 3, 5), (4, 1, 6)
+    ]
 
 
 def test_each_source_is_refused_for_its_own_reasons(spark, tmp_path):
@@ -78,7 +86,8 @@ def test_each_source_is_refused_for_its_own_reasons(spark, tmp_path):
     files = [file | {"content": b"PK"} if file["file_seq"] in (19, 30) else file for file in files]
     data = write_tables(tmp_path / "data", workbooks=files)
     outcome = loads.load_star_from_workbooks(spark, data, str(tmp_path / "out"))
-    assert rows_of(outcome.where("subject = 'capacity'"), "source_id", "status", "fact_rows", "total") == [
+    capacity = outcome.where("subject = 'capacity'")
+    assert rows_of(capacity, "source_id", "status", "fact_rows", "total") == [
         (1, "loaded", 2, 10),
         (2, "missing_input", 0, None),
         (3, "unreadable", 0, None),
@@ -128,7 +137,9 @@ def test_a_load_that_fails_half_way_changes_nothing_and_can_be_repeated(
     assert_matches_sql(repeated, loads.fact_full_refresh, awkward_data)
 
 
-def test_a_load_is_exact_when_every_writing_task_dies_once(spark, awkward_data, many_partitions, monkeypatch):
+def test_a_load_is_exact_when_every_writing_task_dies_once(
+    spark, awkward_data, many_partitions, monkeypatch
+):
     def die_once(batches):
         yield from batches
         if TaskContext.get().attemptNumber() == 0:
@@ -140,7 +151,9 @@ def test_a_load_is_exact_when_every_writing_task_dies_once(spark, awkward_data,
     keep, write = Scratch.keep, TableStore.write
     monkeypatch.setattr(Scratch, "keep", lambda self, rows: keep(self, unreliable(rows)))
     monkeypatch.setattr(
-        TableStore, "write", lambda self, name, rows, *rest: write(self, name, unreliable(rows), *rest)
+        TableStore, "write", lambda self, name, rows, *rest: write(
+            self, name, unreliable(rows), *rest
+        )
     )
     facts = loads.fact_full_refresh(spark, awkward_data)
     assert_matches_sql(facts, loads.fact_full_refresh, awkward_data)
@@ -151,24 +164,28 @@ def test_facts_that_break_a_constraint_are_never_published(spark, tmp_path, monk
     monkeypatch.setattr(
         replace, "resolve_keys", lambda *given: resolve(*given).withColumn("id_date", F.expr("99L"))
     )
-    data = write_tables(tmp_path / "data", staged_rows=[staged(1), staged(2, fecha=date(2021, 12, 31))])
+    data = write_tables(
+        tmp_path / "data", staged_rows=[staged(1), staged(2, fecha=date(2021, 12, 31))]
+    )
     warehouse = TableStore(spark, str(tmp_path / "out"))
-    with pytest.raises(ConstraintViolation, match="is unique fails 1 .* id_date is in dim_date fails 2"):
+    with pytest.raises(ConstraintViolation, match="is in dim_date fails 2 .* unique key fails 1"):
         loads.load_staged_rows(open_tables(spark, data), warehouse)
     assert warehouse.latest().number == 0
 
 
 def test_every_kind_of_constraint_is_verified(spark, tmp_path):
-    regions = [(1, "Chile", None, "Maule"), (1, None, None, "x" * 101), (2, "CHILE", None, " maulé")]
+    regions = [
+        (1, "Chile", None, "Maule"), (1, None, None, "x" * 101), (2, "CHILE", None, " maulé")
+    ]
     data = write_tables(tmp_path, dim_region=regions)
     tables = open_tables(spark, data)
-    assert rows_of(constraints.all_violations(DIM_REGION, tables[DIM_REGION.name], tables)) == [
-        ("dim_region: (pais, region) is unique",),
-        ("dim_region: id_region is unique",),
-        ("dim_region: length(region) <= 100",),
-        ("dim_region: pais IS NOT NULL",),
+    assert rows_of(constraints.all_violations({DIM_REGION: tables[DIM_REGION.name]}, tables)) == [
+        ("dim_region: length(region) <= 100", 1),
+        ("dim_region: pais IS NOT NULL", 1),
+        ("dim_region: primary key", 1),
+        ("dim_region: unique key", 1),
     ]
-    with pytest.raises(ConstraintViolation, match="id_region is unique"):
+    with pytest.raises(ConstraintViolation, match="dim_region: primary key"):
         unique_grain(spark, data)
 
 

@@ -30,7 +30,9 @@ def backup(spark, awkward_data, tmp_path_factory):
 
 def test_a_restore_brings_back_every_row_and_type(spark, awkward_data, backup, tmp_path):
     create_warehouse(spark, str(tmp_path))
-    restored, original = restore(spark, str(backup), str(tmp_path)), open_tables(spark, awkward_data)
+    restored, original = restore(spark, str(backup), str(tmp_path)), open_tables(
+        spark, awkward_data
+    )
     for table in TABLES:
         assert restored[table.name].dtypes == original[table.name].dtypes
         assert rows_of(restored[table.name]) == rows_of(original[table.name])
@@ -52,7 +54,9 @@ def test_an_incomplete_backup_is_refused(spark, backup, tmp_path, lost):
 def test_repaired_facts_pass_the_audits_and_a_second_repair_keeps_all(spark, awkward_data):
     warehouse = working_copy(spark, open_tables(spark, awkward_data), None)
     once = repair_facts(warehouse)
-    for audit in (integrity.check_constraints, integrity.unique_grain, integrity.referential_integrity):
+    for audit in (
+        integrity.check_constraints, integrity.unique_grain, integrity.referential_integrity
+    ):
         assert audit(spark, once).where("table_name LIKE 'fact%'").isEmpty()
     twice = repair_facts(warehouse)
     assert rows_of(all_facts(twice)) == rows_of(all_facts(once))
@@ -60,7 +64,9 @@ def test_repaired_facts_pass_the_audits_and_a_second_repair_keeps_all(spark, awk
 
 
 def test_a_refresh_replaces_all_six_reports(spark, awkward_data, empty_data, tmp_path):
-    assert report_refresh(spark, awkward_data, str(tmp_path)).select("report").distinct().count() == 6
+    assert report_refresh(
+        spark, awkward_data, str(tmp_path)
+    ).select("report").distinct().count() == 6
     report_refresh(spark, empty_data, str(tmp_path))
     assert [rows.count() for rows in open_tables(spark, tmp_path).values()] == [0] * 6
 
@@ -104,15 +110,21 @@ def test_publishing_again_with_every_task_run_twice_changes_nothing(
 ):
     before = rows_of(all_facts(read_published(database)))
     append = Database.append
-    monkeypatch.setattr(Database, "append", lambda self, name, rows: append(self, name, rows.union(rows)))
+    monkeypatch.setattr(
+        Database, "append", lambda self, name, rows: append(self, name, rows.union(rows))
+    )
     publish_star(open_tables(spark, awkward_data), database)
     assert rows_of(all_facts(read_published(database))) == before
 
 
-def test_a_failed_publication_leaves_the_old_one_and_no_loading_tables(spark, awkward_data, database):
+def test_a_failed_publication_leaves_the_old_one_and_no_loading_tables(
+    spark, awkward_data, database
+):
     before = rows_of(all_facts(read_published(database)))
     tables = dict(open_tables(spark, awkward_data))
-    tables["dim_region"] = tables["dim_region"].selectExpr("1L AS id_region", "* EXCEPT (id_region)")
+    tables["dim_region"] = tables["dim_region"].selectExpr(
+        "1L AS id_region", "* EXCEPT (id_region)"
+    )
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         publish_star(tables, database)
     assert rows_of(all_facts(read_published(database))) == before

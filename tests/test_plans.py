@@ -35,7 +35,9 @@ def test_all_layouts_are_extracted_in_one_filtered_scan(spark, sample_data, plan
 def test_the_extraction_loop_is_short_enough_to_be_compiled(spark, sample_data, configure):
     configure("spark.sql.adaptive.enabled", "false")
     tables = open_tables(spark, sample_data)
-    figures = Delivery.of_sheets(tables["sheet_cells"], tables["sheet_cells"], tables["vocabulary"]).figures
+    figures = Delivery.of_sheets(
+        tables["sheet_cells"], tables["sheet_cells"], tables["vocabulary"]
+    ).figures
     stages = figures._jdf.queryExecution().debug().codegenToSeq()
     longest = max(stages.apply(no)._3().maxMethodCodeSize() for no in range(stages.size()))
     assert 0 < longest < JIT_LIMIT_BYTES
@@ -49,7 +51,9 @@ def test_staged_rows_are_filtered_in_the_scan_and_hashed_not_sorted(spark, sampl
 
 
 def test_rankings_discard_losers_before_the_shuffle(spark, sample_data, plan_of):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(all_queries()["top_sources"](spark, sample_data)))
+    assert re.search(
+        r"WindowGroupLimit.*Partial", plan_of(all_queries()["top_sources"](spark, sample_data))
+    )
 
 
 def test_reports_join_only_on_keys_and_never_gather_in_one_task(spark, sample_data, plan_of):

@@ -39,7 +39,9 @@ def test_a_copied_location_reads_its_own_files(spark, tmp_path):
     labelled = spark.range(4).selectExpr("id", "if(id < 3, 'low', 'high') AS side")
     store.publish({"a": store.write_parts("a", labelled, "side")})
     shutil.copytree(tmp_path / "año uno", tmp_path / "copy")
-    copied = TableStore(spark, str(tmp_path / "copy")).latest().stored("a").read_labelled(spark, "side")
+    copied = TableStore(spark, str(tmp_path / "copy")).latest().stored("a").read_labelled(
+        spark, "side"
+    )
     assert rows_of(copied) == rows_of(labelled)
     assert all("/copy/" in file for file in copied.inputFiles())
 
@@ -50,10 +52,14 @@ def test_an_absent_table_is_named(spark, tmp_path):
 
 
 def test_wrong_columns_are_named_before_anything_is_written(spark, tmp_path):
-    rows = open_tables(spark, write_tables(tmp_path / "good", staged_rows=[staged(1)]))["staged_rows"]
+    rows = open_tables(spark, write_tables(tmp_path / "good", staged_rows=[staged(1)]))[
+        "staged_rows"
+    ]
     changed = rows.drop("region").withColumn("medida", rows.medida.cast("double"))
     changed.write.parquet(str(tmp_path / "bad" / "staged_rows.parquet"))
-    with pytest.raises(SchemaMismatch, match="region should be string but is absent; medida .* double"):
+    with pytest.raises(
+        SchemaMismatch, match="region should be string but is absent; medida .* double"
+    ):
         validate_staging(spark, tmp_path / "bad", str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 

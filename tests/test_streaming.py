@@ -13,8 +13,9 @@ from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.plans.extraction import findings, tidy
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import open_tables
-from tidygrid.streaming import landing
+from tidygrid.streaming import landing, sink
 from tidygrid.streaming.staged import (
+    CURRENT_SALES,
     CURRENT_VALUES,
     stream_current_values,
     stream_daily_intake,
@@ -62,7 +63,9 @@ def test_staged_rows_count_once_in_any_order(spark, run_bumpily, awkward_data, t
 
 def test_readiness_depends_on_landing_times_only(run_bumpily, awkward_data):
     files = awkward_tables()["workbooks"]
-    result = run_bumpily(landing.stream_source_ready, "workbooks", [files[::3], files[1::3], files[2::3]])
+    result = run_bumpily(
+        landing.stream_source_ready, "workbooks", [files[::3], files[1::3], files[2::3]]
+    )
     assert assert_matches_sql(result, landing.stream_source_ready, awkward_data) > 0
 
 
@@ -70,7 +73,9 @@ def test_each_workbook_is_ingested_once(run_bumpily, awkward_data):
     tables = awkward_tables()
     files = tables["workbooks"]
     result = run_bumpily(
-        landing.stream_workbook_ingest, "workbooks", [files[::3], files[1::3], files[2::3] + files[:9]]
+        landing.stream_workbook_ingest, "workbooks", [
+            files[::3], files[1::3], files[2::3] + files[:9]
+        ]
     )
 
     extracts = [getattr(tidy, f"extract_{layout}") for layout in LAYOUT_NAMES]
@@ -78,7 +83,9 @@ def test_each_workbook_is_ingested_once(run_bumpily, awkward_data):
     for extracted in (run_sql(expected_sql(query), awkward_data) for query in extracts):
         for row in extracted.to_pylist():
             readings[row["file_seq"]].append((row["fecha"], row[extracted.column_names[-1]]))
-    rejected = run_sql(expected_sql(findings.rejected_readings), awkward_data)["file_seq"].to_pylist()
+    rejected = run_sql(
+        expected_sql(findings.rejected_readings), awkward_data
+    )["file_seq"].to_pylist()
     sizes = {file["file_seq"]: len(file["content"]) for file in workbooks_of(tables["sheet_cells"])}
 
     def outcome(file_seq, layout, content, **_):
@@ -109,6 +116,18 @@ def test_a_batch_rewrites_only_the_buckets_of_its_sources(spark, tmp_path):
     assert rows_of(result, "count(*)", "sum(medida)") == [(200, 208)]
 
 
+def test_totals_stay_right_while_a_table_gets_more_buckets(
+    spark, run_bumpily, awkward_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sink, "BUCKET_ROWS", 1)
+    rows = awkward_tables()["staged_rows"]
+    result = run_bumpily(stream_sales_totals, "staged_rows", [rows[::3], rows[1::3], rows[2::3]])
+    assert assert_matches_sql(result, stream_sales_totals, awkward_data) > 0
+    labels = open_tables(spark, tmp_path / "out").stored(CURRENT_SALES).parts
+    (buckets,) = {int(label.rpartition("-")[2]) for label in labels}
+    assert buckets > spark.sparkContext.defaultParallelism
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     stream_daily_intake(spark, write_tables(tmp_path, staged_rows=[staged(1)]))

@@ -32,7 +32,9 @@ def lopsided(spark):
 
 
 def test_slices_are_even_whatever_the_keys(spark, lopsided):
-    sizes = rows_of(sorted_slices(lopsided, ["key", "seq"], Scratch(spark)).groupBy(SLICE).count(), "count")
+    sizes = rows_of(
+        sorted_slices(lopsided, ["key", "seq"], Scratch(spark)).groupBy(SLICE).count(), "count"
+    )
     assert len(sizes) == 8
     assert max(sizes)[0] < 3000 / 5
 
@@ -92,7 +94,9 @@ def hot_data(tmp_path_factory):
     for number in range(1000, 1120):
         grid = {2: ["Año", "Solar"], 3: [2020, random.choice([1, 1, 1, 2])]}
         tables["sheet_cells"] += sheet("generation", grid, file_seq=number)
-    tables["staged_rows"] += [staged(10_000 + no, random.choice([1, 1, 1, 2])) for no in range(800)] * 2
+    tables["staged_rows"] += [
+        staged(10_000 + no, random.choice([1, 1, 1, 2])) for no in range(800)
+    ] * 2
     for name in ("fact_generacion_electrica", "fact_ventas_energia"):
         tables[name] += [
             (10_000 + no, 1, 0, 0, 1, staged(0, random.choice([0, 4, 4, 5, 90]))["medida"])
@@ -103,7 +107,13 @@ def hot_data(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["revision_history", "edition_changes", "duplicate_workbooks", "unique_grain", "sales_outliers"],
+    [
+        "revision_history",
+        "edition_changes",
+        "duplicate_workbooks",
+        "unique_grain",
+        "sales_outliers",
+    ],
 )
 def test_queries_slice_a_hot_group_and_stay_exact(spark, configure, hot_data, name):
     configure(windows.GROUP_ROWS_SETTING, "60")

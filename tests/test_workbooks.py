@@ -6,7 +6,15 @@ from random import Random
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.builders import delivery, rows_of, sheet, workbooks_of, write_tables, xlsx_archive, xlsx_of
+from tests.builders import (
+    delivery,
+    rows_of,
+    sheet,
+    workbooks_of,
+    write_tables,
+    xlsx_archive,
+    xlsx_of,
+)
 from tidygrid.errors import MissingInput
 from tidygrid.plans.landing.scan import workbook_scan
 from tidygrid.sources import xlsx
@@ -23,7 +31,9 @@ def test_scanning_workbooks_gives_back_the_cells_that_they_were_made_of(spark, t
     cells = awkward_tables()["sheet_cells"]
     scanned = workbook_scan(spark, write_tables(tmp_path, workbooks=workbooks_of(cells)))
     filled = [cell for cell in cells if cell["cell_value"] is not None]
-    assert rows_of(scanned) == sorted({tuple(cell[name] for name in scanned.columns) for cell in filled})
+    assert rows_of(scanned) == sorted(
+        {tuple(cell[name] for name in scanned.columns) for cell in filled}
+    )
 
 
 def test_strings_are_joined_from_their_runs_and_otherwise_unchanged():
@@ -32,12 +42,15 @@ def test_strings_are_joined_from_their_runs_and_otherwise_unchanged():
         '<c t="s"><v>1</v></c><c t="s"><v>0</v></c><c t="str"><f>A1</f><v>x_x000D_</v></c>'
         '<c t="inlineStr"><is><t>_x005F_x000D_</t></is></c><c t="inlineStr"><is><t/></is></c>'
     )
-    assert [value for _, value in values_of(cells, shared)] == ["Eólica", " a\n", "x\r", "_x000D_", ""]
+    assert [value for _, value in values_of(cells, shared)] == [
+        "Eólica", " a\n", "x\r", "_x000D_", ""
+    ]
 
 
 def test_numbers_keep_their_stored_text_and_formulas_need_a_result():
-    cells = '<c><v>1.10E+2</v></c><c s="2"><f>A1</f><v>0.5</v></c><c><f>A1</f></c><c><v/></c><c s="1"/>'
-    assert values_of(cells) == [("number", "1.10E+2"), ("number", "0.5")]
+    cells = '<c><v>1.10E+2</v></c><c s="2"><f>A1</f><v>0.5</v></c>'
+    blanks = '<c><f>A1</f></c><c><v/></c><c s="1"/>'
+    assert values_of(cells + blanks) == [("number", "1.10E+2"), ("number", "0.5")]
 
 
 def test_dates_follow_the_1900_system():
@@ -78,7 +91,9 @@ def test_unreadable_files_go_to_quarantine_whole(spark, tmp_path):
 
 def test_a_workbook_may_be_larger_than_a_batch(spark, tmp_path):
     rows = "<row>" + "<c><v>1</v></c>" * 10 + "</row>"
-    file = workbooks_of(delivery(1))[0] | {"content": xlsx_archive([rows * (xlsx.BATCH_ROWS // 10 + 1)])}
+    file = workbooks_of(delivery(1))[0] | {
+        "content": xlsx_archive([rows * (xlsx.BATCH_ROWS // 10 + 1)])
+    }
     cells = workbook_scan(spark, write_tables(tmp_path, workbooks=[file]))
     assert cells.distinct().count() == xlsx.BATCH_ROWS + 10
 
@@ -87,9 +102,9 @@ def test_a_folder_gives_source_layout_and_edition_by_path_and_time(spark, tmp_pa
     paths = {
         "7/2024/Ventas (copia).xlsx": (7, "sales"),
         "7/generation/envío.xlsx": (7, "generation"),
-        "hist_cap_inst_por_region_y_tecno.xlsx": (0, "capacity_region"),
-        "hist_cap_inst_por_tecnologia.xlsx": (0, "capacity_system"),
-        "hist_gen_de_energia_por_tecnologia.xlsx": (0, "generation"),
+        "Capacidad por región y tecnología.xlsx": (0, "capacity_region"),
+        "cap_tecnologia.xlsx": (0, "capacity_system"),
+        "Generación por tecnología.xlsx": (0, "generation"),
         "8/otro.xlsx": (8, None),
     }
     landing = tmp_path / "sales" / "99"

@@ -92,7 +92,9 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Apply staged corrections and new periods without deleting anything."""
-    release = merge_staged_rows(open_tables(spark, options.data), TableStore(spark, options.warehouse))
+    release = merge_staged_rows(
+        open_tables(spark, options.data), TableStore(spark, options.warehouse)
+    )
     load_summary(spark, release).show()
 
 
@@ -105,7 +107,9 @@ def _adopt(spark: SparkSession, options: Namespace) -> None:
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Move facts that break a constraint to quarantine."""
     release = repair_facts(TableStore(spark, options.warehouse))
-    release[QUARANTINED_FACTS].groupBy("subject", "verdict").count().orderBy("subject", "verdict").show()
+    release[QUARANTINED_FACTS].groupBy("subject", "verdict").count().orderBy(
+        "subject", "verdict"
+    ).show()
 
 
 def _backup(spark: SparkSession, options: Namespace) -> None:

@@ -50,6 +50,11 @@ class Table:
     def columns(self) -> list[str]:
         return [column.name for column in self.fields]
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns outside both keys, which an upsert overwrites."""
+        return [name for name in self.columns[1:] if name not in self.unique_key]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(f.name, f.type, f.nullable) for f in self.fields])
@@ -60,7 +65,7 @@ class Table:
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class Dimension(Table):
-    """A table of members. `described_by` maps attributes to the vocabulary columns that fill them."""
+    """A table of members. `described_by` maps attributes to their vocabulary columns."""
 
     topic: str
     described_by: Mapping[str, str] = field(default_factory=dict)
@@ -70,11 +75,6 @@ class Dimension(Table):
         """The column that incoming rows name a member by."""
         return self.unique_key[-1]
 
-    @property
-    def attributes(self) -> list[str]:
-        """The columns that a load overwrites."""
-        return [name for name in self.columns[1:] if name not in self.unique_key]
-
 
 @dataclass(frozen=True, kw_only=True, eq=False)
 class Fact(Table):
@@ -179,7 +179,13 @@ DIM_REGION = Dimension(
 
 
 def _fact(
-    name: str, *, subject: str, id_column: str, item: Dimension, measure: str, regional: bool = False
+    name: str,
+    *,
+    subject: str,
+    id_column: str,
+    item: Dimension,
+    measure: str,
+    regional: bool = False,
 ) -> Fact:
     dimensions = (DIM_DATE, DIM_SYSTEM, item, *([DIM_REGION] if regional else []))
     grain = ("source_id", *(dimension.id for dimension in dimensions))
@@ -195,7 +201,12 @@ def _fact(
         Field(measure, MEASURE, check=f"{measure} >= 0"),
     )
     return Fact(
-        name=name, fields=fields, unique_key=grain, subject=subject, dimensions=dimensions, item=item
+        name=name,
+        fields=fields,
+        unique_key=grain,
+        subject=subject,
+        dimensions=dimensions,
+        item=item,
     )
 
 

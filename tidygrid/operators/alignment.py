@@ -114,7 +114,9 @@ def _first_columns(layout: Layout) -> Column:
             return F.expr(f"array(coalesce(get(months, 0) - {distance}, get(years, 0)))")
         case RegionBlocks():
             # A figure can look like a year, but only a year has headers right next to it.
-            return F.expr("filter(years, year -> arrays_overlap(headers, array(year + 1, year + 2)))")
+            return F.expr(
+                "filter(years, year -> arrays_overlap(headers, array(year + 1, year + 2)))"
+            )
     return F.slice("years", 1, 1)
 
 

@@ -1,11 +1,10 @@
 """The warehouse's constraints as queries, since Parquet enforces none of them."""
 
-import operator
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from tidygrid.errors import ConstraintViolation
 from tidygrid.functions.text import folded
@@ -43,21 +42,20 @@ def _row_identity(table: Table) -> tuple[str, str]:
 def duplicate_keys(table: Table, rows: DataFrame) -> DataFrame:
     """Every row that shares its natural key or grain, with the group's lowest id and size."""
     grouped = windows.with_window_columns(
-        rows.select(table.id, *_comparable_key(table)),
+        rows.select(table.id, *(_comparable(table[c]).alias(c) for c in table.unique_key)),
         table.unique_key,
         [table.id],
         first_id=windows.overall(F.min, table.id),
         group_size=windows.group_size(),
     )
-    return grouped.where("group_size > 1").selectExpr(*_row_identity(table), "first_id", "group_size")
+    return grouped.where("group_size > 1").selectExpr(
+        *_row_identity(table), "first_id", "group_size"
+    )
 
 
-def _comparable_key(table: Table) -> list[Column]:
-    """The unique key as the warehouse compares it: case and accents do not tell names apart."""
-    return [
-        folded(name).alias(name) if table[name].type == StringType() else F.col(name)
-        for name in table.unique_key
-    ]
+def _comparable(column: Field) -> Column:
+    """A key column as the warehouse compares it: case and accents do not tell names apart."""
+    return folded(column.name) if column.type == StringType() else F.col(column.name)
 
 
 def broken_links(fact: Fact, rows: DataFrame, tables: Tables) -> DataFrame:
@@ -92,7 +90,7 @@ def with_verdict(fact: Fact, tables: Tables) -> DataFrame:
     The verdicts are 'orphan', 'negative', 'bad_level', 'superseded' (by a sound row of the same
     grain with a higher id) and `KEPT`. The kept rows satisfy every constraint.
     """
-    orphan = reduce(operator.or_, (F.expr(_is_orphan(dimension)) for dimension in fact.dimensions))
+    orphan = F.expr(" OR ".join(map(_is_orphan, fact.dimensions)))
     fault = F.when(orphan, "orphan").when(~F.expr(fact[fact.measure].check), "negative")
     if fact.regional:
         fault = fault.when(~F.expr(fact["nivel_geografico"].check), "bad_level")
@@ -107,38 +105,63 @@ def with_verdict(fact: Fact, tables: Tables) -> DataFrame:
     return ranked.selectExpr(*fact.columns, verdict)
 
 
-def repeated_ids(table: Table, rows: DataFrame) -> DataFrame:
-    """One `rule` row per primary key that occurs more than once."""
-    return _repeats(rows.select(table.id), f"{table.name}: {table.id} is unique")
+def repeated_ids(checked: Mapping[Table, DataFrame]) -> DataFrame:
+    """(rule, breaches) for each table whose primary key is not unique."""
+    return _tally(
+        rows.select(F.inline(F.array(_claim(table, "primary key", [table.id]))))
+        for table, rows in checked.items()
+    )
+
+
+def all_violations(checked: Mapping[Table, DataFrame], tables: Tables) -> DataFrame:
+    """(rule, breaches) for every broken constraint, foreign keys into `tables` included."""
+    return _tally(_all_claims(table, rows, tables) for table, rows in checked.items())
+
+
+def require_none(violations: DataFrame) -> None:
+    """Raise `ConstraintViolation` if any rule has breaches."""
+    if broken := sorted(violations.collect()):
+        raise ConstraintViolation(
+            "; ".join(f"{rule} fails {times} times" for rule, times in broken)
+        )
+
+
+def _tally(claims: Iterable[DataFrame]) -> DataFrame:
+    """Count the claims beyond what their rule allows.
+
+    A row claims each of its keys, which one row may do, and each rule that it breaks, which none
+    may do. So one scan and one shuffle check all constraints of all tables.
+    """
+    return (
+        union_all(claims)
+        .where("rule IS NOT NULL")
+        .groupBy("rule", "allowed", "ids", "names")
+        .count()
+        .where("count > allowed")
+        .groupBy("rule")
+        .agg(F.expr("sum(count - allowed) AS breaches"))
+    )
 
 
-def all_violations(table: Table, rows: DataFrame, tables: Tables) -> DataFrame:
-    """One `rule` row per breach of any constraint of the table, foreign keys included."""
+def _all_claims(table: Table, rows: DataFrame, tables: Tables) -> DataFrame:
     conditions = [f"{column.name} IS NOT NULL" for column in table.fields if not column.nullable]
     conditions += [f"length({c.name}) <= {c.max_length}" for c in table.fields if c.max_length]
     conditions += [column.check for column in table.fields if column.check]
     breaches = {condition: f"NOT ({condition})" for condition in conditions}
-    flagged = rows
     if isinstance(table, Fact):
-        flagged = _with_link_flags(table, rows, tables)
+        rows = _with_link_flags(table, rows, tables)
         breaches |= {f"{d.id} is in {d.name}": _is_orphan(d) for d in table.dimensions}
-    names = [F.when(F.expr(test), f"{table.name}: {rule}") for rule, test in breaches.items()]
-    by_row = (
-        flagged.where(" OR ".join(breaches.values()))
-        .select(F.explode(F.array(*names)).alias("rule"))
-        .where("rule IS NOT NULL")
+    claims = [F.when(F.expr(test), _claim(table, rule)) for rule, test in breaches.items()]
+    keys = [_claim(table, "primary key", [table.id]), _claim(table, "unique key", table.unique_key)]
+    return rows.select(F.inline(F.array(*keys, *claims)))
+
+
+def _claim(table: Table, rule: str, key: Sequence[str] = ()) -> Column:
+    ids = [name for name in key if table[name].type == LongType()]
+    names = [_comparable(table[name]).cast("string") for name in key if name not in ids]
+    return F.struct(
+        F.lit(f"{table.name}: {rule}").alias("rule"),
+        F.lit(1 if key else 0).alias("allowed"),
+        F.array(*ids).cast("array<bigint>").alias("ids"),
+        F.array(*names).cast("array<string>").alias("names"),
     )
-    key_rule = f"{table.name}: ({', '.join(table.unique_key)}) is unique"
-    by_key = _repeats(rows.select(*_comparable_key(table)), key_rule)
-    return union_all([by_row, by_key, repeated_ids(table, rows)])
-
-
-def _repeats(keys: DataFrame, rule: str) -> DataFrame:
-    return keys.groupBy(*keys.columns).count().where("count > 1").select(F.lit(rule).alias("rule"))
-
-
-def require_none(violations: DataFrame) -> None:
-    """Raise `ConstraintViolation` with the number of breaches per rule, if there are any."""
-    counts = sorted(violations.groupBy("rule").count().collect())
-    if counts:
-        raise ConstraintViolation("; ".join(f"{rule} fails {times} times" for rule, times in counts))

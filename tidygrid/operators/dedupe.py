@@ -38,6 +38,21 @@ def last_wins(
     )
 
 
+def overwrite(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The stored rows with the `values` of the incoming row that has their keys, nulls included.
+
+    The added column `action` is 'updated' where that changed anything, and else 'unchanged'.
+    """
+    replacements = incoming.select(*keys, F.struct(*values).alias("new"))
+    same = " AND ".join(f"new.{name} <=> {name}" for name in values)
+    return stored.join(replacements, list(keys), "left").selectExpr(
+        *(f"if(new IS NULL, {c}, new.{c}) AS {c}" if c in values else c for c in stored.columns),
+        f"if(new IS NULL OR ({same}), 'unchanged', 'updated') AS action",
+    )
+
+
 def colliding_grains(figures: DataFrame) -> DataFrame:
     """Groups of `last_wins` rows that differ only in how their region is spelled.
 
@@ -58,6 +73,17 @@ def colliding_grains(figures: DataFrame) -> DataFrame:
     )
 
 
+def pair_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the last `medida` by `seq` on each side of `is_new`, as `old` and `new`.
+
+    One aggregation deduplicates both sides and pairs them, where a join would need three shuffles.
+    """
+    return rows.groupBy(*keys).agg(
+        F.expr("max_by(medida, if(is_new, NULL, seq)) AS old"),
+        F.expr("max_by(medida, if(is_new, seq, NULL)) AS new"),
+    )
+
+
 def change_counts() -> list[Column]:
     """Aggregates that count figures by `CHANGE_KINDS`, given their `old` and `new` values."""
     return [F.count_if(F.expr(test)).alias(kind) for kind, test in CHANGE_KINDS.items()]

@@ -7,7 +7,7 @@ once per distinct spelling there; the many rows that use them then join on the e
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidygrid.functions.periods import calendar_attributes
@@ -23,6 +23,7 @@ from tidygrid.model.star import (
     Dimension,
 )
 from tidygrid.operators import union_all
+from tidygrid.operators.dedupe import overwrite
 from tidygrid.operators.facts import highest_ids
 from tidygrid.operators.numbering import number_rows
 from tidygrid.session import run_together
@@ -57,7 +58,7 @@ def match_members(
     Of several stored members that match, the lowest id is meant. Both are null if none does.
     """
     stored = (
-        union_all(_stored_labels(dimension, tables[dimension.name]) for dimension in dimensions)
+        union_all(stored_labels(dimension, tables[dimension.name]) for dimension in dimensions)
         .withColumn("member_key", folded("label"))
         .groupBy("dimension", "member_key")
         .agg(
@@ -72,8 +73,11 @@ def match_members(
     )
 
 
-def _stored_labels(dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """The members that incoming rows can mean: the rest of their natural key is the default."""
+def stored_labels(dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """(dimension, label, member_id) of the members that incoming rows can mean.
+
+    Those are the ones whose natural key has the default, such as the country, beside the label.
+    """
     for column in dimension.unique_key[:-1]:
         rows = rows.where(folded(column) == fold_name(dimension[column].default))
     return rows.selectExpr(
@@ -86,29 +90,34 @@ def _stored_labels(dimension: Dimension, rows: DataFrame) -> DataFrame:
 def assign_members(
     rows: DataFrame, tables: Tables, scratch: Scratch, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
-    """(dimension, member, member_id) for all that the rows name, with new ids where needed.
+    """Each (dimension, member) that the rows name, with its `member_id` and whether it `is_new`.
 
-    Spellings that match share one id. New ids follow the highest stored one, in the order of each
-    new member's smallest spelling.
+    Spellings that match share one id, and know the `smallest` and the `greatest` among them. New
+    ids follow the highest stored one, in the order of each new member's smallest spelling.
     """
-    matched, highest = run_together(
+    spellings = Window.partitionBy("dimension", "member_key")
+    extremes = {
+        "smallest": F.min("member").over(spellings), "greatest": F.max("member").over(spellings)
+    }
+    matches = match_members(distinct_members(rows), tables, dimensions).withColumns(extremes)
+    (matched, count), highest = run_together(
         rows.sparkSession,
-        lambda: scratch.keep(match_members(distinct_members(rows), tables, dimensions)),
+        lambda: scratch.keep_counted(matches),
         lambda: highest_ids(tables, dimensions),
     )
     newcomers = number_rows(
-        matched.where("member_id IS NULL")
-        .groupBy("dimension", "member_key")
-        .agg(F.min("member").alias("smallest")),
+        matched.where("member_id IS NULL AND member = smallest").select("dimension", "smallest"),
         "new_id",
         series="dimension",
         order=["smallest"],
         after={dimension.topic: top for dimension, top in highest.items()},
         scratch=scratch,
+        known_rows=count,
     )
     return scratch.keep(
-        matched.join(newcomers, ["dimension", "member_key"], "left").selectExpr(
-            "dimension", "member", "coalesce(member_id, new_id) AS member_id"
+        matched.join(newcomers, ["dimension", "smallest"], "left").selectExpr(
+            *("dimension", "member", "coalesce(member_id, new_id) AS member_id"),
+            *("new_id IS NOT NULL AS is_new", "smallest", "greatest"),
         )
     )
 
@@ -142,37 +151,28 @@ def upsert_dimension(
     A stored member keeps its id and spelling and takes the incoming attributes, nulls included.
     Members that nothing names stay as they are; none is ever deleted.
     """
-    incoming = _describe(dimension, members, vocabulary)
-    both = stored.select(dimension.id, F.struct(*dimension.columns).alias("old")).join(
-        incoming.select(dimension.id, F.struct(*dimension.columns).alias("new")), dimension.id, "full"
-    )
-    values = [
-        f"if(new IS NULL, old.{name}, new.{name}) AS {name}"
-        if name in dimension.attributes
-        else f"coalesce(old.{name}, new.{name}) AS {name}"
-        for name in dimension.columns
-    ]
-    same = " AND ".join(f"old.{name} <=> new.{name}" for name in dimension.attributes)
-    action = f"""CASE WHEN old IS NULL THEN 'inserted'
-        WHEN new IS NULL OR ({same}) THEN 'unchanged' ELSE 'updated' END AS action"""
-    return both.selectExpr(*values, action)
-
-
-def _describe(dimension: Dimension, members: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Assigned members as dimension rows: named by their smallest spelling, described by their
-    greatest, as if the spellings had been applied one by one in ascending order."""
-    label = F.col("smallest").cast(dimension[dimension.label].type.simpleString())
+    incoming = describe_members(dimension, members, vocabulary)
+    inserted = incoming.where("is_new").selectExpr(*dimension.columns, "'inserted' AS action")
+    return overwrite(stored, incoming, [dimension.id], dimension.attributes).unionByName(inserted)
+
+
+def describe_members(dimension: Dimension, members: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Assigned members as dimension rows.
+
+    Each is named by its smallest spelling and described by its greatest, as if the spellings had
+    been applied one by one in ascending order.
+    """
+    label = F.col("smallest").try_cast(dimension[dimension.label].type.simpleString())
     values = {dimension.id: F.col("member_id"), dimension.label: label}
     values |= {name: F.col(source) for name, source in dimension.described_by.items()}
     if dimension is DIM_DATE:
         values |= calendar_attributes(label)
-    return (
-        members.where(f"dimension = '{dimension.topic}'")
-        .groupBy("member_id")
-        .agg(F.min("member").alias("smallest"), F.max("member").alias("term"))
-        .join(vocabulary.where(f"topic = '{dimension.topic}'"), "term", "left")
-        .select(*(_or_default(dimension, name, values.get(name)) for name in dimension.columns))
-    )
+    rows = members.where(f"dimension = '{dimension.topic}' AND member = greatest")
+    if dimension.described_by:
+        terms_of_topic = vocabulary.where(f"topic = '{dimension.topic}'")
+        rows = rows.join(terms_of_topic, F.expr("member = term"), "left")
+    columns = [_or_default(dimension, name, values.get(name)) for name in dimension.columns]
+    return rows.select(*columns, "is_new")
 
 
 def _or_default(dimension: Dimension, name: str, value: Column | None) -> Column:

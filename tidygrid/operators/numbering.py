@@ -10,15 +10,19 @@ from tidygrid.sources.scratch import Scratch
 SLICE = "_slice"
 SERIAL = "_serial"
 
+FEW_ROWS = 10_000
 
-def sorted_slices(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
+
+def sorted_slices(
+    rows: DataFrame, order: Sequence[str], scratch: Scratch, slices: int | None = None
+) -> DataFrame:
     """Cut the sorted rows into slices of even size; `SERIAL` counts on by one inside a `SLICE`.
 
     The cuts come from a sample and would move if they were computed again, so the result is
     written down before anything depends on it.
     """
     return scratch.keep(
-        rows.repartitionByRange(*order)
+        rows.repartitionByRange(*([slices] if slices else []), *order)
         .sortWithinPartitions(*order)
         .withColumns({SLICE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()})
     )
@@ -32,15 +36,22 @@ def number_rows(
     order: Sequence[str],
     after: Mapping[str, int],
     scratch: Scratch,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Add the column `name`, which counts the rows of each series in `order`.
 
     `after` lists every value of the `series` column with the number that its count continues
-    from. `order` must not have ties within a series.
+    from. `order` must not have ties within a series. A caller that has counted the rows says so in
+    `known_rows`, which spares a few thousand rows the trouble of being sliced.
     """
+    starts = F.create_map(*(F.lit(value) for entry in after.items() for value in entry))
+    start = starts[F.col(series)].cast("bigint")
+    if known_rows is not None and known_rows <= FEW_ROWS:
+        in_order = Window.partitionBy(series).orderBy(*order)
+        return rows.withColumn(name, start + F.row_number().over(in_order))
+
     sliced = sorted_slices(rows, [series, *order], scratch)
     earlier = Window.partitionBy(series).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.create_map(*(F.lit(value) for entry in after.items() for value in entry))[F.col(series)]
     shift = start + F.coalesce(F.sum("size").over(earlier), F.lit(0)) + 1 - F.col("first")
     shifts = (
         sliced.where(F.col(series).isin(*after))

@@ -20,6 +20,10 @@ from tidygrid.model.inputs import POSITION
 from tidygrid.operators.layouts import DATA_ROW, LAYOUTS, Layout, per_layout, with_layout_no
 from tidygrid.operators.reshape import cell_at, fill_down, gather_rows, unpivot_rows
 
+# More columns than any layout spans, and more rows than a row number can count.
+_COLUMNS = 2**10
+_ROWS = 2**31
+
 
 def sheet_rows(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The gathered rows of all panels, each with its `role` and the year and headers in force.
@@ -119,6 +123,11 @@ def extract_readings(
     )
 
 
+def place_in_file() -> Column:
+    """A number that sorts the readings of one file by sheet, panel, row and column."""
+    return F.expr(f"((sheet_no * {_COLUMNS}L + panel) * {_ROWS} + row_no) * {_COLUMNS} + col_no")
+
+
 def extraction_order() -> Column:
-    """A reading's place among those of its source: later editions and lower rows come later."""
-    return F.struct("layout_no", "file_seq", "sheet_no", "panel", "row_no", "col_no")
+    """A reading's place among those of its source, by layout, edition and `place_in_file`."""
+    return F.struct("layout_no", "file_seq", place_in_file().alias("place"))

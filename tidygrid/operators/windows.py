@@ -17,7 +17,7 @@ from tidygrid.sources.scratch import Scratch
 
 # Session setting: groups of up to this many rows are never sliced.
 GROUP_ROWS_SETTING = "spark.tidygrid.unslicedGroupRows"
-DEFAULT_GROUP_ROWS = 250_000
+DEFAULT_GROUP_ROWS = 100_000
 
 _BUCKETS_PER_TASK = 16
 _GROUP = "_group"
@@ -137,9 +137,12 @@ def over_groups(
     if crowded is None:
         return result
 
+    # The number of slices is fixed, because Spark would merge them by their compressed size.
+    tasks = _shuffle_tasks(rows)
     large = rows.where(crowded).distinct() if distinct else rows.where(crowded)
-    sliced = sorted_slices(large, [*keys, *order], Scratch(rows.sparkSession))
-    return result.unionByName(compute(sliced, SlicedGroups(keys, order)).drop(SLICE, SERIAL))
+    sliced = sorted_slices(large, [*keys, *order], Scratch(rows.sparkSession), tasks)
+    computed = compute(sliced.repartitionById(tasks, SLICE), SlicedGroups(keys, order))
+    return result.unionByName(computed.drop(SLICE, SERIAL))
 
 
 def with_window_columns(
@@ -155,11 +158,14 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Rows are counted per hash bucket and not per group, so the count needs no real shuffle and
     its size depends on the number of tasks alone. Small groups may share a crowded bucket.
     """
-    settings = rows.sparkSession.conf
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
-    unsliced = int(settings.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    tasks = _shuffle_tasks(rows)
+    unsliced = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = max(sum(sizes.values()) / tasks, unsliced)
     crowded = [number for number, size in sizes.items() if size > limit]
     return bucket.isin(crowded) if crowded else None
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

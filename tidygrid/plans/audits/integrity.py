@@ -1,11 +1,16 @@
-"""Rows that break the warehouse's declared constraints."""
+"""Rows that break the warehouse's constraints or contradict its vocabulary."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidygrid.model.star import FACTS, TABLES, Table
+from tidygrid.functions.text import folded
+from tidygrid.model.star import DIM_DATE, DIMENSIONS, FACTS, TABLES, Dimension
 from tidygrid.operators import constraints, union_all
-from tidygrid.session import map_together
-from tidygrid.sources.tables import Data, open_tables
+from tidygrid.operators.members import describe_members, stored_labels
+from tidygrid.session import run_together
+from tidygrid.sources.tables import Data, open_tables, read_vocabulary
 
 
 def check_constraints(spark: SparkSession, data: Data) -> DataFrame:
@@ -24,16 +29,54 @@ def unique_grain(spark: SparkSession, data: Data) -> DataFrame:
     Findings name rows by their ids, so a repeated primary key raises `ConstraintViolation`.
     """
     tables = open_tables(spark, data)
-
-    def audit(table: Table) -> DataFrame:
-        rows = tables[table.name]
-        constraints.require_none(constraints.repeated_ids(table, rows))
-        return constraints.duplicate_keys(table, rows)
-
-    return union_all(map_together(spark, audit, TABLES))
+    stored = {table: tables[table.name] for table in TABLES}
+    _, *findings = run_together(
+        spark,
+        lambda: constraints.require_none(constraints.repeated_ids(stored)),
+        *(partial(constraints.duplicate_keys, table, rows) for table, rows in stored.items()),
+    )
+    return union_all(findings)
 
 
 def referential_integrity(spark: SparkSession, data: Data) -> DataFrame:
     """Foreign keys of facts that no member has."""
     tables = open_tables(spark, data)
     return union_all(constraints.broken_links(fact, tables[fact.name], tables) for fact in FACTS)
+
+
+def stale_attributes(spark: SparkSession, data: Data) -> DataFrame:
+    """Attributes of stored members that disagree with the vocabulary or the calendar.
+
+    A load refreshes only the members that it uses, so the others can stay wrong for long. Members
+    whose name matches no term cannot be judged and are left out.
+    """
+    tables = open_tables(spark, data)
+    vocabulary = read_vocabulary(spark, tables)
+    return union_all(_stale(each, tables[each.name], vocabulary) for each in DIMENSIONS)
+
+
+def _stale(dimension: Dimension, stored: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    members = stored_labels(dimension, stored).withColumn("key", folded("label"))
+    if dimension is DIM_DATE:
+        members = members.withColumn("term", F.col("label"))
+    else:
+        terms = vocabulary.where(F.col("topic") == dimension.topic)
+        members = members.join(terms.select("term", folded("term").alias("key")), "key")
+    as_assigned = members.selectExpr(
+        *("dimension", "member_id", "false AS is_new"),
+        *(f"term AS {name}" for name in ("member", "smallest", "greatest")),
+    )
+    pairs = ", ".join(
+        f"'{name}', string(held.{name}), string(fresh.{name})" for name in dimension.attributes
+    )
+    fresh = describe_members(dimension, as_assigned, vocabulary)
+    return (
+        stored.alias("held")
+        .join(fresh.alias("fresh"), dimension.id)
+        .selectExpr(
+            f"'{dimension.name}' AS table_name",
+            f"{dimension.id} AS row_id",
+            f"stack({len(dimension.attributes)}, {pairs}) AS (column_name, stored, expected)",
+        )
+        .where("stored IS DISTINCT FROM expected")
+    )

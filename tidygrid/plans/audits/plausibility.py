@@ -105,5 +105,7 @@ def sales_outliers(spark: SparkSession, data: Data) -> DataFrame:
 def _with_twice_median(rows: DataFrame, years: windows.Groups) -> DataFrame:
     """Add the sum of the lower and the upper middle value, which unlike its half is exact."""
     ranked = years.add(rows, place=windows.position(), size=windows.group_size())
-    middle = F.expr("if(place = (size + 1) div 2, medida, 0) + if(place = size div 2 + 1, medida, 0)")
+    middle = F.expr(
+        "if(place = (size + 1) div 2, medida, 0) + if(place = size div 2 + 1, medida, 0)"
+    )
     return years.add(ranked, twice_median=windows.overall(F.sum, middle))

@@ -12,6 +12,7 @@ from tidygrid.operators.readings import (
     extract_readings,
     measure_cells,
     numeric_cells,
+    place_in_file,
     with_technology,
 )
 from tidygrid.operators.reshape import PANEL, gather_rows, unpivot_rows
@@ -67,13 +68,12 @@ def overwritten_readings(spark: SparkSession, data: Data) -> DataFrame:
     """Values lost inside one workbook to doubled headers and to repeated or mistyped years."""
     tables = open_tables(spark, data)
     figure = ("fecha", "sistema", "item", "region")
-    last_first = Window.partitionBy(*FILE, *figure).orderBy(
-        *map(F.desc, ("sheet_no", "panel", "row_no", "col_no"))
-    )
+    last_first = Window.partitionBy(*FILE, *figure).orderBy(F.desc("seq"))
     winner = {f"winner_{c}": F.first(c).over(last_first) for c in ("row_no", "col_no", "medida")}
     return (
         extract_readings(read_cells(tables), read_vocabulary(spark, tables))
         .where("reason IS NULL")
+        .withColumn("seq", place_in_file())
         .withColumns({**winner, "place": F.row_number().over(last_first)})
         .where("place > 1")
         .select(*POSITION, "source_id", "layout", *figure, "medida", *winner)
@@ -126,7 +126,11 @@ def approx_cell_profile(spark: SparkSession, data: Data) -> DataFrame:
         .agg(
             F.count("*").alias("cells"),
             F.max(F.length("cell_value")).alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(value_hash, _SKETCH_BITS)).alias("distinct_values"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("file_seq", _SKETCH_BITS)).alias("distinct_files"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(value_hash, _SKETCH_BITS)).alias(
+                "distinct_values"
+            ),
+            F.hll_sketch_estimate(F.hll_sketch_agg("file_seq", _SKETCH_BITS)).alias(
+                "distinct_files"
+            ),
         )
     )

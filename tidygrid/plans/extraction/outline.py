@@ -102,7 +102,9 @@ def dropped_rows(spark: SparkSession, data: Data) -> DataFrame:
     is_month_cell = (F.col("layout") == SALES.name) & (F.col("col_no") == SALES.month_column)
     return (
         unpivot_rows(rows.where(~F.col("role").isin(DATA_ROW, HEADER_ROW)))
-        .where((F.col("col_no") > F.col("panel")) & ~is_month_cell & is_numeric("kind", "cell_value"))
+        .where(
+            (F.col("col_no") > F.col("panel")) & ~is_month_cell & is_numeric("kind", "cell_value")
+        )
         .groupBy(
             *("file_seq", "sheet_no", "panel", "row_no", "source_id", "layout"),
             F.col("role").alias("reason"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.model.inputs import POSITION
+from tidygrid.operators import union_all
 from tidygrid.operators.alignment import SHEET, SHIFTED, locate_tables, realign
 from tidygrid.operators.readings import extract_readings
 from tidygrid.sources.scratch import Scratch
@@ -19,19 +20,20 @@ def layout_recovery(spark: SparkSession, data: Data) -> DataFrame:
     tables = open_tables(spark, data)
     vocabulary = read_vocabulary(spark, tables)
     locations, shifted = _locate(spark, tables, vocabulary)
-    report = locations
-    for state, cells in (("as_sent", shifted), ("realigned", realign(shifted, locations))):
-        counts = {
-            f"accepted_{state}": F.count_if(F.isnull("reason")),
-            f"rejected_{state}": F.count("reason"),
-        }
-        outcome = extract_readings(cells, vocabulary).groupBy(*SHEET)
-        report = report.join(
-            outcome.agg(*(count.alias(name) for name, count in counts.items())), list(SHEET), "left"
-        ).withColumns(
-            {name: F.expr(f"if(status = '{SHIFTED}', coalesce({name}, 0), NULL)") for name in counts}
-        )
-    return report
+    outcomes = union_all(
+        extract_readings(cells, vocabulary).select(*SHEET, "reason", F.lit(state).alias("state"))
+        for state, cells in (("as_sent", shifted), ("realigned", realign(shifted, locations)))
+    )
+    counts = {
+        f"{outcome}_{state}": F.count_if(test & (F.col("state") == state))
+        for state in ("as_sent", "realigned")
+        for outcome, test in (("accepted", F.isnull("reason")), ("rejected", F.isnotnull("reason")))
+    }
+    counted = outcomes.groupBy(*SHEET).agg(*(count.alias(name) for name, count in counts.items()))
+    zero_if_shifted = F.when(F.col("status") == SHIFTED, 0)
+    return locations.join(counted, list(SHEET), "left").withColumns(
+        {name: F.coalesce(name, zero_if_shifted) for name in counts}
+    )
 
 
 def recovered_readings(spark: SparkSession, data: Data) -> DataFrame:
@@ -42,7 +44,9 @@ def recovered_readings(spark: SparkSession, data: Data) -> DataFrame:
     return (
         extract_readings(realign(shifted, locations), vocabulary)
         .join(locations.select(*SHEET, "row_shift", "col_shift"), list(SHEET))
-        .withColumns({"row_no": F.expr("row_no + row_shift"), "col_no": F.expr("col_no + col_shift")})
+        .withColumns(
+            {"row_no": F.expr("row_no + row_shift"), "col_no": F.expr("col_no + col_shift")}
+        )
         .select(
             *POSITION,
             *("source_id", "layout", "fecha", "sistema", "item", "region", "medida", "reason"),
@@ -50,7 +54,9 @@ def recovered_readings(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _locate(spark: SparkSession, tables: Tables, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _locate(
+    spark: SparkSession, tables: Tables, vocabulary: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The location of every table, and the cells of the sheets where it has shifted."""
     scratch = Scratch(spark)
     locations = scratch.keep(locate_tables(read_cells(tables), vocabulary))

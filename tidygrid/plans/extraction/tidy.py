@@ -52,18 +52,26 @@ def extract_sales(spark: SparkSession, data: Data, output: str | None = None) ->
     return _extract(spark, data, output, layouts.SALES, _SALES_NAMES)
 
 
-def extract_capacity_system(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def extract_capacity_system(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """The three per-grid capacity sheets as year-end rows."""
     return _extract(spark, data, output, layouts.CAPACITY_BY_SYSTEM, _CAPACITY_NAMES)
 
 
-def extract_capacity_region(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def extract_capacity_region(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Side-by-side panels of yearly region-by-technology blocks as year-end rows."""
     return _extract(spark, data, output, layouts.CAPACITY_BY_REGION, _CAPACITY_NAMES)
 
 
 def _extract(
-    spark: SparkSession, data: Data, output: str | None, layout: layouts.Layout, names: dict[str, str]
+    spark: SparkSession,
+    data: Data,
+    output: str | None,
+    layout: layouts.Layout,
+    names: dict[str, str],
 ) -> DataFrame:
     tables = open_tables(spark, data)
     readings = extract_readings(read_cells(tables), read_vocabulary(spark, tables), [layout])
@@ -106,7 +114,7 @@ def stage_readings(spark: SparkSession, data: Data, output: str | None = None) -
 
 
 def cleanse_cells(spark: SparkSession, data: Data) -> DataFrame:
-    """Every distinct cell read as a label, a measure, a year and a month, for new layouts to use."""
+    """Every distinct cell read as label, measure, year and month, for new layouts to build on."""
     key = F.when(F.col("kind") == "text", folded("cell_value"))
     status = F.when(F.isnull("amount"), "not_numeric").otherwise(range_fault("amount"))
     return (

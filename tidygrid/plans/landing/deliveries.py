@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tidygrid.functions.numbers import total_or_zero
 from tidygrid.model.inputs import FILE
-from tidygrid.model.star import FACTS
 from tidygrid.operators import union_all, windows
-from tidygrid.operators.dedupe import CHANGE_KINDS, change_counts, last_wins
+from tidygrid.operators.dedupe import CHANGE_KINDS, change_counts, pair_versions
+from tidygrid.operators.facts import all_facts
 from tidygrid.operators.layouts import LAYOUT_NAMES, absent_layouts
-from tidygrid.operators.readings import extract_readings, extraction_order
+from tidygrid.operators.readings import extract_readings, place_in_file
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import Data, open_tables, read_cells, read_vocabulary
 
@@ -23,13 +23,11 @@ def missing_inputs(spark: SparkSession, data: Data) -> DataFrame:
     if it has content, readable or not.
     """
     tables = open_tables(spark, data)
-    unstored = "false AS stored"
+    landed = "if(content IS NULL, NULL, layout) AS layout"
     sightings = [
-        tables["sheet_cells"].selectExpr("source_id", "layout", unstored),
-        tables["workbooks"].selectExpr(
-            "source_id", "if(content IS NULL, NULL, layout) AS layout", unstored
-        ),
-        *(tables[f.name].selectExpr("source_id", "NULL AS layout", "true AS stored") for f in FACTS),
+        tables["sheet_cells"].selectExpr("source_id", "layout", "false AS stored"),
+        tables["workbooks"].selectExpr("source_id", landed, "false AS stored"),
+        all_facts(tables).selectExpr("source_id", "NULL AS layout", "true AS stored"),
     ]
     return (
         union_all(sightings)
@@ -85,16 +83,18 @@ def edition_changes(spark: SparkSession, data: Data) -> DataFrame:
     tables = open_tables(spark, data)
     editions = _editions(tables["sheet_cells"])
     readings = extract_readings(read_cells(tables), read_vocabulary(spark, tables))
-    figures = last_wins(readings.where("reason IS NULL"), extraction_order(), [*FILE, *_FIGURE])
-    sides = """stack(2,
-        if(previous_file_seq IS NULL, NULL, file_seq), NULL, medida,
-        next_file_seq, medida, NULL) AS (file_seq, old, new)"""
-    changes = (
-        figures.join(editions, list(FILE))
-        .selectExpr("source_id", "layout", *_FIGURE, sides)
+    compared_in = """stack(2,
+        if(previous_file_seq IS NULL, NULL, file_seq), true,
+        next_file_seq, false) AS (file_seq, is_new)"""
+    sides = (
+        readings.where("reason IS NULL")
+        .withColumn("seq", place_in_file())
+        .join(editions, list(FILE))
+        .selectExpr("source_id", "layout", *_FIGURE, "medida", "seq", compared_in)
         .where("file_seq IS NOT NULL")
-        .groupBy(*FILE, *_FIGURE)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    )
+    changes = (
+        pair_versions(sides, [*FILE, *_FIGURE])
         .groupBy(*FILE)
         .agg(*change_counts(), total_or_zero(F.col("new") - F.col("old")).alias("net_change"))
     )

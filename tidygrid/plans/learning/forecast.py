@@ -76,7 +76,9 @@ def fit_sales_model(months: DataFrame, base_year: int) -> DataFrame:
             "ln(gwh) AS log_gwh",
         )
         .withColumn("change", yearly_change)
-        .withColumn("trend", F.greatest(F.least(trend, F.lit(_STEEPEST_TREND)), F.lit(-_STEEPEST_TREND)))
+        .withColumn(
+            "trend", F.greatest(F.least(trend, F.lit(_STEEPEST_TREND)), F.lit(-_STEEPEST_TREND))
+        )
         .withColumn("detrended", F.expr("log_gwh - trend * years"))
         .withColumn("season", F.median("detrended").over(same_month))
         .groupBy("source_id", "history", "trend")
@@ -100,5 +102,7 @@ def predict_sales(model: DataFrame, year: int) -> DataFrame:
         F.exp(F.least(expected, F.lit(_HIGHEST_LOG)))
     )
     return model.withColumn("mes", F.expr("explode(sequence(1, 12))")).select(
-        "source_id", month_start(F.lit(year), "mes").alias("month_start"), forecast.alias("forecast_gwh")
+        "source_id", month_start(F.lit(year), "mes").alias("month_start"), forecast.alias(
+            "forecast_gwh"
+        )
     )

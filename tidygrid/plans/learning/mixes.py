@@ -92,4 +92,6 @@ def _assign(mixes: DataFrame, clusters: int) -> DataFrame:
     finally:
         training.unpersist()
     # Starts that found the same clusters differ in the last digits; the first of them wins.
-    return min(models, key=lambda model: float(f"{model.summary.trainingCost:.8g}")).transform(mixes)
+    return min(
+        models, key=lambda model: float(f"{model.summary.trainingCost:.8g}")
+    ).transform(mixes)

@@ -54,7 +54,9 @@ def one_edit_links(names: DataFrame) -> DataFrame:
     return (
         names.where(F.length("region_key") >= SHORTEST_LINKED)
         .select("node", F.explode(_gap_patterns("region_key")).alias("pattern"))
-        .select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("pattern")).alias("b"))
+        .select(
+            F.col("node").alias("a"), F.min("node").over(Window.partitionBy("pattern")).alias("b")
+        )
     )
 
 

@@ -40,7 +40,9 @@ class Delivery:
     def of_sheets(cls, cells: DataFrame, files: DataFrame, vocabulary: DataFrame) -> "Delivery":
         """Extract all four layouts. `files` tells by source_id and layout what was delivered."""
         readings = extract_readings(cells, vocabulary).withColumnRenamed("reason", "rejection")
-        figures = last_wins(readings, extraction_order(), [*GRAIN, "rejection"], readings=F.count("*"))
+        figures = last_wins(
+            readings, extraction_order(), [*GRAIN, "rejection"], readings=F.count("*")
+        )
         reason = (
             F.when(F.isnotnull("rejection"), REJECTED)
             .when(F.col("detail") == validation.REGION_RULE.name, CONFLICT)
@@ -104,12 +106,13 @@ def summarize_sheets(delivery: Delivery) -> DataFrame:
     Conflicts between region names concern the warehouse, and only a real load looks for them.
     """
     survives = f"reason IS DISTINCT FROM '{REJECTED}'"
+    surviving_level = f"{survives} AND nivel_geografico"
     counts = {
         "readings": "sum(readings)",
         "rejected": f"sum(if({survives}, 0, readings))",
         **{f"{s}_rows": f"count_if({survives} AND subject = '{s}')" for s in terms.SUBJECTS},
-        "capacity_region_rows": f"count_if({survives} AND nivel_geografico = '{terms.REGION_LEVEL}')",
-        "capacity_system_rows": f"count_if({survives} AND nivel_geografico = '{terms.SYSTEM_LEVEL}')",
+        "capacity_region_rows": f"count_if({surviving_level} = '{terms.REGION_LEVEL}')",
+        "capacity_system_rows": f"count_if({surviving_level} = '{terms.SYSTEM_LEVEL}')",
     }
     extracted = delivery.figures.groupBy("source_id").agg(
         F.expr(f"any(reason = '{INVALID}') AS invalid"),

@@ -100,7 +100,8 @@ def member_matches(spark: SparkSession, data: Data) -> DataFrame:
 def planned_member_ids(spark: SparkSession, data: Data) -> DataFrame:
     """The id that each staged date and name has, or would get from a merge. Nothing is changed."""
     tables = open_tables(spark, data)
-    return assign_members(read_valid_rows(spark, tables), tables, Scratch(spark))
+    members = assign_members(read_valid_rows(spark, tables), tables, Scratch(spark))
+    return members.select("dimension", "member", "member_id", "is_new")
 
 
 def resolve_surrogate_keys(spark: SparkSession, data: Data) -> DataFrame:

@@ -72,7 +72,9 @@ def _placed(cells: DataFrame, vocabulary: DataFrame, scratch: Scratch, move: boo
     return realign(cells, scratch.keep(locate_tables(cells, vocabulary))) if move else cells
 
 
-def load_staged_rows(tables: Tables, warehouse: TableStore, *, drop_existing: bool = False) -> Release:
+def load_staged_rows(
+    tables: Tables, warehouse: TableStore, *, drop_existing: bool = False
+) -> Release:
     """Validate the table `staged_rows` and replace the facts of every source that passes."""
     vocabulary = read_vocabulary(warehouse.spark, tables)
     delivery = Delivery.of_staged_rows(read_checked(tables, "staged_rows"), vocabulary)
@@ -114,7 +116,9 @@ def fact_full_refresh(spark: SparkSession, data: Data, output: str | None = None
     return all_facts(load_staged_rows(tables, working_copy(spark, tables, output)))
 
 
-def load_star_from_workbooks(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def load_star_from_workbooks(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
     """Build the star schema from Excel files; returns each source's outcome per subject."""
     tables = open_tables(spark, data)
     release = load_sheets(spark, tables, output, from_workbooks=True, drop_existing=True)

@@ -1,14 +1,14 @@
 """Applying staged rows to the stored facts without a full reload, and previewing a reload."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.functions.numbers import total_or_zero
 from tidygrid.functions.text import folded
 from tidygrid.model.inputs import GRAIN
-from tidygrid.model.star import DIM_DATE, FACTS, TABLES, Fact
+from tidygrid.model.star import FACTS, TABLES, Fact
 from tidygrid.operators import union_all
-from tidygrid.operators.dedupe import change_counts, last_wins
+from tidygrid.operators.dedupe import change_counts, last_wins, overwrite, pair_versions
 from tidygrid.operators.facts import all_facts, highest_ids, id_form, star_rows, table_form
 from tidygrid.operators.members import assign_members, resolve_keys
 from tidygrid.operators.validation import invalid_rows, valid_rows
@@ -47,32 +47,22 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
             lambda: write_dimensions(warehouse, base, members, vocabulary),
         )
         known = all_facts(base).select(*_ID_GRAIN).distinct()
-        unknown = incoming.join(known, [incoming[c].eqNullSafe(known[c]) for c in _ID_GRAIN], "anti")
+        unknown = incoming.join(
+            known, [incoming[c].eqNullSafe(known[c]) for c in _ID_GRAIN], "anti"
+        )
         inserted = number_facts(unknown, ["last_seq"], highest, scratch)
 
         def write(fact: Fact) -> tuple[str, StoredTable]:
             added = table_form(fact, inserted).selectExpr(*fact.columns, "'inserted' AS action")
-            rows = _updated(fact, base[fact.name], table_form(fact, incoming)).unionByName(added)
-            return fact.name, warehouse.write_parts(fact.name, rows, "action")
+            news = table_form(fact, incoming)
+            rows = overwrite(base[fact.name], news, fact.unique_key, fact.attributes)
+            return fact.name, warehouse.write_parts(fact.name, rows.unionByName(added), "action")
 
         facts = dict(map_together(spark, write, FACTS))
     verify_new_rows(warehouse, dimensions | facts, highest)
     return warehouse.publish(dimensions | facts | {"invalid_rows": quarantine}, base, job="merge")
 
 
-def _updated(fact: Fact, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored facts with the values of their incoming grain, if any, and an `action`."""
-    values = [name for name in fact.columns[1:] if name not in fact.unique_key]
-    news = incoming.select(*fact.unique_key, F.struct(*values).alias("new"))
-    changed = " OR ".join(f"new.{name} <> {name}" for name in values)
-    return stored.join(news, list(fact.unique_key), "left").selectExpr(
-        fact.id,
-        *fact.unique_key,
-        *(f"coalesce(new.{name}, {name}) AS {name}" for name in values),
-        f"if({changed}, 'updated', 'unchanged') AS action",
-    )
-
-
 def fact_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge corrections and new periods into the stored facts; returns each fact's action."""
     tables = open_tables(spark, data)
@@ -84,20 +74,11 @@ def fact_merge(spark: SparkSession, data: Data, output: str | None = None) -> Da
 
 
 def load_diff(spark: SparkSession, data: Data) -> DataFrame:
-    """Per delivering source and subject, what a reload would add, remove and change.
-
-    Both sides go through one aggregation on the folded grain, which picks each side's last value
-    and pairs them at the same time.
-    """
+    """Per delivering source and subject, what a reload would add, remove and change."""
     tables = open_tables(spark, data)
-
-    def last_value(is_new: bool) -> Column:
-        return F.max_by("medida", F.when(F.col("is_new") == is_new, F.col("seq")))
-
+    sides = [_staged_side(spark, tables), *(_stored_side(tables, fact) for fact in FACTS)]
     return (
-        union_all([_staged_side(spark, tables), *(_stored_side(tables, fact) for fact in FACTS)])
-        .groupBy(*GRAIN)
-        .agg(last_value(False).alias("old"), last_value(True).alias("new"))
+        pair_versions(union_all(sides), GRAIN)
         .groupBy("source_id", "subject")
         .agg(
             *change_counts(),

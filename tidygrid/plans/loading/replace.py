@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidygrid.model.star import FACTS, TABLES, Fact, Table
 from tidygrid.operators.constraints import all_violations, require_none
@@ -13,7 +12,7 @@ from tidygrid.operators.numbering import number_rows
 from tidygrid.plans.loading.create import as_created
 from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.dimensions import write_dimensions
-from tidygrid.session import map_together, run_together
+from tidygrid.session import run_together
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release, StoredTable, TableStore
 
@@ -79,9 +78,8 @@ def verify_new_rows(
     Older rows are not judged: a fault that one source left behind must not block the others.
     """
     tables = {name: table.read(warehouse.spark) for name, table in written.items()}
-
-    def verify(table: Table) -> None:
-        added = tables[table.name].where(F.expr(f"({table.id} <= {highest[table]}) IS NOT TRUE"))
-        require_none(all_violations(table, added, tables))
-
-    map_together(warehouse.spark, verify, TABLES)
+    added = {
+        table: tables[table.name].where(f"({table.id} <= {highest[table]}) IS NOT TRUE")
+        for table in TABLES
+    }
+    require_none(all_violations(added, tables))

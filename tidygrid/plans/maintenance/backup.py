@@ -50,7 +50,9 @@ def restore(spark: SparkSession, backup: str, warehouse: str) -> Release:
 
 
 def _is_gone(saved: Release, name: str) -> bool:
-    return not all(files.list_names(saved.spark, part) for part in saved.stored(name).parts.values())
+    return not all(
+        files.list_names(saved.spark, part) for part in saved.stored(name).parts.values()
+    )
 
 
 def _watched(rows: DataFrame, observation: Observation) -> DataFrame:

@@ -31,7 +31,9 @@ def capacity_factor(spark: SparkSession, data: Data) -> DataFrame:
         .unionByName(installed.selectExpr(*keys, "medida AS mw"), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(total("gwh").alias("gwh"), total("mw").alias("mw"))
-        .withColumn("capacity_factor", F.when(F.col("mw") > 0, ratio("gwh", "mw") * MWH_PER_GWH / hours))
+        .withColumn(
+            "capacity_factor", F.when(F.col("mw") > 0, ratio("gwh", "mw") * MWH_PER_GWH / hours)
+        )
     )
 
 

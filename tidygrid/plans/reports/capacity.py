@@ -56,11 +56,14 @@ def capacity_by_system(spark: SparkSession, data: Data) -> DataFrame:
 def capacity_region_matrix(spark: SparkSession, data: Data) -> DataFrame:
     """The region-by-technology cross-tab per source and year. Null means no report, unlike 0."""
     key = F.col("technology_key")
+    own_columns = [
+        total("medida", key == name).alias(name.replace(" ", "_")) for name in MATRIX_TECHNOLOGIES
+    ]
     return (
         _at_level(spark, data, terms.REGION_LEVEL)
         .groupBy("source_id", "anio", "region")
         .agg(
-            *(total("medida", key == name).alias(name.replace(" ", "_")) for name in MATRIX_TECHNOLOGIES),
+            *own_columns,
             total("medida", ~key.isin(*MATRIX_TECHNOLOGIES)).alias("other_mw"),
             total("medida").alias("total_mw"),
         )

@@ -21,7 +21,9 @@ def generation_trend(spark: SparkSession, data: Data) -> DataFrame:
         .agg(total("medida").alias("gwh"))
         .withColumn("before", F.first("gwh").over(year_before))
         .withColumn("delta_gwh", as_total(F.col("gwh") - F.col("before")))
-        .select("source_id", "anio", "gwh", "delta_gwh", ratio("delta_gwh", "before").alias("growth"))
+        .select(
+            "source_id", "anio", "gwh", "delta_gwh", ratio("delta_gwh", "before").alias("growth")
+        )
     )
 
 
@@ -44,7 +46,9 @@ def top_technologies(spark: SparkSession, data: Data, count: int = 5) -> DataFra
         .agg(total("medida").alias("gwh"))
         .groupingSets([["anio", "tecnologia"], ["tecnologia"]], "anio", "tecnologia")
         .agg(total("gwh").alias("gwh"))
-        .withColumns({"rank_no": F.row_number().over(ranking), "share": share_within("gwh", "anio")})
+        .withColumns(
+            {"rank_no": F.row_number().over(ranking), "share": share_within("gwh", "anio")}
+        )
         .where(F.col("rank_no") <= count)
         .select("anio", "rank_no", "tecnologia", "gwh", "share")
     )
@@ -97,7 +101,7 @@ def generation_cube(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def renewable_crossover(spark: SparkSession, data: Data) -> DataFrame:
-    """When each source first generated mostly from renewables, and its longest such run of years."""
+    """When each source first generated mostly from renewables, and its longest such run."""
     renewable = total_or_zero("medida", F.col("es_renovable"))
     # In a run of consecutive years, the year minus its rank is the same for all.
     rank = F.row_number().over(Window.partitionBy("source_id", "green").orderBy("anio"))

@@ -74,7 +74,10 @@ def sales_seasonality(spark: SparkSession, data: Data) -> DataFrame:
         .where("gwh > 0")
         .withColumn("anio", F.year("month_start"))
         .withColumns(
-            {"months": F.count("*").over(year), "index": 12 * share_within("gwh", "source_id", "anio")}
+            {
+                "months": F.count("*").over(year),
+                "index": 12 * share_within("gwh", "source_id", "anio"),
+            }
         )
         .where("months = 12")
         .groupBy("source_id", F.month("month_start").alias("mes"))

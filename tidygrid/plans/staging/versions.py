@@ -25,7 +25,9 @@ def dedup_last_wins(spark: SparkSession, data: Data) -> DataFrame:
 
 def conformed_members(spark: SparkSession, data: Data) -> DataFrame:
     """The dates and names in use, numbered in sort order, and how much each subject uses them."""
-    counts = {f"{subject}_rows": F.count_if(F.col("subject") == subject) for subject in terms.SUBJECTS}
+    counts = {
+        f"{subject}_rows": F.count_if(F.col("subject") == subject) for subject in terms.SUBJECTS
+    }
     grains = read_valid_rows(spark, data).select(*GRAIN).distinct()
     usage = (
         member_uses(grains, "subject", "source_id")

@@ -56,9 +56,9 @@ class StoredTable:
         """The table made of those of the given parts that exist."""
         return replace(self, parts={key: self.parts[key] for key in labels if key in self.parts})
 
-    def without(self, label: str) -> "StoredTable":
+    def without(self, *labels: str) -> "StoredTable":
         """The table made of all other parts."""
-        return self.only(key for key in self.parts if key != label)
+        return self.only(key for key in self.parts if key not in labels)
 
     def select(self, columns: Iterable[str]) -> "StoredTable":
         """The same folders, showing only the given columns."""
@@ -125,13 +125,17 @@ class TableStore:
         rows.write.parquet(folder)
         return StoredTable(rows.schema, {label: folder})
 
-    def write_all(self, tables: Mapping[str, DataFrame], label: str = WHOLE) -> dict[str, StoredTable]:
+    def write_all(
+        self, tables: Mapping[str, DataFrame], label: str = WHOLE
+    ) -> dict[str, StoredTable]:
         """`write` several tables side by side."""
-        written = map_together(self.spark, lambda name: self.write(name, tables[name], label), tables)
+        written = map_together(
+            self.spark, lambda name: self.write(name, tables[name], label), tables
+        )
         return dict(zip(tables, written))
 
     def write_parts(self, name: str, rows: DataFrame, label_column: str) -> StoredTable:
-        """Like `write`, but in one part per value of a column, which the table then goes without."""
+        """Like `write`, but in one part per value of a column, which becomes the label."""
         folder = self._new_folder(name)
         rows.write.partitionBy(label_column).parquet(folder)
         prefix = f"{label_column}="
@@ -149,7 +153,9 @@ class TableStore:
         """
         base = self.latest() if base is None else base
         notes["published_at"] = datetime.now(timezone.utc).isoformat(timespec="seconds")
-        release = replace(base, number=base.number + 1, tables={**base.tables, **changes}, notes=notes)
+        release = replace(
+            base, number=base.number + 1, tables={**base.tables, **changes}, notes=notes
+        )
         entries = {name: self._to_entry(table) for name, table in release.tables.items()}
         manifest = json.dumps({"notes": notes, "tables": entries}, indent=1)
         if not files.create_text(self.spark, self._manifest_path(release.number), manifest):

@@ -31,7 +31,7 @@ def open_tables(spark: SparkSession, data: Data) -> Tables:
 
 
 def open_location(spark: SparkSession, location: str) -> Release:
-    """The latest release at a location, or else the known tables that lie there as plain Parquet."""
+    """The latest release at a location, or else the plain Parquet tables that lie there."""
     release = TableStore(spark, location).latest()
     if release.number:
         return release

@@ -9,11 +9,13 @@ from tidygrid.model.inputs import FILE, GRAIN, POSITION
 from tidygrid.operators import union_all
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.operators.readings import extract_readings
+from tidygrid.session import map_together
 from tidygrid.sources.scratch import Scratch
-from tidygrid.sources.store import Release, StoredTable, TableStore
+from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
 from tidygrid.sources.workbooks import decode_workbooks
-from tidygrid.streaming.runtime import read_stream, start_batches, upsert_buckets
+from tidygrid.streaming.runtime import read_stream, start_batches
+from tidygrid.streaming.sink import BatchSink
 
 INGESTED_FILES = "ingested_files"
 STAGED_READINGS = "staged_readings"
@@ -30,10 +32,10 @@ def start_workbook_ingest(
     `staged_readings`, or it is listed with its reasons in `quarantined_files`.
     """
 
-    def handle(batch: DataFrame, label: str, base: Release) -> dict[str, StoredTable]:
+    def handle(batch: DataFrame, sink: BatchSink) -> None:
         with Scratch(store.spark) as scratch:
-            written = store.write_all(_ingest(scratch.keep(batch), vocabulary, scratch), label)
-        return {name: table.over(base.tables.get(name)) for name, table in written.items()}
+            added = _ingest(scratch.keep(batch), vocabulary, scratch)
+            map_together(store.spark, lambda name: sink.append(name, added[name]), added)
 
     new_files = workbooks.dropDuplicates(["file_seq"])
     return start_batches(new_files, store, INGESTED_FILES, handle, every=every)
@@ -101,7 +103,7 @@ def stream_workbook_ingest(
 def start_source_ready(
     workbooks: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `source_readiness`: the layouts that each source still owes, or since when it has all."""
+    """Keep `source_readiness`: the layouts that each source owes, or since when it has all."""
     delivered = F.when(F.isnotnull("content"), F.col("layout"))
     names = sorted(LAYOUT_NAMES)
     absent = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in names)))
@@ -121,11 +123,9 @@ def start_source_ready(
         )
     )
 
-    def handle(updated: DataFrame, _: str, base: Release) -> dict[str, StoredTable]:
+    def handle(updated: DataFrame, sink: BatchSink) -> None:
         with Scratch(store.spark) as scratch:
-            changes = scratch.keep(updated)
-            _, after = upsert_buckets(store, base, SOURCE_READINESS, changes, _latest_states)
-        return {SOURCE_READINESS: after.over(base.tables.get(SOURCE_READINESS))}
+            sink.upsert(SOURCE_READINESS, scratch.keep(updated), _latest_states)
 
     return start_batches(sources, store, SOURCE_READINESS, handle, mode="update", every=every)
 

@@ -1,53 +1,51 @@
-"""Reading a folder as a stream, running batches, and upserting them into a stored table."""
+"""Reading a folder as a stream, and publishing what each batch writes."""
 
 from collections.abc import Callable
 from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidygrid.sources.store import Release, StoredTable, TableStore
+from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import DECLARED_SCHEMAS, Folder
+from tidygrid.streaming.sink import BatchSink
 
-# A batch takes about this much input for each core. That also bounds what a hot key can weigh.
+# A batch takes about this much input for each core.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(
-    spark: SparkSession, folder: Folder, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The table `<folder>/<name>.parquet`, a file or a folder of files, with its declared schema."""
-    if files_per_batch:
-        limit = {"maxFilesPerTrigger": files_per_batch}
-    else:
-        limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+def read_stream(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
+    """The table `<folder>/<name>.parquet`, one file or many, with its declared schema."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(DECLARED_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes)
+    # Spark would ignore a file that is a week older than the newest one that it has seen.
+    reader = reader.option("maxFileAge", "36500d")
     # Braces make the path a pattern; a plain path would have to be a folder.
-    pattern = f"{fspath(folder)}/{{{name}.parquet}}"
-    return spark.readStream.schema(DECLARED_SCHEMAS[name]).options(**limit).parquet(pattern)
+    return reader.parquet(f"{fspath(folder)}/{{{name}.parquet}}")
 
 
 def start_batches(
     stream: DataFrame,
     store: TableStore,
     job: str,
-    handle: Callable[[DataFrame, str, Release], dict[str, StoredTable]],
+    handle: Callable[[DataFrame, BatchSink], object],
     *,
     mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish the tables that `handle(batch, label, current release)` writes for each batch.
+    """For each batch, publish as one release whatever `handle(batch, sink)` writes to the sink.
 
     The query stops when it has caught up, unless `every` gives an interval such as '1 minute'.
     Its progress is kept beside the tables, so starting it again on the same store resumes it.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        base = store.latest()
-        store.publish(handle(batch, f"{job}-{number}", base), base, job=job, batch=number)
+        sink = BatchSink(store, f"{job}-{number}")
+        handle(batch, sink)
+        store.publish(sink.written, sink.base, job=job, batch=number)
 
     writer = (
         stream.writeStream.foreachBatch(publish)
@@ -64,33 +62,3 @@ def start_batches(
         return writer.start()
     finally:
         settings.unset(_STATE_STORE)
-
-
-def append(store: TableStore, base: Release, name: str, rows: DataFrame, label: str) -> StoredTable:
-    """A table of `base` with one more part, or with that part replaced if it is there already."""
-    return store.write(name, rows, label).over(base.tables.get(name))
-
-
-def upsert_buckets(
-    store: TableStore,
-    base: Release,
-    name: str,
-    changes: DataFrame,
-    settle: Callable[[DataFrame], DataFrame],
-) -> tuple[StoredTable, StoredTable]:
-    """Merge changes into a table that is stored in buckets of sources.
-
-    `settle` reduces stored and new rows to one per key. Only the buckets that the changes touch
-    are read and written; they are returned as they were before and as they are now. A new table
-    gets one bucket per core, and its labels, such as '3-of-8', remember that number.
-    """
-    spark = store.spark
-    stored = base.tables.get(name, StoredTable(changes.schema))
-    counts = {int(label.rpartition("-")[2]) for label in stored.parts}
-    buckets = counts.pop() if counts else spark.sparkContext.defaultParallelism
-    label = F.expr(f"concat(pmod(xxhash64(source_id), {buckets}), '-of-{buckets}')")
-
-    touched = changes.select(label).distinct().collect() if stored.parts else []
-    before = stored.only(row[0] for row in touched)
-    merged = settle(changes.unionByName(before.read(spark))).withColumn("bucket", label)
-    return before, store.write_parts(name, merged.hint("rebalance", "bucket"), "bucket")

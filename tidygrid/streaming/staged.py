@@ -2,47 +2,51 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidygrid.functions.numbers import total
 from tidygrid.model import terms
 from tidygrid.model.inputs import GRAIN
-from tidygrid.operators import union_all
 from tidygrid.operators.dedupe import last_wins
 from tidygrid.operators.validation import checked_rows, invalid_rows, passes, valid_rows
 from tidygrid.session import run_together
-from tidygrid.sources.store import Release, StoredTable, TableStore
+from tidygrid.sources.store import Release, TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
-from tidygrid.streaming.runtime import append, read_stream, start_batches, upsert_buckets
+from tidygrid.streaming.runtime import read_stream, start_batches
+from tidygrid.streaming.sink import BatchSink
 
 CURRENT_VALUES = "current_values"
+INVALID_ROWS = "invalid_rows"
 CURRENT_SALES = "current_sales"
 SALES_TOTALS = "sales_totals"
+SEEN_ROWS = "seen_rows"
 DAILY_INTAKE = "daily_intake"
 
 _VALUE_COLUMNS = (*GRAIN, "row_seq", "staged_at", "nivel_geografico", "medida")
 _SALE = ("source_id", "fecha", "sistema", "tipo_cliente")
 
+# Count in the daily intake: the rows that it takes.
+_INTAKE_COUNTS = {
+    "row_count": "true", "invalid_rows": "NOT valid", "zero_rows": "valid AND medida = 0"
+}
+
 
 def start_current_values(
     staged: DataFrame, vocabulary: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Upsert valid rows into `current_values`; the others are appended to `invalid_rows`."""
 
-    def handle(batch: DataFrame, label: str, base: Release) -> dict[str, StoredTable]:
+    def handle(batch: DataFrame, sink: BatchSink) -> None:
         changes = valid_rows(batch, vocabulary).select(*_VALUE_COLUMNS)
         refused = invalid_rows(batch, vocabulary)
-        if quarantined := base.tables.get("invalid_rows"):
-            earlier = quarantined.without(label).read(store.spark)
-            refused = refused.join(earlier, "row_seq", "anti")
-        (_, values), quarantine = run_together(
+        unseen = refused.join(sink.earlier(INVALID_ROWS, refused), "row_seq", "anti")
+        run_together(
             store.spark,
-            lambda: upsert_buckets(store, base, CURRENT_VALUES, changes, _latest_values),
-            lambda: append(store, base, "invalid_rows", refused, label),
+            lambda: sink.upsert(CURRENT_VALUES, changes, _latest_values),
+            lambda: sink.append(INVALID_ROWS, unseen),
         )
-        return {CURRENT_VALUES: values.over(base.tables.get(CURRENT_VALUES)), "invalid_rows": quarantine}
 
     return start_batches(staged, store, CURRENT_VALUES, handle, every=every)
 
@@ -57,19 +61,22 @@ def start_sales_totals(
 ) -> StreamingQuery:
     """Keep `sales_totals`, the sales per month and client type, right through all corrections.
 
-    `current_sales` remembers what each grain contributes. A batch takes back the old contributions
-    of the buckets that it touches and adds their new ones, so it never reads the other buckets.
+    `current_sales` remembers what each grain contributes.
     """
-    spark = store.spark
 
-    def handle(batch: DataFrame, _: str, base: Release) -> dict[str, StoredTable]:
+    def handle(batch: DataFrame, sink: BatchSink) -> None:
         changes = valid_rows(batch.where(F.col("subject") == terms.SALES), vocabulary).selectExpr(
             *_SALE, "medida", "row_seq AS first_seq", "row_seq AS last_seq"
         )
-        before, after = upsert_buckets(store, base, CURRENT_SALES, changes, _latest_sales)
-        summands = [_contributions(after.read(spark), 1), _contributions(before.read(spark), -1)]
+        difference = _signed(*sink.upsert(CURRENT_SALES, changes, _latest_sales)).selectExpr(
+            "trunc(fecha, 'month') AS month_start",
+            "tipo_cliente",
+            "sign * medida AS gwh",
+            "sign AS grains",
+            "if(first_seq < last_seq, sign, 0) AS revised_grains",
+        )
         report = (
-            union_all(summands + ([base[SALES_TOTALS]] if SALES_TOTALS in base else []))
+            difference.unionByName(sink.earlier(SALES_TOTALS, difference))
             .groupBy("month_start", "tipo_cliente")
             .agg(
                 total("gwh").alias("gwh"),
@@ -77,10 +84,7 @@ def start_sales_totals(
                 F.sum("revised_grains").alias("revised_grains"),
             )
         )
-        return {
-            CURRENT_SALES: after.over(base.tables.get(CURRENT_SALES)),
-            SALES_TOTALS: store.write(SALES_TOTALS, report),
-        }
+        sink.replace(SALES_TOTALS, report)
 
     return start_batches(staged, store, SALES_TOTALS, handle, every=every)
 
@@ -93,44 +97,56 @@ def _latest_sales(rows: DataFrame) -> DataFrame:
     )
 
 
-def _contributions(sales: DataFrame, sign: int) -> DataFrame:
-    return sales.selectExpr(
-        "trunc(fecha, 'month') AS month_start",
-        "tipo_cliente",
-        f"{sign} * medida AS gwh",
-        f"{sign} AS grains",
-        f"if(first_seq < last_seq, {sign}, 0) AS revised_grains",
-    )
+def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows to take back from a report and rows to add to it, so that it is never recomputed."""
+    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
 
 
 def start_daily_intake(
     staged: DataFrame, vocabulary: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `daily_intake`: volume and quality per day of arrival and subject, each row once."""
-    valid_fecha = F.when(F.col("valid"), F.col("fecha"))
-    days = (
-        checked_rows(staged, vocabulary)
-        .select(
-            *("row_seq", "subject", "fecha"),
-            F.col("staged_at").cast("date").alias("staged_on"),
-            passes().eqNullSafe(True).alias("valid"),
-            (F.col("medida") == 0).alias("zero"),
+    """Keep `daily_intake`: volume and quality per day of arrival and subject, each row once.
+
+    `seen_rows` remembers every row_seq for ever, as one bit in a block of 64. A repeat sets a bit
+    that is set already, and a flood of repeats is merged before the shuffle.
+    """
+
+    def handle(batch: DataFrame, sink: BatchSink) -> None:
+        bit = "shiftleft(1L, int(row_seq & 63))"
+        changes = (
+            checked_rows(batch, vocabulary)
+            .withColumn("valid", passes().eqNullSafe(True))
+            .selectExpr(
+                "source_id",
+                "shiftright(row_seq, 6) AS block",
+                "date(staged_at) AS staged_on",
+                "subject",
+                *(f"if({test}, {bit}, 0) AS {name}" for name, test in _INTAKE_COUNTS.items()),
+                "if(valid, fecha, NULL) AS oldest_fecha",
+                "if(valid, fecha, NULL) AS newest_fecha",
+            )
         )
-        .dropDuplicates(["row_seq"])
-        .groupBy("staged_on", "subject")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr("count_if(NOT valid) AS invalid_rows"),
-            F.expr("count_if(valid AND zero) AS zero_rows"),
-            F.min(valid_fecha).alias("oldest_fecha"),
-            F.max(valid_fecha).alias("newest_fecha"),
+        difference = (
+            _signed(*sink.upsert(SEEN_ROWS, changes, _merged_blocks))
+            .withColumns({name: F.expr(f"sign * bit_count({name})") for name in _INTAKE_COUNTS})
+            .drop("source_id", "block", "sign")
         )
-    )
+        days = difference.unionByName(sink.earlier(DAILY_INTAKE, difference))
+        sink.replace(DAILY_INTAKE, _per_day(days, F.sum))
+
+    return start_batches(staged, store, DAILY_INTAKE, handle, every=every)
 
-    def handle(all_days: DataFrame, *_: object) -> dict[str, StoredTable]:
-        return {DAILY_INTAKE: store.write(DAILY_INTAKE, all_days)}
 
-    return start_batches(days, store, DAILY_INTAKE, handle, mode="complete", every=every)
+def _merged_blocks(blocks: DataFrame) -> DataFrame:
+    return _per_day(blocks, F.bit_or, "source_id", "block")
+
+
+def _per_day(rows: DataFrame, combine: Callable[[str], Column], *keys: str) -> DataFrame:
+    return rows.groupBy(*keys, "staged_on", "subject").agg(
+        *(combine(name).alias(name) for name in _INTAKE_COUNTS),
+        F.min("oldest_fecha").alias("oldest_fecha"),
+        F.max("newest_fecha").alias("newest_fecha"),
+    )
 
 
 def stream_current_values(
