@@ -128,6 +128,17 @@ def test_totals_stay_right_while_a_table_gets_more_buckets(
     assert buckets > spark.sparkContext.defaultParallelism
 
 
+def test_appended_parts_are_merged_without_losing_or_doubling_rows(spark, monkeypatch):
+    monkeypatch.setattr(sink, "LOOSE_PARTS", 2)
+    store = TableStore(spark)
+    for number in (0, 1, 2, 2, 3, 4, 4):
+        batch = sink.BatchSink(store, f"batch-{number}")
+        batch.append("log", spark.range(number, number + 1))
+        release = store.publish(batch.written, batch.base)
+    assert rows_of(release["log"]) == [(number,) for number in range(5)]
+    assert len(release.stored("log").parts) == 3
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     stream_daily_intake(spark, write_tables(tmp_path, staged_rows=[staged(1)]))

@@ -15,7 +15,7 @@ from tidygrid.plans.loading.loads import load_sheets, load_staged_rows
 from tidygrid.plans.loading.merge import merge_staged_rows
 from tidygrid.plans.loading.replace import REFUSED_SOURCES
 from tidygrid.plans.maintenance.backup import back_up, restore
-from tidygrid.plans.maintenance.inventory import load_summary
+from tidygrid.plans.maintenance.inventory import describe_tables, load_summary
 from tidygrid.plans.maintenance.publish import jdbc_publish
 from tidygrid.plans.maintenance.repair import QUARANTINED_FACTS, repair_facts
 from tidygrid.plans.reports.dashboard import register_views
@@ -59,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _create(spark: SparkSession, options: Namespace) -> None:
     """Create the tables that the warehouse lacks."""
     release = create_warehouse(spark, options.warehouse, drop_existing=options.drop_existing)
-    print(f"Release {release.number} holds {', '.join(release)}.")
+    describe_tables(release).show(truncate=False)
 
 
 def _load(spark: SparkSession, options: Namespace) -> int:

@@ -99,11 +99,14 @@ def assign_members(
     extremes = {
         "smallest": F.min("member").over(spellings), "greatest": F.max("member").over(spellings)
     }
-    matches = match_members(distinct_members(rows), tables, dimensions).withColumns(extremes)
+
+    def match() -> tuple[DataFrame, int]:
+        found = match_members(distinct_members(rows), tables, dimensions)
+        kept = scratch.keep(found.withColumns(extremes))
+        return kept, kept.count()
+
     (matched, count), highest = run_together(
-        rows.sparkSession,
-        lambda: scratch.keep_counted(matches),
-        lambda: highest_ids(tables, dimensions),
+        rows.sparkSession, match, lambda: highest_ids(tables, dimensions)
     )
     newcomers = number_rows(
         matched.where("member_id IS NULL AND member = smallest").select("dimension", "smallest"),

@@ -18,6 +18,7 @@ MIX_CENTRES = "mix_centres"
 # K-means can end in a poor local optimum, so the best of several starts is taken.
 _SEEDS = (1, 2, 3, 4)
 _MIXES_PER_TASK = 500_000
+_FEWEST_TASKS = 4
 _SOURCE_YEAR = ("source_id", "anio")
 
 
@@ -77,7 +78,7 @@ def _assign(mixes: DataFrame, clusters: int) -> DataFrame:
     if not count:
         return mixes.withColumn("cluster_no", F.lit(0))
     training = (
-        mixes.repartition(count // _MIXES_PER_TASK + 1, *_SOURCE_YEAR)
+        mixes.repartition(max(count // _MIXES_PER_TASK, _FEWEST_TASKS), *_SOURCE_YEAR)
         .sortWithinPartitions(*_SOURCE_YEAR)
         .select("features")
         .persist()

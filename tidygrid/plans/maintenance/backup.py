@@ -1,14 +1,15 @@
 """Backing up the eight tables and restoring them, ids and faults included."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.errors import IncompleteBackup
 from tidygrid.model.star import TABLES
-from tidygrid.session import map_together
+from tidygrid.operators import union_all
+from tidygrid.session import run_together
 from tidygrid.sources import files
-from tidygrid.sources.store import Release, StoredTable, TableStore
-from tidygrid.sources.tables import Data, open_tables
+from tidygrid.sources.store import Release, TableStore
+from tidygrid.sources.tables import Data, Tables, open_tables
 
 _NAMES = [table.name for table in TABLES]
 
@@ -19,11 +20,12 @@ def back_up(spark: SparkSession, data: Data, backup: str) -> Release:
     The list of schemas and fingerprints is written last, so a backup that was cut short has none.
     """
     tables = open_tables(spark, data)
-    seen = {name: Observation() for name in _NAMES}
-    watched = {name: _watched(tables[name], seen[name]) for name in _NAMES}
+    originals = {name: tables[name] for name in _NAMES}
     store = TableStore(spark, backup)
-    written = store.write_all(watched)
-    return store.publish(written, job="backup", fingerprints={n: seen[n].get for n in _NAMES})
+    written, fingerprints = run_together(
+        spark, lambda: store.write_all(originals), lambda: _fingerprints(originals)
+    )
+    return store.publish(written, job="backup", fingerprints=fingerprints)
 
 
 def restore(spark: SparkSession, backup: str, warehouse: str) -> Release:
@@ -38,15 +40,11 @@ def restore(spark: SparkSession, backup: str, warehouse: str) -> Release:
         raise IncompleteBackup(f"The backup in {backup} lacks {', '.join(missing)}.")
     store = TableStore(spark, warehouse)
     base = store.latest()
-
-    def copy(name: str) -> tuple[str, StoredTable]:
-        written = store.write(name, saved[name])
-        rows = written.read(spark)
-        if rows.agg(*_fingerprint(rows)).first().asDict() != fingerprints[name]:
-            raise IncompleteBackup(f"The rows of {name} in {backup} are not those that were saved.")
-        return name, written
-
-    return store.publish(dict(map_together(spark, copy, _NAMES)), base, job="restore")
+    written = store.write_all({name: saved[name] for name in _NAMES})
+    found = _fingerprints({name: table.read(spark) for name, table in written.items()})
+    if changed := [name for name in _NAMES if found[name] != fingerprints[name]]:
+        raise IncompleteBackup(f"In {backup}, the rows of {', '.join(changed)} have changed.")
+    return store.publish(written, base, job="restore")
 
 
 def _is_gone(saved: Release, name: str) -> bool:
@@ -55,14 +53,15 @@ def _is_gone(saved: Release, name: str) -> bool:
     )
 
 
-def _watched(rows: DataFrame, observation: Observation) -> DataFrame:
-    """Take the fingerprint while the rows pass by, to save reading them twice."""
-    return rows.observe(observation, *_fingerprint(rows))
-
-
-def _fingerprint(rows: DataFrame) -> list[Column]:
-    """Aggregates that depend on every value of every row, but not on the order of rows."""
+def _fingerprints(tables: Tables) -> dict[str, str]:
+    """Per table, a text that depends on every value of every row, but not on the rows' order."""
     # The hash skips nulls, so it also gets flags that tell which columns hold them.
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    checksum = F.sum(row_hash.cast("decimal(28,0)")).cast("string")
-    return [F.count("*").alias("rows"), checksum.alias("checksum")]
+    hashes = union_all(
+        rows.select(
+            F.lit(name).alias("name"),
+            F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("hash"),
+        )
+        for name, rows in tables.items()
+    )
+    summary = F.expr("concat(count(*), ' rows, checksum ', sum(CAST(hash AS DECIMAL(28, 0))))")
+    return dict.fromkeys(tables, "0 rows") | dict(hashes.groupBy("name").agg(summary).collect())

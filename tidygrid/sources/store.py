@@ -103,6 +103,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location or new_folder(spark, "output"))
+        self._last_seen = 0
 
     def release_numbers(self) -> list[int]:
         names = files.list_names(self.spark, f"{self.location}/releases")
@@ -110,8 +111,12 @@ class TableStore:
 
     def latest(self) -> Release:
         """What readers see now; release 0, without tables, if nothing was published yet."""
-        numbers = self.release_numbers()
-        return self.release(numbers[-1]) if numbers else Release(self.spark, self.location)
+        # A long-running stream leaves many releases, so they are listed only the first time.
+        number = self._last_seen or max(self.release_numbers(), default=0)
+        while files.exists(self.spark, self._manifest_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.release(number) if number else Release(self.spark, self.location)
 
     def release(self, number: int) -> Release:
         """A current or earlier state."""

@@ -11,6 +11,10 @@ from tidygrid.sources.store import StoredTable, TableStore
 BUCKET_ROWS = 20_000_000
 _GROWTH = 4
 
+# Once this many batches have appended to a table, their small parts are merged into one.
+LOOSE_PARTS = 100
+_MERGED = "before-"
+
 
 class BatchSink:
     """Collects the tables that one batch writes on top of the current release, `base`."""
@@ -30,8 +34,12 @@ class BatchSink:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add the rows as this batch's part, in place of that of a first attempt."""
-        part = self._store.write(name, rows, self._label)
-        self.written[name] = part.over(self._stored(name, rows))
+        earlier = self._stored(name, rows).without(self._label)
+        loose = earlier.only(label for label in earlier.parts if not label.startswith(_MERGED))
+        if len(loose.parts) >= LOOSE_PARTS:
+            merged = self._store.write(name, loose.read(self._store.spark), _MERGED + self._label)
+            earlier = merged.over(earlier.without(*loose.parts))
+        self.written[name] = self._store.write(name, rows, self._label).over(earlier)
 
     def upsert(
         self, name: str, changes: DataFrame, settle: Callable[[DataFrame], DataFrame]
