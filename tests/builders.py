@@ -14,9 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tidygrid.model import DECLARED_SCHEMAS
 from tidygrid.model.terms import NATIONAL_GRID
 from tidygrid.model.vocabulary import built_in_terms
-from tidygrid.sources.tables import DECLARED_SCHEMAS
 
 LANDED = datetime(2025, 1, 15, 12)
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidygrid.expected import expected_sql
-from tidygrid.sources.tables import DECLARED_SCHEMAS
+from tidygrid.model import DECLARED_SCHEMAS
 
 
 def run_sql(statement: str, folder: Path | str) -> pa.Table:

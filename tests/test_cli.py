@@ -39,10 +39,10 @@ def test_files_become_a_warehouse_that_answers_queries_and_sql(spark, tmp_path,
     assert "Centro Sur" in capsys.readouterr().out
 
 
-def test_plain_tables_can_be_adopted_repaired_and_merged_into(spark, awkward_data, tmp_path):
+def test_plain_tables_can_be_cloned_repaired_and_merged_into(spark, awkward_data, tmp_path):
     warehouse = tmp_path / "warehouse"
     corrections = write_tables(tmp_path / "new", staged_rows=[staged(1, source_id=77)])
-    assert run("adopt", awkward_data, warehouse) == cli.DONE
+    assert run("clone", awkward_data, warehouse) == cli.DONE
     assert run("repair", warehouse) == cli.DONE
     assert run("merge", corrections, warehouse) == cli.DONE
     generation = open_tables(spark, warehouse)["fact_generacion_electrica"]

@@ -46,6 +46,13 @@ def test_a_copied_location_reads_its_own_files(spark, tmp_path):
     assert all("/copy/" in file for file in copied.inputFiles())
 
 
+def test_publishing_beside_plain_tables_keeps_them_visible(spark, tmp_path):
+    store = TableStore(spark, str(write_tables(tmp_path, staged_rows=[staged(1)])))
+    release = store.publish({"extra": store.write("extra", spark.range(2))})
+    assert (release["staged_rows"].count(), release["extra"].count()) == (1, 2)
+    assert release.get("absent") is None
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInput, match="staged_rows"):
         validate_staging(spark, tmp_path)

@@ -118,6 +118,16 @@ def test_a_folder_gives_source_layout_and_edition_by_path_and_time(spark, tmp_pa
     ]
 
 
+def test_an_empty_file_in_a_folder_is_quarantined_and_not_overlooked(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "año 1+1 100%.xlsx").write_bytes(xlsx_of(sheet(None, {0: [1]})))
+    (landing / "año 2+2 100%.xlsx").write_bytes(b"")
+    assert workbook_scan(spark, landing, str(tmp_path / "out")).count() == 1
+    quarantine = open_tables(spark, tmp_path / "out")["unreadable_workbooks"]
+    assert rows_of(quarantine, "file_path") == [(f"file:{landing}/año 2+2 100%.xlsx",)]
+
+
 def test_a_folder_without_workbooks_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("nothing here")
     for folder in (tmp_path, tmp_path / "absent"):

@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidygrid.catalog import all_queries
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return DONE
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options) or DONE
-    except TidygridError as error:
+    except (TidygridError, AnalysisException) as error:
         print(f"tidygrid: {error}", file=sys.stderr)
         return FAILED
 
@@ -98,10 +99,10 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     load_summary(spark, release).show()
 
 
-def _adopt(spark: SparkSession, options: Namespace) -> None:
-    """Start a new warehouse from star tables that exist as plain Parquet, without copying them."""
-    release = working_copy(spark, open_tables(spark, options.data), options.warehouse).latest()
-    print(f"Release {release.number} holds {', '.join(release)}.")
+def _clone(spark: SparkSession, options: Namespace) -> None:
+    """Start a new warehouse that shares the files of another, for instance to try out a load."""
+    clone = working_copy(spark, open_tables(spark, options.data), options.warehouse)
+    describe_tables(clone.latest()).show(truncate=False)
 
 
 def _repair(spark: SparkSession, options: Namespace) -> None:
@@ -193,7 +194,7 @@ def _parser() -> ArgumentParser:
         each.add_argument("--drop-existing", action="store_true", help="start from empty tables")
 
     command("merge", _merge, "data", "warehouse")
-    command("adopt", _adopt, "data", "warehouse")
+    command("clone", _clone, "data", "warehouse")
     command("repair", _repair, "warehouse")
     command("backup", _backup, "warehouse", "backup")
     command("restore", _restore, "backup", "warehouse")

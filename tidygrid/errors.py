@@ -9,6 +9,12 @@ class MissingInput(TidygridError):
     """A table or folder that the job needs is not there."""
 
 
+class MissingTable(MissingInput, KeyError):
+    """A release has no table of that name. It is a `KeyError` because a release is a mapping."""
+
+    __str__ = Exception.__str__
+
+
 class SchemaMismatch(TidygridError):
     """An input lacks a declared column or holds it with another type."""
 

@@ -44,7 +44,7 @@ def working_copy(
     warehouse = TableStore(spark, location)
     base = warehouse.latest()
     names = [table.name for table in wanted if table.name in tables]
-    if names and not base.number:
+    if names and not any(table.name in base for table in TABLES):
         if isinstance(tables, Release):
             copies = {name: tables.stored(name) for name in names}
         else:

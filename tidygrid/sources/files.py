@@ -23,12 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a pattern; none if it does not exist."""
     system, location = hadoop_path(spark, folder)
     if not system.exists(location):
         return []
-    entries = system.listStatus(location)
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = system.listStatus(location, matching)
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidygrid.errors import ConcurrentUpdate, MissingInput
+from tidygrid.errors import ConcurrentUpdate, MissingTable
+from tidygrid.model import DECLARED_SCHEMAS
 from tidygrid.session import map_together
 from tidygrid.sources import files
 from tidygrid.sources.scratch import new_folder
@@ -93,7 +94,7 @@ class Release(Mapping[str, DataFrame]):
 
     def stored(self, name: str) -> StoredTable:
         if name not in self.tables:
-            raise MissingInput(f"There is no table {name} in {self.location}.")
+            raise MissingTable(f"There is no table {name} in {self.location}.")
         return self.tables[name]
 
 
@@ -106,20 +107,22 @@ class TableStore:
         self._last_seen = 0
 
     def release_numbers(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.location}/releases")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        names = files.list_names(self.spark, f"{self.location}/releases", "*.json")
+        return [int(name.removesuffix(".json")) for name in names]
 
     def latest(self) -> Release:
-        """What readers see now; release 0, without tables, if nothing was published yet."""
+        """What readers see now."""
         # A long-running stream leaves many releases, so they are listed only the first time.
         number = self._last_seen or max(self.release_numbers(), default=0)
         while files.exists(self.spark, self._manifest_path(number + 1)):
             number += 1
         self._last_seen = number
-        return self.release(number) if number else Release(self.spark, self.location)
+        return self.release(number)
 
     def release(self, number: int) -> Release:
-        """A current or earlier state."""
+        """A current or earlier state. Release 0 is what lies there as plain `<table>.parquet`."""
+        if number == 0:
+            return Release(self.spark, self.location, tables=self._plain_tables())
         manifest = json.loads(files.read_text(self.spark, self._manifest_path(number)))
         tables = {name: self._from_entry(entry) for name, entry in manifest["tables"].items()}
         return Release(self.spark, self.location, number, tables, manifest["notes"])
@@ -144,7 +147,7 @@ class TableStore:
         folder = self._new_folder(name)
         rows.write.partitionBy(label_column).parquet(folder)
         prefix = f"{label_column}="
-        found = [part for part in files.list_names(self.spark, folder) if part.startswith(prefix)]
+        found = files.list_names(self.spark, folder, f"{prefix}*")
         parts = {part.removeprefix(prefix): f"{folder}/{part}" for part in found}
         return StoredTable(rows.drop(label_column).schema, parts)
 
@@ -167,6 +170,14 @@ class TableStore:
             raise ConcurrentUpdate(f"{self.location} changed after release {base.number}.")
         return release
 
+    def _plain_tables(self) -> dict[str, StoredTable]:
+        present = files.list_names(self.spark, self.location, "*.parquet")
+        return {
+            name: StoredTable(schema, {WHOLE: f"{self.location}/{name}.parquet"})
+            for name, schema in DECLARED_SCHEMAS.items()
+            if f"{name}.parquet" in present
+        }
+
     def _new_folder(self, name: str) -> str:
         return f"{self.location}/data/{name}/{uuid4().hex}"
 

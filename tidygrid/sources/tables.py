@@ -1,7 +1,6 @@
 """Opening the input of a query."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from os import PathLike, fspath
 
 import pyarrow as pa
@@ -10,11 +9,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from tidygrid.errors import SchemaMismatch
-from tidygrid.model.inputs import INPUT_SCHEMAS, VOCABULARY
-from tidygrid.model.star import TABLES
+from tidygrid.model import DECLARED_SCHEMAS
+from tidygrid.model.inputs import VOCABULARY
 from tidygrid.model.vocabulary import built_in_terms
-from tidygrid.sources import files
-from tidygrid.sources.store import WHOLE, Release, StoredTable, TableStore
+from tidygrid.sources.store import Release, TableStore
 
 Folder = str | PathLike
 Tables = Mapping[str, DataFrame]
@@ -22,26 +20,10 @@ Tables = Mapping[str, DataFrame]
 # What a query reads: a folder of <table>.parquet, a published location, or DataFrames by name.
 Data = Folder | Tables
 
-DECLARED_SCHEMAS = INPUT_SCHEMAS | {table.name: table.schema for table in TABLES}
-
 
 def open_tables(spark: SparkSession, data: Data) -> Tables:
-    """The tables in `data`. Those of a published location all come from one release."""
-    return data if isinstance(data, Mapping) else open_location(spark, fspath(data))
-
-
-def open_location(spark: SparkSession, location: str) -> Release:
-    """The latest release at a location, or else the plain Parquet tables that lie there."""
-    release = TableStore(spark, location).latest()
-    if release.number:
-        return release
-    present = files.list_names(spark, release.location)
-    plain = {
-        name: StoredTable(schema, {WHOLE: f"{release.location}/{name}.parquet"})
-        for name, schema in DECLARED_SCHEMAS.items()
-        if f"{name}.parquet" in present
-    }
-    return replace(release, tables=plain)
+    """The tables in `data`. Those of a location all come from one release."""
+    return data if isinstance(data, Mapping) else TableStore(spark, fspath(data)).latest()
 
 
 def read_checked(tables: Tables, name: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidygrid.errors import MissingInput
-from tidygrid.model.inputs import SHEET_CELLS, WORKBOOKS
+from tidygrid.model.inputs import SHEET_CELLS, WORKBOOKS, schema_of
 from tidygrid.operators.numbering import number_all
 from tidygrid.sources import files, xlsx
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release
-from tidygrid.sources.tables import Tables, spread
+from tidygrid.sources.tables import Tables, local_table, spread
 
 # Executors need not have the package installed: the decoder travels with the task.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -56,19 +56,14 @@ def read_workbook_folder(
     so that a later edition wins.
     """
     folder = files.qualified(spark, folder)
-    if not files.list_names(spark, folder):
-        raise MissingInput(f"There are no files in {folder}.")
-    found = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="[!~]*.{xlsx,XLSX}"
-    )
-    if found.isEmpty():
-        raise MissingInput(f"There are no .xlsx files in {folder}.")
+    found = _read_files(spark, folder)
     order = ["modificationTime", "path"]
-    numbers = number_all(found.select(*order), "file_seq", order, Scratch(spark))
+    numbered = number_all(found.select(*order), "file_seq", order, Scratch(spark))
+
     below = F.substr("path", F.lit(len(folder) + 1))
     source = F.regexp_extract(below, r"/(\d{1,18})/", 1).try_cast("bigint")
     layouts = [F.when(below.rlike(f"(?iu){test}"), name) for name, test in layout_patterns.items()]
-    return found.join(numbers.select("path", "file_seq"), "path").select(
+    return found.join(numbered.select("path", "file_seq"), "path").select(
         "file_seq",
         F.coalesce(source, F.lit(0)).alias("source_id"),
         F.coalesce(*layouts).alias("layout"),
@@ -76,3 +71,26 @@ def read_workbook_folder(
         F.expr("convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS landed_at"),
         "content",
     )
+
+
+def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, modificationTime and content of the .xlsx files below a folder, lock files aside."""
+    if files.exists(spark, folder):
+        found = spark.read.load(
+            folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="[!~]*.{xlsx,XLSX}"
+        )
+        if listed := found.inputFiles():
+            return found.drop("length").unionByName(_empty_files(found, listed))
+    raise MissingInput(f"There are no .xlsx files in {folder}.")
+
+
+def _empty_files(found: DataFrame, listed: list[str]) -> DataFrame:
+    """Spark lists files of zero bytes but gives no row for them, which would hide failed uploads.
+
+    Their time is not known, so they are dated at the epoch.
+    """
+    uris = local_table(found.sparkSession, [(uri,) for uri in listed], schema_of(uri=StringType()))
+    paths = uris.selectExpr("replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path")
+    return paths.join(found.select("path"), "path", "anti").selectExpr(
+        "path", "timestamp_seconds(0) AS modificationTime", "binary('') AS content"
+    )

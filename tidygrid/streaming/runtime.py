@@ -6,8 +6,9 @@ from os import fspath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidygrid.model import DECLARED_SCHEMAS
 from tidygrid.sources.store import TableStore
-from tidygrid.sources.tables import DECLARED_SCHEMAS, Folder
+from tidygrid.sources.tables import Folder
 from tidygrid.streaming.sink import BatchSink
 
 # A batch takes about this much input for each core.
