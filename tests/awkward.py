@@ -176,7 +176,7 @@ def _warehouse(random: Random) -> dict[str, list]:
         ],
         "dim_tipo_cliente": [(1, "total ", None, None), (2, "Libre", "", "d" * 300)],
         "dim_region": [
-            (1, "Perú", "Exterior", "Maule"),
+            (1, "Perú", ODD_REGIONS[-1], "Maule"),
             (2, "CHILE", None, "Biobio"),
             (3, "Chile", "Centro Sur", "Biobío"),
             (6, "Chile", "Centro Sur", "Maule"),

@@ -31,10 +31,12 @@ def evaluate(spark, values, *columns):
 
 
 def read_numbers(spark, values, kind="text"):
-    number = numbers.number_text(F.lit(kind), "value")
-    amount = numbers.amount(number)
-    readings = numbers.as_measure(amount), numbers.range_fault(amount), numbers.year_number(number)
-    return evaluate(spark, values, *readings)
+    cells = spark.createDataFrame(pa.table({"value": values}))
+    amount = numbers.amount("number")
+    read = cells.withColumn("number", numbers.number_text(F.lit(kind), "value")).select(
+        numbers.as_measure(amount), numbers.range_fault(amount), numbers.year_number("number")
+    )
+    return [tuple(row) for row in read.collect()]
 
 
 def read_number_in_python(value):

@@ -21,11 +21,6 @@ LARGEST_MEASURE = Decimal("99999999999999.999999")
 _NUMBER = r"\A(?U:\s*+)[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+(?U:\s*+)\z"
 _NEEDS_NO_ROUNDING = r"\A\d{1,14}+(?:\.\d{0,6}+)?+\z"
 
-# Amounts have two more digits than measures, so that they can lie beyond the largest measure.
-_AMOUNT = "decimal(22,6)"
-_SATURATED = 10**15
-_NEGLIGIBLE = 1e-7
-
 
 def is_numeric(kind: ColumnOrName, value: ColumnOrName) -> Column:
     """Whether a cell holds a finite number with a decimal point, typed as number or as text."""
@@ -37,23 +32,19 @@ def number_text(kind: ColumnOrName, value: ColumnOrName) -> Column:
     return F.when(is_numeric(kind, value), trimmed(value))
 
 
-def amount(number: ColumnOrName) -> Column:
-    """A `number_text` rounded half-even to six places, exactly, however many digits it has.
+def amount(number: str) -> Column:
+    """A column of `number_text` rounded half-even to six places, however many digits it has.
 
     A cast rounds half-up, which differs only when the seventh decimal is the last one.
     Magnitudes from 10^15 become 10^15: a cast would turn them into null and hide the overflow.
     """
-    number = as_column(number)
-    estimate = number.cast("double")
-    size = F.abs(estimate)
-    half_up = number.cast(_AMOUNT)
-    half_even = F.bround(number.cast("decimal(22,7)"), 6).cast(_AMOUNT)
-    return (
-        F.when(number.rlike(_NEEDS_NO_ROUNDING), half_up)
-        .when(size < _NEGLIGIBLE, 0)
-        .when(size >= _SATURATED, (F.signum(estimate) * _SATURATED).cast(_AMOUNT))
-        .when(_decimal_places(number) == 7, half_even)
-        .otherwise(half_up)
+    return F.expr(
+        f"""CASE
+        WHEN {number} RLIKE r'{_NEEDS_NO_ROUNDING}' THEN CAST({number} AS DECIMAL(22, 6))
+        WHEN abs(double({number})) < 1e-7 THEN 0
+        WHEN abs(double({number})) >= 1e15 THEN bigint(sign(double({number})) * 1e15)
+        WHEN {_decimal_places(number)} = 7 THEN bround(CAST({number} AS DECIMAL(22, 7)), 6)
+        ELSE CAST({number} AS DECIMAL(22, 6)) END"""
     )
 
 
@@ -69,21 +60,22 @@ def as_measure(value: ColumnOrName) -> Column:
     return F.when(value >= 0, value.try_cast(MEASURE.simpleString()))
 
 
-def year_number(number: ColumnOrName) -> Column:
-    """The year in a `number_text` that is a whole number in range: '2020.0' but not '2020.5'."""
-    number = as_column(number)
-    estimate = number.cast("double")
-    is_year = estimate.between(FIRST_YEAR, LAST_YEAR) & (_decimal_places(number) <= 0)
-    return F.when(is_year, estimate.cast("int"))
+def year_number(number: str) -> Column:
+    """The year in a column of `number_text`: a whole number in range, like '2020.0'."""
+    return F.expr(
+        f"""CASE WHEN double({number}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR}
+        AND (length({number}) = 4 OR {_decimal_places(number)} <= 0)
+        THEN int(double({number})) END"""
+    )
 
 
-def _decimal_places(number: Column) -> Column:
-    """How far behind the point the last digit other than 0 stands, once the exponent is applied."""
-    digits = F.regexp_replace(number, r"\.|[eE].*", "")
-    last_significant = F.length(F.btrim(F.concat(F.lit("#"), digits), F.lit("0"))) - 1
-    point = F.length(F.regexp_extract(number, r"^[^.eE]*", 0))
-    exponent = F.regexp_extract(number, r"[eE](.*)", 1).try_cast("double")
-    return last_significant - point - F.coalesce(exponent, F.lit(0))
+def _decimal_places(number: str) -> str:
+    """SQL for how far behind the point the last digit other than 0 stands, exponent applied."""
+    digits = f"regexp_replace({number}, '[.]|[eE].*', '')"
+    last_significant = f"length(trim(TRAILING '0' FROM {digits}))"
+    point = f"length(regexp_extract({number}, '^[^.eE]*', 0))"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS DOUBLE), 0)"
+    return f"{last_significant} - {point} - {exponent}"
 
 
 def as_total(value: ColumnOrName) -> Column:

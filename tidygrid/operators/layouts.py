@@ -218,25 +218,26 @@ class RegionBlocks(Layout):
 
 def with_layout_no(cells: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Add `layout_no`, which is much cheaper to sort and compare than the layout's name."""
-    cases = " ".join(f"WHEN '{layout.name}' THEN {layout.number}" for layout in layouts)
-    return cells.selectExpr("*", f"CASE layout {cases} END AS layout_no")
+    return cells.withColumn("layout_no", _look_up("layout", {it.name: it.number for it in layouts}))
 
 
 def per_layout(
     layouts: Sequence[Layout], rule: Callable[[Layout], Column | str | int | None]
 ) -> Column:
     """For each row, what `rule` gives for the layout in its `layout_no`; null for None."""
-    number = F.col("layout_no")
-    choice = None
-    for layout in layouts:
-        if (value := rule(layout)) is not None:
-            choice = (F if choice is None else choice).when(number == layout.number, value)
-    return F.lit(None) if choice is None else choice
-
-
-def _look_up(column: str, names: Mapping[int, str]) -> Column:
-    by_position = [names.get(position) for position in range(max(names) + 1)]
-    return F.get(F.lit(by_position), column)
+    answers = {it.number: answer for it in layouts if (answer := rule(it)) is not None}
+    if not any(isinstance(answer, Column) for answer in answers.values()):
+        return _look_up("layout_no", answers)
+    first, *others = [(F.expr(f"layout_no = {no}"), answer) for no, answer in answers.items()]
+    choice = F.when(*first)
+    for case in others:
+        choice = choice.when(*case)
+    return choice
+
+
+def _look_up(column: str, constants: Mapping[int | str, int | str]) -> Column:
+    cases = " ".join(f"WHEN {key!r} THEN {value!r}" for key, value in constants.items())
+    return F.expr(f"CASE {column} {cases} END" if cases else "NULL")
 
 
 GENERATION = YearMatrix(

@@ -18,7 +18,7 @@ from tidygrid.functions.numbers import (
 from tidygrid.functions.text import header_key, trimmed
 from tidygrid.model.inputs import POSITION
 from tidygrid.operators.layouts import DATA_ROW, LAYOUTS, Layout, per_layout, with_layout_no
-from tidygrid.operators.reshape import cell_at, fill_down, gather_rows, unpivot_rows
+from tidygrid.operators.reshape import cell_at, fill_down, gather_rows, unpivot_rows, values_across
 
 # More columns than any layout spans, and more rows than a row number can count.
 _COLUMNS = 2**10
@@ -33,14 +33,11 @@ def sheet_rows(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
     each = partial(per_layout, layouts)
     covered = cells.where(reduce(operator.or_, (layout.covers() for layout in layouts)))
     placed = with_layout_no(covered, layouts).withColumn("panel", each(lambda it: it.panel()))
-    columns = F.expr(f"sequence(panel, panel + {max(layout.width for layout in layouts) - 1})")
-    own_headers = F.when(
-        each(lambda it: it.is_header()).cast("boolean"),
-        F.transform(columns, lambda column: cell_at(column)["cell_value"]),
-    )
+    widest = max(layout.width for layout in layouts)
+    own_headers = F.when(each(lambda it: it.is_header()).cast("boolean"), values_across(widest))
     return (
         gather_rows(placed.where("panel IS NOT NULL"))
-        .withColumn("stub", cell_at(F.col("panel")))
+        .withColumn("stub", cell_at("panel"))
         .withColumn("stub_number", number_text("stub.kind", "stub.cell_value"))
         .withColumn("own_year", year_number("stub_number"))
         .withColumn("headers", own_headers)

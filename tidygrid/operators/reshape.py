@@ -17,10 +17,8 @@ PANEL = ("file_seq", "sheet_no", "panel", "source_id", "layout_no")
 
 def panel_of(first_columns: Sequence[int], width: int) -> Column:
     """The first column of the panel that a cell lies in; null between and beside the panels."""
-    column = F.col("col_no")
-    return F.coalesce(
-        *(F.when(column.between(first, first + width - 1), first) for first in first_columns)
-    )
+    spans = (f"WHEN col_no BETWEEN {at} AND {at + width - 1} THEN {at}" for at in first_columns)
+    return F.expr(f"CASE {' '.join(spans)} END")
 
 
 def gather_rows(cells: DataFrame) -> DataFrame:
@@ -35,9 +33,20 @@ def gather_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-def cell_at(column: Column | int) -> Column:
-    """The entry of a gathered row at a column number; null if that cell is blank."""
-    return F.get("cells", F.array_position("cells.col_no", F.lit(column)).cast("int") - 1)
+def cell_at(column: int | str) -> Column:
+    """The entry of a gathered row at a column number, given as such or in SQL; null if blank."""
+    return F.expr(_entry(column))
+
+
+def values_across(width: int) -> Column:
+    """The values of a gathered row's first columns in order, with nulls for blank cells."""
+    return F.expr(
+        f"transform(sequence(panel, panel + {width - 1}), at -> {_entry('at')}.cell_value)"
+    )
+
+
+def _entry(column: int | str) -> str:
+    return f"get(cells, int(array_position(cells.col_no, {column})) - 1)"
 
 
 def fill_down(value: ColumnOrName) -> Column:

@@ -35,24 +35,23 @@ def generation_mix_clusters(
     mixes = shares.withColumn("mix", F.array(*technologies).cast("array<double>"))
     assigned = _assign(mixes.withColumn("features", array_to_vector("mix")), clusters)
 
-    means = [F.struct(F.lit(int(each)), F.avg(each)) for each in technologies]
-    entries = F.array(*means).cast("array<struct<id_tecnologia: bigint, share: double>>")
-    learned = assigned.groupBy("cluster_no").agg(entries.alias("entries"))
-    store = TableStore(spark, output)
-    written = store.write(MIX_CENTRES, learned.select("cluster_no", F.inline("entries")))
-    centres = (
-        store.publish({MIX_CENTRES: written}, job="cluster mixes")[MIX_CENTRES]
-        .groupBy("cluster_no")
-        .pivot("id_tecnologia", [int(each) for each in technologies])
-        .sum("share")
-        .select("cluster_no", F.array(*technologies).cast("array<double>").alias("centre"))
-    )
-    distance = "sqrt(reduce(zip_with(mix, centre, (a, b) -> pow(a - b, 2)), 0D, (s, d) -> s + d))"
-    return assigned.join(scratch.keep(centres), "cluster_no").selectExpr(
-        *_SOURCE_YEAR, "gwh", "cluster_no", f"{distance} AS distance"
+    centre = F.array(*map(F.avg, technologies)).cast("array<double>")
+    centres = scratch.keep(assigned.groupBy("cluster_no").agg(centre.alias("centre")))
+    _publish_centres(centres, [int(name) for name in technologies], TableStore(spark, output))
+
+    squares = F.zip_with("mix", "centre", lambda share, mean: F.pow(share - mean, 2))
+    distance = F.sqrt(F.reduce(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    return assigned.join(centres, "cluster_no").select(
+        *_SOURCE_YEAR, "gwh", "cluster_no", distance.alias("distance")
     )
 
 
+def _publish_centres(centres: DataFrame, technology_ids: list[int], store: TableStore) -> None:
+    shares = F.map_from_arrays(F.lit(technology_ids).cast("array<bigint>"), "centre")
+    rows = centres.select("cluster_no", F.explode(shares).alias("id_tecnologia", "share"))
+    store.publish({MIX_CENTRES: store.write(MIX_CENTRES, rows)}, job="cluster mixes")
+
+
 def _shares(generation: DataFrame) -> DataFrame:
     """Per source and year, its `gwh` and one column of shares per technology id."""
     return (
@@ -92,7 +91,9 @@ def _assign(mixes: DataFrame, clusters: int) -> DataFrame:
         models = map_together(mixes.sparkSession, fit, _SEEDS)
     finally:
         training.unpersist()
-    # Starts that found the same clusters differ in the last digits; the first of them wins.
-    return min(
-        models, key=lambda model: float(f"{model.summary.trainingCost:.8g}")
-    ).transform(mixes)
+    return min(models, key=_rough_cost).transform(mixes)
+
+
+def _rough_cost(model: KMeansModel) -> float:
+    """The cost without its last digits, so that starts which found the same clusters tie."""
+    return float(f"{model.summary.trainingCost:.8g}")
