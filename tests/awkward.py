@@ -19,11 +19,11 @@ SOUND_FIGURES = [
 ]
 JUNK = [None, "", " ", "-", "1,5", "1d", "NaN", True, ("error", "#N/A"), ("number", None)]
 REJECTED_FIGURES = [-1, "-6E-7", "1E+21", "-9.9E+307", "99999999999999.9999995"]
-HEADERS = ["Solar", " EÓLICA* ", "Petróleo", "Diesel", "Gas\xa0Natural", "carbón", "Biomasa"]
+HEADERS = ["Solar", " EÓLICA* ", "Petróleo", "Diesel", "Gas\xa0Natural", "carbo\u0301n", "Biomasa"]
 BAD_HEADERS = [None, "Nuclear", "Gas  Natural", "*", 5]
 YEARS = [2018, 2019, 2019, 2020, "2021.0", " 2.022e3", "2018*", 2020.5, 1899, None, "Nota"]
 REGIONS = ["Maule", "Ñuble", "Biobío", "Atacama", "Atacma", "Atcma", "Todas las regiones", ""]
-ODD_REGIONS = ["BIOBIO", "Biobío", " maule\t", "x" * 101, "\U0001f50c" * 100]
+ODD_REGIONS = ["BIOBIO", "Biobi\u0301o", " maule\t", "x" * 101, "\U0001f50c" * 100]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list]:

@@ -115,7 +115,9 @@ def test_folding_agrees_with_unicodedata_for_every_long_established_character(sp
 
 
 def test_folding_trims_all_white_space_but_keeps_inner_spaces(spark):
-    values = [" EÓLICA ", "Ñuble", "\tLos  Ríos　", "Gas\xa0Natural", "ﬁn", text.WHITE_SPACE, None]
+    values = [
+        " EÓLICA ", "Ñuble", "\tLos  Ríos\u3000", "Gas\xa0Natural", "ﬁn", text.WHITE_SPACE, None
+    ]
     expected = ["eolica", "nuble", "los  rios", "gas natural", "fin", "", None]
     assert evaluate(spark, values, text.folded("value")) == expected
 

@@ -53,6 +53,16 @@ def test_publishing_beside_plain_tables_keeps_them_visible(spark, tmp_path):
     assert release.get("absent") is None
 
 
+def test_only_folders_that_recent_releases_do_not_read_count_as_unused(spark):
+    store = TableStore(spark)
+    old, new, abandoned = (store.write("a", spark.range(size)) for size in (1, 2, 3))
+    split = store.write_parts("b", spark.range(2).selectExpr("id", "id AS side"), "side")
+    store.publish({"a": old, "b": split})
+    store.publish({"a": new})
+    assert store.unused_folders(2) == [*abandoned.parts.values()]
+    assert set(store.unused_folders(1)) == {*old.parts.values(), *abandoned.parts.values()}
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(MissingInput, match="staged_rows"):
         validate_staging(spark, tmp_path)

@@ -130,6 +130,12 @@ def _publish(spark: SparkSession, options: Namespace) -> None:
     inventory.groupBy("table_name").sum("row_count").orderBy("table_name").show(truncate=False)
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """Name the folders that recent releases no longer need. Nothing is deleted."""
+    for folder in TableStore(spark, options.warehouse).unused_folders(options.releases):
+        print(folder)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query, a job or a stream by name."""
     _present(all_queries()[options.name](spark, options.data, **_query_options(options)), options)
@@ -161,6 +167,8 @@ def _misuse(options: Namespace) -> str | None:
         return "--dry-run and --realign apply to sheets; preview staged rows with: query load_diff"
     if options.run is _load and not (options.warehouse or options.dry_run):
         return "give a warehouse, or --dry-run"
+    if options.run is _unused and options.releases < 1:
+        return "at least one release must stay"
     if options.run is _query:
         accepted = inspect.signature(all_queries()[options.name]).parameters
         if unknown := [f"--{name}" for name in _query_options(options) if name not in accepted]:
@@ -199,6 +207,8 @@ def _parser() -> ArgumentParser:
     command("backup", _backup, "warehouse", "backup")
     command("restore", _restore, "backup", "warehouse")
     command("publish", _publish, "warehouse", "url")
+    unused = command("unused", _unused, "warehouse")
+    unused.add_argument("--releases", type=int, default=3, help="how many releases must stay whole")
 
     commands.add_parser("list", help="Name the queries.").set_defaults(run=None)
     query = command("query", _query)

@@ -81,9 +81,9 @@ def on_grid(*grids: str) -> Column:
 
 def highest_ids(tables: Tables, wanted: Sequence[Table]) -> dict[Table, int]:
     """The id after which each table's new rows are numbered; 0 for an empty table."""
-    tops = union_all(
-        tables[table.name].agg(F.lit(table.name).alias("name"), F.max(table.id).alias("top"))
+    ids = union_all(
+        tables[table.name].selectExpr(f"'{table.name}' AS name", f"{table.id} AS id")
         for table in wanted
     )
-    by_name = dict(tops.collect())
-    return {table: by_name[table.name] or 0 for table in wanted}
+    by_name = dict(ids.groupBy("name").max("id").collect())
+    return {table: by_name.get(table.name, 0) for table in wanted}

@@ -53,15 +53,13 @@ def number_rows(
     sliced = sorted_slices(rows, [series, *order], scratch)
     earlier = Window.partitionBy(series).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     shift = start + F.coalesce(F.sum("size").over(earlier), F.lit(0)) + 1 - F.col("first")
-    shifts = (
-        sliced.where(F.col(series).isin(*after))
-        .groupBy(series, SLICE)
+    shifts = scratch.keep(
+        sliced.groupBy(series, SLICE)
         .agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
         .select(series, SLICE, shift.alias("_shift"))
     )
-    # There is at most one shift per shuffle partition, plus one per entry of `after`.
     return (
-        sliced.join(F.broadcast(shifts), [series, SLICE], "left")
+        sliced.join(shifts, [series, SLICE])
         .withColumn(name, F.col(SERIAL) + F.col("_shift"))
         .select(*rows.columns, name)
     )

@@ -11,6 +11,8 @@ from tidygrid.operators import union_all, validation
 from tidygrid.operators.dedupe import colliding_grains, last_wins
 from tidygrid.operators.layouts import absent_layouts
 from tidygrid.operators.readings import extract_readings, extraction_order
+from tidygrid.session import map_together
+from tidygrid.sources.scratch import Scratch
 
 MISSING_INPUT = "missing_input"
 UNREADABLE = "unreadable"
@@ -80,6 +82,18 @@ class Delivery:
         problems = files.selectExpr("source_id", f"'{UNREADABLE}' AS reason", "problem AS detail")
         return Delivery(self.figures, self.sources.unionByName(problems))
 
+    def kept(self, scratch: Scratch) -> "Delivery":
+        """The same delivery, computed once for the several steps that read it."""
+        parts = [self.figures, self.sources]
+        return Delivery(*map_together(self.figures.sparkSession, scratch.keep, parts))
+
+    def without(self, refused: DataFrame) -> "Delivery":
+        """What the sources delivered whose source_id is not among the refused."""
+        ids = refused.select("source_id")
+        return Delivery(
+            self.figures.join(ids, "source_id", "anti"), self.sources.join(ids, "source_id", "anti")
+        )
+
     def refusals(self) -> DataFrame:
         """(source_id, reason, detail, cases) for everything that keeps a source from loading."""
         collisions = colliding_grains(self.figures.where("reason IS NULL")).withColumns(

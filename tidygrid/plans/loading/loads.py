@@ -52,24 +52,32 @@ def load_sheets(
         return replace_facts(extract(scratch), vocabulary, store, drop_existing=drop_existing)
 
 
-def _deliver_cells(tables: Tables, vocabulary: DataFrame, scratch: Scratch, move: bool) -> Delivery:
+def _deliver_cells(
+    tables: Tables, vocabulary: DataFrame, scratch: Scratch, realign_sheets: bool
+) -> Delivery:
     cells = read_checked(tables, "sheet_cells")
-    return Delivery.of_sheets(_placed(cells, vocabulary, scratch, move), cells, vocabulary)
+    return Delivery.of_sheets(
+        _placed(cells, vocabulary, scratch, realign_sheets), cells, vocabulary
+    )
 
 
 def _deliver_workbooks(
-    tables: Tables, vocabulary: DataFrame, scratch: Scratch, move: bool
+    tables: Tables, vocabulary: DataFrame, scratch: Scratch, realign_sheets: bool
 ) -> Delivery:
     landed = read_workbooks(vocabulary.sparkSession, tables)
     decoded = scratch.keep(decode_workbooks(landed.where(F.col("layout").isin(LAYOUT_NAMES))))
-    cells = _placed(decoded.where("problem IS NULL"), vocabulary, scratch, move)
+    cells = _placed(decoded.where("problem IS NULL"), vocabulary, scratch, realign_sheets)
     delivery = Delivery.of_sheets(cells, landed, vocabulary)
     return delivery.with_unreadable(decoded.where("problem IS NOT NULL"))
 
 
-def _placed(cells: DataFrame, vocabulary: DataFrame, scratch: Scratch, move: bool) -> DataFrame:
+def _placed(
+    cells: DataFrame, vocabulary: DataFrame, scratch: Scratch, realign_sheets: bool
+) -> DataFrame:
     cells = spread(cells, "file_seq")
-    return realign(cells, scratch.keep(locate_tables(cells, vocabulary))) if move else cells
+    if not realign_sheets:
+        return cells
+    return realign(cells, scratch.keep(locate_tables(cells, vocabulary)))
 
 
 def load_staged_rows(
@@ -86,6 +94,13 @@ def dry_run(spark: SparkSession, data: Data) -> DataFrame:
     return load_sheets(spark, data, dry_run=True)
 
 
+def load_refusals(spark: SparkSession, data: Data) -> DataFrame:
+    """Every reason for which loading the sheets would refuse a source, conflicts included."""
+    tables, scratch = open_tables(spark, data), Scratch(spark)
+    delivery = _deliver_cells(tables, read_vocabulary(spark, tables), scratch, realign_sheets=False)
+    return delivery.kept(scratch).refusals()
+
+
 def load_star_fresh(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Build the star schema from scratch out of the sheets; returns the facts with their names."""
     release = load_sheets(spark, data, output, drop_existing=True)

@@ -31,27 +31,23 @@ def replace_facts(
     spark = warehouse.spark
     base = as_created(warehouse.latest(), drop_existing=drop_existing)
     with Scratch(spark) as scratch:
-        figures, sources, highest = run_together(
-            spark,
-            lambda: scratch.keep(delivery.figures),
-            lambda: scratch.keep(delivery.sources),
-            lambda: highest_ids(base, TABLES),
+        kept, highest = run_together(
+            spark, lambda: delivery.kept(scratch), lambda: highest_ids(base, TABLES)
         )
-        refusals = warehouse.write(REFUSED_SOURCES, Delivery(figures, sources).refusals())
-        refused = refusals.read(spark).select("source_id")
-        accepted = figures.join(refused, "source_id", "anti")
+        refusals = warehouse.write(REFUSED_SOURCES, kept.refusals())
+        accepted = kept.without(refusals.read(spark))
 
-        members, numbered, loading = run_together(
+        members, numbered, replaced_sources = run_together(
             spark,
-            lambda: assign_members(accepted, base, scratch),
-            lambda: number_facts(accepted, ["source_id", "first_seq"], highest, scratch),
-            lambda: scratch.keep(sources.select("source_id").join(refused, "source_id", "anti")),
+            lambda: assign_members(accepted.figures, base, scratch),
+            lambda: number_facts(accepted.figures, ["source_id", "first_seq"], highest, scratch),
+            lambda: scratch.keep(accepted.sources.select("source_id")),
         )
         new_facts = resolve_keys(numbered, members)
 
         def rows_of(fact: Fact) -> DataFrame:
-            kept = base[fact.name].join(loading, "source_id", "anti")
-            return table_form(fact, new_facts).select(*fact.columns).unionByName(kept)
+            untouched = base[fact.name].join(replaced_sources, "source_id", "anti")
+            return table_form(fact, new_facts).select(*fact.columns).unionByName(untouched)
 
         dimensions, facts = run_together(
             spark,

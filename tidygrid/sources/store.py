@@ -170,6 +170,26 @@ class TableStore:
             raise ConcurrentUpdate(f"{self.location} changed after release {base.number}.")
         return release
 
+    def unused_folders(self, releases: int) -> list[str]:
+        """The data folders that none of the last few releases needs, for a clean-up job to remove.
+
+        The list includes what a running job has not published yet, and what only a clone reads.
+        """
+        needed = {
+            folder
+            for number in self.release_numbers()[-releases:]
+            for table in self.release(number).tables.values()
+            for part in table.parts.values()
+            for folder in (part, part.rpartition("/")[0])
+        }
+        root = f"{self.location}/data"
+        written = [
+            f"{root}/{table}/{name}"
+            for table in files.list_names(self.spark, root)
+            for name in files.list_names(self.spark, f"{root}/{table}")
+        ]
+        return [folder for folder in written if folder not in needed]
+
     def _plain_tables(self) -> dict[str, StoredTable]:
         present = files.list_names(self.spark, self.location, "*.parquet")
         return {
