@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tidygrid.catalog import all_queries
+from tidygrid.operators.lookups import LOOKUP_BYTES_SETTING
 from tidygrid.operators.readings import extract_readings
 from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.loads import reload_star
@@ -69,8 +70,19 @@ def test_only_a_scan_with_few_splits_is_shared_out(spark):
     assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == wide.rdd.getNumPartitions()
 
 
+@pytest.mark.parametrize("name", ["sales_trend", "dedup_last_wins", "rejected_readings"])
+def test_lookups_are_broadcast_only_within_their_limit(
+    spark, sample_data, configure, plan_of, name
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "SortMergeJoin" not in plan_of(all_queries()[name](spark, sample_data))
+    configure(LOOKUP_BYTES_SETTING, "100")
+    assert "Broadcast" not in plan_of(all_queries()[name](spark, sample_data))
+
+
 def test_a_load_is_exact_when_nothing_is_small_enough_to_broadcast(
     spark, awkward_data, configure, many_partitions
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(LOOKUP_BYTES_SETTING, "-1")
     assert assert_matches_sql(reload_star(spark, awkward_data), reload_star, awkward_data) > 0

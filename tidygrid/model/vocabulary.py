@@ -2,22 +2,29 @@
 
 from tidygrid.model import terms
 
-# Technology: the header keys (folded, without asterisks) that mean it.
+# Header key (folded, without asterisks): the technology that it means.
 ALIASES = {
-    "Hidráulica": ("hidrico", "hidraulica", "hidroelectrica"),
-    "Carbón": ("carbon",),
-    "Diésel": ("diesel", "petroleo"),
-    "Gas Natural": ("gas", "gas natural"),
-    "Eólica": ("eolico", "eolica"),
-    "Solar": ("solar",),
-    "Termosolar": ("termosolar",),
-    "Geotérmica": ("geotermico", "geotermica"),
-    "Otros térmicos": ("otros", "otros termicos"),
-    "Fuel Oil": ("fuel oil",),
-    "Petcoke": ("petcoke",),
-    "Cogeneración": ("cogeneracion",),
-    "Biogás": ("biogas",),
-    "Biomasa": ("biomasa",),
+    "hidrico": "Hidráulica",
+    "hidraulica": "Hidráulica",
+    "hidroelectrica": "Hidráulica",
+    "carbon": "Carbón",
+    "diesel": "Diésel",
+    "petroleo": "Diésel",
+    "gas": "Gas Natural",
+    "gas natural": "Gas Natural",
+    "eolico": "Eólica",
+    "eolica": "Eólica",
+    "solar": "Solar",
+    "termosolar": "Termosolar",
+    "geotermico": "Geotérmica",
+    "geotermica": "Geotérmica",
+    "otros": "Otros térmicos",
+    "otros termicos": "Otros térmicos",
+    "fuel oil": "Fuel Oil",
+    "petcoke": "Petcoke",
+    "cogeneracion": "Cogeneración",
+    "biogas": "Biogás",
+    "biomasa": "Biomasa",
 }
 
 # Technology: its category, its resource and whether it is renewable.
@@ -52,23 +59,32 @@ CLIENTS = {
     terms.UNSPLIT_CLIENT: ("Agregado", "Total sin desglose por tipo de cliente en la fuente."),
 }
 
-# Zone: the exact spellings of its regions, from north to south.
+# Region, exactly as spelled and from north to south: its zone.
 ZONES = {
-    "Norte": ("Arica y Parinacota", "Tarapacá", "Antofagasta", "Atacama"),
-    "Norte Chico": ("Coquimbo",),
-    "Centro": ("Valparaíso", "Metropolitana", "O'Higgins"),
-    "Centro Sur": ("Maule", "Ñuble", "Biobío"),
-    "Sur": ("La Araucanía", "Los Ríos", "Los Lagos"),
-    "Nacional": (terms.ALL_REGIONS,),
+    "Arica y Parinacota": "Norte",
+    "Tarapacá": "Norte",
+    "Antofagasta": "Norte",
+    "Atacama": "Norte",
+    "Coquimbo": "Norte Chico",
+    "Valparaíso": "Centro",
+    "Metropolitana": "Centro",
+    "O'Higgins": "Centro",
+    "Maule": "Centro Sur",
+    "Ñuble": "Centro Sur",
+    "Biobío": "Centro Sur",
+    "La Araucanía": "Sur",
+    "Los Ríos": "Sur",
+    "Los Lagos": "Sur",
+    terms.ALL_REGIONS: "Nacional",
 }
 
 
 def built_in_terms() -> list[tuple]:
     """The rules above as rows of the vocabulary table."""
     return [
-        *((key, "alias", name, None, None) for name, keys in ALIASES.items() for key in keys),
+        *((key, "alias", name, None, None) for key, name in ALIASES.items()),
         *((name, "technology", *about) for name, about in TECHNOLOGIES.items()),
         *((name, "system", kind, None, None) for name, kind in SYSTEMS.items()),
         *((name, "client", *about, None) for name, about in CLIENTS.items()),
-        *((name, "region", zone, None, None) for zone, names in ZONES.items() for name in names),
+        *((name, "region", zone, None, None) for name, zone in ZONES.items()),
     ]

@@ -68,7 +68,7 @@ def locate_tables(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
             "header_row",
             F.array_min("first_cols").alias("year_col"),
             F.when(found, F.expr("array_join(first_cols, ',')")).alias("panel_cols"),
-            *("row_shift", "col_shift", "votes"),
+            "row_shift", "col_shift", "votes",
         )
     )
 

@@ -11,6 +11,7 @@ from tidygrid.functions.text import folded
 from tidygrid.model.inputs import MEASURE
 from tidygrid.model.star import Dimension, Fact, Field, Table
 from tidygrid.operators import union_all, windows
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.sources.tables import Tables
 
 KEPT = "kept"
@@ -76,7 +77,7 @@ def broken_links(fact: Fact, rows: DataFrame, tables: Tables) -> DataFrame:
 def _with_link_flags(fact: Fact, rows: DataFrame, tables: Tables) -> DataFrame:
     for dimension in fact.dimensions:
         ids = tables[dimension.name].selectExpr(dimension.id, f"true AS _has_{dimension.topic}")
-        rows = rows.join(ids, dimension.id, "left")
+        rows = rows.join(broadcast_if_small(ids), dimension.id, "left")
     return rows
 
 
@@ -108,7 +109,7 @@ def with_verdict(fact: Fact, tables: Tables) -> DataFrame:
 def repeated_ids(checked: Mapping[Table, DataFrame]) -> DataFrame:
     """(rule, breaches) for each table whose primary key is not unique."""
     return _tally(
-        rows.select(F.inline(F.array(_claim(table, "primary key", [table.id]))))
+        rows.selectExpr(f"inline(array({_claim(table, 'primary key', [table.id])}))")
         for table, rows in checked.items()
     )
 
@@ -130,7 +131,7 @@ def _tally(claims: Iterable[DataFrame]) -> DataFrame:
     """Count the claims beyond what their rule allows.
 
     A row claims each of its keys, which one row may do, and each rule that it breaks, which none
-    may do. So one scan and one shuffle check all constraints of all tables.
+    may do. So one scan and one shuffle check all constraints.
     """
     return (
         union_all(claims)
@@ -151,17 +152,22 @@ def _all_claims(table: Table, rows: DataFrame, tables: Tables) -> DataFrame:
     if isinstance(table, Fact):
         rows = _with_link_flags(table, rows, tables)
         breaches |= {f"{d.id} is in {d.name}": _is_orphan(d) for d in table.dimensions}
-    claims = [F.when(F.expr(test), _claim(table, rule)) for rule, test in breaches.items()]
-    keys = [_claim(table, "primary key", [table.id]), _claim(table, "unique key", table.unique_key)]
-    return rows.select(F.inline(F.array(*keys, *claims)))
-
-
-def _claim(table: Table, rule: str, key: Sequence[str] = ()) -> Column:
-    ids = [name for name in key if table[name].type == LongType()]
-    names = [_comparable(table[name]).cast("string") for name in key if name not in ids]
-    return F.struct(
-        F.lit(f"{table.name}: {rule}").alias("rule"),
-        F.lit(1 if key else 0).alias("allowed"),
-        F.array(*ids).cast("array<bigint>").alias("ids"),
-        F.array(*names).cast("array<string>").alias("names"),
-    )
+    named = [name for name in table.unique_key if table[name].type != LongType()]
+    ids = [name for name in table.unique_key if name not in named]
+    claims = [
+        _claim(table, "primary key", [table.id]),
+        _claim(table, "unique key", ids, [f"_key_{name}" for name in named]),
+        *(f"if({test}, {_claim(table, rule)}, NULL)" for rule, test in breaches.items()),
+    ]
+    keyed = rows.withColumns({f"_key_{name}": _comparable(table[name]) for name in named})
+    return keyed.selectExpr(f"inline(array({', '.join(claims)}))")
+
+
+def _claim(table: Table, rule: str, ids: Sequence[str] = (), names: Sequence[str] = ()) -> str:
+    """SQL for a row's claim to the key in these columns or, without any, to breaking the rule."""
+    label = f"{table.name}: {rule}".replace("'", "")
+    return f"""struct(
+        '{label}' AS rule,
+        {1 if ids or names else 0} AS allowed,
+        CAST(array({', '.join(ids)}) AS ARRAY<BIGINT>) AS ids,
+        CAST(array({', '.join(names)}) AS ARRAY<STRING>) AS names)"""

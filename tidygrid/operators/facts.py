@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidygrid.functions.text import fold_name, folded
 from tidygrid.model.star import DIM_DATE, FACTS, Fact, Table
 from tidygrid.operators import union_all
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.sources.tables import Tables
 
 
@@ -42,13 +43,13 @@ def table_form(fact: Fact, rows: DataFrame) -> DataFrame:
 def star_view(tables: Tables, fact: Fact) -> DataFrame:
     """The facts whose ids all have a member, with those members exactly as stored.
 
-    Two dimensions have a `pais`; they appear as `pais_sistema` and `pais_region`. There is no
-    broadcast hint: Spark broadcasts each dimension that its files show to be small.
+    Two dimensions have a `pais`; they appear as `pais_sistema` and `pais_region`.
     """
     rows = tables[fact.name]
     for dimension in fact.dimensions:
         country = f"pais_{dimension.name.removeprefix('dim_')}"
-        rows = rows.join(tables[dimension.name].withColumnRenamed("pais", country), dimension.id)
+        members = tables[dimension.name].withColumnRenamed("pais", country)
+        rows = rows.join(broadcast_if_small(members), dimension.id)
     return rows
 
 

@@ -25,6 +25,7 @@ from tidygrid.model.star import (
 from tidygrid.operators import union_all
 from tidygrid.operators.dedupe import overwrite
 from tidygrid.operators.facts import highest_ids
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.numbering import number_rows
 from tidygrid.session import run_together
 from tidygrid.sources.scratch import Scratch
@@ -97,7 +98,8 @@ def assign_members(
     """
     spellings = Window.partitionBy("dimension", "member_key")
     extremes = {
-        "smallest": F.min("member").over(spellings), "greatest": F.max("member").over(spellings)
+        "smallest": F.min("member").over(spellings),
+        "greatest": F.max("member").over(spellings),
     }
 
     def match() -> tuple[DataFrame, int]:
@@ -119,8 +121,8 @@ def assign_members(
     )
     return scratch.keep(
         matched.join(newcomers, ["dimension", "smallest"], "left").selectExpr(
-            *("dimension", "member", "coalesce(member_id, new_id) AS member_id"),
-            *("new_id IS NOT NULL AS is_new", "smallest", "greatest"),
+            "dimension", "member", "coalesce(member_id, new_id) AS member_id",
+            "new_id IS NOT NULL AS is_new", "smallest", "greatest",
         )
     )
 
@@ -138,10 +140,10 @@ def resolve_keys(rows: DataFrame, members: DataFrame) -> DataFrame:
     items = ids([DIM_TECHNOLOGY, DIM_CLIENT], "dimension", "member AS item", "member_id AS id_item")
     return (
         rows.withColumn("dimension", F.expr(_ITEM_TOPIC))
-        .join(dates, "fecha", "left")
-        .join(systems, "sistema", "left")
-        .join(items, ["dimension", "item"], "left")
-        .join(regions, "region", "left")
+        .join(broadcast_if_small(dates), "fecha", "left")
+        .join(broadcast_if_small(systems), "sistema", "left")
+        .join(broadcast_if_small(items), ["dimension", "item"], "left")
+        .join(broadcast_if_small(regions), "region", "left")
         .drop("dimension")
     )
 
@@ -173,7 +175,7 @@ def describe_members(dimension: Dimension, members: DataFrame, vocabulary: DataF
     rows = members.where(f"dimension = '{dimension.topic}' AND member = greatest")
     if dimension.described_by:
         terms_of_topic = vocabulary.where(f"topic = '{dimension.topic}'")
-        rows = rows.join(terms_of_topic, F.expr("member = term"), "left")
+        rows = rows.join(broadcast_if_small(terms_of_topic), F.expr("member = term"), "left")
     columns = [_or_default(dimension, name, values.get(name)) for name in dimension.columns]
     return rows.select(*columns, "is_new")
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.sources.scratch import Scratch
 
 SLICE = "_slice"
@@ -59,7 +60,7 @@ def number_rows(
         .select(series, SLICE, shift.alias("_shift"))
     )
     return (
-        sliced.join(shifts, [series, SLICE])
+        sliced.join(broadcast_if_small(shifts), [series, SLICE])
         .withColumn(name, F.col(SERIAL) + F.col("_shift"))
         .select(*rows.columns, name)
     )

@@ -18,6 +18,7 @@ from tidygrid.functions.numbers import (
 from tidygrid.functions.text import header_key, trimmed
 from tidygrid.model.inputs import POSITION
 from tidygrid.operators.layouts import DATA_ROW, LAYOUTS, Layout, per_layout, with_layout_no
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.reshape import cell_at, fill_down, gather_rows, unpivot_rows, values_across
 
 # More columns than any layout spans, and more rows than a row number can count.
@@ -76,7 +77,7 @@ def measure_cells(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
         .where(each(lambda it: it.is_measure()))
         .select(
             *POSITION,
-            *("panel", "source_id", "layout", "layout_no", "kind", "cell_value"),
+            "panel", "source_id", "layout", "layout_no", "kind", "cell_value",
             *about_row,
             each(lambda it: it.system()).alias("sistema"),
             each(lambda it: it.client()).cast("string").alias("client"),
@@ -96,7 +97,7 @@ def with_technology(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     aliases = vocabulary.where("topic = 'alias'").selectExpr(
         "term AS header_key", "meaning AS tecnologia"
     )
-    return rows.join(aliases, "header_key", "left")
+    return rows.join(broadcast_if_small(aliases), "header_key", "left")
 
 
 def extract_readings(

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from tidygrid.functions.text import trimmed
 from tidygrid.model import terms
+from tidygrid.operators.lookups import broadcast_if_small
+
+# The table to which jobs publish what `invalid_rows` returns.
+INVALID_ROWS = "invalid_rows"
 
 
 @dataclass(frozen=True)
@@ -67,8 +71,8 @@ def with_known_names(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     return (
         rows.withColumn("is_sale", F.col("subject") == terms.SALES)
-        .join(systems, "sistema", "left")
-        .join(items, ["item", "is_sale"], "left")
+        .join(broadcast_if_small(systems), "sistema", "left")
+        .join(broadcast_if_small(items), ["item", "is_sale"], "left")
         .drop("is_sale")
     )
 

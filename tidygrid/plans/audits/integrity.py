@@ -63,7 +63,7 @@ def _stale(dimension: Dimension, stored: DataFrame, vocabulary: DataFrame) -> Da
         terms = vocabulary.where(F.col("topic") == dimension.topic)
         members = members.join(terms.select("term", folded("term").alias("key")), "key")
     as_assigned = members.selectExpr(
-        *("dimension", "member_id", "false AS is_new"),
+        "dimension", "member_id", "false AS is_new",
         *(f"term AS {name}" for name in ("member", "smallest", "greatest")),
     )
     pairs = ", ".join(

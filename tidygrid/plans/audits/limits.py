@@ -7,6 +7,7 @@ from tidygrid.model import terms
 from tidygrid.model.star import FACTS, Fact
 from tidygrid.operators import union_all
 from tidygrid.operators.facts import star_rows
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import Data, Tables, open_tables
 
@@ -26,7 +27,7 @@ def approx_measure_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     estimates = Scratch(spark).keep(
         figures.groupBy(*_GROUP).agg(F.count("*").alias("row_count"), sketch.alias("estimates"))
     )
-    return _stored_measures(figures.join(estimates, _GROUP))
+    return _stored_measures(figures.join(broadcast_if_small(estimates), _GROUP))
 
 
 def _positive_figures(tables: Tables, fact: Fact) -> DataFrame:
@@ -36,7 +37,7 @@ def _positive_figures(tables: Tables, fact: Fact) -> DataFrame:
     return rows.selectExpr(
         f"'{fact.subject}' AS subject",
         f"{fact.item.label} AS item",
-        *("anio", "medida", "double(medida) AS size"),
+        "anio", "medida", "double(medida) AS size",
     )
 
 
@@ -58,7 +59,7 @@ def _stored_measures(figures: DataFrame) -> DataFrame:
     above = [f"if(size <= estimates[{no}], estimates[{no}], NULL)" for no in range(len(QUANTILES))]
     return (
         figures.groupBy(
-            *(*_GROUP, "row_count", "estimates"),
+            *_GROUP, "row_count", "estimates",
             F.expr(f"coalesce({', '.join(above)}) AS estimate"),
             F.expr("if(array_contains(estimates, size), medida, NULL) AS candidate"),
         )

@@ -94,7 +94,7 @@ def sales_outliers(spark: SparkSession, data: Data) -> DataFrame:
             f" OR {2 * OUTLIER_FACTOR} * medida < twice_median"
         )
         .select(
-            *("id_venta", "source_id", "fecha"),
+            "id_venta", "source_id", "fecha",
             F.col("medida").alias("gwh"),
             median.alias("median_gwh"),
             ratio("medida", median).alias("ratio"),

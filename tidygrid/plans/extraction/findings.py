@@ -102,7 +102,7 @@ def printed_total_check(spark: SparkSession, data: Data) -> DataFrame:
         .select(
             "source_id",
             per_layout(totalled, lambda layout: layout.name).alias("layout"),
-            *("file_seq", "sheet_no", "row_no", "printed", "computed", "details", "difference"),
+            "file_seq", "sheet_no", "row_no", "printed", "computed", "details", "difference",
         )
     )
 

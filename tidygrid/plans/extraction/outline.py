@@ -30,7 +30,7 @@ def sheet_headers(spark: SparkSession, data: Data) -> DataFrame:
         unpivot_rows(rows)
         .where("col_no > panel")
         .selectExpr(
-            *(*POSITION, "source_id", "layout"),
+            *POSITION, "source_id", "layout",
             "cell_value AS header",
             "header_keys[col_no - panel] AS header_key",
         )
@@ -51,7 +51,7 @@ def carried_years(spark: SparkSession, data: Data) -> DataFrame:
         .withColumns({"year_row_no": fill_down(F.expr(_YEAR_ROW)), "nearest": nearest_stub})
         .where("mes IS NOT NULL")
         .selectExpr(
-            *("file_seq", "sheet_no", "row_no", "source_id", "mes"),
+            "file_seq", "sheet_no", "row_no", "source_id", "mes",
             "last_year AS anio",
             "year_row_no",
             "if(nearest.own_year IS NULL, nearest.cell_value, NULL) AS ignored_label",
@@ -73,8 +73,8 @@ def region_blocks(spark: SparkSession, data: Data) -> DataFrame:
             F.max(region_row).alias("last_row_no"),
         )
         .select(
-            *("file_seq", "sheet_no", "panel", "header_row_no", "source_id", "anio"),
-            *("regions", "first_row_no", "last_row_no"),
+            "file_seq", "sheet_no", "panel", "header_row_no", "source_id", "anio",
+            "regions", "first_row_no", "last_row_no",
         )
     )
 
@@ -106,7 +106,7 @@ def dropped_rows(spark: SparkSession, data: Data) -> DataFrame:
             (F.col("col_no") > F.col("panel")) & ~is_month_cell & is_numeric("kind", "cell_value")
         )
         .groupBy(
-            *("file_seq", "sheet_no", "panel", "row_no", "source_id", "layout"),
+            "file_seq", "sheet_no", "panel", "row_no", "source_id", "layout",
             F.col("role").alias("reason"),
             F.col("stub.cell_value").alias("first_cell"),
         )

@@ -49,7 +49,7 @@ def recovered_readings(spark: SparkSession, data: Data) -> DataFrame:
         )
         .select(
             *POSITION,
-            *("source_id", "layout", "fecha", "sistema", "item", "region", "medida", "reason"),
+            "source_id", "layout", "fecha", "sistema", "item", "region", "medida", "reason",
         )
     )
 

@@ -23,6 +23,7 @@ from tidygrid.model.inputs import FILE, GRAIN, POSITION, STAGED_ROWS
 from tidygrid.model.terms import SALES
 from tidygrid.operators import layouts
 from tidygrid.operators.dedupe import last_wins
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.numbering import number_all
 from tidygrid.operators.readings import extract_readings, extraction_order
 from tidygrid.sources.scratch import Scratch
@@ -100,10 +101,10 @@ def stage_readings(spark: SparkSession, data: Data, output: str | None = None) -
     landed = tables["sheet_cells"].groupBy(*FILE).agg(F.min("landed_at").alias("staged_at"))
     is_sale = F.col("subject") == SALES
     rows = readings.join(landed, list(FILE)).select(
-        *("source_id", "staged_at", "subject", "fecha", "sistema"),
+        "source_id", "staged_at", "subject", "fecha", "sistema",
         F.when(~is_sale, F.col("item")).alias("tecnologia"),
         F.when(is_sale, F.col("item")).alias("tipo_cliente"),
-        *("region", "nivel_geografico", "medida"),
+        "region", "nivel_geografico", "medida",
         extraction_order().alias("place"),
     )
     store = TableStore(spark, output)
@@ -146,7 +147,7 @@ def renewable_share_from_sheets(spark: SparkSession, data: Data) -> DataFrame:
     technologies = vocabulary.where("topic = 'technology'").selectExpr("term AS item", "renewable")
     source_years = (
         last_wins(readings, extraction_order(), [*GRAIN, "reason"])
-        .join(technologies, "item", "left")
+        .join(broadcast_if_small(technologies), "item", "left")
         .groupBy("source_id", F.year("fecha").alias("anio"))
         .agg(
             F.count("reason").alias("rejected"),

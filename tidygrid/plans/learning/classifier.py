@@ -37,7 +37,7 @@ def layout_classifier(
     teaches = (F.col("layout").isin(LAYOUT_NAMES) & early).eqNullSafe(True)
     if files.where(teaches).isEmpty():
         return files.selectExpr(
-            *("source_id", "layout", "file_seq"),
+            "source_id", "layout", "file_seq",
             "string(NULL) AS predicted_layout",
             "0D AS confidence",
         )
@@ -77,7 +77,7 @@ def predict_layouts(model: PipelineModel, files: DataFrame) -> DataFrame:
     """The likeliest layout of each file, and its probability as `confidence`."""
     layouts = F.lit(list(model.stages[0].labelsArray[0]))
     return model.transform(files).select(
-        *("source_id", "layout", "file_seq"),
+        "source_id", "layout", "file_seq",
         layouts[F.col("prediction").cast("int")].alias("predicted_layout"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )

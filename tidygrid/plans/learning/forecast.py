@@ -71,7 +71,7 @@ def fit_sales_model(months: DataFrame, base_year: int) -> DataFrame:
         months.withColumns({"history": F.count("*").over(source), "recent": is_recent})
         .where(F.col("history") >= MIN_HISTORY_MONTHS)
         .selectExpr(
-            *("source_id", "history", "recent", "month(month_start) AS mes"),
+            "source_id", "history", "recent", "month(month_start) AS mes",
             f"year(month_start) - {base_year} AS years",
             "ln(gwh) AS log_gwh",
         )
@@ -88,7 +88,7 @@ def fit_sales_model(months: DataFrame, base_year: int) -> DataFrame:
             F.median("season").alias("usual_season"),
         )
         .selectExpr(
-            *("source_id", "history", f"{base_year} AS base_year", "trend"),
+            "source_id", "history", f"{base_year} AS base_year", "trend",
             "transform_values(seasons, (mes, season) -> season + drift) AS levels",
             "usual_season + drift AS usual_level",
         )

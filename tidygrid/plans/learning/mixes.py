@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidygrid.functions.numbers import total
 from tidygrid.model.star import FACT_GENERATION
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.plans.reports import read_star, share_within
 from tidygrid.session import map_together
 from tidygrid.sources.scratch import Scratch
@@ -41,7 +42,7 @@ def generation_mix_clusters(
 
     squares = F.zip_with("mix", "centre", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.reduce(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(centres, "cluster_no").select(
+    return assigned.join(broadcast_if_small(centres), "cluster_no").select(
         *_SOURCE_YEAR, "gwh", "cluster_no", distance.alias("distance")
     )
 

@@ -113,6 +113,6 @@ def resolve_surrogate_keys(spark: SparkSession, data: Data) -> DataFrame:
         AND (id_region IS NOT NULL OR subject <> '{terms.CAPACITY}') AS resolved"""
     return resolve_keys(last_wins(rows), members).selectExpr(
         "last_seq AS row_seq",
-        *("subject", "source_id", "id_date", "id_sistema", "id_item", "id_region", "medida"),
+        "subject", "source_id", "id_date", "id_sistema", "id_item", "id_region", "medida",
         resolved,
     )

@@ -10,6 +10,7 @@ from tidygrid.operators import union_all
 from tidygrid.operators.alignment import locate_tables, realign
 from tidygrid.operators.facts import all_facts, id_form, star_view
 from tidygrid.operators.layouts import LAYOUT_NAMES
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.plans.loading.create import working_copy
 from tidygrid.plans.loading.delivery import Delivery, first_reason, summarize_sheets
 from tidygrid.plans.loading.replace import REFUSED_SOURCES, replace_facts
@@ -140,7 +141,7 @@ def load_star_from_workbooks(
     refused = release[REFUSED_SOURCES].groupBy("source_id").agg(first_reason().alias("status"))
     loaded = (
         all_facts(release)
-        .join(release[DIM_DATE.name], "id_date")
+        .join(broadcast_if_small(release[DIM_DATE.name]), "id_date")
         .groupBy("source_id", "subject")
         .agg(
             F.count("*").alias("fact_rows"),

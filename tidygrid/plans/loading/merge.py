@@ -10,8 +10,9 @@ from tidygrid.model.star import FACTS, TABLES, Fact
 from tidygrid.operators import union_all
 from tidygrid.operators.dedupe import change_counts, last_wins, overwrite, pair_versions
 from tidygrid.operators.facts import all_facts, highest_ids, id_form, star_rows, table_form
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.members import assign_members, resolve_keys
-from tidygrid.operators.validation import invalid_rows, valid_rows
+from tidygrid.operators.validation import INVALID_ROWS, invalid_rows, valid_rows
 from tidygrid.plans.loading.create import as_created, working_copy
 from tidygrid.plans.loading.dimensions import write_dimensions
 from tidygrid.plans.loading.replace import number_facts, verify_new_rows
@@ -38,7 +39,7 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
             spark,
             lambda: assign_members(valid, base, scratch),
             lambda: highest_ids(base, TABLES),
-            lambda: warehouse.write("invalid_rows", invalid_rows(staged, vocabulary)),
+            lambda: warehouse.write(INVALID_ROWS, invalid_rows(staged, vocabulary)),
         )
         # Deduplicating on ids, not on names, also settles grains that differ only in spelling.
         incoming, dimensions = run_together(
@@ -60,7 +61,7 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
 
         facts = dict(map_together(spark, write, FACTS))
     verify_new_rows(warehouse, dimensions | facts, highest)
-    return warehouse.publish(dimensions | facts | {"invalid_rows": quarantine}, base, job="merge")
+    return warehouse.publish(dimensions | facts | {INVALID_ROWS: quarantine}, base, job="merge")
 
 
 def fact_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -98,7 +99,7 @@ def _staged_side(spark: SparkSession, tables: Tables) -> DataFrame:
     keys = vocabulary.select("term", folded("term").alias("key"))
     rows = valid_rows(tables["staged_rows"], vocabulary).withColumn("region", folded("region"))
     for name in ("sistema", "item"):
-        rows = rows.join(keys.withColumnRenamed("term", name), name)
+        rows = rows.join(broadcast_if_small(keys.withColumnRenamed("term", name)), name)
         rows = rows.drop(name).withColumnRenamed("key", name)
     return rows.selectExpr(*GRAIN, "medida", "row_seq AS seq", "true AS is_new")
 

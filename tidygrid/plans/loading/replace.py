@@ -1,10 +1,10 @@
 """The full load: every accepted source's facts are replaced, and all tables change at once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tidygrid.model.star import FACTS, TABLES, Fact, Table
+from tidygrid.model.star import DIMENSIONS, FACTS, TABLES, Fact, Table
 from tidygrid.operators.constraints import all_violations, require_none
 from tidygrid.operators.facts import highest_ids, table_form
 from tidygrid.operators.members import assign_members, resolve_keys
@@ -12,7 +12,7 @@ from tidygrid.operators.numbering import number_rows
 from tidygrid.plans.loading.create import as_created
 from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.dimensions import write_dimensions
-from tidygrid.session import run_together
+from tidygrid.session import map_together, run_together
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release, StoredTable, TableStore
 
@@ -74,8 +74,11 @@ def verify_new_rows(
     Older rows are not judged: a fault that one source left behind must not block the others.
     """
     tables = {name: table.read(warehouse.spark) for name, table in written.items()}
-    added = {
-        table: tables[table.name].where(f"({table.id} <= {highest[table]}) IS NOT TRUE")
-        for table in TABLES
-    }
-    require_none(all_violations(added, tables))
+
+    def added_to(table: Table) -> DataFrame:
+        return tables[table.name].where(f"({table.id} <= {highest[table]}) IS NOT TRUE")
+
+    def verify(group: Sequence[Table]) -> None:
+        require_none(all_violations({table: added_to(table) for table in group}, tables))
+
+    map_together(warehouse.spark, verify, [DIMENSIONS, *([fact] for fact in FACTS)])

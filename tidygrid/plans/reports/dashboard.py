@@ -42,8 +42,8 @@ def star_join(spark: SparkSession, data: Data) -> DataFrame:
         view.selectExpr(
             f"'{fact.subject}' AS subject",
             f"{fact.id} AS fact_id",
-            *("source_id", "fecha", "anio", "trimestre", "mes", "nombre_mes"),
-            *("nombre_sistema", "tipo_sistema", "pais_sistema"),
+            "source_id", "fecha", "anio", "trimestre", "mes", "nombre_mes",
+            "nombre_sistema", "tipo_sistema", "pais_sistema",
             f"{fact.item.label} AS item",
             f"{fact.item.attributes[0]} AS item_group",
             f"{fact.item.attributes[1]} AS item_detail",

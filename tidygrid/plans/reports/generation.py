@@ -73,7 +73,7 @@ def top_sources(spark: SparkSession, data: Data, count: int = 10) -> DataFrame:
         .where(F.col("rank_no") <= count)
         .join(producers.groupBy(*market).agg(total("gwh").alias("market_gwh")), market)
         .select(
-            *(*market, "rank_no", "source_id", "gwh"),
+            *market, "rank_no", "source_id", "gwh",
             ratio("gwh", "market_gwh").alias("share"),
             ratio(F.sum("gwh").over(ranking), "market_gwh").alias("cumulative_share"),
         )

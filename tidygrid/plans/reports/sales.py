@@ -58,9 +58,9 @@ def sales_rolling_year(spark: SparkSession, data: Data) -> DataFrame:
             }
         )
         .select(
-            *("source_id", "month_start", "gwh"),
+            "source_id", "month_start", "gwh",
             F.sum("gwh").over(this_year).alias("ytd_gwh"),
-            *("trailing_gwh", "trailing_months"),
+            "trailing_gwh", "trailing_months",
             ratio(F.col("gwh") - F.col("year_before"), "year_before").alias("year_growth"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidygrid.model import terms
 from tidygrid.model.inputs import STAGED_ROWS
 from tidygrid.operators.dedupe import colliding_grains, last_wins
-from tidygrid.operators.validation import invalid_rows, valid_rows
+from tidygrid.operators.validation import INVALID_ROWS, invalid_rows, valid_rows
 from tidygrid.plans.staging import read_valid_rows
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Data, open_tables, read_checked, read_vocabulary
@@ -33,11 +33,11 @@ def validate_staging(spark: SparkSession, data: Data, output: str | None = None)
     staged, vocabulary = read_checked(tables, "staged_rows"), read_vocabulary(spark, tables)
     sorted_out = {
         "staged_rows": valid_rows(staged, vocabulary).select(*STAGED_ROWS.names).distinct(),
-        "invalid_rows": invalid_rows(staged, vocabulary),
+        INVALID_ROWS: invalid_rows(staged, vocabulary),
     }
     store = TableStore(spark, output)
     release = store.publish(store.write_all(sorted_out), job="validate")
-    findings = release["invalid_rows"].select("*", F.inline("broken_rules"))
+    findings = release[INVALID_ROWS].select("*", F.inline("broken_rules"))
     return findings.select("row_seq", "rule", "source_id", "subject", "problem")
 
 

@@ -59,7 +59,8 @@ class StoredTable:
 
     def without(self, *labels: str) -> "StoredTable":
         """The table made of all other parts."""
-        return self.only(key for key in self.parts if key not in labels)
+        unwanted = set(labels)
+        return self.only(key for key in self.parts if key not in unwanted)
 
     def select(self, columns: Iterable[str]) -> "StoredTable":
         """The same folders, showing only the given columns."""
@@ -133,13 +134,9 @@ class TableStore:
         rows.write.parquet(folder)
         return StoredTable(rows.schema, {label: folder})
 
-    def write_all(
-        self, tables: Mapping[str, DataFrame], label: str = WHOLE
-    ) -> dict[str, StoredTable]:
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
         """`write` several tables side by side."""
-        written = map_together(
-            self.spark, lambda name: self.write(name, tables[name], label), tables
-        )
+        written = map_together(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, written))
 
     def write_parts(self, name: str, rows: DataFrame, label_column: str) -> StoredTable:

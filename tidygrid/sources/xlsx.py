@@ -35,7 +35,6 @@ _DAMAGE = (
     ValueError,
 )
 
-_ADDRESS = re.compile(r"([A-Z]{1,3})([0-9]{1,7})")
 _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 _FOUND = pa.struct(
@@ -147,26 +146,42 @@ def _stream(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
 
 
 def _placed(rows: Iterable[Element]) -> Iterator[tuple[int, int, Element]]:
-    """Each cell with its position. A row or cell without an address follows the one before."""
+    """Each cell with its position.
+
+    Addresses are optional. A row can have its first cell's, and else follows the row before.
+    """
     row_no = -1
+    columns: dict[str, int] = {}
     for row in rows:
-        row_no = _position("A" + row.get("r"))[0] if "r" in row.attrib else row_no + 1
+        row_no = _row_number(row.get("r")) if "r" in row.attrib else row_no + 1
         col_no = -1
         for cell in row:
-            address = cell.get("r")
-            row_no, col_no = _position(address) if address else (row_no, col_no + 1)
+            if address := cell.get("r"):
+                letters = address.rstrip("0123456789")
+                if letters not in columns:
+                    columns[letters] = _column_number(letters)
+                if col_no < 0:
+                    row_no = _row_number(address.removeprefix(letters))
+                col_no = columns[letters]
+            else:
+                col_no += 1
             yield row_no, col_no, cell
 
 
-def _position(address: str) -> tuple[int, int]:
-    """Row and column of an address, where A1 is (0, 0)."""
-    parts = _ADDRESS.fullmatch(address)
-    if not parts:
-        raise ValueError(f"{address!r} is no cell address")
-    column = 0
-    for letter in parts[1]:
-        column = column * 26 + ord(letter) - ord("A") + 1
-    return int(parts[2]) - 1, column - 1
+def _row_number(digits: str) -> int:
+    if not 0 < int(digits) < 2**30:
+        raise ValueError(f"{digits!r} is no row")
+    return int(digits) - 1
+
+
+def _column_number(letters: str) -> int:
+    """0 for A, 25 for Z, 26 for AA."""
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"{letters!r} is no column")
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number - 1
 
 
 def _value(cell: Element, strings: list[str], date_styles: set[str]) -> tuple[str, str] | None:
@@ -195,8 +210,9 @@ def _value(cell: Element, strings: list[str], date_styles: set[str]) -> tuple[st
 
 def _text(item: Element) -> str:
     """A plain or rich string with its runs joined. Pronunciation hints are not part of it."""
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _unescaped("".join(piece.text or "" for piece in pieces))
+    runs = [item, *(child for child in item if child.tag.endswith("}r"))]
+    pieces = [part.text or "" for run in runs for part in run if part.tag.endswith("}t")]
+    return _unescaped("".join(pieces))
 
 
 def _unescaped(text: str) -> str:

@@ -10,7 +10,13 @@ from tidygrid.functions.numbers import total
 from tidygrid.model import terms
 from tidygrid.model.inputs import GRAIN
 from tidygrid.operators.dedupe import last_wins
-from tidygrid.operators.validation import checked_rows, invalid_rows, passes, valid_rows
+from tidygrid.operators.validation import (
+    INVALID_ROWS,
+    checked_rows,
+    invalid_rows,
+    passes,
+    valid_rows,
+)
 from tidygrid.session import run_together
 from tidygrid.sources.store import Release, TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
@@ -18,7 +24,6 @@ from tidygrid.streaming.runtime import read_stream, start_batches
 from tidygrid.streaming.sink import BatchSink
 
 CURRENT_VALUES = "current_values"
-INVALID_ROWS = "invalid_rows"
 CURRENT_SALES = "current_sales"
 SALES_TOTALS = "sales_totals"
 SEEN_ROWS = "seen_rows"
