@@ -1,4 +1,4 @@
-"""Numbering and window functions give the plain answers when their work is cut between tasks."""
+"""Numbering, windows and joins give the plain answers when their work is cut between tasks."""
 
 from collections import defaultdict
 from random import Random
@@ -11,7 +11,7 @@ from tests.awkward import awkward_tables
 from tests.builders import rows_of, sheet, staged, write_tables
 from tests.compare import assert_matches_sql
 from tidygrid.catalog import all_queries
-from tidygrid.operators import windows
+from tidygrid.operators import lookups, skew, windows
 from tidygrid.operators.numbering import SLICE, number_rows, sorted_slices
 from tidygrid.sources.scratch import Scratch
 
@@ -53,16 +53,16 @@ def test_numbers_have_no_gaps_and_continue_from_each_series_start(spark, lopside
 
 
 def test_only_groups_beyond_a_task_count_as_crowded(lopsided, configure):
-    assert windows.crowded_groups(lopsided, ["key"]) is None
-    configure(windows.GROUP_ROWS_SETTING, "10")
-    crowded = set(rows_of(lopsided.where(windows.crowded_groups(lopsided, ["key"])), "key"))
+    assert skew.crowded_groups(lopsided, ["key"]) is None
+    configure(skew.GROUP_ROWS_SETTING, "10")
+    crowded = set(rows_of(lopsided.where(skew.crowded_groups(lopsided, ["key"])), "key"))
     assert {(None,), ("hot",)} <= crowded
     assert len(crowded) < 20
 
 
 @pytest.mark.parametrize("unsliced_rows", ["10", "1000000"])
 def test_window_functions_match_a_loop_over_each_group(lopsided, configure, unsliced_rows):
-    configure(windows.GROUP_ROWS_SETTING, unsliced_rows)
+    configure(skew.GROUP_ROWS_SETTING, unsliced_rows)
     result = windows.with_window_columns(
         lopsided,
         ["key"],
@@ -86,6 +86,19 @@ def test_window_functions_match_a_loop_over_each_group(lopsided, configure, unsl
     assert rows_of(result) == expected
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(spark, lopsided, configure, how):
+    configure(skew.GROUP_ROWS_SETTING, "10")
+    configure(lookups.LOOKUP_BYTES_SETTING, "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = ["hot", "hot", None, "absent", *(f"key {number}" for number in range(150))]
+    other = spark.createDataFrame(pa.table({"key": keys, "no": range(len(keys))}))
+    joined = skew.join_evenly(lopsided, other, ["key"], how)
+    assert rows_of(joined) == rows_of(lopsided.join(other, "key", how))
+    placed = rows_of(joined, "key", "spark_partition_id()")
+    assert how == "anti" or len({task for key, task in placed if key == "hot"}) > 1
+
+
 @pytest.fixture(scope="module")
 def hot_data(tmp_path_factory):
     """The awkward tables, with half of the files, staged rows and facts in a single group."""
@@ -116,8 +129,16 @@ def hot_data(tmp_path_factory):
     ],
 )
 def test_queries_slice_a_hot_group_and_stay_exact(spark, configure, hot_data, name):
-    configure(windows.GROUP_ROWS_SETTING, "60")
+    configure(skew.GROUP_ROWS_SETTING, "60")
     query = all_queries()[name]
     result = query(spark, hot_data)
     assert SLICE in result._jdf.queryExecution().optimizedPlan().toString()
     assert assert_matches_sql(result, query, hot_data) > 0
+
+
+@pytest.mark.parametrize("name", ["fact_full_refresh", "fact_merge", "warehouse_repair"])
+def test_jobs_stay_exact_when_their_hot_keys_are_split(spark, configure, hot_data, name):
+    configure(skew.GROUP_ROWS_SETTING, "10")
+    configure(lookups.LOOKUP_BYTES_SETTING, "-1")
+    query = all_queries()[name]
+    assert assert_matches_sql(query(spark, hot_data), query, hot_data) > 0

@@ -20,6 +20,7 @@ from tidygrid.operators.layouts import (
     with_layout_no,
 )
 from tidygrid.operators.readings import with_technology
+from tidygrid.operators.skew import join_evenly
 
 SHEET = ("file_seq", "sheet_no", "source_id", "layout")
 SHIFTED = "shifted"
@@ -80,7 +81,7 @@ def realign(cells: DataFrame, locations: DataFrame) -> DataFrame:
         "row_no": F.expr("row_no - coalesce(row_shift, 0)"),
         "col_no": F.expr("col_no - coalesce(col_shift, 0)"),
     }
-    return cells.join(shifts, list(SHEET), "left").withColumns(moved).select(*cells.columns)
+    return join_evenly(cells, shifts, SHEET, "left").withColumns(moved).select(*cells.columns)
 
 
 def _landmark_rows(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:

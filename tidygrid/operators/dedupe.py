@@ -9,6 +9,7 @@ from tidygrid.functions import ColumnOrName
 from tidygrid.functions.text import folded
 from tidygrid.model import terms
 from tidygrid.model.inputs import GRAIN
+from tidygrid.operators.skew import join_evenly
 
 CHANGE_KINDS = {
     "added": "old IS NULL",
@@ -47,7 +48,7 @@ def overwrite(
     """
     replacements = incoming.select(*keys, F.struct(*values).alias("new"))
     same = " AND ".join(f"new.{name} <=> {name}" for name in values)
-    return stored.join(replacements, list(keys), "left").selectExpr(
+    return join_evenly(stored, replacements, keys, "left").selectExpr(
         *(f"if(new IS NULL, {c}, new.{c}) AS {c}" if c in values else c for c in stored.columns),
         f"if(new IS NULL OR ({same}), 'unchanged', 'updated') AS action",
     )

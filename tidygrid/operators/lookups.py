@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # Session setting: the largest lookup that is broadcast, in bytes of its files.
 LOOKUP_BYTES_SETTING = "spark.tidygrid.broadcastLookupBytes"
-DEFAULT_LOOKUP_BYTES = 16 * 2**20
+DEFAULT_LOOKUP_BYTES = 8 * 2**20
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -13,8 +13,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     Lookups have so few keys, three grids for instance, that shuffling by them would pile the rows
     up in a few tasks. So this does not rely on the cluster's own threshold, which is often switched
-    off. A lookup of unknown size counts as large.
+    off.
     """
-    limit = int(lookup.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
-    size = int(str(lookup._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    return F.broadcast(lookup) if size <= limit else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are within the limit. An unknown size counts as large."""
+    limit = int(rows.sparkSession.conf.get(LOOKUP_BYTES_SETTING, str(DEFAULT_LOOKUP_BYTES)))
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit

@@ -13,13 +13,9 @@ from pyspark.sql import functions as F
 
 from tidygrid.functions import ColumnOrName
 from tidygrid.operators.numbering import SERIAL, SLICE, sorted_slices
+from tidygrid.operators.skew import crowded_groups, shuffle_tasks
 from tidygrid.sources.scratch import Scratch
 
-# Session setting: groups of up to this many rows are never sliced.
-GROUP_ROWS_SETTING = "spark.tidygrid.unslicedGroupRows"
-DEFAULT_GROUP_ROWS = 100_000
-
-_BUCKETS_PER_TASK = 16
 _GROUP = "_group"
 
 
@@ -138,7 +134,7 @@ def over_groups(
         return result
 
     # The number of slices is fixed, because Spark would merge them by their compressed size.
-    tasks = _shuffle_tasks(rows)
+    tasks = shuffle_tasks(rows)
     large = rows.where(crowded).distinct() if distinct else rows.where(crowded)
     sliced = sorted_slices(large, [*keys, *order], Scratch(rows.sparkSession), tasks)
     computed = compute(sliced.repartitionById(tasks, SLICE), SlicedGroups(keys, order))
@@ -150,22 +146,3 @@ def with_window_columns(
 ) -> DataFrame:
     """`over_groups` for the common case of adding some columns in one step."""
     return over_groups(rows, keys, order, lambda part, groups: groups.add(part, **functions))
-
-
-def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for every group above one task's share of the rows; None if none is.
-
-    Rows are counted per hash bucket and not per group, so the count needs no real shuffle and
-    its size depends on the number of tasks alone. Small groups may share a crowded bucket.
-    """
-    tasks = _shuffle_tasks(rows)
-    unsliced = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(sum(sizes.values()) / tasks, unsliced)
-    crowded = [number for number, size in sizes.items() if size > limit]
-    return bucket.isin(crowded) if crowded else None
-
-
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from tidygrid.model.inputs import POSITION
 from tidygrid.operators import union_all
 from tidygrid.operators.alignment import SHEET, SHIFTED, locate_tables, realign
 from tidygrid.operators.readings import extract_readings
+from tidygrid.operators.skew import join_evenly
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import Data, Tables, open_tables, read_cells, read_vocabulary
 
@@ -60,5 +61,5 @@ def _locate(
     """The location of every table, and the cells of the sheets where it has shifted."""
     scratch = Scratch(spark)
     locations = scratch.keep(locate_tables(read_cells(tables), vocabulary))
-    shifted_sheets = locations.where(F.col("status") == SHIFTED)
-    return locations, scratch.keep(tables["sheet_cells"].join(shifted_sheets, list(SHEET), "semi"))
+    shifted = scratch.keep(locations.where(F.col("status") == SHIFTED).select(*SHEET))
+    return locations, scratch.keep(join_evenly(tables["sheet_cells"], shifted, SHEET, "semi"))

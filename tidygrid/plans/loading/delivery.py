@@ -11,6 +11,7 @@ from tidygrid.operators import union_all, validation
 from tidygrid.operators.dedupe import colliding_grains, last_wins
 from tidygrid.operators.layouts import absent_layouts
 from tidygrid.operators.readings import extract_readings, extraction_order
+from tidygrid.operators.skew import join_evenly
 from tidygrid.session import map_together
 from tidygrid.sources.scratch import Scratch
 
@@ -91,7 +92,8 @@ class Delivery:
         """What the sources delivered whose source_id is not among the refused."""
         ids = refused.select("source_id")
         return Delivery(
-            self.figures.join(ids, "source_id", "anti"), self.sources.join(ids, "source_id", "anti")
+            join_evenly(self.figures, ids, ["source_id"], "anti"),
+            self.sources.join(ids, "source_id", "anti"),
         )
 
     def refusals(self) -> DataFrame:

@@ -7,7 +7,7 @@ from tidygrid.functions.numbers import total
 from tidygrid.model import terms
 from tidygrid.model.star import DIM_DATE, FACTS
 from tidygrid.operators import union_all
-from tidygrid.operators.alignment import locate_tables, realign
+from tidygrid.operators.alignment import SHIFTED, locate_tables, realign
 from tidygrid.operators.facts import all_facts, id_form, star_view
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.operators.lookups import broadcast_if_small
@@ -78,7 +78,8 @@ def _placed(
     cells = spread(cells, "file_seq")
     if not realign_sheets:
         return cells
-    return realign(cells, scratch.keep(locate_tables(cells, vocabulary)))
+    shifted = locate_tables(cells, vocabulary).where(F.col("status") == SHIFTED)
+    return realign(cells, scratch.keep(shifted))
 
 
 def load_staged_rows(

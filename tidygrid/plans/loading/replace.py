@@ -9,6 +9,7 @@ from tidygrid.operators.constraints import all_violations, require_none
 from tidygrid.operators.facts import highest_ids, table_form
 from tidygrid.operators.members import assign_members, resolve_keys
 from tidygrid.operators.numbering import number_rows
+from tidygrid.operators.skew import join_evenly
 from tidygrid.plans.loading.create import as_created
 from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.dimensions import write_dimensions
@@ -46,7 +47,7 @@ def replace_facts(
         new_facts = resolve_keys(numbered, members)
 
         def rows_of(fact: Fact) -> DataFrame:
-            untouched = base[fact.name].join(replaced_sources, "source_id", "anti")
+            untouched = join_evenly(base[fact.name], replaced_sources, ["source_id"], "anti")
             return table_form(fact, new_facts).select(*fact.columns).unionByName(untouched)
 
         dimensions, facts = run_together(
