@@ -1,5 +1,6 @@
 """Streams end with the same tables however their input is cut up, repeated or interrupted."""
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -12,11 +13,13 @@ from tidygrid.expected import expected_sql
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.plans.extraction import findings, tidy
 from tidygrid.sources.store import TableStore
-from tidygrid.sources.tables import open_tables
+from tidygrid.sources.tables import open_tables, read_vocabulary
 from tidygrid.streaming import landing, sink
+from tidygrid.streaming.runtime import read_stream
 from tidygrid.streaming.staged import (
     CURRENT_SALES,
     CURRENT_VALUES,
+    start_current_values,
     stream_current_values,
     stream_daily_intake,
     stream_sales_totals,
@@ -139,6 +142,22 @@ def test_appended_parts_are_merged_without_losing_or_doubling_rows(spark, monkey
     assert len(release.stored("log").parts) == 3
 
 
+def test_a_running_stream_picks_up_files_however_old_their_time_stamp(spark, tmp_path):
+    inbox, store = tmp_path / "staged_rows.parquet", TableStore(spark)
+    write_table(inbox / "first.parquet", "staged_rows", [staged(1, 5)])
+    stream = read_stream(spark, tmp_path, "staged_rows")
+    query = start_current_values(stream, read_vocabulary(spark, {}), store, every="1 second")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "late.parquet", "staged_rows", [staged(2, 6)])
+        os.utime(tmp_path / "late.parquet", (0, 0))
+        (inbox / "late.parquet").hardlink_to(tmp_path / "late.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(store.latest()[CURRENT_VALUES], "row_seq", "medida") == [(2, 6)]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
     stream_daily_intake(spark, write_tables(tmp_path, staged_rows=[staged(1)]))

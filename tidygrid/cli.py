@@ -108,9 +108,8 @@ def _clone(spark: SparkSession, options: Namespace) -> None:
 def _repair(spark: SparkSession, options: Namespace) -> None:
     """Move facts that break a constraint to quarantine."""
     release = repair_facts(TableStore(spark, options.warehouse))
-    release[QUARANTINED_FACTS].groupBy("subject", "verdict").count().orderBy(
-        "subject", "verdict"
-    ).show()
+    counts = release[QUARANTINED_FACTS].groupBy("subject", "verdict").count()
+    counts.orderBy("subject", "verdict").show()
 
 
 def _backup(spark: SparkSession, options: Namespace) -> None:
