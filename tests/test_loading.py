@@ -17,6 +17,7 @@ from tidygrid.model.terms import NATIONAL_GRID
 from tidygrid.operators import constraints
 from tidygrid.operators.facts import all_facts
 from tidygrid.plans.audits.integrity import unique_grain
+from tidygrid.plans.extraction.tidy import stage_readings
 from tidygrid.plans.loading import loads, replace
 from tidygrid.plans.loading.create import create_warehouse, working_copy
 from tidygrid.plans.loading.merge import fact_merge
@@ -189,6 +190,14 @@ def test_every_kind_of_constraint_is_verified(spark, tmp_path):
         unique_grain(spark, data)
 
 
+def test_staging_sheets_and_loading_the_rows_equals_loading_the_sheets(spark, tmp_path):
+    cells = [cell for cell in awkward_tables()["sheet_cells"] if cell["source_id"] in (1, 2, 3, 7)]
+    data = write_tables(tmp_path / "data", sheet_cells=cells)
+    stage_readings(spark, data, str(tmp_path / "staged"))
+    facts = loads.fact_full_refresh(spark, tmp_path / "staged")
+    assert assert_matches_sql(facts, loads.reload_star, data) > 0
+
+
 def test_merging_again_changes_nothing(spark, awkward_data, tmp_path):
     first = fact_merge(spark, awkward_data, str(tmp_path))
     second = fact_merge(spark, awkward_data, str(tmp_path))

@@ -101,7 +101,7 @@ def test_a_workbook_may_be_larger_than_a_batch(spark, tmp_path):
 def test_a_folder_gives_source_layout_and_edition_by_path_and_time(spark, tmp_path):
     paths = {
         "7/2024/Ventas (copia).xlsx": (7, "sales"),
-        "7/generation/envío.xlsx": (7, "generation"),
+        "7/generation/envío de Rosales.xlsx": (7, "generation"),
         "Capacidad por región y tecnología.xlsx": (0, "capacity_region"),
         "cap_tecnologia.xlsx": (0, "capacity_system"),
         "Generación por tecnología.xlsx": (0, "generation"),

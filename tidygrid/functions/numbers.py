@@ -23,7 +23,7 @@ _NEEDS_NO_ROUNDING = r"\A\d{1,14}+(?:\.\d{0,6}+)?+\z"
 
 
 def is_numeric(kind: ColumnOrName, value: ColumnOrName) -> Column:
-    """Whether a cell holds a finite number with a decimal point, typed as number or as text."""
+    """Whether a cell holds a finite number, typed as number or as text. Commas do not count."""
     return as_column(kind).isin("number", "text") & as_column(value).rlike(_NUMBER)
 
 

@@ -48,9 +48,8 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
             lambda: write_dimensions(warehouse, base, members, vocabulary),
         )
         known = all_facts(base).select(*_ID_GRAIN).distinct()
-        unknown = incoming.join(
-            known, [incoming[c].eqNullSafe(known[c]) for c in _ID_GRAIN], "anti"
-        )
+        same_grain = [incoming[name].eqNullSafe(known[name]) for name in _ID_GRAIN]
+        unknown = incoming.join(known, same_grain, "anti")
         inserted = number_facts(unknown, ["last_seq"], highest, scratch)
 
         def write(fact: Fact) -> tuple[str, StoredTable]:

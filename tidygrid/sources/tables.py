@@ -74,12 +74,12 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, splits_per_core: float = 0.5) -> DataFrame:
     """Share out a scan that has too few splits to occupy the cores; leave any other as it is.
 
     Cells compress so well that one small split can hold millions of them.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.rdd.getNumPartitions() > splits_per_core * cores:
         return rows
     return rows.repartition(cores, *keys)

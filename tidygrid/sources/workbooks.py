@@ -24,7 +24,7 @@ DECODED = StructType([*SHEET_CELLS.fields, StructField("problem", StringType())]
 LAYOUT_PATTERNS = {
     "capacity_region": r"capacity.region|cap[^/]*regi[oó]n",
     "capacity_system": r"capacity.system|cap[^/]*(tecnolog|sistema)",
-    "sales": r"sales|ventas",
+    "sales": r"(?<!\p{L})(sales|ventas)",
     "generation": r"generation|generaci[oó]n|gen.de.energ",
 }
 
@@ -32,10 +32,11 @@ LAYOUT_PATTERNS = {
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     """The cells of every readable workbook, plus one row with a `problem` for every other file.
 
-    A workbook cannot be split, so the work is shared out by file.
+    A workbook cannot be split, so the work is shared out by file. Decoding costs far more than
+    moving the bytes, which makes it worth evening out anything up to one split per core.
     """
     described = [name for name in SHEET_CELLS.names if name in WORKBOOKS.names]
-    contents = spread(workbooks.select(*described, "content"), "file_seq")
+    contents = spread(workbooks.select(*described, "content"), "file_seq", splits_per_core=1)
     return contents.mapInArrow(xlsx.decode_batches, DECODED)
 
 
