@@ -19,6 +19,7 @@ CHUNK_BYTES = 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
+_STRINGS = (pa.string(), pa.large_string())
 
 
 def map_batches(
@@ -49,7 +50,6 @@ def annotate(
     compute: Callable[[pa.RecordBatch], Columns],
     added: str,
     dropped: Sequence[str] = (),
-    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns that `compute` gives for each chunk, replacing any of the same name."""
     new = StructType.fromDDL(added)
@@ -57,16 +57,17 @@ def annotate(
     kept = [place for place, name in enumerate(rows.columns) if name.lower() not in gone]
 
     def task(batches: Batches) -> Iterator[Columns]:
-        for chunk in text_chunks(batches, chunk_bytes):
+        for chunk in text_chunks(batches):
             yield [*(chunk.column(place) for place in kept), *compute(chunk)]
 
     return map_batches(rows, task, StructType([*(rows.schema[place] for place in kept), *new]))
 
 
 def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
-    """Cut batches by the size of their `text` column. A longer text is never cut."""
+    """Cut batches by the size of their string columns. A longer text is never cut."""
     for batch in batches:
-        sizes = numbers_of(pc.binary_length(batch["text"]).fill_null(0))
+        strings = (column for column in batch.columns if column.type in _STRINGS)
+        sizes = sum(numbers_of(pc.binary_length(column).fill_null(0)) for column in strings)
         yield from cut_between(batch, offsets_of(sizes)[:-1] // chunk_bytes)
 
 

@@ -88,6 +88,10 @@ class Matcher(ABC):
     def losers(self, classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """Which members of classes of equal windows are to be removed."""
 
+    def spelling(self, window: bytes) -> bytes:
+        """The bytes of a window without whatever does not count in a comparison."""
+        return window
+
 
 class _Stretches(NamedTuple):
     """In text order. `starts` counts the units of the chunk, `numbers` the text's stretches."""
@@ -270,7 +274,7 @@ def _parcels(chunk: pa.RecordBatch, matcher: Matcher, crowded: np.ndarray) -> Ba
     for part in (split[start : start + step] for start in range(0, len(split), step)):
         stretch, place = expand(found.counts[part])
         starts = found.starts[part][stretch] + place
-        digests = b"".join(map(xxh3_128_digest, bodies(starts, 1)))
+        digests = b"".join(map(xxh3_128_digest, map(matcher.spelling, bodies(starts, 1))))
         anchors = np.frombuffer(digests, np.int64)[::2]
         body = binary_column(digests, 16 * np.arange(len(starts) + 1))
         yield parcel(starts, np.ones_like(starts), anchors, _DIGEST, body)

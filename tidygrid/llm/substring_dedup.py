@@ -135,3 +135,6 @@ class _Passages(Matcher):
         earliest = np.full(len(classes), np.iinfo(np.int64).max)
         np.minimum.at(earliest, classes, doc_ids)
         return doc_ids > earliest[classes]
+
+    def spelling(self, window: bytes) -> bytes:
+        return b" ".join(window.split())
