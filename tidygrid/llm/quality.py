@@ -146,12 +146,18 @@ def _log_ratios(counts: np.ndarray) -> np.ndarray:
 
 
 def _gram_ratios(counts: np.ndarray) -> np.ndarray:
-    """The target's counts move up to three standard deviations towards the raw model."""
+    """The target's model is the raw one, moved only as far as its counts demand beyond noise.
+
+    Noise is the largest deviation that chance would cause in any of the buckets. What the deviating
+    buckets give up is shared among all, which takes a few steps to settle.
+    """
     target, raw = counts[_WANTED], counts.sum(0)
-    expected = raw * target.sum() / raw.sum()
-    noise = 3 * np.sqrt(expected)
-    credible = target - np.clip(target - expected, -noise, noise)
-    return np.log((credible + 1) / (expected + 1))
+    credible = expected = raw * target.sum() / raw.sum()
+    for _ in range(5):
+        noise = np.sqrt(2 * np.log(len(raw)) * credible)
+        credible = np.clip(credible, target - noise, target + noise)
+        credible *= target.sum() / credible.sum()
+    return np.log((credible + 0.1) / (expected + 0.1))
 
 
 def _word_ratios(holders: np.ndarray, documents: np.ndarray) -> np.ndarray:
