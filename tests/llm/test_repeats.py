@@ -141,3 +141,13 @@ def test_interior_symbols_do_not_depend_on_the_surroundings(before, passage, aft
         return [each for each in shifted if each[1] >= 0 and each[2] <= len(passage)]
 
     assert interior(before + passage + after, len(before)) == interior(passage, 0)
+
+
+@pytest.mark.parametrize("hot_id", [None, 500])
+def test_many_texts_under_one_id_are_each_judged_alone(spark, hot_id):
+    docs = [(n, prose(n, 40)) for n in range(100)]
+    docs += [(hot_id, f"{prose(-n, n % 30)} {prose(n, 10 + n % 30)}") for n in range(200)]
+    found = remove_repeated_passages(frame(spark, docs)).collect()
+    assert Counter((row.doc_id, b" ".join(utf8(row.kept_text).split())) for row in found) == Counter(
+        row[::2] for row in plain_words(docs, 13)
+    )

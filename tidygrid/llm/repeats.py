@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -50,8 +50,10 @@ _CROWD_BITS = 24
 # How a stretch travels: with its text, as the digest of one window, or already known to go.
 _TEXT, _DIGEST, _SETTLED = range(3)
 
-_CENSUS = "bucket int, keys array<int>, docs array<bigint>, numbers array<int>, copies array<int>"
-_SHARED = "doc_id bigint, number int, crowd int"
+_CENSUS = (
+    "bucket int, keys array<int>, addresses array<bigint>, numbers array<int>, copies array<int>"
+)
+_SHARED = "address bigint, number int, crowd int"
 _STRETCHES = (
     "doc_id bigint, row_hash bigint, first int, count int, anchor bigint, form tinyint, body binary"
 )
@@ -108,47 +110,57 @@ def with_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """Every row with `removed`: unsorted, overlapping spans of losing windows, or null."""
     spark = docs.sparkSession
     docs = as_corpus(docs).drop("removed")
-    keyed = docs.select(_document_key(), "text")
-    text_bytes = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / _TEXT_PER_BUCKET), 2 * shuffle_tasks(docs))
+    count, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    buckets = max(math.ceil((text_bytes or 0) / _TEXT_PER_BUCKET), 2 * shuffle_tasks(docs))
+
+    # Findings return to a row by a short hash of it, which spreads even rows that share an id. The
+    # few rows that also share an address check some stretches in vain, and pick their own marks.
+    def address(hashed: Column) -> Column:
+        return hashed.bitwiseAND(2 ** (count.bit_length() + 6) - 1).alias("address")
 
     def tally(bucket: pa.Table) -> pa.Table:
         return _shared_stretches(bucket, matcher)
 
-    census = map_batches(keyed, lambda batches: _census(batches, matcher, buckets), _CENSUS)
+    addressed = docs.select(address(row_hash()), "text")
+    census = map_batches(addressed, lambda batches: _census(batches, matcher, buckets), _CENSUS)
     shared = Scratch(spark).keep(census.groupBy("bucket").applyInArrow(tally, _SHARED))
     crowds = shared.select("crowd").dropna().distinct().toArrow()["crowd"].to_numpy()
     crowded = spark.sparkContext.broadcast(crowds)
 
     # Both joins take whole documents, so that Spark shuffles the corpus once for the two.
-    boxed = docs.select(_document_key(), row_hash(), F.struct("*").alias("document"))
-    wanted = _per_document(shared.select("doc_id", "number"), F.col("number"))
+    boxed = docs.select(_ranked_id(), row_hash(), F.struct("*").alias("document"))
+    boxed = boxed.select("*", address(F.col("row_hash")))
+    wanted = _by_address(shared).agg(F.collect_set("number").alias("wanted"))
     stretches = map_batches(
-        boxed.join(wanted, "doc_id", "left"),
+        boxed.join(wanted, "address", "left"),
         lambda batches: _dispatch(batches, matcher, crowded.value),
         _STRETCHES,
     )
     by_anchor = stretches.repartition("anchor").sortWithinPartitions("anchor")
     marks = map_batches(by_anchor, lambda batches: _judge(batches, matcher), _MARKS)
 
+    def is_own(mark: Column) -> Column:
+        return (mark["doc_id"] == F.col("doc_id")) & (mark["row_hash"] == F.col("row_hash"))
+
     def span(mark: Column) -> Column:
         end = mark["first"] + mark["count"] + (matcher.window - 1)
         return F.struct(mark["first"].alias("start"), end.alias("end"))
 
-    found = _per_document(marks, F.struct("row_hash", "first", "count"))
-    own = F.filter("found", lambda mark: mark["row_hash"] == F.col("row_hash"))
-    marked = boxed.join(found, "doc_id", "left").withColumn("removed", F.transform(own, span))
+    marks = marks.select(address(F.col("row_hash")), F.struct("*").alias("mark"))
+    found = _by_address(marks).agg(F.collect_set("mark").alias("marks"))
+    removed = F.transform(F.filter("marks", is_own), span)
+    marked = boxed.join(found, "address", "left").withColumn("removed", removed)
     return marked.select("document.*", "removed")
 
 
-def _document_key() -> Column:
+def _ranked_id() -> Column:
     """Documents without an id rank after all others."""
     return F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
 
 
-def _per_document(rows: DataFrame, value: Column) -> DataFrame:
+def _by_address(rows: DataFrame) -> GroupedData:
     """Shuffled first, because a task holds too little of any document to combine anything."""
-    return rows.repartition("doc_id").groupBy("doc_id").agg(F.collect_set(value).alias("found"))
+    return rows.repartition("address").groupBy("address")
 
 
 def _cut_stretches(texts: Texts, units: Units, matcher: Matcher) -> _Stretches:
@@ -183,37 +195,37 @@ def _census(batches: Batches, matcher: Matcher, buckets: int) -> Iterator[Column
     def listed(chunk: pa.RecordBatch) -> pa.RecordBatch:
         texts = texts_of(chunk["text"])
         found = _cut_stretches(texts, matcher.units(texts), matcher)
-        doc_ids = numbers_of(chunk["doc_id"])[found.rows]
-        columns = [found.anchors, doc_ids, found.numbers.astype(np.int32), found.echoes]
-        return pa.record_batch(columns, ["anchor", "doc_id", "number", "echo"])
+        addresses = numbers_of(chunk["address"])[found.rows]
+        columns = [found.anchors, addresses, found.numbers.astype(np.int32), found.echoes]
+        return pa.record_batch(columns, ["anchor", "address", "number", "echo"])
 
     for lot in gathered(map(listed, text_chunks(batches)), _COMBINED_BYTES):
-        anchors, doc_ids, numbers, echoes = map(numbers_of, lot.columns)
+        anchors, addresses, numbers, echoes = map(numbers_of, lot.columns)
         groups = value_numbers(lot["anchor"])
-        company = _any_of_group(groups, matcher.losers(groups, doc_ids) | echoes)
-        sizes = np.maximum(np.bincount(groups), 2)[groups]
-        copies = np.where(company, sizes * first_appearances(groups), 1).astype(np.int32)
+        sizes = np.bincount(groups, 1 + echoes).astype(np.int32)
+        copies = sizes[groups] * first_appearances(groups)
 
-        address = np.where(copies > 0, anchors, mix(doc_ids.view(np.uint64))) >> np.uint64(32)
-        bucket = address.view(np.int64) % buckets
+        route = np.where(copies > 0, anchors, mix(addresses.view(np.uint64))) >> np.uint64(32)
+        bucket = route.view(np.int64) % buckets
         order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
         offsets = np.flatnonzero(run_edges(bucket[order])).astype(np.int32)
-        columns = (anchors.astype(np.int32) * (copies > 0), doc_ids, numbers, copies)
+        columns = (anchors.astype(np.int32) * (copies > 0), addresses, numbers, copies)
         lists = (pa.ListArray.from_arrays(offsets, column[order]) for column in columns)
         yield bucket[order[offsets[:-1]]], *lists
 
 
 def _shared_stretches(bucket: pa.Table, matcher: Matcher) -> pa.Table:
     """The stretches of a bucket that have company. Short keys only add a few that have none."""
-    keys, doc_ids, numbers, copies = (
+    keys, addresses, numbers, copies = (
         bucket[name].combine_chunks().flatten().to_numpy()
-        for name in ("keys", "docs", "numbers", "copies")
+        for name in ("keys", "addresses", "numbers", "copies")
     )
     groups = value_numbers(pa.array(keys))
-    company = _any_of_group(groups, matcher.losers(groups, doc_ids) | (copies != 1))
-    crowded = (np.bincount(groups, copies) > matcher.crowd_size)[groups]
-    crowd = pa.array(_crowd_slots(keys), mask=~(crowded & first_appearances(groups)))
-    return pa.table({"doc_id": doc_ids, "number": numbers, "crowd": crowd}).filter(company)
+    sizes = np.bincount(groups, copies)[groups]
+    crowded = (sizes > matcher.crowd_size) & first_appearances(groups)
+    crowd = pa.array(_crowd_slots(keys), mask=~crowded)
+    stretches = pa.table({"address": addresses, "number": numbers, "crowd": crowd})
+    return stretches.filter((sizes > 1) | (copies == 0))
 
 
 def _dispatch(batches: Batches, matcher: Matcher, crowded: np.ndarray) -> Iterator[Columns]:
@@ -223,7 +235,7 @@ def _dispatch(batches: Batches, matcher: Matcher, crowded: np.ndarray) -> Iterat
         for batch in batches:
             text = batch["document"].field("text")
             unboxed = batch.drop_columns("document").append_column("text", text)
-            yield unboxed.filter(batch["found"].is_valid())
+            yield unboxed.filter(batch["wanted"].is_valid())
 
     chunks = text_chunks(asked())
     parcels = (parcel for chunk in chunks for parcel in _parcels(chunk, matcher, crowded))
@@ -240,7 +252,7 @@ def _parcels(chunk: pa.RecordBatch, matcher: Matcher, crowded: np.ndarray) -> Ba
     texts = texts_of(chunk["text"])
     units = matcher.units(texts)
     found = _cut_stretches(texts, units, matcher)
-    asked = owners_of(chunk["found"]) << 32 | chunk["found"].flatten().to_numpy()
+    asked = owners_of(chunk["wanted"]) << 32 | chunk["wanted"].flatten().to_numpy()
     wanted = np.flatnonzero(np.isin(found.rows << 32 | found.numbers, asked, assume_unique=True))
     dissolved = np.isin(_crowd_slots(found.anchors[wanted]), crowded)
 
@@ -337,9 +349,5 @@ def _joined_marks(
     return doc_ids[opens], row_hashes[opens], firsts[opens], ends[closes] - firsts[opens]
 
 
-def _any_of_group(groups: np.ndarray, flags: np.ndarray) -> np.ndarray:
-    return (np.bincount(groups, flags) > 0)[groups]
-
-
 def _crowd_slots(anchors: np.ndarray) -> np.ndarray:
     return anchors.astype(np.int32) & (2**_CROWD_BITS - 1)
