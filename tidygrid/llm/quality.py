@@ -154,7 +154,7 @@ def _gram_ratios(counts: np.ndarray) -> np.ndarray:
     target, raw = counts[_WANTED], counts.sum(0)
     credible = expected = raw * target.sum() / raw.sum()
     for _ in range(5):
-        noise = np.sqrt(2 * np.log(len(raw)) * credible)
+        noise = np.sqrt(2 * np.log(len(raw)) * np.maximum(credible, target))
         credible = np.clip(credible, target - noise, target + noise)
         credible *= target.sum() / credible.sum()
     return np.log((credible + 0.1) / (expected + 0.1))
@@ -163,17 +163,17 @@ def _gram_ratios(counts: np.ndarray) -> np.ndarray:
 def _word_ratios(holders: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """The models differ only in words that are rare in the target and typical of unwanted text.
 
-    Typical means that a likelihood-ratio test says so even after allowing for all words tested.
+    Typical means that a likelihood-ratio test says so even after allowing for all words tested. A word
+    weighs no more than the evidence left after that allowance, so a narrow pass does little harm.
     """
     expected = holders.sum(0) * documents[_WANTED] / documents.sum()
     ratios = np.log((holders[_WANTED] + 0.1) / (expected + 0.1))
     labelled, shares = holders[:2], documents[:2, None] / documents[:2].sum()
     by_chance = shares * labelled.sum(0)
     evidence = (labelled * np.log(np.maximum(labelled, 1) / np.maximum(by_chance, 1e-9))).sum(0)
-    typical = (labelled[_UNWANTED] > by_chance[_UNWANTED]) & (
-        evidence > np.log(np.count_nonzero(labelled[_UNWANTED] > 1) + 1)
-    )
-    return np.where(typical & (ratios < np.log(1 / 4)), ratios, 0)
+    surplus = evidence - np.log(np.count_nonzero(labelled[_UNWANTED] > 1) + 1)
+    typical = (labelled[_UNWANTED] > by_chance[_UNWANTED]) & (surplus > 0)
+    return np.where(typical & (ratios < np.log(1 / 4)), np.maximum(ratios, -surplus), 0)
 
 
 def _size_of_draw(weighed: DataFrame) -> int:
