@@ -8,6 +8,8 @@ a worker has not met yet, and the worker remembers the result.
 import json
 import os
 import string
+import struct
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKEN = np.dtype("<u4")
 
 MAX_TOKENIZER_BYTES = 256 * 2**20
-CACHE_ENTRIES = 500_000
+
+# A full cache takes about 150 MiB.
+CACHE_ENTRIES = 1_300_000
 _LONGEST_CACHED = 64
 
 # The pattern by which word-level BPE tokenizers pick their pre-tokens.
@@ -70,9 +74,9 @@ class Encoder:
         model.no_truncation()
         model.no_padding()
         self.vocabulary_size = max(model.get_vocab().values()) + 1
-        self._library = lambda texts: [
+        self._library = lambda texts: (
             each.ids for each in model.encode_batch_fast(texts, add_special_tokens=False)
-        ]
+        )
         settings = json.loads(definition)
         if _works_word_by_word(settings):
             self._cuts = _cut_table([token["content"] for token in settings["added_tokens"]])
@@ -88,6 +92,10 @@ class Encoder:
         after_wide = np.flatnonzero(cuts[2:-1] & (codes[1:-1] >= 0x80))
         endings = [int.from_bytes(space[-2:], "big") for space in _SPACES]
         cuts[after_wide[np.isin(pairs[after_wide], endings)] + 2] = False
+
+        # Unlike a space, a single line break does not belong to the word after it.
+        breaks = np.flatnonzero(cuts[:-2] & (codes[:-1] == ord("\n"))) + 1
+        cuts[breaks] = (codes[breaks] > ord(" ")) & (codes[breaks] < 0x80)
         cuts[texts.bounds] = True
         return np.flatnonzero(cuts)
 
@@ -98,10 +106,11 @@ class Encoder:
         found = list(map(self._cache.get, distinct))
         misses = [place for place, ids in enumerate(found) if ids is None]
         if len(self._cache) + len(misses) > CACHE_ENTRIES:
-            self._cache.clear()
+            # Frequent pre-tokens are met early, so the older half is the one to keep.
+            self._cache = dict(islice(self._cache.items(), CACHE_ENTRIES // 2))
         new_texts = [distinct[place].decode(errors="replace") for place in misses]
         for place, ids in zip(misses, self._library(new_texts)):
-            found[place] = np.array(ids, TOKEN).tobytes()
+            found[place] = struct.pack(f"<{len(ids)}I", *ids)
             if len(distinct[place]) <= _LONGEST_CACHED:
                 self._cache[distinct[place]] = found[place]
         return pa.array(found, pa.large_binary()).take(coded.indices)
@@ -151,6 +160,7 @@ def _works_word_by_word(settings: dict) -> bool:
         known_split
         and all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
         and not any(token[flag] for token in settings["added_tokens"] for flag in context_flags)
+        and not any("\n" in token["content"] for token in settings["added_tokens"])
     )
 
 
