@@ -21,11 +21,10 @@ SALES_MODEL = "sales_model"
 
 MIN_HISTORY_MONTHS = 24
 
-# The current level of sales is judged from this many of the latest months.
-LEVEL_MONTHS = 36
+# Every month counts towards the current level of sales, by half for each this many months of age.
+LEVEL_HALF_LIFE = 12
 
-# Sales are not expected to keep more than doubling or halving each year, nor to outgrow any sum.
-_STEEPEST_TREND = math.log(2)
+# Keeps a forecast finite, however steep its trend.
 _HIGHEST_LOG = math.log(1e32)
 
 
@@ -66,24 +65,23 @@ def fit_sales_model(months: DataFrame, base_year: int) -> DataFrame:
     year_before = same_month.orderBy("years").rangeBetween(-1, -1)
     yearly_change = F.col("log_gwh") - F.first("log_gwh").over(year_before)
     trend = F.coalesce(F.median("change").over(source), F.lit(0.0))
-    is_recent = F.row_number().over(source.orderBy(F.desc("month_start"))) <= LEVEL_MONTHS
+    age = F.months_between(F.max("month_start").over(source), "month_start")
+    weight = F.greatest(F.ceil(2**40 * F.pow(0.5, age / LEVEL_HALF_LIFE)), F.lit(1))
     return (
-        months.withColumns({"history": F.count("*").over(source), "recent": is_recent})
+        months.withColumns({"history": F.count("*").over(source), "weight": weight})
         .where(F.col("history") >= MIN_HISTORY_MONTHS)
         .selectExpr(
-            "source_id", "history", "recent", "month(month_start) AS mes",
+            "source_id", "history", "weight", "month(month_start) AS mes",
             f"year(month_start) - {base_year} AS years",
             "ln(gwh) AS log_gwh",
         )
         .withColumn("change", yearly_change)
-        .withColumn(
-            "trend", F.greatest(F.least(trend, F.lit(_STEEPEST_TREND)), F.lit(-_STEEPEST_TREND))
-        )
+        .withColumn("trend", trend)
         .withColumn("detrended", F.expr("log_gwh - trend * years"))
         .withColumn("season", F.median("detrended").over(same_month))
         .groupBy("source_id", "history", "trend")
         .agg(
-            F.expr("coalesce(median(if(recent, detrended - season, NULL)), 0) AS drift"),
+            F.expr("coalesce(percentile(detrended - season, 0.5, weight), 0) AS drift"),
             F.expr("map_from_entries(sort_array(collect_set(struct(mes, season)))) AS seasons"),
             F.median("season").alias("usual_season"),
         )
