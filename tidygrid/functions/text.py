@@ -1,6 +1,9 @@
 """Labels as people type them, reduced to keys that can be compared."""
 
+import sys
 import unicodedata
+from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +16,12 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_SPANISH_LETTERS = "áéíóúüñ"
+
+# Hangul syllables count through their leading, vowel and optional trailing letters.
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_LEADS, _VOWELS, _TRAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
+
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
@@ -22,25 +31,64 @@ def trimmed(text: ColumnOrName) -> Column:
 def folded(text: ColumnOrName) -> Column:
     """The text trimmed, lower-cased, NFKD-decomposed and stripped of combining marks.
 
-    Two names match if they fold to the same key. Spark has no normalisation function, so text
-    beyond ASCII goes to the ICU library that Spark ships. Spark allows such a call in `select`
-    and `where`: give the key a column of its own before joining or aggregating on it.
+    Two names match if they fold to the same key. Spark has no normalisation function, but without
+    the marks NFKD works character by character. Spanish letters are translated, and only a text
+    with other characters beyond ASCII is looked up in the whole table.
     """
-    lowered = F.lower(trimmed(text))
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(True)
+    plain = F.translate(F.lower(trimmed(text)), _SPANISH_LETTERS, _unmarked(_SPANISH_LETTERS))
+    return (
+        F.when(_is_ascii(text), F.lower(trimmed(text)))
+        .when(_is_ascii(plain), plain)
+        .otherwise(F.regexp_replace(_decomposed(plain), r"\p{M}", ""))
     )
-    beyond_ascii = F.octet_length(text) > F.length(text)
-    return F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{M}", "")).otherwise(lowered)
 
 
 def fold_name(name: str) -> str:
     """`folded` for a constant, to compare a column of keys with."""
-    decomposed = unicodedata.normalize("NFKD", name.strip(WHITE_SPACE).lower())
-    marks = {ord(each): None for each in decomposed if unicodedata.category(each).startswith("M")}
-    return decomposed.translate(marks)
+    return _unmarked(name.strip(WHITE_SPACE).lower())
 
 
 def header_key(header: ColumnOrName) -> Column:
     """The folded header without the asterisks that point to footnotes."""
     return trimmed(F.replace(folded(header), F.lit("*")))
+
+
+def _is_ascii(text: ColumnOrName) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
+def _unmarked(text: str) -> str:
+    decomposed = unicodedata.normalize("NFKD", text)
+    return "".join(each for each in decomposed if not unicodedata.category(each).startswith("M"))
+
+
+def _decomposed(text: Column) -> Column:
+    """Cut the text before every character that decomposes, and replace each piece's first."""
+    before_each, replace_first = _decomposition()
+    pieces = F.split(text, before_each)
+    return F.array_join(F.call_function("transform", pieces, F.expr(replace_first)), "")
+
+
+@cache
+def _decomposition() -> tuple[str, str]:
+    """The pattern and the SQL function of `_decomposed`, built from Python's Unicode database."""
+    points = [point for point in range(sys.maxunicode) if unicodedata.decomposition(chr(point))]
+    runs = groupby(enumerate(sorted({*points, *_SYLLABLES})), lambda pair: pair[1] - pair[0])
+    ranges = ([chr(point) for _, point in run] for _, run in runs)
+    before_each = "(?=[" + "".join(f"{run[0]}-{run[-1]}" for run in ranges) + "])"
+
+    def letter(letters: range, place: str) -> str:
+        return f"substr('{''.join(map(chr, letters))}', {place} + 1, 1)"
+
+    # Each line of the table has a character, a tab and what the character becomes.
+    table = "".join(f"{chr(point)}\t{_unmarked(chr(point))}\n" for point in points)
+    escaped = table.replace("\\", "\\\\").replace("'", "\\'")
+    number, endings = f"(ascii(piece) - {_SYLLABLES[0]})", len(_TRAILS) + 1
+    return before_each, f"""piece -> CASE
+        WHEN left(piece, 1) NOT RLIKE '{before_each}' THEN left(piece, 1)
+        WHEN ascii(piece) >= {_SYLLABLES[0]} AND ascii(piece) <= {_SYLLABLES[-1]}
+        THEN {letter(_LEADS, f'int({number} / {endings * len(_VOWELS)})')}
+            || {letter(_VOWELS, f'int({number} / {endings}) % {len(_VOWELS)}')}
+            || {letter(_TRAILS, f'pmod({number} - 1, {endings})')}
+        ELSE substring_index(substring_index('{escaped}', left(piece, 1) || '\t', -1), '\n', 1)
+        END || substr(piece, 2)"""
