@@ -7,6 +7,7 @@ adds edges, and needs few steps even for long chains.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidygrid.operators.skew import join_evenly
 from tidygrid.sources.scratch import Scratch
 
 
@@ -36,10 +37,10 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Move every edge from its smaller end on to that end's smallest neighbour."""
-    # Written first, because Spark splits a hot join key only if both sides come straight from a
-    # shuffle, and the root of a large component is one.
+    # The root of a large component is a hot key.
     onward = scratch.keep(_smallest_neighbours(edges).withColumnRenamed("node", "root"))
-    return edges.join(onward, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    moved = join_evenly(edges, onward, ["root"], "left")
+    return moved.selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

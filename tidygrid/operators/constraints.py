@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from tidygrid.errors import ConstraintViolation
 from tidygrid.functions.text import folded
@@ -109,14 +109,24 @@ def with_verdict(fact: Fact, tables: Tables) -> DataFrame:
 def repeated_ids(checked: Mapping[Table, DataFrame]) -> DataFrame:
     """(rule, breaches) for each table whose primary key is not unique."""
     return _tally(
-        rows.selectExpr(f"inline(array({_claim(table, 'primary key', [table.id])}))")
-        for table, rows in checked.items()
+        _repeats(table, rows, "primary key", [table.id]) for table, rows in checked.items()
     )
 
 
 def all_violations(checked: Mapping[Table, DataFrame], tables: Tables) -> DataFrame:
-    """(rule, breaches) for every broken constraint, foreign keys into `tables` included."""
-    return _tally(_all_claims(table, rows, tables) for table, rows in checked.items())
+    """(rule, breaches) for every broken constraint, foreign keys into `tables` included.
+
+    Rules on single rows are checked in the scan. Only the bare key columns are shuffled.
+    """
+    return _tally(
+        breaches
+        for table, rows in checked.items()
+        for breaches in (
+            _broken_row_rules(table, rows, tables),
+            _repeats(table, rows, "primary key", [table.id]),
+            _repeats(table, rows, "unique key", table.unique_key),
+        )
+    )
 
 
 def require_none(violations: DataFrame) -> None:
@@ -127,47 +137,33 @@ def require_none(violations: DataFrame) -> None:
         )
 
 
-def _tally(claims: Iterable[DataFrame]) -> DataFrame:
-    """Count the claims beyond what their rule allows.
+def _tally(findings: Iterable[DataFrame]) -> DataFrame:
+    return union_all(findings).groupBy("rule").agg(F.sum("breaches").alias("breaches"))
 
-    A row claims each of its keys, which one row may do, and each rule that it breaks, which none
-    may do. So one scan and one shuffle check all constraints.
-    """
-    return (
-        union_all(claims)
-        .where("rule IS NOT NULL")
-        .groupBy("rule", "allowed", "ids", "names")
-        .count()
-        .where("count > allowed")
-        .groupBy("rule")
-        .agg(F.expr("sum(count - allowed) AS breaches"))
-    )
+
+def _repeats(table: Table, rows: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
+    """(rule, breaches) for each value of a key that several rows have."""
+    repeated = rows.groupBy(*(_comparable(table[name]) for name in key)).count().where("count > 1")
+    return repeated.selectExpr(f"{_label(table, rule)} AS rule", "count - 1 AS breaches")
 
 
-def _all_claims(table: Table, rows: DataFrame, tables: Tables) -> DataFrame:
+def _broken_row_rules(table: Table, rows: DataFrame, tables: Tables) -> DataFrame:
+    """(rule, 1) for each row and rule on its own values that it breaks."""
     conditions = [f"{column.name} IS NOT NULL" for column in table.fields if not column.nullable]
     conditions += [f"length({c.name}) <= {c.max_length}" for c in table.fields if c.max_length]
     conditions += [column.check for column in table.fields if column.check]
-    breaches = {condition: f"NOT ({condition})" for condition in conditions}
+    tests = {condition: f"NOT ({condition})" for condition in conditions}
     if isinstance(table, Fact):
         rows = _with_link_flags(table, rows, tables)
-        breaches |= {f"{d.id} is in {d.name}": _is_orphan(d) for d in table.dimensions}
-    named = [name for name in table.unique_key if table[name].type != LongType()]
-    ids = [name for name in table.unique_key if name not in named]
-    claims = [
-        _claim(table, "primary key", [table.id]),
-        _claim(table, "unique key", ids, [f"_key_{name}" for name in named]),
-        *(f"if({test}, {_claim(table, rule)}, NULL)" for rule, test in breaches.items()),
-    ]
-    keyed = rows.withColumns({f"_key_{name}": _comparable(table[name]) for name in named})
-    return keyed.selectExpr(f"inline(array({', '.join(claims)}))")
-
-
-def _claim(table: Table, rule: str, ids: Sequence[str] = (), names: Sequence[str] = ()) -> str:
-    """SQL for a row's claim to the key in these columns or, without any, to breaking the rule."""
-    label = f"{table.name}: {rule}".replace("'", "")
-    return f"""struct(
-        '{label}' AS rule,
-        {1 if ids or names else 0} AS allowed,
-        CAST(array({', '.join(ids)}) AS ARRAY<BIGINT>) AS ids,
-        CAST(array({', '.join(names)}) AS ARRAY<STRING>) AS names)"""
+        tests |= {f"{d.id} is in {d.name}": _is_orphan(d) for d in table.dimensions}
+    broken = ", ".join(f"if({test}, {_label(table, rule)}, NULL)" for rule, test in tests.items())
+    return (
+        rows.where(" OR ".join(tests.values()))
+        .selectExpr(f"explode(array({broken})) AS rule", "1L AS breaches")
+        .where("rule IS NOT NULL")
+    )
+
+
+def _label(table: Table, rule: str) -> str:
+    """The name of a rule as a SQL literal."""
+    return repr(f"{table.name}: {rule}".replace("'", ""))

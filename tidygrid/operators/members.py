@@ -25,8 +25,9 @@ from tidygrid.model.star import (
 from tidygrid.operators import union_all
 from tidygrid.operators.dedupe import overwrite
 from tidygrid.operators.facts import highest_ids
-from tidygrid.operators.lookups import broadcast_if_small
+from tidygrid.operators.lookups import broadcast_if_small, is_small
 from tidygrid.operators.numbering import number_rows
+from tidygrid.operators.skew import join_evenly
 from tidygrid.session import run_together
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import Tables
@@ -128,22 +129,27 @@ def assign_members(
 
 
 def resolve_keys(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Add id_date, id_sistema, id_item and id_region from matched or assigned members."""
+    """Add id_date, id_sistema, id_item and id_region from matched or assigned members.
+
+    If the members are too many to broadcast together, each lookup is written and sized alone, so
+    that a flood of region spellings does not make the rows shuffle by their three grids.
+    """
 
     def ids(dimensions: Sequence[Dimension], *columns: str) -> DataFrame:
         topics = [dimension.topic for dimension in dimensions]
-        return members.where(F.col("dimension").isin(topics)).selectExpr(*columns)
+        lookup = members.where(F.col("dimension").isin(topics)).selectExpr(*columns)
+        return lookup if is_small(lookup) else Scratch(rows.sparkSession).keep(lookup)
 
     dates = ids([DIM_DATE], "try_cast(member AS DATE) AS fecha", "member_id AS id_date")
     systems = ids([DIM_SYSTEM], "member AS sistema", "member_id AS id_sistema")
     regions = ids([DIM_REGION], "member AS region", "member_id AS id_region")
     items = ids([DIM_TECHNOLOGY, DIM_CLIENT], "dimension", "member AS item", "member_id AS id_item")
     return (
-        rows.withColumn("dimension", F.expr(_ITEM_TOPIC))
+        join_evenly(rows, regions, ["region"], "left")
+        .withColumn("dimension", F.expr(_ITEM_TOPIC))
         .join(broadcast_if_small(dates), "fecha", "left")
         .join(broadcast_if_small(systems), "sistema", "left")
         .join(broadcast_if_small(items), ["dimension", "item"], "left")
-        .join(broadcast_if_small(regions), "region", "left")
         .drop("dimension")
     )
 

@@ -25,6 +25,9 @@ from tidygrid.operators.reshape import cell_at, fill_down, gather_rows, unpivot_
 _COLUMNS = 2**10
 _ROWS = 2**31
 
+# More places than the first 44 sheets of a file have; no layout reads further.
+_PLACES = 10**17 - 1
+
 
 def sheet_rows(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """The gathered rows of all panels, each with its `role` and the year and headers in force.
@@ -127,5 +130,10 @@ def place_in_file() -> Column:
 
 
 def extraction_order() -> Column:
-    """A reading's place among those of its source, by layout, edition and `place_in_file`."""
-    return F.struct("layout_no", "file_seq", place_in_file().alias("place"))
+    """A reading's place among those of its source, by layout, edition and `place_in_file`.
+
+    It is one decimal, exact for every file_seq. Spark can hash-aggregate with that, where a struct
+    would make it sort all readings.
+    """
+    edition = F.expr(f"CAST(layout_no * {2**64}BD + file_seq AS DECIMAL(20, 0))")
+    return edition * F.expr(f"{_PLACES}BD") + place_in_file()
