@@ -6,16 +6,18 @@ from uuid import uuid4
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.builders import rows_of
+from tests.builders import rows_of, write_tables
 from tidygrid.errors import IncompleteBackup
-from tidygrid.model.star import DIMENSIONS, FACT_SALES, TABLES
+from tidygrid.model.star import DIM_REGION, DIMENSIONS, FACT_SALES, TABLES
 from tidygrid.operators.facts import all_facts
 from tidygrid.plans.audits import integrity
 from tidygrid.plans.loading.create import as_created, create_warehouse, working_copy
 from tidygrid.plans.maintenance.backup import back_up, restore
-from tidygrid.plans.maintenance.publish import publish_star, read_published
-from tidygrid.plans.maintenance.repair import QUARANTINED_FACTS, repair_facts
+from tidygrid.plans.maintenance.consolidate import MERGED_MEMBERS, member_consolidation
+from tidygrid.plans.maintenance.publish import jdbc_catalog, publish_star, read_published
+from tidygrid.plans.maintenance.repair import QUARANTINED_FACTS, repair_facts, warehouse_repair
 from tidygrid.plans.reports.dashboard import report_refresh, star_join
+from tidygrid.sources.ddl import Transfer, dialect_of
 from tidygrid.sources.jdbc import Database
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import open_tables
@@ -130,3 +132,75 @@ def test_a_failed_publication_leaves_the_old_one_and_no_loading_tables(
     assert rows_of(all_facts(read_published(database))) == before
     listing = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS listing"
     assert spark.read.jdbc(database.url, listing).count() == len(TABLES)
+
+
+def test_a_second_repair_reports_no_old_faults(spark, awkward_data, tmp_path):
+    first, second = (warehouse_repair(spark, awkward_data, str(tmp_path)) for _ in range(2))
+    assert rows_of(second) == rows_of(first.where("verdict = 'kept'")) != rows_of(first)
+
+
+def test_a_longer_name_can_be_published_over_an_earlier_publication(spark, tmp_path):
+    url = f"jdbc:derby:memory:test_{uuid4().hex};create=true"
+    for name in ("Ñuble", "ñ😀" * 200):
+        regions = [(1, "Chile", None, name)]
+        catalog = jdbc_catalog(spark, write_tables(tmp_path / name[:2], dim_region=regions), url)
+        assert rows_of(read_published(Database(spark, url))[DIM_REGION.name]) == regions
+    assert rows_of(catalog.where("table_name = 'dim_region'").drop("table_name")) == [
+        ("id_region", False, True, None, None, 1, None),
+        ("pais", False, False, None, None, 1, 0),
+        ("region", False, False, None, None, 1, 400),
+        ("zona_geografica", True, False, None, None, 0, 0),
+    ]
+    assert rows_of(catalog.where("references_table IS NOT NULL"), "fk_indexed") == [(True,)] * 10
+
+
+def test_databases_get_unicode_text_and_the_indexes_that_they_lack():
+    regions = Transfer(DIM_REGION, {"region": 300}, dialect_of("jdbc:mysql://host/star"))
+    assert regions.create_table().count("CHARACTER SET utf8mb4") == 3
+    assert regions.widen_columns({"region": 100}) == [
+        "ALTER TABLE dim_region MODIFY region VARCHAR(300) CHARACTER SET utf8mb4 NOT NULL"
+    ]
+    sales = Transfer(FACT_SALES, {}, dialect_of("jdbc:postgresql://host/star"))
+    assert sales.index_foreign_keys({"id_date", "id_sistema"}) == [
+        "CREATE INDEX fact_ventas_energia_id_tipo_cliente ON fact_ventas_energia (id_tipo_cliente)"
+    ]
+
+
+def test_rows_move_in_a_transaction_of_their_own(spark, empty_data, monkeypatch):
+    transactions, execute = [], Database.execute
+
+    def record(self, statements):
+        statements = list(statements)
+        transactions.append({statement.split()[0] for statement in statements})
+        execute(self, statements)
+
+    monkeypatch.setattr(Database, "execute", record)
+    jdbc_catalog(spark, empty_data)
+    assert [verbs for verbs in transactions if "INSERT" in verbs] == [{"DELETE", "INSERT"}]
+
+
+def test_twin_members_become_one_and_their_facts_are_never_summed(spark, tmp_path):
+    regions = [
+        (1, "Chile", None, "Biobío"), (4, " CHILE", None, "biobio"), (5, "Perú", None, "Biobío")
+    ]
+    # Each fact: its id, source and region.
+    facts = [
+        (1, 1, 4), (2, 1, 1), (3, 2, 4), (4, 2, 4), (5, 1, 5), (6, 1, 99), (7, 3, 1), (8, 3, 4)
+    ]
+    capacity = [(no, source, 1, 1, 1, region, "REGION", no) for no, source, region in facts]
+    data = write_tables(tmp_path / "data", dim_region=regions, fact_capacidad_instalada=capacity)
+    first, second = (member_consolidation(spark, data, str(tmp_path / "out")) for _ in range(2))
+    assert rows_of(first, "medida", "id_region", "action") == [
+        (1, 1, "superseded"),
+        (2, 1, "unchanged"),
+        (3, 1, "repointed"),
+        (4, 1, "repointed"),
+        (5, 5, "unchanged"),
+        (6, 99, "unchanged"),
+        (7, 1, "superseded"),
+        (8, 1, "repointed"),
+    ]
+    assert rows_of(second, "fact_id", "action") == [(no, "unchanged") for no in (2, 3, 4, 5, 6, 8)]
+    release = open_tables(spark, tmp_path / "out")
+    assert rows_of(release[DIM_REGION.name]) == [regions[0], regions[2]]
+    assert rows_of(release[MERGED_MEMBERS]) == [("dim_region", 4, 1)]

@@ -30,14 +30,16 @@ def repair_facts(warehouse: TableStore) -> Release:
         id_form(fact, table.without(KEPT).read_labelled(spark, "verdict"), "verdict")
         for fact, table in judged.items()
     )
-    quarantine = warehouse.write(QUARANTINED_FACTS, removed, f"release-{base.number}")
+    run = f"release-{base.number}"
+    quarantine = warehouse.write(QUARANTINED_FACTS, removed, run)
     repaired = {fact.name: table.only([KEPT]) for fact, table in judged.items()}
     repaired[QUARANTINED_FACTS] = quarantine.over(base.tables.get(QUARANTINED_FACTS))
-    return warehouse.publish(repaired, base, job="repair")
+    return warehouse.publish(repaired, base, job="repair", run=run)
 
 
 def warehouse_repair(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Repair the stored facts; returns the kept and the quarantined rows with their verdicts."""
+    """Repair the stored facts; returns each with its verdict, kept or quarantined by this run."""
     release = repair_facts(working_copy(spark, open_tables(spark, data), output))
     kept = all_facts(release).selectExpr("*", f"'{KEPT}' AS verdict")
-    return kept.unionByName(release[QUARANTINED_FACTS])
+    removed = release.stored(QUARANTINED_FACTS).only([release.notes["run"]])
+    return kept.unionByName(removed.read(spark))
