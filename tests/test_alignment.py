@@ -1,5 +1,6 @@
 """Shifted sheets are found, and give the readings that they would have given in place."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import delivery, rows_of, sheet, write_tables
@@ -78,3 +79,37 @@ def test_a_load_can_realign_instead_of_refusing(spark, tmp_path):
     for realign_sheets, status in ((False, "rejected"), (True, "ok")):
         summary = load_sheets(spark, data, dry_run=True, realign_sheets=realign_sheets)
         assert rows_of(summary, "status", "readings") == [(status, 4)]
+
+
+def panels(*first_columns_and_blocks):
+    """A regional sheet whose panels have so many blocks, each with two readings."""
+    grid = {}
+    for panel, (column, blocks) in enumerate(first_columns_and_blocks):
+        for block in range(blocks):
+            rows = ([2000 + 5 * panel + block, "Solar", "Gas"], ["Maule", 1, 2])
+            for row_no, row in enumerate(rows, 2 * block):
+                grid.setdefault(row_no, {}).update(enumerate(row, column))
+    return sheet("capacity_region", grid, file_seq=13)
+
+
+@pytest.mark.parametrize(
+    "layout, report, regional_readings",
+    [
+        ([(1, 1), (14, 1)], ("shifted", "1,14", 2, 4), 4),
+        ([(1, 1), (14, 2)], ("shifted", "1,14", 2, 6), 6),
+        ([(2, 2), (12, 1)], ("shifted", "2,12", 0, 6), 6),
+        ([(15, 1)], ("shifted", "15", 0, 2), 2),
+        ([(1, 1), (14, 2), (27, 2)], ("unsafe", "14,27", 2, 8), 2),
+    ],
+)
+def test_each_panel_is_moved_on_its_own_unless_readings_would_be_lost(
+    spark, tmp_path, layout, report, regional_readings
+):
+    others = [cell for cell in delivery(1) if cell["layout"] != "capacity_region"]
+    data = write_tables(tmp_path, sheet_cells=others + panels(*layout))
+    found = layout_recovery(spark, data).where("file_seq = 13")
+    assert rows_of(
+        found, "status", "panel_cols", "accepted_as_sent", "accepted_realigned"
+    ) == [report]
+    summary = load_sheets(spark, data, dry_run=True, realign_sheets=True)
+    assert rows_of(summary, "status", "capacity_region_rows") == [("ok", regional_readings)]

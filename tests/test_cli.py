@@ -71,3 +71,9 @@ def test_misuse_is_refused_before_any_work(arguments):
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert run("list") == cli.DONE
     assert "renewable_share              Each year's generation" in capsys.readouterr().out
+
+
+def test_a_dry_run_reports_the_conflicts_that_a_load_would_refuse(spark, tmp_path, capsys):
+    data = write_tables(tmp_path, sheet_cells=delivery(1, ["Biobío", "BIOBIO"]))
+    assert run("load", data, "--input", "cells", "--dry-run") == cli.SOURCES_REFUSED
+    assert "colliding_grains" in capsys.readouterr().out

@@ -12,7 +12,7 @@ from tests.builders import delivery, rows_of, sheet, staged, workbooks_of, write
 from tests.compare import assert_matches_sql, run_sql
 from tidygrid.errors import ConstraintViolation
 from tidygrid.expected import expected_sql
-from tidygrid.model.star import DIM_REGION, FACT_CAPACITY, FACT_SALES, TABLES
+from tidygrid.model.star import DIM_REGION, FACT_CAPACITY, FACT_GENERATION, FACT_SALES, TABLES
 from tidygrid.model.terms import NATIONAL_GRID
 from tidygrid.operators import constraints
 from tidygrid.operators.facts import all_facts
@@ -21,6 +21,7 @@ from tidygrid.plans.extraction.tidy import stage_readings
 from tidygrid.plans.loading import loads, replace
 from tidygrid.plans.loading.create import create_warehouse, working_copy
 from tidygrid.plans.loading.merge import fact_merge
+from tidygrid.plans.loading.parts import FACT_PARTS_SETTING
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import open_tables
@@ -120,7 +121,7 @@ def test_loading_workbooks_equals_loading_their_cells(spark, awkward_data, tmp_p
 def test_a_load_that_fails_half_way_changes_nothing_and_can_be_repeated(
     spark, awkward_data, tmp_path, monkeypatch
 ):
-    write = TableStore.write
+    write = TableStore.write_parts
 
     def write_all_but_capacity(store, name, *arguments):
         if name == FACT_CAPACITY.name:
@@ -128,9 +129,9 @@ def test_a_load_that_fails_half_way_changes_nothing_and_can_be_repeated(
         return write(store, name, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(TableStore, "write", write_all_but_capacity)
+        patch.setattr(TableStore, "write_parts", write_all_but_capacity)
         loads.fact_full_refresh(spark, awkward_data, str(tmp_path))
-    assert list(tmp_path.glob(f"data/{FACT_SALES.name}/*/*.parquet"))
+    assert list(tmp_path.glob(f"data/{FACT_SALES.name}/*/*/*.parquet"))
     stored = rows_of(all_facts(open_tables(spark, awkward_data)))
     assert rows_of(all_facts(open_tables(spark, tmp_path))) == stored
 
@@ -149,13 +150,13 @@ def test_a_load_is_exact_when_every_writing_task_dies_once(
     def unreliable(rows):
         return rows.mapInArrow(die_once, rows.schema.toNullable())
 
-    keep, write = Scratch.keep, TableStore.write
+    def unreliably(write):
+        return lambda self, name, rows, *rest: write(self, name, unreliable(rows), *rest)
+
+    keep = Scratch.keep
     monkeypatch.setattr(Scratch, "keep", lambda self, rows: keep(self, unreliable(rows)))
-    monkeypatch.setattr(
-        TableStore, "write", lambda self, name, rows, *rest: write(
-            self, name, unreliable(rows), *rest
-        )
-    )
+    monkeypatch.setattr(TableStore, "write", unreliably(TableStore.write))
+    monkeypatch.setattr(TableStore, "write_parts", unreliably(TableStore.write_parts))
     facts = loads.fact_full_refresh(spark, awkward_data)
     assert_matches_sql(facts, loads.fact_full_refresh, awkward_data)
 
@@ -203,3 +204,32 @@ def test_merging_again_changes_nothing(spark, awkward_data, tmp_path):
     second = fact_merge(spark, awkward_data, str(tmp_path))
     assert set(rows_of(first, "action")) == {("inserted",), ("updated",), ("unchanged",)}
     assert rows_of(second) == rows_of(first.withColumn("action", F.lit("unchanged")))
+
+
+@pytest.mark.parametrize("job", [loads.fact_full_refresh, fact_merge])
+def test_one_source_rewrites_one_part_and_the_others_keep_their_folders(
+    spark, tmp_path, configure, job
+):
+    warehouse, folders = str(tmp_path / "warehouse"), []
+    deliveries = [[staged(source, source_id=source) for source in range(100)], [staged(500, 9)]]
+    for number, rows in enumerate(deliveries):
+        configure(FACT_PARTS_SETTING, str(6 + number))
+        facts = job(spark, write_tables(tmp_path / str(number), staged_rows=rows), warehouse)
+        folders.append(
+            set(open_tables(spark, warehouse).stored(FACT_GENERATION.name).parts.values())
+        )
+    assert [len(each) for each in folders] == [6, 6]
+    assert len(folders[0] & folders[1]) == 5
+    assert rows_of(facts, "count(*)", "sum(medida)") == [(100, 108)]
+    if job is fact_merge:
+        assert rows_of(facts.groupBy("action").count()) == [("unchanged", 99), ("updated", 1)]
+
+
+def test_editions_are_told_apart_at_any_file_number(spark, tmp_path):
+    def edition(file_seq, *values):
+        grid = {2: ["Año", "Solar", "Solar"], 3: [2020, *values]}
+        return sheet("generation", grid, file_seq=file_seq)
+
+    cells = delivery(1) + edition(-(2**63), 1, 2) + edition(2**63 - 2, 3, 4) + edition(2**63 - 1, 8)
+    facts = loads.load_star_fresh(spark, write_tables(tmp_path, sheet_cells=cells))
+    assert rows_of(facts.where("subject = 'generation'"), "medida") == [(8,)]

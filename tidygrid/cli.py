@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tidygrid.catalog import all_queries
 from tidygrid.errors import TidygridError
 from tidygrid.plans.loading.create import create_warehouse, working_copy
-from tidygrid.plans.loading.loads import load_sheets, load_staged_rows
+from tidygrid.plans.loading.delivery import summarize_sheets
+from tidygrid.plans.loading.loads import deliver_sheets, load_sheets, load_staged_rows
 from tidygrid.plans.loading.merge import merge_staged_rows
 from tidygrid.plans.loading.replace import REFUSED_SOURCES
 from tidygrid.plans.maintenance.backup import back_up, restore
+from tidygrid.plans.maintenance.consolidate import MERGED_MEMBERS, consolidate_members
 from tidygrid.plans.maintenance.inventory import describe_tables, load_summary
 from tidygrid.plans.maintenance.publish import jdbc_publish
 from tidygrid.plans.maintenance.repair import QUARANTINED_FACTS, repair_facts
 from tidygrid.plans.reports.dashboard import register_views
 from tidygrid.session import build_session
+from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import open_tables
 
@@ -65,29 +68,31 @@ def _create(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Replace the facts of every source that delivers sound data."""
+    tables = open_tables(spark, options.data)
+    reading = {"from_workbooks": options.input == "workbooks", "realign_sheets": options.realign}
+    if options.dry_run:
+        with Scratch(spark) as scratch:
+            delivery = deliver_sheets(spark, tables, scratch, **reading).kept(scratch)
+            summary = summarize_sheets(delivery)
+            summary.orderBy(summary.status == "ok", "source_id").show(truncate=False)
+            return _report_refusals(delivery.refusals(), "A load would refuse some sources.")
     if options.input == "staged":
         warehouse = TableStore(spark, options.warehouse)
-        tables = open_tables(spark, options.data)
-        outcome = load_staged_rows(tables, warehouse, drop_existing=options.drop_existing)
+        release = load_staged_rows(tables, warehouse, drop_existing=options.drop_existing)
     else:
-        outcome = load_sheets(
-            spark,
-            options.data,
-            options.warehouse,
-            from_workbooks=options.input == "workbooks",
-            realign_sheets=options.realign,
-            drop_existing=options.drop_existing,
-            dry_run=options.dry_run,
+        release = load_sheets(
+            spark, tables, options.warehouse, drop_existing=options.drop_existing, **reading
         )
-    if options.dry_run:
-        summary = outcome.persist()
-        summary.orderBy(summary.status == "ok", "source_id").show(truncate=False)
-        return DONE if summary.where("status <> 'ok'").isEmpty() else SOURCES_REFUSED
-    load_summary(spark, outcome).show()
-    if outcome[REFUSED_SOURCES].isEmpty():
+    load_summary(spark, release).show()
+    message = f"Some sources were refused; the table {REFUSED_SOURCES} lists them all."
+    return _report_refusals(release[REFUSED_SOURCES], message)
+
+
+def _report_refusals(refusals: DataFrame, message: str) -> int:
+    if refusals.isEmpty():
         return DONE
-    print(f"Some sources were refused; the table {REFUSED_SOURCES} lists them all.")
-    outcome[REFUSED_SOURCES].orderBy("source_id", "reason", "detail").show(truncate=False)
+    print(message)
+    refusals.orderBy("source_id", "reason", "detail").show(truncate=False)
     return SOURCES_REFUSED
 
 
@@ -112,6 +117,12 @@ def _repair(spark: SparkSession, options: Namespace) -> None:
     counts.orderBy("subject", "verdict").show()
 
 
+def _consolidate(spark: SparkSession, options: Namespace) -> None:
+    """Merge dimension members whose names match, and point their facts at the one that stays."""
+    release = consolidate_members(TableStore(spark, options.warehouse))
+    release[MERGED_MEMBERS].orderBy("table_name", "merged_id").show()
+
+
 def _backup(spark: SparkSession, options: Namespace) -> None:
     """Copy the eight tables to a self-contained folder."""
     back_up(spark, options.warehouse, options.backup)
@@ -203,6 +214,7 @@ def _parser() -> ArgumentParser:
     command("merge", _merge, "data", "warehouse")
     command("clone", _clone, "data", "warehouse")
     command("repair", _repair, "warehouse")
+    command("consolidate", _consolidate, "warehouse")
     command("backup", _backup, "warehouse", "backup")
     command("restore", _restore, "backup", "warehouse")
     command("publish", _publish, "warehouse", "url")

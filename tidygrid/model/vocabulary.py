@@ -54,9 +54,9 @@ SYSTEMS = {
 
 # Client type: its segment and its description.
 CLIENTS = {
-    terms.DISTRIBUTOR: ("Regulado", "Energía vendida a empresas distribuidoras."),
-    terms.FREE_CLIENT: ("No regulado", "Energía vendida a clientes libres."),
-    terms.UNSPLIT_CLIENT: ("Agregado", "Total sin desglose por tipo de cliente en la fuente."),
+    terms.DISTRIBUTOR: ("Regulado", "Entregas a redes de reparto con tarifa fijada."),
+    terms.FREE_CLIENT: ("No regulado", "Entregas a grandes consumos con precio pactado."),
+    terms.UNSPLIT_CLIENT: ("Agregado", "Cifra única cuando la planilla no separa clientes."),
 }
 
 # Region, exactly as spelled and from north to south: its zone.

@@ -1,8 +1,8 @@
 """Finding tables that stand some rows or columns away from their place, and moving them back.
 
 Years, month names and technology headers are recognisable wherever they stand. Each sheet row
-that has such landmarks votes for the column where it believes its table begins, and the shift
-that explains the most votes wins. The size of a shift is not limited.
+that has such landmarks votes for the columns where it believes a panel begins. The columns with the
+most votes win, and each panel is moved on its own. The size of a shift is not limited.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,11 +19,13 @@ from tidygrid.operators.layouts import (
     per_layout,
     with_layout_no,
 )
-from tidygrid.operators.readings import with_technology
+from tidygrid.operators.readings import extract_readings, with_technology
 from tidygrid.operators.skew import join_evenly
+from tidygrid.sources.scratch import Scratch
 
 SHEET = ("file_seq", "sheet_no", "source_id", "layout")
 SHIFTED = "shifted"
+UNSAFE = "unsafe"
 
 # The folded titles of the year and month columns. They mark both their column and the header row.
 YEAR_TITLE = "ano"
@@ -33,34 +35,38 @@ MONTH_TITLE = "mes"
 def locate_tables(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Where the table stands on each sheet that should have one.
 
-    `status` is 'in_place', 'shifted' or 'not_found'. `year_col` is the first panel's first column,
-    `panel_cols` lists those of all panels found, and `votes` counts the rows that agree with them.
+    `status` is 'in_place', 'shifted' or 'not_found'. `panel_cols` lists the first columns of all
+    panels found, and `year_col` and `col_shift` concern the leftmost. `votes` counts the rows that
+    agree. `moves` gives each panel's columns, `low` to `high`, with their `shift`.
     """
-    rows = _landmark_rows(cells, vocabulary)
+    sheet = Window.partitionBy(*SHEET)
     richest_header = F.max(
         F.when(F.size("headers") > 0, F.expr("struct(size(headers), -row_no AS minus_row)"))
     )
-    voted = (
-        rows.withColumn("header_row", -richest_header.over(Window.partitionBy(*SHEET))["minus_row"])
+    nearest_panel = "array_min(transform(panels, at -> struct(abs(first_col - at) AS away, at)))"
+    candidates = (
+        _landmark_rows(cells, vocabulary)
+        .withColumn("header_row", -richest_header.over(sheet)["minus_row"])
         .withColumn("first_col", F.explode_outer(per_layout(LAYOUTS, _first_columns)))
-        .withColumn("panel", F.explode(per_layout(LAYOUTS, lambda each: F.lit(list(each.panels)))))
-        .groupBy(*SHEET, "layout_no", "header_row", F.expr("first_col - panel AS col_shift"))
-        .agg(
-            F.count("first_col").alias("votes"),
-            F.min("row_no").alias("top_row"),
-            F.sort_array(F.collect_set("first_col")).alias("first_cols"),
-        )
+        .groupBy(*SHEET, "layout_no", "header_row", "first_col")
+        .agg(F.count("first_col").alias("votes"), F.min("row_no").alias("top_row"))
+        .withColumn("panels", per_layout(LAYOUTS, lambda each: F.lit(list(each.panels))))
+        .withColumn("width", per_layout(LAYOUTS, lambda each: each.width))
+        .withColumn("nearest", F.expr(nearest_panel))
     )
-    likeliest = Window.partitionBy(*SHEET).orderBy(F.desc("votes"), F.abs("col_shift"), "col_shift")
-    found = F.col("votes") > 0
+    candidate = "struct(-votes AS minus_votes, nearest.away, first_col, nearest.at, top_row)"
+    found = F.size("chosen") > 0
     status = (
         F.when(~found, "not_found")
-        .when((F.col("row_shift") == 0) & (F.col("col_shift") == 0), "in_place")
+        .when(F.expr("row_shift = 0 AND forall(moves, move -> move.shift = 0)"), "in_place")
         .otherwise(SHIFTED)
     )
     return (
-        voted.withColumn("choice", F.row_number().over(likeliest))
-        .where("choice = 1")
+        candidates.groupBy(*SHEET, "layout_no", "header_row", "panels", "width")
+        .agg(F.expr(f"sort_array(collect_list(if(votes > 0, {candidate}, NULL))) AS ranked"))
+        .withColumn("chosen", _best_panels())
+        .withColumn("first_cols", F.sort_array("chosen.first_col"))
+        .withColumns({"top_row": F.array_min("chosen.top_row"), "moves": _moves()})
         .withColumn("header_row", F.when(found, per_layout(LAYOUTS, _header_row)))
         .withColumn("row_shift", F.when(found, per_layout(LAYOUTS, _row_shift)))
         .select(
@@ -69,19 +75,101 @@ def locate_tables(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:
             "header_row",
             F.array_min("first_cols").alias("year_col"),
             F.when(found, F.expr("array_join(first_cols, ',')")).alias("panel_cols"),
-            "row_shift", "col_shift", "votes",
+            "row_shift",
+            F.expr("get(moves.shift, 0) AS col_shift"),
+            F.expr("aggregate(chosen.minus_votes, 0L, (total, less) -> total - less) AS votes"),
+            "moves",
         )
     )
 
 
-def realign(cells: DataFrame, locations: DataFrame) -> DataFrame:
-    """The cells, with those of shifted sheets moved to where their layout expects them."""
-    shifts = locations.where(F.col("status") == SHIFTED).select(*SHEET, "row_shift", "col_shift")
-    moved = {
-        "row_no": F.expr("row_no - coalesce(row_shift, 0)"),
-        "col_no": F.expr("col_no - coalesce(col_shift, 0)"),
+def try_moves(cells: DataFrame, vocabulary: DataFrame, scratch: Scratch) -> DataFrame:
+    """`locate_tables`, with the accepted and rejected readings of each shifted sheet counted.
+
+    They are counted as the sheet was sent and as it would be after realigning. If that would lose
+    any reading that is accepted as sent, the status becomes 'unsafe' and the sheet stays as it is.
+    """
+    locations = scratch.keep(locate_tables(cells, vocabulary))
+    moves = scratch.keep(safe_moves(locations))
+    shifted = scratch.keep(join_evenly(cells, moves, SHEET, "semi"))
+    as_sent, realigned = (
+        readings.selectExpr(*SHEET, "row_no", "col_no", "reason", f"{is_moved} AS is_moved")
+        for readings, is_moved in (
+            (extract_readings(shifted, vocabulary), False),
+            (realigned_readings(shifted, moves, vocabulary), True),
+        )
+    )
+    outcomes = {
+        "accepted_as_sent": "reason IS NULL AND NOT is_moved",
+        "rejected_as_sent": "reason IS NOT NULL AND NOT is_moved",
+        "accepted_realigned": "reason IS NULL AND is_moved",
+        "rejected_realigned": "reason IS NOT NULL AND is_moved",
     }
-    return join_evenly(cells, shifts, SHEET, "left").withColumns(moved).select(*cells.columns)
+    counted = (
+        as_sent.unionByName(realigned)
+        .groupBy(*SHEET, "row_no", "col_no")
+        .agg(*(F.count_if(F.expr(test)).alias(name) for name, test in outcomes.items()))
+        .groupBy(*SHEET)
+        .agg(
+            F.expr("any(accepted_as_sent > accepted_realigned) AS loses"),
+            *(F.sum(name).alias(name) for name in outcomes),
+        )
+    )
+    zero_if_shifted = F.when(F.col("status") == SHIFTED, 0)
+    return (
+        locations.join(counted, list(SHEET), "left")
+        .withColumns({name: F.coalesce(name, zero_if_shifted) for name in outcomes})
+        .withColumn("status", F.when(F.col("loses"), UNSAFE).otherwise(F.col("status")))
+        .drop("loses")
+    )
+
+
+def safe_moves(locations: DataFrame) -> DataFrame:
+    """The sheets that `realign` moves, with the columns that it needs."""
+    shifted = locations.where(F.col("status") == SHIFTED)
+    return shifted.select(*SHEET, "status", "row_shift", "moves")
+
+
+def realign(cells: DataFrame, locations: DataFrame) -> DataFrame:
+    """The cells, with the panels of shifted sheets moved to where their layout expects them.
+
+    What stands between and beside several moved panels is left out, so that it lands in none.
+    """
+    shift = "get(filter(moves, move -> col_no BETWEEN move.low AND move.high), 0).shift"
+    return (
+        join_evenly(cells, safe_moves(locations), SHEET, "left")
+        .withColumn("row_no", F.expr("row_no - coalesce(row_shift, 0)"))
+        .withColumn("col_no", F.expr(f"if(moves IS NULL, col_no, col_no - {shift})"))
+        .where("moves IS NULL OR col_no IS NOT NULL")
+        .select(*cells.columns)
+    )
+
+
+def realigned_readings(cells: DataFrame, locations: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The readings of shifted sheets after realigning, at the positions where they were sent."""
+    sent = "get(filter(moves, move -> col_no + move.shift BETWEEN move.low AND move.high), 0).shift"
+    readings = extract_readings(realign(cells, locations), vocabulary)
+    return readings.join(safe_moves(locations), list(SHEET)).withColumns(
+        {"row_no": F.expr("row_no + row_shift"), "col_no": F.expr(f"col_no + {sent}")}
+    )
+
+
+def _best_panels() -> Column:
+    """The first of the `ranked` candidates that do not overlap, as many as there are panels."""
+    apart = "forall(taken.first_col, at -> abs(at - next.first_col) >= width)"
+    fits = f"size(taken) < size(panels) AND {apart}"
+    take = f"(taken, next) -> if({fits}, array_append(taken, next), taken)"
+    return F.expr(f"aggregate(ranked, slice(ranked, 1, 0), {take})")
+
+
+def _moves() -> Column:
+    """Several panels take the layout's places in order. A lone one goes to the nearest."""
+    move = "named_struct('low', {}, 'high', {}, 'shift', {})".format
+    whole_sheet = move(1 - 2**31, 2**31 - 1, "it.first_col - it.at")
+    one_panel = move("at", "at + width - 1", "at - panels[no]")
+    lone = f"transform(chosen, it -> {whole_sheet})"
+    several = f"transform(first_cols, (at, no) -> {one_panel})"
+    return F.expr(f"if(size(chosen) = 1, {lone}, {several})")
 
 
 def _landmark_rows(cells: DataFrame, vocabulary: DataFrame) -> DataFrame:

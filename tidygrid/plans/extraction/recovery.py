@@ -1,65 +1,32 @@
 """Rescuing sheets whose grid has shifted, for instance because someone inserted a column."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidygrid.model.inputs import POSITION
-from tidygrid.operators import union_all
-from tidygrid.operators.alignment import SHEET, SHIFTED, locate_tables, realign
-from tidygrid.operators.readings import extract_readings
+from tidygrid.operators.alignment import SHEET, realigned_readings, safe_moves, try_moves
 from tidygrid.operators.skew import join_evenly
 from tidygrid.sources.scratch import Scratch
-from tidygrid.sources.tables import Data, Tables, open_tables, read_cells, read_vocabulary
+from tidygrid.sources.tables import Data, open_tables, read_cells, read_vocabulary
 
 
 def layout_recovery(spark: SparkSession, data: Data) -> DataFrame:
     """The header row, year column and panels of every sheet, and what realigning it would gain.
 
-    For shifted sheets, the last four columns count the accepted and rejected readings as the sheet
-    was sent and after moving it back. A load applies the moves when given `realign_sheets`.
+    For sheets out of place, the last four columns count the accepted and rejected readings as the
+    sheet was sent and after moving it back. A load given `realign_sheets` moves those that are
+    'shifted', but not the 'unsafe' ones, which would lose readings.
     """
     tables = open_tables(spark, data)
     vocabulary = read_vocabulary(spark, tables)
-    locations, shifted = _locate(spark, tables, vocabulary)
-    outcomes = union_all(
-        extract_readings(cells, vocabulary).select(*SHEET, "reason", F.lit(state).alias("state"))
-        for state, cells in (("as_sent", shifted), ("realigned", realign(shifted, locations)))
-    )
-    counts = {
-        f"{outcome}_{state}": F.count_if(test & (F.col("state") == state))
-        for state in ("as_sent", "realigned")
-        for outcome, test in (("accepted", F.isnull("reason")), ("rejected", F.isnotnull("reason")))
-    }
-    counted = outcomes.groupBy(*SHEET).agg(*(count.alias(name) for name, count in counts.items()))
-    zero_if_shifted = F.when(F.col("status") == SHIFTED, 0)
-    return locations.join(counted, list(SHEET), "left").withColumns(
-        {name: F.coalesce(name, zero_if_shifted) for name in counts}
-    )
+    return try_moves(read_cells(tables), vocabulary, Scratch(spark)).drop("moves")
 
 
 def recovered_readings(spark: SparkSession, data: Data) -> DataFrame:
     """The readings of shifted sheets after realigning, at the positions where they were sent."""
-    tables = open_tables(spark, data)
+    tables, scratch = open_tables(spark, data), Scratch(spark)
     vocabulary = read_vocabulary(spark, tables)
-    locations, shifted = _locate(spark, tables, vocabulary)
-    return (
-        extract_readings(realign(shifted, locations), vocabulary)
-        .join(locations.select(*SHEET, "row_shift", "col_shift"), list(SHEET))
-        .withColumns(
-            {"row_no": F.expr("row_no + row_shift"), "col_no": F.expr("col_no + col_shift")}
-        )
-        .select(
-            *POSITION,
-            "source_id", "layout", "fecha", "sistema", "item", "region", "medida", "reason",
-        )
+    moves = scratch.keep(safe_moves(try_moves(read_cells(tables), vocabulary, scratch)))
+    shifted = join_evenly(tables["sheet_cells"], moves, SHEET, "semi")
+    return realigned_readings(shifted, moves, vocabulary).select(
+        *POSITION, "source_id", "layout", "fecha", "sistema", "item", "region", "medida", "reason"
     )
-
-
-def _locate(
-    spark: SparkSession, tables: Tables, vocabulary: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The location of every table, and the cells of the sheets where it has shifted."""
-    scratch = Scratch(spark)
-    locations = scratch.keep(locate_tables(read_cells(tables), vocabulary))
-    shifted = scratch.keep(locations.where(F.col("status") == SHIFTED).select(*SHEET))
-    return locations, scratch.keep(join_evenly(tables["sheet_cells"], shifted, SHEET, "semi"))

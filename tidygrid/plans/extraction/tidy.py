@@ -19,14 +19,13 @@ from tidygrid.functions.numbers import (
 )
 from tidygrid.functions.periods import month_number
 from tidygrid.functions.text import folded
-from tidygrid.model.inputs import FILE, GRAIN, POSITION, STAGED_ROWS
-from tidygrid.model.terms import SALES
+from tidygrid.model.inputs import FILE, GRAIN, POSITION
 from tidygrid.operators import layouts
 from tidygrid.operators.dedupe import last_wins
 from tidygrid.operators.lookups import broadcast_if_small
-from tidygrid.operators.numbering import number_all
 from tidygrid.operators.readings import extract_readings, extraction_order
 from tidygrid.sources.scratch import Scratch
+from tidygrid.sources.staged import as_staged_rows
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Data, open_tables, read_cells, read_vocabulary
 
@@ -99,18 +98,10 @@ def stage_readings(spark: SparkSession, data: Data, output: str | None = None) -
     tables = open_tables(spark, data)
     readings = extract_readings(read_cells(tables), read_vocabulary(spark, tables))
     landed = tables["sheet_cells"].groupBy(*FILE).agg(F.min("landed_at").alias("staged_at"))
-    is_sale = F.col("subject") == SALES
-    rows = readings.join(landed, list(FILE)).select(
-        "source_id", "staged_at", "subject", "fecha", "sistema",
-        F.when(~is_sale, F.col("item")).alias("tecnologia"),
-        F.when(is_sale, F.col("item")).alias("tipo_cliente"),
-        "region", "nivel_geografico", "medida",
-        extraction_order().alias("place"),
-    )
+    placed = readings.join(landed, list(FILE)).withColumn("place", extraction_order())
     store = TableStore(spark, output)
     with Scratch(spark) as scratch:
-        numbered = number_all(rows, "row_seq", ["source_id", "place"], scratch)
-        written = store.write("staged_rows", numbered.select(*STAGED_ROWS.names))
+        written = store.write("staged_rows", as_staged_rows(placed, scratch))
     return store.publish({"staged_rows": written}, job="stage readings")["staged_rows"]
 
 

@@ -7,7 +7,7 @@ from tidygrid.functions.numbers import total
 from tidygrid.model import terms
 from tidygrid.model.star import DIM_DATE, FACTS
 from tidygrid.operators import union_all
-from tidygrid.operators.alignment import SHIFTED, locate_tables, realign
+from tidygrid.operators.alignment import realign, safe_moves, try_moves
 from tidygrid.operators.facts import all_facts, id_form, star_view
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.operators.lookups import broadcast_if_small
@@ -15,6 +15,7 @@ from tidygrid.plans.loading.create import working_copy
 from tidygrid.plans.loading.delivery import Delivery, first_reason, summarize_sheets
 from tidygrid.plans.loading.replace import REFUSED_SOURCES, replace_facts
 from tidygrid.sources.scratch import Scratch
+from tidygrid.sources.staged import read_staged
 from tidygrid.sources.store import Release, TableStore
 from tidygrid.sources.tables import Data, Tables, open_tables, read_checked, read_vocabulary, spread
 from tidygrid.sources.workbooks import decode_workbooks, read_workbooks
@@ -40,17 +41,26 @@ def load_sheets(
     returns a summary per source instead.
     """
     tables = open_tables(spark, data)
-    vocabulary = read_vocabulary(spark, tables)
-
-    def extract(scratch: Scratch) -> Delivery:
-        read = _deliver_workbooks if from_workbooks else _deliver_cells
-        return read(tables, vocabulary, scratch, realign_sheets)
-
+    options = {"from_workbooks": from_workbooks, "realign_sheets": realign_sheets}
     if dry_run:
-        return summarize_sheets(extract(Scratch(spark)))
+        return summarize_sheets(deliver_sheets(spark, tables, Scratch(spark), **options))
     with Scratch(spark) as scratch:
-        store = TableStore(spark, warehouse)
-        return replace_facts(extract(scratch), vocabulary, store, drop_existing=drop_existing)
+        delivery = deliver_sheets(spark, tables, scratch, **options)
+        vocabulary, store = read_vocabulary(spark, tables), TableStore(spark, warehouse)
+        return replace_facts(delivery, vocabulary, store, drop_existing=drop_existing)
+
+
+def deliver_sheets(
+    spark: SparkSession,
+    tables: Tables,
+    scratch: Scratch,
+    *,
+    from_workbooks: bool = False,
+    realign_sheets: bool = False,
+) -> Delivery:
+    """What the sheets would bring to a load."""
+    read = _deliver_workbooks if from_workbooks else _deliver_cells
+    return read(tables, read_vocabulary(spark, tables), scratch, realign_sheets)
 
 
 def _deliver_cells(
@@ -78,8 +88,7 @@ def _placed(
     cells = spread(cells, "file_seq")
     if not realign_sheets:
         return cells
-    shifted = locate_tables(cells, vocabulary).where(F.col("status") == SHIFTED)
-    return realign(cells, scratch.keep(shifted))
+    return realign(cells, scratch.keep(safe_moves(try_moves(cells, vocabulary, scratch))))
 
 
 def load_staged_rows(
@@ -87,7 +96,7 @@ def load_staged_rows(
 ) -> Release:
     """Validate the table `staged_rows` and replace the facts of every source that passes."""
     vocabulary = read_vocabulary(warehouse.spark, tables)
-    delivery = Delivery.of_staged_rows(read_checked(tables, "staged_rows"), vocabulary)
+    delivery = Delivery.of_staged_rows(read_staged(tables, checked=True), vocabulary)
     return replace_facts(delivery, vocabulary, warehouse, drop_existing=drop_existing)
 
 
@@ -98,9 +107,8 @@ def dry_run(spark: SparkSession, data: Data) -> DataFrame:
 
 def load_refusals(spark: SparkSession, data: Data) -> DataFrame:
     """Every reason for which loading the sheets would refuse a source, conflicts included."""
-    tables, scratch = open_tables(spark, data), Scratch(spark)
-    delivery = _deliver_cells(tables, read_vocabulary(spark, tables), scratch, realign_sheets=False)
-    return delivery.kept(scratch).refusals()
+    scratch = Scratch(spark)
+    return deliver_sheets(spark, open_tables(spark, data), scratch).kept(scratch).refusals()
 
 
 def load_star_fresh(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -138,7 +146,9 @@ def load_star_from_workbooks(
 ) -> DataFrame:
     """Build the star schema from Excel files; returns each source's outcome per subject."""
     tables = open_tables(spark, data)
-    release = load_sheets(spark, tables, output, from_workbooks=True, drop_existing=True)
+    landed = read_workbooks(spark, tables)
+    inputs = {"workbooks": landed, "vocabulary": read_vocabulary(spark, tables)}
+    release = load_sheets(spark, inputs, output, from_workbooks=True, drop_existing=True)
     refused = release[REFUSED_SOURCES].groupBy("source_id").agg(first_reason().alias("status"))
     loaded = (
         all_facts(release)
@@ -152,8 +162,7 @@ def load_star_from_workbooks(
         )
     )
     return (
-        read_workbooks(spark, tables)
-        .select("source_id")
+        landed.select("source_id")
         .distinct()
         .join(refused, "source_id", "left")
         .withColumn("subject", F.explode(F.lit(list(terms.SUBJECTS))))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidygrid.functions.numbers import total_or_zero
 from tidygrid.functions.text import folded
@@ -12,14 +13,17 @@ from tidygrid.operators.dedupe import change_counts, last_wins, overwrite, pair_
 from tidygrid.operators.facts import all_facts, highest_ids, id_form, star_rows, table_form
 from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.members import assign_members, resolve_keys
+from tidygrid.operators.skew import join_evenly
 from tidygrid.operators.validation import INVALID_ROWS, invalid_rows, valid_rows
 from tidygrid.plans.loading.create import as_created, working_copy
 from tidygrid.plans.loading.dimensions import write_dimensions
+from tidygrid.plans.loading.parts import FactParts
 from tidygrid.plans.loading.replace import number_facts, verify_new_rows
 from tidygrid.session import map_together, run_together
 from tidygrid.sources.scratch import Scratch
+from tidygrid.sources.staged import read_staged
 from tidygrid.sources.store import Release, StoredTable, TableStore
-from tidygrid.sources.tables import Data, Tables, open_tables, read_checked, read_vocabulary
+from tidygrid.sources.tables import Data, Tables, open_tables, read_vocabulary
 
 _ID_GRAIN = ("subject", "source_id", "id_date", "id_sistema", "id_item", "id_region")
 
@@ -28,10 +32,11 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
     """Upsert the valid staged rows into the warehouse; the others go to `invalid_rows`.
 
     A stored fact keeps its id and takes the new value, a new figure gets the next id, and nothing
-    is deleted. Each fact table is stored in parts labelled 'inserted', 'updated' and 'unchanged'.
+    is deleted. Only the parts that hold the incoming sources are rewritten. Their files also note
+    each row's `action`: 'inserted', 'updated' or 'unchanged'.
     """
     spark = warehouse.spark
-    staged, vocabulary = read_checked(tables, "staged_rows"), read_vocabulary(spark, tables)
+    staged, vocabulary = read_staged(tables, checked=True), read_vocabulary(spark, tables)
     valid = valid_rows(staged, vocabulary)
     base = as_created(warehouse.latest())
     with Scratch(spark) as scratch:
@@ -47,7 +52,11 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
             lambda: scratch.keep(last_wins(resolve_keys(valid, members), keys=_ID_GRAIN)),
             lambda: write_dimensions(warehouse, base, members, vocabulary),
         )
-        known = all_facts(base).select(*_ID_GRAIN).distinct()
+        sources = scratch.keep(incoming.select("source_id").distinct())
+        parts = FactParts.for_sources(base, sources)
+        touched = {fact.name: parts.touched(fact) for fact in FACTS}
+        of_sources = join_evenly(all_facts(touched), sources, ["source_id"], "semi")
+        known = of_sources.select(*_ID_GRAIN).distinct()
         same_grain = [incoming[name].eqNullSafe(known[name]) for name in _ID_GRAIN]
         unknown = incoming.join(known, same_grain, "anti")
         inserted = number_facts(unknown, ["last_seq"], highest, scratch)
@@ -55,40 +64,47 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
         def write(fact: Fact) -> tuple[str, StoredTable]:
             added = table_form(fact, inserted).selectExpr(*fact.columns, "'inserted' AS action")
             news = table_form(fact, incoming)
-            rows = overwrite(base[fact.name], news, fact.unique_key, fact.attributes)
-            return fact.name, warehouse.write_parts(fact.name, rows.unionByName(added), "action")
+            rows = overwrite(touched[fact.name], news, fact.unique_key, fact.attributes)
+            return fact.name, parts.write(warehouse, fact, rows.unionByName(added))
 
         facts = dict(map_together(spark, write, FACTS))
     verify_new_rows(warehouse, dimensions | facts, highest)
-    return warehouse.publish(dimensions | facts | {INVALID_ROWS: quarantine}, base, job="merge")
+    changes = dimensions | {fact.name: parts.completed(fact, facts[fact.name]) for fact in FACTS}
+    changes[INVALID_ROWS] = quarantine
+    return warehouse.publish(changes, base, job="merge", spared=sorted(parts.spared))
 
 
 def fact_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge corrections and new periods into the stored facts; returns each fact's action."""
     tables = open_tables(spark, data)
     release = merge_staged_rows(tables, working_copy(spark, tables, output))
+
+    def with_action(stored: StoredTable) -> DataFrame:
+        spared = stored.only(release.notes["spared"])
+        schema = StructType([*stored.schema, StructField("action", StringType())])
+        rewritten = StoredTable(schema, stored.without(*spared.parts).parts).read(spark)
+        return rewritten.unionByName(spared.read(spark).withColumn("action", F.lit("unchanged")))
+
     return union_all(
-        id_form(fact, release.stored(fact.name).read_labelled(spark, "action"), "action")
-        for fact in FACTS
+        id_form(fact, with_action(release.stored(fact.name)), "action") for fact in FACTS
     )
 
 
 def load_diff(spark: SparkSession, data: Data) -> DataFrame:
     """Per delivering source and subject, what a reload would add, remove and change."""
     tables = open_tables(spark, data)
-    sides = [_staged_side(spark, tables), *(_stored_side(tables, fact) for fact in FACTS)]
+    staged = _staged_side(spark, tables)
+    delivering = Scratch(spark).keep(staged.select("source_id").distinct())
+    stored = union_all(_stored_side(tables, fact) for fact in FACTS)
+    replaced = join_evenly(stored, delivering, ["source_id"], "semi")
     return (
-        pair_versions(union_all(sides), GRAIN)
+        pair_versions(staged.unionByName(replaced), GRAIN)
         .groupBy("source_id", "subject")
         .agg(
             *change_counts(),
             total_or_zero("old").alias("old_total"),
             total_or_zero("new").alias("new_total"),
-            F.count("new").alias("delivered"),
         )
-        .withColumn("delivered", F.expr("sum(delivered) OVER (PARTITION BY source_id)"))
-        .where("delivered > 0")
-        .drop("delivered")
     )
 
 
@@ -96,7 +112,7 @@ def _staged_side(spark: SparkSession, tables: Tables) -> DataFrame:
     """Valid rows with folded names. Systems and items are terms, so each is folded only once."""
     vocabulary = read_vocabulary(spark, tables)
     keys = vocabulary.select("term", folded("term").alias("key"))
-    rows = valid_rows(tables["staged_rows"], vocabulary).withColumn("region", folded("region"))
+    rows = valid_rows(read_staged(tables), vocabulary).withColumn("region", folded("region"))
     for name in ("sistema", "item"):
         rows = rows.join(broadcast_if_small(keys.withColumnRenamed("term", name)), name)
         rows = rows.drop(name).withColumnRenamed("key", name)

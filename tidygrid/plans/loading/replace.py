@@ -13,6 +13,7 @@ from tidygrid.operators.skew import join_evenly
 from tidygrid.plans.loading.create import as_created
 from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.dimensions import write_dimensions
+from tidygrid.plans.loading.parts import FactParts
 from tidygrid.session import map_together, run_together
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release, StoredTable, TableStore
@@ -29,34 +30,56 @@ def replace_facts(
     others lose all of theirs, even for a subject that they did not deliver. New facts are numbered
     after the highest stored id, by source and then by where each figure first appeared.
     """
-    spark = warehouse.spark
     base = as_created(warehouse.latest(), drop_existing=drop_existing)
-    with Scratch(spark) as scratch:
-        kept, highest = run_together(
-            spark, lambda: delivery.kept(scratch), lambda: highest_ids(base, TABLES)
-        )
+    with Scratch(warehouse.spark) as scratch:
+        kept = delivery.kept(scratch)
         refusals = warehouse.write(REFUSED_SOURCES, kept.refusals())
-        accepted = kept.without(refusals.read(spark))
-
-        members, numbered, replaced_sources = run_together(
-            spark,
-            lambda: assign_members(accepted.figures, base, scratch),
-            lambda: number_facts(accepted.figures, ["source_id", "first_seq"], highest, scratch),
-            lambda: scratch.keep(accepted.sources.select("source_id")),
+        accepted = kept.without(refusals.read(warehouse.spark))
+        written = write_replacement(
+            accepted.figures, accepted.sources, vocabulary, warehouse, base, scratch
         )
-        new_facts = resolve_keys(numbered, members)
+    return warehouse.publish(written | {REFUSED_SOURCES: refusals}, base, job="load")
 
-        def rows_of(fact: Fact) -> DataFrame:
-            untouched = join_evenly(base[fact.name], replaced_sources, ["source_id"], "anti")
-            return table_form(fact, new_facts).select(*fact.columns).unionByName(untouched)
 
-        dimensions, facts = run_together(
-            spark,
-            lambda: write_dimensions(warehouse, base, members, vocabulary),
-            lambda: warehouse.write_all({fact.name: rows_of(fact) for fact in FACTS}),
-        )
+def write_replacement(
+    figures: DataFrame,
+    sources: DataFrame,
+    vocabulary: DataFrame,
+    warehouse: TableStore,
+    base: Release,
+    scratch: Scratch,
+) -> dict[str, StoredTable]:
+    """The eight tables with `figures` as the only facts of `sources`: verified, not yet published.
+
+    Only the parts of the fact tables that hold those sources are rewritten.
+    """
+    spark = warehouse.spark
+
+    def number() -> tuple[dict[Table, int], DataFrame]:
+        highest = highest_ids(base, TABLES)
+        return highest, number_facts(figures, ["source_id", "first_seq"], highest, scratch)
+
+    members, (highest, numbered), replaced_sources = run_together(
+        spark,
+        lambda: assign_members(figures, base, scratch),
+        number,
+        lambda: scratch.keep(sources.select("source_id")),
+    )
+    new_facts = resolve_keys(numbered, members)
+    parts = FactParts.for_sources(base, replaced_sources)
+
+    def write(fact: Fact) -> tuple[str, StoredTable]:
+        others = join_evenly(parts.touched(fact), replaced_sources, ["source_id"], "anti")
+        rows = table_form(fact, new_facts).select(*fact.columns).unionByName(others)
+        return fact.name, parts.write(warehouse, fact, rows)
+
+    dimensions, facts = run_together(
+        spark,
+        lambda: write_dimensions(warehouse, base, members, vocabulary),
+        lambda: dict(map_together(spark, write, FACTS)),
+    )
     verify_new_rows(warehouse, dimensions | facts, highest)
-    return warehouse.publish(dimensions | facts | {REFUSED_SOURCES: refusals}, base, job="load")
+    return dimensions | {fact.name: parts.completed(fact, facts[fact.name]) for fact in FACTS}
 
 
 def number_facts(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidygrid.operators.validation import valid_rows
+from tidygrid.sources.staged import read_staged
 from tidygrid.sources.tables import Data, open_tables, read_vocabulary
 
 
 def read_valid_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The staged rows in `data` that break no rule."""
     tables = open_tables(spark, data)
-    return valid_rows(tables["staged_rows"], read_vocabulary(spark, tables))
+    return valid_rows(read_staged(tables), read_vocabulary(spark, tables))

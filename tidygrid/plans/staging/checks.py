@@ -8,8 +8,9 @@ from tidygrid.model.inputs import STAGED_ROWS
 from tidygrid.operators.dedupe import colliding_grains, last_wins
 from tidygrid.operators.validation import INVALID_ROWS, invalid_rows, valid_rows
 from tidygrid.plans.staging import read_valid_rows
+from tidygrid.sources.staged import read_staged
 from tidygrid.sources.store import TableStore
-from tidygrid.sources.tables import Data, open_tables, read_checked, read_vocabulary
+from tidygrid.sources.tables import Data, open_tables, read_vocabulary
 
 # Staged column: the subjects that require it, and its length limit if it is text.
 REQUIRED_COLUMNS = {
@@ -30,7 +31,7 @@ def validate_staging(spark: SparkSession, data: Data, output: str | None = None)
     `invalid_rows`.
     """
     tables = open_tables(spark, data)
-    staged, vocabulary = read_checked(tables, "staged_rows"), read_vocabulary(spark, tables)
+    staged, vocabulary = read_staged(tables, checked=True), read_vocabulary(spark, tables)
     sorted_out = {
         "staged_rows": valid_rows(staged, vocabulary).select(*STAGED_ROWS.names).distinct(),
         INVALID_ROWS: invalid_rows(staged, vocabulary),
@@ -59,7 +60,7 @@ def column_contract(spark: SparkSession, data: Data) -> DataFrame:
         for name, (subjects, limit) in REQUIRED_COLUMNS.items()
     ]
     return (
-        open_tables(spark, data)["staged_rows"]
+        read_staged(open_tables(spark, data))
         .select("row_seq", "source_id", "subject", *lengths)
         .distinct()
         .groupBy("source_id", "subject")
