@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
+from tests.builders import rows_of, write_tables
 from tidygrid.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
@@ -55,8 +55,18 @@ def many_partitions(configure: Callable[[str, str], None]) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list]:
+    """The sorted rows that a query returns for the given tables."""
+    return lambda query, **tables: rows_of(
+        query(spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
+    )
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
     return Path(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -4,12 +4,16 @@ import re
 
 import pytest
 
+from tests.builders import delivery, rows_of, workbooks_of
 from tests.compare import assert_matches_sql
 from tidygrid.catalog import all_queries
 from tidygrid.operators.lookups import LOOKUP_BYTES_SETTING
+from tidygrid.operators.members import resolve_keys
 from tidygrid.operators.readings import extract_readings
 from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.loads import reload_star
+from tidygrid.sources import workbooks
+from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import open_tables, spread
 
 # The JVM never compiles a longer method, and interprets it instead.
@@ -86,3 +90,48 @@ def test_a_load_is_exact_when_nothing_is_small_enough_to_broadcast(
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure(LOOKUP_BYTES_SETTING, "-1")
     assert assert_matches_sql(reload_star(spark, awkward_data), reload_star, awkward_data) > 0
+
+
+@pytest.mark.parametrize("name", ["cleanse_cells", "rejected_readings"])
+def test_a_filter_on_the_result_reaches_the_scan(spark, sample_data, plan_of, name):
+    plan = plan_of(all_queries()[name](spark, sample_data).where("file_seq = 5"))
+    assert re.search(r"PushedFilters: .*EqualTo\(file_seq,5\)", plan)
+
+
+def test_readings_are_deduplicated_without_a_sort(spark, sample_data, plan_of):
+    assert "SortAggregate" not in plan_of(all_queries()["dry_run"](spark, sample_data))
+
+
+def test_a_preview_drops_other_sources_before_it_shuffles_grains(spark, sample_data, plan_of):
+    plan = plan_of(all_queries()["load_diff"](spark, sample_data))
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
+def test_many_region_spellings_leave_the_other_lookups_broadcast(spark, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(LOOKUP_BYTES_SETTING, "50000")
+    members = spark.range(20_000).selectExpr(
+        "if(id < 3, 'system', 'region') AS dimension",
+        "md5(string(id)) AS member",
+        "id AS member_id",
+    )
+    names = [f"string(id) AS {name}" for name in ("subject", "sistema", "item", "region")]
+    rows = spark.range(10).selectExpr("date_from_unix_date(id) AS fecha", *names)
+    plan = plan_of(resolve_keys(rows, Scratch(spark).keep(members)))
+    assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (3, 1)
+
+
+def test_the_bytes_of_a_large_folder_pass_no_exchange(
+    spark, tmp_path, configure, plan_of, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(workbooks, "FILES_PER_BROADCAST", 5)
+    for number in range(12):
+        (tmp_path / f"{number:02}.xlsx").write_bytes(workbooks_of(delivery(1))[0]["content"])
+    landed = workbooks.read_workbook_folder(spark, str(tmp_path))
+    plan = plan_of(landed)
+    assert "Exchange hashpartitioning" not in plan
+    assert len(re.findall(r"FileScan binaryFile.*DataFilters: .*xxhash64", plan)) == 3
+    assert rows_of(landed, "file_seq", "right(file_path, 7)") == [
+        (number + 1, f"{number:02}.xlsx") for number in range(12)
+    ]

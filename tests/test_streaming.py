@@ -5,13 +5,15 @@ from collections import defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.builders import rows_of, staged, workbooks_of, write_table, write_tables
+from tests.builders import delivery, rows_of, sheet, staged, workbooks_of, write_table, write_tables
 from tests.compare import assert_matches_sql, run_sql
 from tidygrid.expected import expected_sql
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.plans.extraction import findings, tidy
+from tidygrid.plans.loading.loads import fact_full_refresh
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import open_tables, read_vocabulary
 from tidygrid.streaming import landing, sink
@@ -24,6 +26,7 @@ from tidygrid.streaming.staged import (
     stream_daily_intake,
     stream_sales_totals,
 )
+from tidygrid.streaming.star import stream_load_star
 
 
 @pytest.fixture
@@ -107,28 +110,85 @@ def test_each_workbook_is_ingested_once(run_bumpily, awkward_data):
     assert rows_of(result) == expected
 
 
-def test_a_batch_rewrites_only_the_buckets_of_its_sources(spark, tmp_path):
-    inbox, store = tmp_path / "staged_rows.parquet", TableStore(spark, str(tmp_path / "out"))
-    batches = [[staged(source, source_id=source) for source in range(200)], [staged(500, 9)]]
-    parts = []
-    for number, rows in enumerate(batches):
-        write_table(inbox / f"{number}.parquet", "staged_rows", rows)
-        result = stream_current_values(spark, tmp_path, store.location)
-        parts.append(set(store.latest().stored(CURRENT_VALUES).parts.values()))
-    assert len(parts[1] - parts[0]) == len(parts[0] - parts[1]) == 1
-    assert rows_of(result, "count(*)", "sum(medida)") == [(200, 208)]
-
-
-def test_totals_stay_right_while_a_table_gets_more_buckets(
+def test_a_batch_writes_only_its_own_rows_however_large_the_table(spark):
+    store, written = TableStore(spark), []
+    table = sink.KeyedTable(
+        "highest", ("id",), lambda rows: rows.groupBy("id").agg(F.max("n").alias("n"))
+    )
+    for number in range(20):
+        batch = sink.BatchSink(store, f"batch-{number}")
+        changes = spark.range(5 * number, 5 * number + 10, 1, 1).withColumn("n", F.lit(number))
+        before, after = batch.upsert(table, changes)
+        stored = store.publish(batch.written, batch.base).stored(table.name)
+        older = batch.base.stored(table.name).parts if number else ()
+        written.append(stored.without(*older).read(spark).count())
+    assert written == [10] * 16 + [85 + 10] + [10] * 3
+    assert rows_of(before) == [(key, 18) for key in range(95, 100)]
+    assert rows_of(after) == [(key, 19) for key in range(95, 105)]
+    assert rows_of(table.read(store.latest())) == [(key, min(key // 5, 19)) for key in range(105)]
+
+
+def test_totals_stay_right_while_parts_are_merged(
     spark, run_bumpily, awkward_data, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(sink, "BUCKET_ROWS", 1)
+    monkeypatch.setattr(sink, "LOOSE_PARTS", 2)
     rows = awkward_tables()["staged_rows"]
-    result = run_bumpily(stream_sales_totals, "staged_rows", [rows[::3], rows[1::3], rows[2::3]])
+    result = run_bumpily(stream_sales_totals, "staged_rows", [rows[start::4] for start in range(4)])
     assert assert_matches_sql(result, stream_sales_totals, awkward_data) > 0
-    labels = open_tables(spark, tmp_path / "out").stored(CURRENT_SALES).parts
-    (buckets,) = {int(label.rpartition("-")[2]) for label in labels}
-    assert buckets > spark.sparkContext.defaultParallelism
+    assert len(open_tables(spark, tmp_path / "out").stored(CURRENT_SALES.name).parts) == 3
+
+
+def test_loads_can_read_what_the_ingest_staged(spark, tmp_path):
+    later = sheet("generation", {2: ["Año", "Solar"], 3: [2020, 6]}, file_seq=2**62)
+    for number, cells in enumerate([later, delivery(1)]):
+        path = tmp_path / "workbooks.parquet" / f"{number}.parquet"
+        write_table(path, "workbooks", workbooks_of(cells) * 2)
+        landing.stream_workbook_ingest(spark, tmp_path, str(tmp_path / "out"))
+    assert rows_of(fact_full_refresh(spark, tmp_path / "out"), "subject", "medida") == [
+        ("capacity", 1), ("capacity", 9), ("generation", 6), ("sales", 7)
+    ]
+
+
+def test_the_star_takes_every_sound_file_of_complete_sources(spark, run_bumpily, tmp_path):
+    def regional(file_seq, region, value):
+        return sheet("capacity_region", {0: [2020, "Solar"], 1: [region, value]}, file_seq=file_seq)
+
+    first, incomplete = workbooks_of(delivery(1, ["Biobío"])), workbooks_of(delivery(2, solar=-1))
+    respelled, overlong = workbooks_of(regional(15, "BIOBIO", 4) + regional(16, "x" * 101, 3))
+    arrivals = [
+        [respelled, *first[:2], *workbooks_of(delivery(3))],
+        [first[2], overlong, *incomplete],
+        [first[3], first[0]],
+    ]
+    result = run_bumpily(stream_load_star, "workbooks", arrivals)
+    assert rows_of(result, "source_id", "subject", "region_key", "medida") == [
+        (source, *fact)
+        for source, regional_fact in ((1, ("biobio", 4)), (3, ("maule", 1)))
+        for fact in (
+            ("capacity", *regional_fact),
+            ("capacity", "todas las regiones", 9),
+            ("generation", None, 5),
+            ("sales", None, 7),
+        )
+    ]
+    release = open_tables(spark, tmp_path / "out")
+    assert rows_of(release["dim_region"], "id_region", "region") == [
+        (1, "Maule"), (2, "Todas las regiones"), (3, "BIOBIO")
+    ]
+    assert rows_of(release[landing.QUARANTINED_FILES], "file_seq", "detail") == [
+        (16, "region"), (20, "negative")
+    ]
+
+
+def test_a_watched_folder_of_excel_files_reaches_the_star(spark, tmp_path):
+    correction = sheet("generation", {2: ["Año", "Solar"], 3: [2020, 6]})
+    for edition, (cells, solar) in enumerate([(delivery(1), 5), (correction, 6)]):
+        folder = tmp_path / "landing" / "7" / f"edición {edition}"
+        folder.mkdir(parents=True)
+        for file in workbooks_of(cells):
+            (folder / f"{file['layout']}.xlsx").write_bytes(file["content"])
+        result = stream_load_star(spark, tmp_path / "landing", str(tmp_path / "out"))
+        assert rows_of(result, "source_id", "medida") == [(7, 1), (7, solar), (7, 7), (7, 9)]
 
 
 def test_appended_parts_are_merged_without_losing_or_doubling_rows(spark, monkeypatch):
@@ -139,7 +199,7 @@ def test_appended_parts_are_merged_without_losing_or_doubling_rows(spark, monkey
         batch.append("log", spark.range(number, number + 1))
         release = store.publish(batch.written, batch.base)
     assert rows_of(release["log"]) == [(number,) for number in range(5)]
-    assert len(release.stored("log").parts) == 3
+    assert set(release.stored("log").parts) == {"batch-4++", "batch-4"}
 
 
 def test_a_running_stream_picks_up_files_however_old_their_time_stamp(spark, tmp_path):
@@ -155,7 +215,7 @@ def test_a_running_stream_picks_up_files_however_old_their_time_stamp(spark, tmp
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(store.latest()[CURRENT_VALUES], "row_seq", "medida") == [(2, 6)]
+    assert rows_of(CURRENT_VALUES.read(store.latest()), "row_seq", "medida") == [(2, 6)]
 
 
 def test_a_stream_leaves_the_session_settings_alone(spark, tmp_path):

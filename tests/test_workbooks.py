@@ -1,6 +1,8 @@
 """Reading .xlsx files. The damaged files are made up for the tests."""
 
+import io
 import os
+import zipfile
 from random import Random
 
 import pytest
@@ -17,9 +19,11 @@ from tests.builders import (
 )
 from tidygrid.errors import MissingInput
 from tidygrid.plans.landing.scan import workbook_scan
+from tidygrid.plans.loading.loads import load_star_from_workbooks
 from tidygrid.sources import xlsx
 from tidygrid.sources.tables import open_tables
 from tidygrid.sources.workbooks import read_workbook_folder
+from tidygrid.streaming.landing import stream_workbook_ingest
 
 
 def values_of(cells_xml: str, shared_strings: str = "") -> list[tuple[str, str]]:
@@ -89,6 +93,22 @@ def test_unreadable_files_go_to_quarantine_whole(spark, tmp_path):
     assert rows_of(quarantine, "file_seq") == [(file["file_seq"],) for file in bad]
 
 
+def test_a_corrupt_lzma_member_stops_only_its_own_file(answer):
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_LZMA) as writer:
+        writer.writestr("_rels/.rels", "<Relationships/>" * 50)
+    files = workbooks_of(delivery(1) + delivery(2))
+    files[0]["content"] = archive.getvalue()[:49] + b"\xff" * 20 + archive.getvalue()[69:]
+    with pytest.raises(xlsx.UnreadableWorkbook, match="LZMAError"):
+        xlsx.read_cells(files[0]["content"])
+
+    assert len({row[0] for row in answer(workbook_scan, workbooks=files)}) == 7
+    loaded = answer(load_star_from_workbooks, workbooks=files)
+    assert {(row[0], row[2]) for row in loaded} == {(1, "unreadable"), (2, "loaded")}
+    ingested = answer(stream_workbook_ingest, workbooks=files)
+    assert [row[3] for row in ingested] == ["unreadable", *["staged"] * 7]
+
+
 def test_a_workbook_may_be_larger_than_a_batch(spark, tmp_path):
     rows = "<row>" + "<c><v>1</v></c>" * 10 + "</row>"
     file = workbooks_of(delivery(1))[0] | {

@@ -3,7 +3,7 @@
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -33,6 +33,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a scan. The list stays inside the JVM."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, strings), spark).toDF("uri")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = hadoop_path(spark, path)

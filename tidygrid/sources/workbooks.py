@@ -1,5 +1,6 @@
 """Excel workbooks as tables: a folder of files becomes rows, and rows of bytes become cells."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark import cloudpickle
@@ -8,18 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidygrid.errors import MissingInput
-from tidygrid.model.inputs import SHEET_CELLS, WORKBOOKS, schema_of
+from tidygrid.model.inputs import SHEET_CELLS, WORKBOOKS
+from tidygrid.operators import union_all
 from tidygrid.operators.numbering import number_all
 from tidygrid.sources import files, xlsx
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release
-from tidygrid.sources.tables import Tables, local_table, spread
+from tidygrid.sources.tables import Tables, spread
 
 # Executors need not have the package installed: the decoder travels with the task.
 cloudpickle.register_pickle_by_value(xlsx)
 
 DECODED = StructType([*SHEET_CELLS.fields, StructField("problem", StringType())])
 
+# Reader options that find all workbooks below a folder, but not Excel's lock files.
+XLSX_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "[!~]*.{xlsx,XLSX}"}
+
+FILES_PER_BROADCAST = 250_000
+
 # Layout: a pattern for the paths of its files, below the landing folder.
 LAYOUT_PATTERNS = {
     "capacity_region": r"capacity.region|cap[^/]*regi[oó]n",
@@ -57,15 +64,18 @@ def read_workbook_folder(
     so that a later edition wins.
     """
     folder = files.qualified(spark, folder)
-    found = _read_files(spark, folder)
-    order = ["modificationTime", "path"]
-    numbered = number_all(found.select(*order), "file_seq", order, Scratch(spark))
+    return number_files(describe_files(_read_files(spark, folder), folder, layout_patterns))
+
 
+def describe_files(
+    found: DataFrame, folder: str, layout_patterns: Mapping[str, str] = LAYOUT_PATTERNS
+) -> DataFrame:
+    """Binary files below a folder as a workbooks table that has a `uri` instead of a file_seq."""
     below = F.substr("path", F.lit(len(folder) + 1))
     source = F.regexp_extract(below, r"/(\d{1,18})/", 1).try_cast("bigint")
     layouts = [F.when(below.rlike(f"(?iu){test}"), name) for name, test in layout_patterns.items()]
-    return found.join(numbered.select("path", "file_seq"), "path").select(
-        "file_seq",
+    return found.select(
+        "uri",
         F.coalesce(source, F.lit(0)).alias("source_id"),
         F.coalesce(*layouts).alias("layout"),
         F.col("path").alias("file_path"),
@@ -74,24 +84,42 @@ def read_workbook_folder(
     )
 
 
+def number_files(described: DataFrame, after: int = 0, scratch: Scratch | None = None) -> DataFrame:
+    """Give described files their file_seq, counting on from `after`, without moving their bytes.
+
+    The numbers are broadcast in lots of bounded size. Spark picks each lot's files by their URIs
+    before it opens any.
+    """
+    order = ["landed_at", "file_path"]
+    scratch = scratch or Scratch(described.sparkSession)
+    listed = scratch.keep(described.select(F.xxhash64("uri").alias("lot"), *order))
+    numbered = number_all(listed, "file_seq", order, scratch)
+    lots = max(math.ceil(listed.count() / FILES_PER_BROADCAST), 1)
+
+    def with_numbers(lot: int) -> DataFrame:
+        own = numbered.where(f"pmod(lot, {lots}) = {lot}")
+        numbers = own.selectExpr("file_path", f"file_seq + {after} AS file_seq")
+        chosen = described.where(f"pmod(xxhash64(uri), {lots}) = {lot}")
+        return chosen.join(F.broadcast(numbers), "file_path").select(*WORKBOOKS.names)
+
+    return union_all(map(with_numbers, range(lots)))
+
+
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Path, modificationTime and content of the .xlsx files below a folder, lock files aside."""
+    """The .xlsx files below a folder with their `uri`, lock files aside."""
     if files.exists(spark, folder):
-        found = spark.read.load(
-            folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="[!~]*.{xlsx,XLSX}"
-        )
-        if listed := found.inputFiles():
-            return found.drop("length").unionByName(_empty_files(found, listed))
+        found = spark.read.load(folder, "binaryFile", **XLSX_FILES)
+        if not (listed := files.scanned_files(found)).isEmpty():
+            filled = found.withColumn("uri", F.col("_metadata.file_path")).drop("length")
+            return filled.unionByName(Scratch(spark).keep(_empty_files(found, listed)))
     raise MissingInput(f"There are no .xlsx files in {folder}.")
 
 
-def _empty_files(found: DataFrame, listed: list[str]) -> DataFrame:
+def _empty_files(found: DataFrame, listed: DataFrame) -> DataFrame:
     """Spark lists files of zero bytes but gives no row for them, which would hide failed uploads.
 
     Their time is not known, so they are dated at the epoch.
     """
-    uris = local_table(found.sparkSession, [(uri,) for uri in listed], schema_of(uri=StringType()))
-    paths = uris.selectExpr("replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path")
-    return paths.join(found.select("path"), "path", "anti").selectExpr(
-        "path", "timestamp_seconds(0) AS modificationTime", "binary('') AS content"
-    )
+    path = "replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path"
+    unread = listed.selectExpr("uri", path).join(found.select("path"), "path", "anti")
+    return unread.selectExpr("*", "timestamp_seconds(0) AS modificationTime", "X'' AS content")

@@ -7,7 +7,6 @@ import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 from xml.etree import ElementTree
@@ -22,19 +21,6 @@ DATE_FORMATS = range(14, 23)
 
 BATCH_ROWS = 100_000
 
-# What damaged archives, damaged XML and dangling links between parts raise.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
 _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 _FOUND = pa.struct(
@@ -91,7 +77,8 @@ def read_cells(content: bytes | None) -> list[Cell]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             return list(_workbook_cells(archive))
-    except _DAMAGE as damage:
+    except Exception as damage:
+        # Every codec and parser has errors of its own, and none of them may stop the other files.
         raise UnreadableWorkbook(f"{type(damage).__name__}: {damage}") from damage
 
 

@@ -1,5 +1,7 @@
 """Tables kept current from a stream of landed workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,19 +10,20 @@ from tidygrid.functions.numbers import total
 from tidygrid.model.inputs import FILE, GRAIN, POSITION
 from tidygrid.operators import union_all
 from tidygrid.operators.layouts import LAYOUT_NAMES
-from tidygrid.operators.readings import extract_readings
+from tidygrid.operators.lookups import broadcast_if_small
+from tidygrid.operators.readings import extract_readings, extraction_order
+from tidygrid.operators.validation import Rule, first_broken
 from tidygrid.session import map_together
 from tidygrid.sources.scratch import Scratch
+from tidygrid.sources.staged import STAGED_READINGS
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
-from tidygrid.sources.workbooks import decode_workbooks
-from tidygrid.streaming.runtime import read_stream, start_batches
-from tidygrid.streaming.sink import BatchSink
+from tidygrid.sources.workbooks import decode_workbooks, number_files
+from tidygrid.streaming.runtime import read_stream, read_workbook_stream, start_batches
+from tidygrid.streaming.sink import BatchSink, KeyedTable
 
 INGESTED_FILES = "ingested_files"
-STAGED_READINGS = "staged_readings"
 QUARANTINED_FILES = "quarantined_files"
-SOURCE_READINESS = "source_readiness"
 
 
 def start_workbook_ingest(
@@ -34,25 +37,48 @@ def start_workbook_ingest(
 
     def handle(batch: DataFrame, sink: BatchSink) -> None:
         with Scratch(store.spark) as scratch:
-            added = _ingest(scratch.keep(batch), vocabulary, scratch)
-            map_together(store.spark, lambda name: sink.append(name, added[name]), added)
+            ingest_batch(batch, vocabulary, sink, scratch)
+
+    return start_batches(workbooks, store, INGESTED_FILES, handle, every=every)
 
-    new_files = workbooks.dropDuplicates(["file_seq"])
-    return start_batches(new_files, store, INGESTED_FILES, handle, every=every)
 
+def ingest_batch(
+    batch: DataFrame,
+    vocabulary: DataFrame,
+    sink: BatchSink,
+    scratch: Scratch,
+    rules: Sequence[Rule] = (),
+) -> DataFrame:
+    """Append a batch to the three tables, and return its files that were new, without content.
 
-def _ingest(files: DataFrame, vocabulary: DataFrame, scratch: Scratch) -> dict[str, DataFrame]:
-    """The rows that a batch of files adds to each of the three tables."""
+    A reading that breaks one of the `rules` counts as rejected too. Whether a file is new is
+    decided from its number alone, so its bytes go straight from the scan to the decoder.
+    """
+    spark = batch.sparkSession
+    known = sink.earlier(INGESTED_FILES, spark.range(0).toDF("file_seq"))
+    if "file_seq" not in batch.columns:
+        batch = number_files(batch, known.agg(F.max("file_seq")).first()[0] or 0, scratch)
     has_layout = F.col("layout").isin(LAYOUT_NAMES).eqNullSafe(True)
-    decoded = scratch.keep(decode_workbooks(files.where(has_layout)))
+    new = batch.drop("content").dropDuplicates(["file_seq"]).join(known, "file_seq", "anti")
+    files, cells = map_together(
+        spark, scratch.keep, [new, decode_workbooks(batch.where(has_layout))]
+    )
+
+    arrivals = broadcast_if_small(files.selectExpr("file_seq", "landed_at AS staged_at"))
     readings = scratch.keep(
-        extract_readings(decoded, vocabulary)
-        .select(*POSITION, "layout", *GRAIN, "nivel_geografico", "medida", "reason")
+        extract_readings(cells, vocabulary)
+        .join(arrivals, "file_seq")
+        .select(
+            *POSITION, "layout", *GRAIN, "nivel_geografico", "medida", "staged_at",
+            extraction_order().alias("place"),
+            F.coalesce("reason", *(first_broken([rule]) for rule in rules)).alias("reason"),
+        )
         .withColumn("sound", F.count("reason").over(Window.partitionBy("file_seq")) == 0)
     )
+    unreadable = cells.where("problem IS NOT NULL").dropDuplicates(["file_seq"])
     findings = [
         files.where(~has_layout).selectExpr(*FILE, "'no_layout' AS status", "NULL AS detail"),
-        decoded.where("problem IS NOT NULL").selectExpr(
+        unreadable.join(arrivals, "file_seq").selectExpr(
             *FILE, "'unreadable' AS status", "problem AS detail"
         ),
         readings.where("reason IS NOT NULL").selectExpr(
@@ -60,20 +86,26 @@ def _ingest(files: DataFrame, vocabulary: DataFrame, scratch: Scratch) -> dict[s
         ),
     ]
     by_reason = union_all(findings).groupBy(*FILE, "status", "detail")
-    return {
-        INGESTED_FILES: files.drop("content"),
+    added = {
+        INGESTED_FILES: files,
         STAGED_READINGS: readings.where("sound").drop("sound", "reason"),
         QUARANTINED_FILES: by_reason.agg(F.count("*").alias("cases")),
     }
+    map_together(spark, lambda name: sink.append(name, added[name]), added)
+    return files
 
 
 def stream_workbook_ingest(
     spark: SparkSession, data: Folder, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Catch up on the landed workbooks and return what became of each."""
+    """Catch up on the landed workbooks and return what became of each.
+
+    `data` holds a `workbooks` table, or is itself a watched folder of .xlsx files. Every job that
+    takes staged rows can read the output.
+    """
     store = TableStore(spark, output)
     vocabulary = read_vocabulary(spark, open_tables(spark, data))
-    workbooks = read_stream(spark, data, "workbooks")
+    workbooks = read_workbook_stream(spark, data)
     start_workbook_ingest(workbooks, vocabulary, store, every).awaitTermination()
 
     release = store.latest()
@@ -124,10 +156,9 @@ def start_source_ready(
     )
 
     def handle(updated: DataFrame, sink: BatchSink) -> None:
-        with Scratch(store.spark) as scratch:
-            sink.upsert(SOURCE_READINESS, scratch.keep(updated), _latest_states)
+        sink.upsert(SOURCE_READINESS, updated)
 
-    return start_batches(sources, store, SOURCE_READINESS, handle, mode="update", every=every)
+    return start_batches(sources, store, SOURCE_READINESS.name, handle, mode="update", every=every)
 
 
 def _latest_states(states: DataFrame) -> DataFrame:
@@ -136,10 +167,13 @@ def _latest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("source_id").agg(newest.alias("state")).select("state.*")
 
 
+SOURCE_READINESS = KeyedTable("source_readiness", ("source_id",), _latest_states)
+
+
 def stream_source_ready(
     spark: SparkSession, data: Folder, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up on the landed workbooks and return which sources can be loaded, and since when."""
     store = TableStore(spark, output)
     start_source_ready(read_stream(spark, data, "workbooks"), store, every).awaitTermination()
-    return store.latest()[SOURCE_READINESS]
+    return SOURCE_READINESS.read(store.latest())

@@ -4,28 +4,48 @@ from collections.abc import Callable
 from os import fspath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidygrid.model import DECLARED_SCHEMAS
+from tidygrid.sources import files
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Folder
+from tidygrid.sources.workbooks import XLSX_FILES, describe_files
 from tidygrid.streaming.sink import BatchSink
 
 # A batch takes about this much input for each core.
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, one file or many, with its declared schema."""
+    # Braces make the path a pattern; a plain path would have to be a folder.
+    return _reader(spark, DECLARED_SCHEMAS[name]).parquet(f"{fspath(folder)}/{{{name}.parquet}}")
+
+
+def read_workbook_stream(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The `workbooks` table in a folder or, if it has none, the .xlsx files that land below it.
+
+    Such files have a `uri` instead of a file_seq. Each is read once, so it must appear whole, by a
+    rename, and a new edition needs a new name.
+    """
+    folder = files.qualified(spark, fspath(folder))
+    if files.exists(spark, f"{folder}/workbooks.parquet"):
+        return read_stream(spark, folder, "workbooks")
+    found = _reader(spark, _BINARY_FILE).load(folder, "binaryFile", **XLSX_FILES)
+    return describe_files(found.withColumn("uri", found["path"]), folder)
+
+
+def _reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(DECLARED_SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes)
     # Spark would ignore a file that is a week older than the newest one that it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    # Braces make the path a pattern; a plain path would have to be a folder.
-    return reader.parquet(f"{fspath(folder)}/{{{name}.parquet}}")
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
 
 
 def start_batches(

@@ -1,19 +1,41 @@
-"""Replacing, appending to and upserting into published tables from one batch of a stream."""
+"""Replacing, appending to and upserting into published tables from one batch of a stream.
+
+A batch writes only its own rows, as a new part of each table. Once `LOOSE_PARTS` parts of one
+generation have gathered they are merged into one of the next, so a row is rewritten only a few
+times in the life of a stream.
+"""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.sources.store import StoredTable, TableStore
+from tidygrid.sources.tables import Tables
+
+LOOSE_PARTS = 16
+
+Reduction = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table that batches upsert into. Until its parts are merged, several may hold the same key.
+
+    `settle` reduces rows to one for each of the `keys`, whatever their order and however often they
+    are repeated.
+    """
 
-# An upserted table gets more buckets once they hold more than this many rows on average.
-BUCKET_ROWS = 20_000_000
-_GROWTH = 4
+    name: str
+    keys: tuple[str, ...]
+    settle: Reduction
 
-# Once this many batches have appended to a table, their small parts are merged into one.
-LOOSE_PARTS = 100
-_MERGED = "before-"
+    def read(self, tables: Tables) -> DataFrame:
+        """The current row of every key."""
+        return self.settle(tables[self.name])
 
 
 class BatchSink:
@@ -29,53 +51,42 @@ class BatchSink:
         """A table without what this batch appended in a first attempt; empty if it is new."""
         return self._stored(name, like).without(self._label).read(self._store.spark)
 
+    def current(self, name: str) -> DataFrame:
+        """A table that this batch has written to, as it will be published."""
+        return self.written[name].read(self._store.spark)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         self.written[name] = self._store.write(name, rows)
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, merge: Reduction = lambda rows: rows) -> None:
         """Add the rows as this batch's part, in place of that of a first attempt."""
-        earlier = self._stored(name, rows).without(self._label)
-        loose = earlier.only(label for label in earlier.parts if not label.startswith(_MERGED))
-        if len(loose.parts) >= LOOSE_PARTS:
-            merged = self._store.write(name, loose.read(self._store.spark), _MERGED + self._label)
-            earlier = merged.over(earlier.without(*loose.parts))
+        earlier = self._merged(name, self._stored(name, rows).without(self._label), merge)
         self.written[name] = self._store.write(name, rows, self._label).over(earlier)
 
-    def upsert(
-        self, name: str, changes: DataFrame, settle: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, DataFrame]:
-        """Merge changes into a table that is stored in buckets of sources.
+    def upsert(self, table: KeyedTable, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add changes to a table; return the rows of their keys as they were and as they are now.
 
-        `settle` reduces stored and new rows to one per key. Only the buckets that the changes
-        touch are read and written; their rows are returned as they were and as they are now.
+        The stored table is read only if the caller uses those rows.
         """
         spark = self._store.spark
-        stored = self._stored(name, changes)
-        buckets = _bucket_count(stored) or spark.sparkContext.defaultParallelism
-        touched = stored
-        if stored.parts:
-            labels = changes.select(_bucket(buckets)).distinct().collect()
-            touched = stored.only(label for (label,) in labels)
-            if self._overfills(touched, len(labels)) and self._overfills(stored, buckets):
-                touched, buckets = stored, buckets * _GROWTH
-        before = touched.read(spark)
-
-        merged = settle(changes.unionByName(before)).withColumn("bucket", _bucket(buckets))
-        after = self._store.write_parts(name, merged.hint("rebalance", "bucket"), "bucket")
-        self.written[name] = after.over(stored.without(*touched.parts))
-        return before, after.read(spark)
-
-    def _overfills(self, table: StoredTable, buckets: int) -> bool:
-        return table.read(self._store.spark).count() > BUCKET_ROWS * buckets
+        self.append(table.name, table.settle(changes), table.settle)
+        news = self.written[table.name].only([self._label]).read(spark)
+
+        # Hashes match null keys too. A row that they let in by chance is on both sides alike.
+        key = F.xxhash64(*table.keys).alias("key")
+        stored = self._stored(table.name, news).read(spark).select("*", key)
+        before = stored.join(broadcast_if_small(news.select(key)), "key", "semi").drop("key")
+        return table.settle(before), table.settle(before.unionByName(news))
+
+    def _merged(self, name: str, table: StoredTable, merge: Reduction) -> StoredTable:
+        """A part's label has one '+' for each merge that it has been through."""
+        for merges in count():
+            loose = table.only(label for label in table.parts if label.count("+") == merges)
+            if len(loose.parts) < LOOSE_PARTS:
+                return table
+            rows = merge(loose.read(self._store.spark))
+            merged = self._store.write(name, rows, self._label + "+" * (merges + 1))
+            table = merged.over(table.without(*loose.parts))
 
     def _stored(self, name: str, like: DataFrame) -> StoredTable:
         return self.base.tables.get(name, StoredTable(like.schema))
-
-
-def _bucket(count: int) -> Column:
-    """A row's bucket, labelled like '3-of-8' so that the table remembers how many it has."""
-    return F.expr(f"concat(pmod(xxhash64(source_id), {count}), '-of-{count}')")
-
-
-def _bucket_count(table: StoredTable) -> int | None:
-    return next((int(label.rpartition("-")[2]) for label in table.parts), None)

@@ -21,12 +21,9 @@ from tidygrid.session import run_together
 from tidygrid.sources.store import Release, TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
 from tidygrid.streaming.runtime import read_stream, start_batches
-from tidygrid.streaming.sink import BatchSink
+from tidygrid.streaming.sink import BatchSink, KeyedTable
 
-CURRENT_VALUES = "current_values"
-CURRENT_SALES = "current_sales"
 SALES_TOTALS = "sales_totals"
-SEEN_ROWS = "seen_rows"
 DAILY_INTAKE = "daily_intake"
 
 _VALUE_COLUMNS = (*GRAIN, "row_seq", "staged_at", "nivel_geografico", "medida")
@@ -49,11 +46,11 @@ def start_current_values(
         unseen = refused.join(sink.earlier(INVALID_ROWS, refused), "row_seq", "anti")
         run_together(
             store.spark,
-            lambda: sink.upsert(CURRENT_VALUES, changes, _latest_values),
+            lambda: sink.upsert(CURRENT_VALUES, changes),
             lambda: sink.append(INVALID_ROWS, unseen),
         )
 
-    return start_batches(staged, store, CURRENT_VALUES, handle, every=every)
+    return start_batches(staged, store, CURRENT_VALUES.name, handle, every=every)
 
 
 def _latest_values(rows: DataFrame) -> DataFrame:
@@ -61,6 +58,9 @@ def _latest_values(rows: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("last_seq", "row_seq").select(*_VALUE_COLUMNS)
 
 
+CURRENT_VALUES = KeyedTable("current_values", GRAIN, _latest_values)
+
+
 def start_sales_totals(
     staged: DataFrame, vocabulary: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
@@ -73,7 +73,7 @@ def start_sales_totals(
         changes = valid_rows(batch.where(F.col("subject") == terms.SALES), vocabulary).selectExpr(
             *_SALE, "medida", "row_seq AS first_seq", "row_seq AS last_seq"
         )
-        difference = _signed(*sink.upsert(CURRENT_SALES, changes, _latest_sales)).selectExpr(
+        difference = _signed(*sink.upsert(CURRENT_SALES, changes)).selectExpr(
             "trunc(fecha, 'month') AS month_start",
             "tipo_cliente",
             "sign * medida AS gwh",
@@ -102,6 +102,9 @@ def _latest_sales(rows: DataFrame) -> DataFrame:
     )
 
 
+CURRENT_SALES = KeyedTable("current_sales", _SALE, _latest_sales)
+
+
 def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows to take back from a report and rows to add to it, so that it is never recomputed."""
     return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
@@ -122,7 +125,6 @@ def start_daily_intake(
             checked_rows(batch, vocabulary)
             .withColumn("valid", passes().eqNullSafe(True))
             .selectExpr(
-                "source_id",
                 "shiftright(row_seq, 6) AS block",
                 "date(staged_at) AS staged_on",
                 "subject",
@@ -132,9 +134,9 @@ def start_daily_intake(
             )
         )
         difference = (
-            _signed(*sink.upsert(SEEN_ROWS, changes, _merged_blocks))
+            _signed(*sink.upsert(SEEN_ROWS, changes))
             .withColumns({name: F.expr(f"sign * bit_count({name})") for name in _INTAKE_COUNTS})
-            .drop("source_id", "block", "sign")
+            .drop("block", "sign")
         )
         days = difference.unionByName(sink.earlier(DAILY_INTAKE, difference))
         sink.replace(DAILY_INTAKE, _per_day(days, F.sum))
@@ -143,7 +145,10 @@ def start_daily_intake(
 
 
 def _merged_blocks(blocks: DataFrame) -> DataFrame:
-    return _per_day(blocks, F.bit_or, "source_id", "block")
+    return _per_day(blocks, F.bit_or, "block")
+
+
+SEEN_ROWS = KeyedTable("seen_rows", ("block", "staged_on", "subject"), _merged_blocks)
 
 
 def _per_day(rows: DataFrame, combine: Callable[[str], Column], *keys: str) -> DataFrame:
@@ -158,7 +163,7 @@ def stream_current_values(
     spark: SparkSession, data: Folder, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Catch up on the staged rows and return the latest value of every figure."""
-    return _catch_up(start_current_values, spark, data, output, every)[CURRENT_VALUES]
+    return CURRENT_VALUES.read(_catch_up(start_current_values, spark, data, output, every))
 
 
 def stream_sales_totals(
