@@ -134,7 +134,7 @@ def _scan(found: DataFrame, grams: pa.Table) -> DataFrame:
             np.diff(phrases.words.bounds),
             spans_column(removed, chunk.num_rows),
             list(map(sorted, items)),
-            without_spans(chunk["text"], phrases.words, removed).cast(pa.binary()).view(pa.utf8()),
+            without_spans(chunk["text"], phrases.words, removed),
         )
 
     return annotate(found, scan, _FINDINGS)

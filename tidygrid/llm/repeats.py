@@ -8,9 +8,9 @@ equal windows have equal anchors. Neighbouring windows mostly share theirs, and
 2. The others meet by anchor with their text, and the matcher finds which windows are really equal.
 3. The repeated spans return to their documents.
 
-Copies are settled within each task before either shuffle, and only one witness travels on. An
-anchor that is still too crowded for one task is dissolved: its windows travel singly, as 128-bit
-digests, and spread over all tasks.
+Equal stretches are settled within each task before either shuffle, and only one witness travels on.
+Later copies of a whole text send none at all. An anchor that is still too crowded for one task is
+dissolved: its windows travel singly, as 128-bit digests, and spread over all tasks.
 """
 
 import math
@@ -34,15 +34,36 @@ from tidygrid.llm.arrays import (
     run_numbers,
     value_numbers,
 )
-from tidygrid.llm.chunks import Batches, Columns, cut_between, gathered, map_batches, text_chunks
+from tidygrid.llm.chunks import (
+    Batches,
+    Columns,
+    annotate,
+    cut_between,
+    gathered,
+    map_batches,
+    text_chunks,
+)
 from tidygrid.llm.corpus import as_corpus, row_hash
-from tidygrid.llm.texts import Texts, Units, binary_column, slices, texts_of
-from tidygrid.operators.skew import shuffle_tasks
+from tidygrid.llm.texts import (
+    SPANS,
+    Spans,
+    Texts,
+    Units,
+    binary_column,
+    merge_spans,
+    slices,
+    spans_column,
+    spans_of,
+    texts_of,
+    without_spans,
+)
+from tidygrid.operators.skew import join_evenly, shuffle_tasks
 from tidygrid.sources.scratch import Scratch
 
 _TEXT_PER_BUCKET = 16 * 2**20
 _COMBINED_BYTES = 8 * 2**20
 _WINDOWS_AT_ONCE = 2**17
+_NO_ID = 2**63 - 1
 
 # Crowded anchors are remembered by this many bits, which bounds their list at 64 MiB.
 _CROWD_BITS = 24
@@ -63,6 +84,9 @@ _MARKS = "doc_id bigint, row_hash bigint, first int, count int"
 class Matcher(ABC):
     """What one kind of repeat search has to define. `window` counts units: words or bytes."""
 
+    # Whether a window stays in the document with the smallest id, or goes wherever it is repeated.
+    spares_first: bool
+
     def __init__(self, window: int, crowd_size: int) -> None:
         if window < 1:
             raise ValueError("A window needs at least one unit.")
@@ -86,9 +110,13 @@ class Matcher(ABC):
     ) -> np.ndarray:
         """Small numbers that are equal exactly for equal windows. These come sorted by anchor."""
 
-    @abstractmethod
     def losers(self, classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
         """Which members of classes of equal windows are to be removed."""
+        if not self.spares_first:
+            return np.bincount(classes)[classes] > 1
+        earliest = np.full(len(classes), _NO_ID)
+        np.minimum.at(earliest, classes, doc_ids)
+        return doc_ids > earliest[classes]
 
     def spelling(self, window: bytes) -> bytes:
         """The bytes of a window without whatever does not count in a comparison."""
@@ -106,11 +134,36 @@ class _Stretches(NamedTuple):
     echoes: np.ndarray
 
 
-def with_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
-    """Every row with `removed`: unsorted, overlapping spans of losing windows, or null."""
-    spark = docs.sparkSession
+def remove_repeats(docs: DataFrame, matcher: Matcher, size: str, kept: str) -> DataFrame:
+    """Every row, with `text` replaced by its size in units, the `removed` spans and what is kept.
+
+    `size` names the first of these columns, and `kept` declares the last as string or binary.
+    """
+
+    def cut(chunk: pa.RecordBatch) -> Columns:
+        units = matcher.units(texts_of(chunk["text"]))
+        sizes = np.diff(units.bounds)
+        rows, starts, ends = spans_of(chunk["removed"])
+        ends = np.minimum(ends, sizes[rows])
+        whole = ends - starts >= matcher.window
+        removed = merge_spans(Spans(rows[whole], starts[whole], ends[whole]))
+        rest = without_spans(chunk["text"], units, removed)
+        return sizes, spans_column(removed, chunk.num_rows), rest
+
+    added = f"{size} bigint, removed {SPANS}, {kept}"
+    return annotate(_with_marks(docs, matcher), cut, added, dropped=["text"])
+
+
+def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
+    """Every row with `removed`: spans of losing windows, which may overlap and overshoot the text."""
+    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     docs = as_corpus(docs).drop("removed")
-    count, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    content = F.unhex(F.sha2("text", 256)).alias("content")
+    listed = scratch.keep(
+        docs.select(_ranked_id(), row_hash(), content, F.octet_length("text").alias("size"))
+    )
+    count, text_bytes = listed.agg(F.count("*"), F.sum("size")).first()
+    copies = _whole_copies(listed, scratch)
     buckets = max(math.ceil((text_bytes or 0) / _TEXT_PER_BUCKET), 2 * shuffle_tasks(docs))
 
     # Findings return to a row by a short hash of it, which spreads even rows that share an id. The
@@ -123,16 +176,21 @@ def with_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
 
     addressed = docs.select(address(row_hash()), "text")
     census = map_batches(addressed, lambda batches: _census(batches, matcher, buckets), _CENSUS)
-    shared = Scratch(spark).keep(census.groupBy("bucket").applyInArrow(tally, _SHARED))
+    shared = scratch.keep(census.groupBy("bucket").applyInArrow(tally, _SHARED))
     crowds = shared.select("crowd").dropna().distinct().toArrow()["crowd"].to_numpy()
     crowded = spark.sparkContext.broadcast(crowds)
 
     # Both joins take whole documents, so that Spark shuffles the corpus once for the two.
     boxed = docs.select(_ranked_id(), row_hash(), F.struct("*").alias("document"))
     boxed = boxed.select("*", address(F.col("row_hash")))
-    wanted = _by_address(shared).agg(F.collect_set("number").alias("wanted"))
+    identity = F.struct("doc_id", "row_hash")
+    later = copies.where("is_later").select(address(F.col("row_hash")), identity.alias("copy"))
+    orders = _by_address(shared.drop("crowd").unionByName(later, allowMissingColumns=True)).agg(
+        F.collect_set("number").alias("wanted"), F.collect_set("copy").alias("excused")
+    )
+    wanted = F.when(~F.array_contains("excused", identity), F.col("wanted"))
     stretches = map_batches(
-        boxed.join(wanted, "address", "left"),
+        boxed.join(orders, "address", "left").withColumn("wanted", wanted).drop("excused"),
         lambda batches: _dispatch(batches, matcher, crowded.value),
         _STRETCHES,
     )
@@ -146,6 +204,8 @@ def with_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
         end = mark["first"] + mark["count"] + (matcher.window - 1)
         return F.struct(mark["first"].alias("start"), end.alias("end"))
 
+    lost_whole = copies.where("is_later") if matcher.spares_first else copies
+    marks = marks.union(lost_whole.selectExpr("doc_id", "row_hash", "0", str(2**31 - 1 - matcher.window)))
     marks = marks.select(address(F.col("row_hash")), F.struct("*").alias("mark"))
     found = _by_address(marks).agg(F.collect_set("mark").alias("marks"))
     removed = F.transform(F.filter("marks", is_own), span)
@@ -153,9 +213,20 @@ def with_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
     return marked.select("document.*", "removed")
 
 
+def _whole_copies(listed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows whose whole text occurs again; `is_later` if that is under a smaller id."""
+    repeated = scratch.keep(
+        listed.groupBy("content")
+        .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    copies = join_evenly(listed, repeated, ["content"], "inner")
+    return scratch.keep(copies.selectExpr("doc_id", "row_hash", "doc_id > first AS is_later"))
+
+
 def _ranked_id() -> Column:
     """Documents without an id rank after all others."""
-    return F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id")
+    return F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id")
 
 
 def _by_address(rows: DataFrame) -> GroupedData:

@@ -14,29 +14,14 @@ once. The windows around shared symbols are verified word by word.
 import math
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tidygrid.llm.arrays import GOLDEN, mix, offsets_of, run_edges, value_numbers
-from tidygrid.llm.chunks import Columns, annotate
-from tidygrid.llm.repeats import Matcher, with_repeats
-from tidygrid.llm.texts import (
-    SPANS,
-    PhraseHashes,
-    Texts,
-    Units,
-    binary_column,
-    hash_words,
-    merge_spans,
-    spans_column,
-    spans_of,
-    split_words,
-    texts_of,
-    without_spans,
-)
-
-_WORDS_PER_COMPARISON = 2**23
+from tidygrid.llm.repeats import Matcher, remove_repeats
+from tidygrid.llm.texts import PhraseHashes, Texts, Units, binary_column, hash_words, split_words
+
+_WINDOWS_PER_COMPARISON = 2**16
 
 # The name of each symbol, the first word of its context, and the word after the last.
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -55,16 +40,8 @@ def remove_repeated_passages(
     `crowd_size` is the number of occurrences of one symbol beyond which its windows are spread over
     all tasks. It does not affect the result.
     """
-    matcher = _Passages(window, crowd_size or _WORDS_PER_COMPARISON // max(window, 1) ** 2)
-
-    def cut(chunk: pa.RecordBatch) -> Columns:
-        words = matcher.units(texts_of(chunk["text"]))
-        removed = merge_spans(spans_of(chunk["removed"]))
-        kept = without_spans(chunk["text"], words, removed).cast(pa.binary()).view(pa.utf8())
-        return np.diff(words.bounds), spans_column(removed, chunk.num_rows), kept
-
-    added = f"n_words bigint, removed {SPANS}, kept_text string"
-    return annotate(with_repeats(docs, matcher), cut, added, dropped=["text"])
+    matcher = _Passages(window, crowd_size or _WINDOWS_PER_COMPARISON // max(window, 1))
+    return remove_repeats(docs, matcher, "n_words", "kept_text string")
 
 
 def recompress(names: np.ndarray, rounds: int) -> Symbols:
@@ -100,6 +77,8 @@ def _name_pairs(names: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Symbo
 
 
 class _Passages(Matcher):
+    spares_first = True
+
     def units(self, texts: Texts) -> Units:
         return split_words(texts)
 
@@ -131,10 +110,5 @@ class _Passages(Matcher):
         bounds = np.arange(len(starts) + 1) * self.window * words.itemsize
         return value_numbers(binary_column(windows.tobytes(), bounds))
 
-    def losers(self, classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        earliest = np.full(len(classes), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, classes, doc_ids)
-        return doc_ids > earliest[classes]
-
     def spelling(self, window: bytes) -> bytes:
         return b" ".join(window.split())

@@ -10,22 +10,11 @@ share it and so share one copy of their text. The later digits are the bytes the
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidygrid.llm.arrays import GOLDEN, run_edges
-from tidygrid.llm.chunks import Columns, annotate
-from tidygrid.llm.repeats import Matcher, with_repeats
-from tidygrid.llm.texts import (
-    SPANS,
-    Texts,
-    Units,
-    merge_spans,
-    spans_column,
-    spans_of,
-    texts_of,
-    without_spans,
-)
+from tidygrid.llm.repeats import Matcher, remove_repeats
+from tidygrid.llm.texts import Texts, Units
 
 DIGIT_BYTES = 32
 
@@ -46,15 +35,7 @@ def remove_repeated_bytes(
     all tasks. It does not affect the result.
     """
     matcher = _Suffixes(window, crowd_size or _SUFFIXES_PER_SORT // max(window, 1))
-
-    def cut(chunk: pa.RecordBatch) -> Columns:
-        units = matcher.units(texts_of(chunk["text"]))
-        removed = merge_spans(spans_of(chunk["removed"]))
-        kept = without_spans(chunk["text"], units, removed)
-        return np.diff(units.bounds), spans_column(removed, chunk.num_rows), kept
-
-    added = f"n_bytes bigint, removed {SPANS}, kept binary"
-    return annotate(with_repeats(docs, matcher), cut, added, dropped=["text"])
+    return remove_repeats(docs, matcher, "n_bytes", "kept binary")
 
 
 def equal_prefixes(data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
@@ -85,6 +66,8 @@ def equal_prefixes(data: bytes, starts: np.ndarray, buckets: np.ndarray, depth:
 
 
 class _Suffixes(Matcher):
+    spares_first = False
+
     def units(self, texts: Texts) -> Units:
         positions = np.arange(len(texts.data) + 1)
         return Units(positions[:-1], positions[1:], texts.bounds)
@@ -106,9 +89,6 @@ class _Suffixes(Matcher):
     ) -> np.ndarray:
         return equal_prefixes(texts.data, starts, anchors, self.window)
 
-    def losers(self, classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        return np.bincount(classes)[classes] > 1
-
     def _minimisers(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Each window's least hash over substrings of up to half its size, and if that is its first."""
         size = 8 if self.window >= 8 else 1

@@ -131,7 +131,7 @@ def spans_column(spans: Spans, count: int) -> pa.ListArray:
 
 
 def without_spans(column: pa.Array, units: Units, spans: Spans) -> pa.Array:
-    """The texts as bytes, without the units in the merged spans and the gap after each span.
+    """The texts without the units in the merged spans and the gap after each span.
 
     Everything else stays as it is, line breaks included, and null stays null.
     """
@@ -147,4 +147,5 @@ def without_spans(column: pa.Array, units: Units, spans: Spans) -> pa.Array:
     earlier_spans = np.searchsorted(spans.rows, np.arange(len(texts.bounds)))
     bounds = texts.bounds - offsets_of(resumes - cuts)[earlier_spans]
     nulls = column.is_null().to_numpy(zero_copy_only=False)
-    return binary_column(kept, bounds).take(pa.array(np.arange(len(column)), mask=nulls))
+    rest = binary_column(kept, bounds).take(pa.array(np.arange(len(column)), mask=nulls))
+    return rest.view(pa.large_string())
