@@ -44,21 +44,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
 
     # Copies, however many, are one fingerprint from here on.
-    distinct = scratch.keep(prints.groupBy("simhash").agg(F.min(rank).alias("first")))
-    roots = connected_components(close_links(distinct, max_distance, scratch), scratch)
+    distinct = scratch.keep(
+        prints.groupBy("simhash").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
+    )
+    stars = connected_components(close_links(distinct, max_distance, scratch), scratch)
+    linked = stars.selectExpr("explode(array(node, root)) AS simhash", "root").distinct()
+
+    # Most documents are alone in their group, and need no label.
     members = scratch.keep(
-        distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select(
-            "simhash", "first", F.coalesce("root", "simhash").alias("root")
-        )
+        distinct.join(linked, "simhash", "left")
+        .where("copies > 1 OR root IS NOT NULL")
+        .select("simhash", "first", F.coalesce("root", "simhash").alias("root"))
     )
     firsts = scratch.keep(members.groupBy("root").agg(F.min("first").alias("first")))
-    labels = scratch.keep(join_evenly(members.drop("first"), firsts, ["root"], "inner").drop("root"))
-    return join_evenly(prints, labels, ["simhash"], "inner").select(
+    labels = join_evenly(members.drop("first"), firsts, ["root"], "inner").drop("root")
+    first = F.coalesce("first", rank)
+    return join_evenly(prints, scratch.keep(labels), ["simhash"], "left").select(
         "doc_id",
         "row_hash",
         "simhash",
-        F.col("first.doc_id").alias("component_id"),
-        (rank == F.col("first")).alias("is_first"),
+        first["doc_id"].alias("component_id"),
+        (rank == first).alias("is_first"),
     )
 
 
