@@ -81,6 +81,12 @@ def test_pools_with_gaps_save_sequences_by_exchanging(spark):
     assert {row.certified for row in alone} == {True, False}
 
 
+def test_optimal_pools_join_their_last_sequences(spark):
+    placed = pack_pieces(spark.range(1000).selectExpr("1 AS length"), 100, pool_size=130).collect()
+    assert count_sound_sequences(placed, 100) <= 11
+    assert all(row.certified for row in placed)
+
+
 def test_sequences_are_put_together_from_their_pieces(spark):
     pieces = cut_pieces(frame(spark, odd_docs()[:15]), tokenizer_file(BYTE_TOKENIZER), 64, end_id=7)
     found = Counter()

@@ -2,7 +2,8 @@
 
 Pieces are dealt into pools of bounded size, and each pool is packed on its own. Dual feasible
 functions (Fekete and Schepers, 2001) give a lower bound for the pool; a pool that meets it is
-optimal and done. The pools with a gap exchange their unfilled sequences and pack them again.
+optimal. The pools with a gap exchange their unfilled sequences and pack them again. An optimal pool
+only adds its emptiest sequence, so that the pools do not each end in a half-empty one.
 """
 
 import math
@@ -24,7 +25,7 @@ from tidygrid.sources.scratch import Scratch
 
 _PLACES = (
     "serial bigint, length bigint, sequence_id bigint, offset bigint, "
-    "certified boolean, unfilled boolean"
+    "certified boolean, exchanged boolean"
 )
 _ROUNDING_STEPS = range(1, 21)
 
@@ -85,7 +86,7 @@ def pack_pieces(
         pool = F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(pools))
         dealt = loose.withColumn("pool", pool).groupBy("pool")
         packed = scratch.keep(dealt.applyInArrow(repack, _PLACES))
-        exchanged = F.expr("unfilled AND NOT certified")
+        exchanged = F.col("exchanged")
         settled.append(packed.where(~exchanged))
         loose = packed.where(exchanged)
 
@@ -94,7 +95,7 @@ def pack_pieces(
         used, count, sequences = packed.agg(
             F.count_if(opens), F.count_if(exchanged), F.count_if(exchanged & opens)
         ).first()
-        if not count or (turn and (used == before or pools == 1)):
+        if not count or pools == 1 or (turn and used == before):
             break
 
     places = reduce(DataFrame.unionByName, settled, loose)
@@ -111,7 +112,7 @@ def packed_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 
@@ -171,13 +172,16 @@ def _repack(pool: pa.Table, capacity: int) -> pa.Table:
     if np.sum(new_offsets == 0) < np.sum(offsets == 0):
         sequence_ids, offsets = serials[openers], new_offsets
     names, sequence = np.unique(sequence_ids, return_inverse=True)
+    certified = len(names) == least_bins(lengths, capacity)
+    fills = np.bincount(sequence, lengths)
+    offered = sequence == fills.argmin() if certified else True
     return pa.table(
         {
             "serial": serials,
             "length": lengths,
             "sequence_id": sequence_ids,
             "offset": offsets,
-            "certified": np.full(len(serials), len(names) == least_bins(lengths, capacity)),
-            "unfilled": np.bincount(sequence, lengths)[sequence] < capacity,
+            "certified": np.full(len(serials), certified),
+            "exchanged": offered & (fills[sequence] < capacity),
         }
     )
