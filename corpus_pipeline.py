@@ -57,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document: its token ids and its place in a 2,048-token sequence."""
+    """Each piece of each document, with its token ids and its place in a 2,048-token sequence."""
     return pack_pieces(cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), 2048, end_id=0), 2048)
 
 

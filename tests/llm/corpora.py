@@ -48,7 +48,7 @@ def odd_docs() -> Docs:
         (8, "one"),
         (9, "Two  WORDS"),
         (10, "two words"),
-        (11, "É ñ    x　 \x1c \x85 y 漢字 😀😀 é ≮ ΑΣ İ \x00 nul"),
+        (11, "É\u00a0ñ \u00a0 \u2003x\u3000 \x1c \x85 y 漢字 😀😀 e\u0301 <\u0338 ΑΣ İ \x00 nul"),
         (12, "it's <|endoftext|>they'll  've\n\n\nA1,000.5!! <|startoftext|> <|ENDOFTEXT|>'"),
         (13, shared),
         (13, shared),

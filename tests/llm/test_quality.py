@@ -17,7 +17,9 @@ def labelled(spark, labels):
 def test_held_out_documents_are_judged_well(spark, sample_data):
     folder = str(sample_data.with_name("sf0.1"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    drawn = importance_resample(read_texts(spark, folder), read_labels(spark, folder).where(~held_out))
+    drawn = importance_resample(
+        read_texts(spark, folder), read_labels(spark, folder).where(~held_out)
+    )
     judged = read_table(spark, folder, "labels").where(held_out).join(drawn, "doc_id")
     shares = judged.groupBy("quality", "toxic").agg(F.avg(F.col("keep").cast("int")))
     kept = {(quality, toxic): share for quality, toxic, share in shares.collect()}
@@ -29,7 +31,9 @@ def test_held_out_documents_are_judged_well(spark, sample_data):
 
 def test_every_document_gets_a_rank_and_the_first_are_kept(spark, folder):
     rows = quality_selection(spark, folder).orderBy("rank").collect()
-    assert Counter(row.doc_id for row in rows) == Counter(i for i, _ in read_rows(folder, "documents"))
+    assert Counter(row.doc_id for row in rows) == Counter(
+        i for i, _ in read_rows(folder, "documents")
+    )
     assert [row.rank for row in rows] == list(range(1, len(rows) + 1))
     assert [row.keep for row in rows] == sorted((row.keep for row in rows), reverse=True)
     assert all(-1e9 < row.log_weight <= 0 for row in rows)
@@ -42,7 +46,9 @@ def test_one_bad_word_outweighs_a_long_good_text(spark):
     drawn = importance_resample(
         frame(spark, docs), labelled(spark, [(n, n % 5 != 0) for n in range(1000)]), max_labels=500
     )
-    assert bag(drawn.where("doc_id >= 1000"), "doc_id", "keep") == {(1000, False): 1, (1001, True): 1}
+    assert bag(
+        drawn.where("doc_id >= 1000"), "doc_id", "keep"
+    ) == {(1000, False): 1, (1001, True): 1}
 
 
 def test_the_draw_follows_the_weights_and_the_seed_alone(spark):

@@ -46,6 +46,10 @@ def plain_words(docs: Docs, size: int):
         yield doc_id, gone, b" ".join(word for word, goes in zip(words, gone) if not goes)
 
 
+def kept_words(found) -> Counter:
+    return Counter((row.doc_id, b" ".join(utf8(row.kept_text).split())) for row in found.collect())
+
+
 def tangled_docs(seed: int) -> Docs:
     """Overlapping cuts of a few passages, with runs and periodic text, over a tiny vocabulary."""
     chance = random.Random(seed)
@@ -95,10 +99,8 @@ def test_tangled_bytes(spark, configure, many_partitions, window, crowd_size):
 def test_tangled_passages(spark, configure, many_partitions, window, crowd_size):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     docs = tangled_docs(window)
-    found = remove_repeated_passages(frame(spark, docs), window, crowd_size).collect()
-    assert Counter((row.doc_id, b" ".join(utf8(row.kept_text).split())) for row in found) == Counter(
-        row[::2] for row in plain_words(docs, window)
-    )
+    found = remove_repeated_passages(frame(spark, docs), window, crowd_size)
+    assert kept_words(found) == Counter(row[::2] for row in plain_words(docs, window))
 
 
 def test_a_repeat_must_have_the_whole_length(spark):
@@ -121,7 +123,9 @@ def test_the_first_passage_stays_and_the_rest_keeps_its_layout(spark):
     }
 
 
-@given(st.lists(st.sampled_from([b"\x00", b"\x00" * 30, b"a", b" "]), min_size=70), st.integers(1, 70))
+@given(
+    st.lists(st.sampled_from([b"\x00", b"\x00" * 30, b"a", b" "]), min_size=70), st.integers(1, 70)
+)
 def test_the_radix_sort_groups_exactly_the_equal_prefixes(parts, depth):
     data = b"".join(parts)
     prefixes = list(windows(data, depth))
@@ -147,7 +151,5 @@ def test_interior_symbols_do_not_depend_on_the_surroundings(before, passage, aft
 def test_many_texts_under_one_id_are_each_judged_alone(spark, hot_id):
     docs = [(n, prose(n, 40)) for n in range(100)]
     docs += [(hot_id, f"{prose(-n, n % 30)} {prose(n, 10 + n % 30)}") for n in range(200)]
-    found = remove_repeated_passages(frame(spark, docs)).collect()
-    assert Counter((row.doc_id, b" ".join(utf8(row.kept_text).split())) for row in found) == Counter(
-        row[::2] for row in plain_words(docs, 13)
-    )
+    found = remove_repeated_passages(frame(spark, docs))
+    assert kept_words(found) == Counter(row[::2] for row in plain_words(docs, 13))

@@ -27,7 +27,7 @@ def expand(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def run_edges(values: np.ndarray) -> np.ndarray:
-    """One flag more than there are values: set where a run of equal values starts, and at the end."""
+    """Flags where a run of equal values starts, and one more for the end of the last."""
     edges = np.ones(len(values) + 1, bool)
     edges[1:-1] = values[1:] != values[:-1]
     return edges

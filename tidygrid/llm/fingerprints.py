@@ -1,7 +1,7 @@
 """Document fingerprints by consistent weighted sampling (Ioffe, 2010).
 
-A document is a bag of lower-cased words, each weighted by its count. Every sample picks one word and
-one level of its weight, using gamma variates that depend on the word and the sample alone. Two
+A document is a bag of lower-cased words, each weighted by its count. Every sample picks one word
+and one level of its weight, using gamma variates that depend on the word and the sample alone. Two
 documents agree on a sample with probability sum(min weights) / sum(max weights), their generalised
 Jaccard similarity.
 """

@@ -34,7 +34,9 @@ _DOCUMENT = _WORDS.stop
 _UNWANTED, _WANTED, _UNLABELLED = range(3)
 
 # Runs of punctuation are tokens of their own.
-_TOKEN_CLASSES = bytes(kind + (chr(byte) in string.punctuation) for byte, kind in enumerate(NON_SPACE))
+_TOKEN_CLASSES = bytes(
+    kind + (chr(byte) in string.punctuation) for byte, kind in enumerate(NON_SPACE)
+)
 
 # Weights are told apart in steps of a quarter down to -64 when the size of the draw is chosen.
 _STEPS_PER_UNIT, _STEPS = 4, 256
@@ -137,7 +139,7 @@ def _feature_counts(rows: DataFrame) -> np.ndarray:
 
 
 def _log_ratios(counts: np.ndarray) -> np.ndarray:
-    """For each feature, the logarithm of its probability in the target over that in the raw text."""
+    """For each feature, the log of its probability in the target over that in the raw text."""
     ratios = np.zeros(_DOCUMENT, np.float32)
     if counts[_WANTED, _GRAMS].any():
         ratios[_GRAMS] = _gram_ratios(counts[:, _GRAMS])
@@ -163,8 +165,9 @@ def _gram_ratios(counts: np.ndarray) -> np.ndarray:
 def _word_ratios(holders: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """The models differ only in words that are rare in the target and typical of unwanted text.
 
-    Typical means that a likelihood-ratio test says so even after allowing for all words tested. A word
-    weighs no more than the evidence left after that allowance, so a narrow pass does little harm.
+    Typical means that a likelihood-ratio test says so even after allowing for all words tested. A
+    word weighs no more than the evidence left after that allowance, so a narrow pass does little
+    harm.
     """
     expected = holders.sum(0) * documents[_WANTED] / documents.sum()
     ratios = np.log((holders[_WANTED] + 0.1) / (expected + 0.1))

@@ -40,7 +40,7 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's SimHash over 3-word shingles, and the first document within links of 3 bits."""
+    """Each document's SimHash over 3-word shingles, and its group by links of up to 3 bits."""
     groups = near_duplicates(read_texts(spark, folder), shingle_words=3, max_distance=3)
     fingerprint = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
     return groups.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
@@ -53,7 +53,7 @@ def token_counts(spark: SparkSession, folder: str, limit: int = 1024) -> DataFra
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words lie in 10-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 10-word windows of benchmark items, and of which."""
     benchmark = read_table(spark, folder, "benchmark")
     return decontaminate(read_texts(spark, folder), benchmark, window=10).select(
         "doc_id",

@@ -35,7 +35,8 @@ def remove_repeated_passages(
     Words are split at ASCII white space and compared unchanged. A word goes if it lies in `window`
     consecutive words that a document with a smaller id also has, judged on the input. So the first
     occurrence stays, and so do repeats within a document or between rows with the same id. A null
-    id counts as the largest. The kept text keeps its layout; a null text has no words and stays null.
+    id counts as the largest. The kept text keeps its layout; a null text has no words and stays
+    null.
 
     `crowd_size` is the number of occurrences of one symbol beyond which its windows are spread over
     all tasks. It does not affect the result.

@@ -90,7 +90,7 @@ class _Suffixes(Matcher):
         return equal_prefixes(texts.data, starts, anchors, self.window)
 
     def _minimisers(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's least hash over substrings of up to half its size, and if that is its first."""
+        """Each window's least substring hash, and whether its first substring has it."""
         size = 8 if self.window >= 8 else 1
         lanes = np.ndarray(len(data) - size + 1, f"<u{size}", data, strides=(1,))
         hashes = lanes.astype(np.uint64) * GOLDEN

@@ -71,9 +71,9 @@ def split_words(texts: Texts, classes: bytes = NON_SPACE) -> Units:
 
 
 def read_lanes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Up to eight bytes from each start as a little-endian number. Starts may lie 8 past the end."""
-    lanes = np.ndarray(len(data) + 9, "<u8", data + bytes(16), strides=(1,))
-    return lanes[starts] & _LOW_BYTES[np.clip(sizes, 0, 8)]
+    """Up to eight bytes from each start, as a little-endian number."""
+    lanes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+    return lanes[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
 
 
 def hash_words(data: bytes, words: Units) -> np.ndarray:

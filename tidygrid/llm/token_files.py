@@ -33,9 +33,10 @@ def write_token_files(
 ) -> DataFrame:
     """Write each document's ids and then `end_id`; return the index, with a row for each file.
 
-    The index has `file`, `path`, `documents`, `tokens` and `start`, the tokens of all earlier files.
-    A null or empty text is the end id alone. Rows without an id come last, and rows that share one
-    are all written, in the order of a hash of their texts. An empty corpus gives no files.
+    The index has `file`, `path`, `documents`, `tokens` and `start`, the tokens of all earlier
+    files. A null or empty text is the end id alone. Rows without an id come last, and rows that
+    share one are all written, in the order of a hash of their texts. An empty corpus gives no
+    files.
     """
     spark = docs.sparkSession
     folder = unused_folder(spark, folder)

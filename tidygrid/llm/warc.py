@@ -1,7 +1,8 @@
 """Web archives in the WARC 1.1 format, with one gzip member for each record.
 
 Archives are read front to back, one task per file. Members are inflated piece by piece, records
-are framed by their Content-Length, and both digests are verified. A task holds one record at a time.
+are framed by their Content-Length, and both digests are verified. A task holds one record at a
+time.
 """
 
 import base64
@@ -114,9 +115,10 @@ def read_warc(archives: DataFrame) -> DataFrame:
     """The `RECORDS` of the archives named in the column `path`.
 
     `offset` is where the record's member starts. A revisit has no payload, but the digest and size
-    of the one it stands for. `problem` is null for a sound record, and else `corrupt` or `truncated`
-    for the member, `malformed` for its framing, or `block_digest` or `payload_digest` for a digest
-    that does not match. Reading goes on with the next member, so damage never stops the job.
+    of the one it stands for. `problem` is null for a sound record, and else `corrupt` or
+    `truncated` for the member, `malformed` for its framing, or `block_digest` or `payload_digest`
+    for a digest that does not match. Reading goes on with the next member, so damage never stops
+    the job.
     """
 
     def read(batches: Batches) -> Iterator[Columns]:
