@@ -27,11 +27,11 @@ from xxhash import xxh3_128_digest
 from tidygrid.llm.arrays import (
     expand,
     first_appearances,
+    lists_of,
     mix,
     numbers_of,
     owners_of,
     run_edges,
-    run_numbers,
     value_numbers,
 )
 from tidygrid.llm.chunks import (
@@ -75,11 +75,11 @@ _CENSUS = (
     "bucket int, keys array<int>, addresses array<bigint>, numbers array<int>, copies array<int>"
 )
 _SHARED = "address bigint, number int, crowd int"
-_STRETCHES = (
-    "doc_id bigint, row_hash bigint, first int, count int, anchor bigint, form tinyint, body binary"
-)
 _MARKS = "doc_id bigint, row_hash bigint, first int, count int"
 
+# `shifts` tells how far from a stretch its copies in the same document lie, if it has any.
+_STRETCHES = f"{_MARKS}, anchor bigint, form tinyint, body binary, shifts array<int>"
+
 
 class Matcher(ABC):
     """What one kind of repeat search has to define. `window` counts units: words or bytes."""
@@ -155,7 +155,7 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, size: str, kept: str) -> D
 
 
 def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
-    """Every row with `removed`: spans of losing windows, which may overlap and overshoot the text."""
+    """Every row with `removed`: spans of losing windows, which may overlap and overshoot."""
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
     docs = as_corpus(docs).drop("removed")
     content = F.unhex(F.sha2("text", 256)).alias("content")
@@ -194,7 +194,7 @@ def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
         lambda batches: _dispatch(batches, matcher, crowded.value),
         _STRETCHES,
     )
-    by_anchor = stretches.repartition("anchor").sortWithinPartitions("anchor")
+    by_anchor = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     marks = map_batches(by_anchor, lambda batches: _judge(batches, matcher), _MARKS)
 
     def is_own(mark: Column) -> Column:
@@ -205,7 +205,8 @@ def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
         return F.struct(mark["first"].alias("start"), end.alias("end"))
 
     lost_whole = copies.where("is_later") if matcher.spares_first else copies
-    marks = marks.union(lost_whole.selectExpr("doc_id", "row_hash", "0", str(2**31 - 1 - matcher.window)))
+    all_windows = F.lit(0), F.lit(2**31 - 1 - matcher.window)
+    marks = marks.union(lost_whole.select("doc_id", "row_hash", *all_windows))
     marks = marks.select(address(F.col("row_hash")), F.struct("*").alias("mark"))
     found = _by_address(marks).agg(F.collect_set("mark").alias("marks"))
     removed = F.transform(F.filter("marks", is_own), span)
@@ -311,11 +312,12 @@ def _dispatch(batches: Batches, matcher: Matcher, crowded: np.ndarray) -> Iterat
     chunks = text_chunks(asked())
     parcels = (parcel for chunk in chunks for parcel in _parcels(chunk, matcher, crowded))
     for lot in gathered(parcels, _COMBINED_BYTES):
-        lost, witnesses = _settle_copies(lot, matcher)
-        yield witnesses.columns
-        doc_ids, row_hashes, firsts, counts = _joined_marks(*map(numbers_of, lost.columns[:4]))
-        form, body = np.full(len(firsts), _SETTLED), pa.nulls(len(firsts))
-        yield doc_ids, row_hashes, firsts, counts, row_hashes ^ firsts, form, body
+        classes, lost = _settle_copies(lot, matcher)
+        travels = ~lost | first_appearances(classes)
+        yield _bundled(lot.filter(travels), classes[travels])
+        marks = _joined_marks(*map(numbers_of, lot.filter(lost).columns[:4]))
+        anywhere, nothing = marks[1] ^ marks[2], pa.nulls(len(marks[0]))
+        yield *marks, anywhere, np.full(len(anywhere), _SETTLED), nothing, nothing
 
 
 def _parcels(chunk: pa.RecordBatch, matcher: Matcher, crowded: np.ndarray) -> Batches:
@@ -363,40 +365,54 @@ def _parcels(chunk: pa.RecordBatch, matcher: Matcher, crowded: np.ndarray) -> Ba
         yield parcel(starts, np.ones_like(starts), anchors, _DIGEST, body)
 
 
-def _settle_copies(lot: pa.RecordBatch, matcher: Matcher) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The stretches that lose to an identical one, and those that others still have to meet."""
+def _settle_copies(lot: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of identical stretches, and which stretches lose to another of their class."""
     bodies = 2 * value_numbers(lot["body"]) + (numbers_of(lot["form"]) == _DIGEST)
     classes = value_numbers(pa.array(bodies))
-    lost = matcher.losers(classes, numbers_of(lot["doc_id"]))
-    return lot.filter(lost), lot.filter(~lost | first_appearances(classes))
+    return classes, matcher.losers(classes, numbers_of(lot["doc_id"]))
+
+
+def _bundled(stretches: pa.RecordBatch, classes: np.ndarray) -> Columns:
+    """One row, with `shifts`, for the identical stretches of a document. They share their fate."""
+    texts = value_numbers(stretches["doc_id"]) << 32 | value_numbers(stretches["row_hash"])
+    bundles = value_numbers(pa.array(value_numbers(pa.array(texts)) << 32 | classes))
+    leads, firsts = first_appearances(bundles), numbers_of(stretches["first"])
+    followers = np.flatnonzero(~leads)[np.argsort(bundles[~leads])]
+    shifts = firsts[followers] - firsts[leads][bundles[followers]]
+    return *stretches.filter(leads).columns, lists_of(shifts, bundles[followers], leads.sum())
 
 
 def _judge(batches: Batches, matcher: Matcher) -> Iterator[Columns]:
-    """The losing windows among stretches that arrive sorted by anchor.
+    """The losing windows among stretches that arrive sorted by anchor and id.
 
-    Copies are settled on arrival, so only the distinct stretches of one anchor ever wait.
+    Copies are settled on arrival. Only an anchor's texts and the first of a digest ever wait.
     """
-    waiting = None
+    waiting = []
     for batch in batches:
         settled = numbers_of(batch["form"]) == _SETTLED
         yield batch.filter(settled).columns[:4]
-        batch = batch.filter(~settled)
-        lost, open_ = _settle_copies(pa.concat_batches([waiting or batch[:0], batch]), matcher)
-        yield lost.columns[:4]
 
-        anchors = numbers_of(open_["anchor"])
-        counts = numbers_of(open_["count"])
+        met = pa.concat_batches([*waiting, batch.filter(~settled)])
+        classes, lost = _settle_copies(met, matcher)
+        gone = np.flatnonzero(lost)
+        yield _marks(met, gone, np.zeros_like(gone), numbers_of(met["count"])[gone])
+
+        undecided = ~lost & (numbers_of(met["form"]) == _TEXT)
+        met = met.filter(undecided | first_appearances(classes))
+        anchors, counts = numbers_of(met["anchor"]), numbers_of(met["count"])
         earlier_windows = (np.cumsum(counts) - counts)[np.searchsorted(anchors, anchors)]
-        *complete, waiting = None, *cut_between(open_, earlier_windows // _WINDOWS_AT_ONCE)
-        yield from (_compare(part, matcher) for part in complete if part)
-    if waiting:
-        yield _compare(waiting, matcher)
+        parts = list(cut_between(met, earlier_windows // _WINDOWS_AT_ONCE))
+        yield from (_compare(part, matcher) for part in parts[:-1])
+        waiting = parts[-1:]
+    yield from (_compare(part, matcher) for part in waiting)
 
 
 def _compare(stretches: pa.RecordBatch, matcher: Matcher) -> Columns:
     """The losing windows among all stretches of some anchors."""
     stretches = stretches.filter(numbers_of(stretches["form"]) == _TEXT)
-    doc_ids, row_hashes, firsts, counts, anchors = map(numbers_of, stretches.columns[:5])
+    doc_ids, counts, anchors = (
+        numbers_of(stretches[name]) for name in ("doc_id", "count", "anchor")
+    )
     texts = texts_of(stretches["body"])
     units = matcher.units(texts)
     stretch, place = expand(counts)
@@ -404,9 +420,19 @@ def _compare(stretches: pa.RecordBatch, matcher: Matcher) -> Columns:
         classes = matcher.classes(texts, units, units.bounds[stretch] + place, anchors[stretch])
         lost = matcher.losers(classes, doc_ids[stretch])
         stretch, place = stretch[lost], place[lost]
-    return _joined_marks(
-        doc_ids[stretch], row_hashes[stretch], firsts[stretch] + place, np.ones_like(place)
-    )
+    runs = np.flatnonzero(run_edges(stretch) | run_edges(place - np.arange(len(place))))
+    return _marks(stretches, stretch[runs[:-1]], place[runs[:-1]], np.diff(runs))
+
+
+def _marks(
+    stretches: pa.RecordBatch, chosen: np.ndarray, places: np.ndarray, counts: np.ndarray
+) -> Columns:
+    """`counts` windows from `places` on in the chosen stretches, and in their shifted copies."""
+    shifts = stretches["shifts"].take(chosen)
+    run = np.append(np.arange(len(chosen)), owners_of(shifts))
+    shift = np.append(np.zeros_like(chosen), shifts.flatten().to_numpy())
+    owners = stretches.select(["doc_id", "row_hash", "first"]).take(chosen[run])
+    return *owners.columns[:2], numbers_of(owners["first"]) + places[run] + shift, counts[run]
 
 
 def _joined_marks(
