@@ -63,12 +63,12 @@ def annotate(
     return map_batches(rows, task, StructType([*(rows.schema[place] for place in kept), *new]))
 
 
-def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Batches:
+def text_chunks(batches: Batches) -> Batches:
     """Cut batches by the size of their string columns. A longer text is never cut."""
     for batch in batches:
         strings = (column for column in batch.columns if column.type in _STRINGS)
         sizes = sum(numbers_of(pc.binary_length(column).fill_null(0)) for column in strings)
-        yield from cut_between(batch, offsets_of(sizes)[:-1] // chunk_bytes)
+        yield from cut_between(batch, offsets_of(sizes)[:-1] // CHUNK_BYTES)
 
 
 def cut_between(batch: pa.RecordBatch, labels: np.ndarray) -> Batches:

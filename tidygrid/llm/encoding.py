@@ -8,8 +8,7 @@ a worker has not met yet, and the worker remembers the result.
 import json
 import os
 import string
-import struct
-from itertools import islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +17,8 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tidygrid.llm.arrays import offsets_of
+from tidygrid.llm.pre_tokens import IdCache
 from tidygrid.llm.texts import WHITE_SPACE, Texts, binary_column, texts_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -27,9 +28,7 @@ TOKEN = np.dtype("<u4")
 
 MAX_TOKENIZER_BYTES = 256 * 2**20
 
-# A full cache takes about 150 MiB.
-CACHE_ENTRIES = 1_300_000
-_LONGEST_CACHED = 64
+_TEXTS_PER_CALL = 20_000
 
 # The pattern by which word-level BPE tokenizers pick their pre-tokens.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -60,11 +59,11 @@ class Encoder:
     """
 
     def __init__(self, definition: bytes, suffix: str) -> None:
-        self._cache: dict[bytes, bytes] = {}
         self._cuts = np.zeros(2**16, bool)
         if suffix == ".model":
             model = SentencePieceProcessor(model_proto=definition)
             self.vocabulary_size = model.vocab_size()
+            self._cache = IdCache(self.vocabulary_size)
             self._library = lambda texts: model.encode(texts, num_threads=1)
             return
 
@@ -74,9 +73,10 @@ class Encoder:
         model.no_truncation()
         model.no_padding()
         self.vocabulary_size = max(model.get_vocab().values()) + 1
-        self._library = lambda texts: (
+        self._cache = IdCache(self.vocabulary_size)
+        self._library = lambda texts: [
             each.ids for each in model.encode_batch_fast(texts, add_special_tokens=False)
-        )
+        ]
         settings = json.loads(definition)
         if _works_word_by_word(settings):
             self._cuts = _cut_table([token["content"] for token in settings["added_tokens"]])
@@ -102,18 +102,16 @@ class Encoder:
     def encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
         """The ids of each pre-token, as `TOKEN` bytes."""
         coded = pre_tokens.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._cache.get, distinct))
-        misses = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._cache) + len(misses) > CACHE_ENTRIES:
-            # Frequent pre-tokens are met early, so the older half is the one to keep.
-            self._cache = dict(islice(self._cache.items(), CACHE_ENTRIES // 2))
-        new_texts = [distinct[place].decode(errors="replace") for place in misses]
-        for place, ids in zip(misses, self._library(new_texts)):
-            found[place] = struct.pack(f"<{len(ids)}I", *ids)
-            if len(distinct[place]) <= _LONGEST_CACHED:
-                self._cache[distinct[place]] = found[place]
-        return pa.array(found, pa.large_binary()).take(coded.indices)
+        is_known, known_ids, known_sizes = self._cache.find(texts_of(coded.dictionary))
+        new = coded.dictionary.filter(~is_known)
+        new_ids, new_sizes = self._ask_library(new)
+        self._cache.add(texts_of(new), new_ids, new_sizes)
+
+        bounds = offsets_of(np.append(known_sizes, new_sizes)) * TOKEN.itemsize
+        found = binary_column(np.concatenate([known_ids, new_ids], dtype=TOKEN).tobytes(), bounds)
+        new_places = len(known_sizes) + np.cumsum(~is_known)
+        places = np.where(is_known, np.cumsum(is_known), new_places) - 1
+        return found.take(places[coded.indices.to_numpy()])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each text start. Null has none."""
@@ -128,6 +126,16 @@ class Encoder:
         ids, bounds = self.encode(column)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _ask_library(self, pre_tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids end to end, and how many each pre-token has."""
+        ids, sizes = [np.empty(0, TOKEN)], []
+        for start in range(0, len(pre_tokens), _TEXTS_PER_CALL):
+            some = pre_tokens[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False)
+            encoded = self._library([text.decode(errors="replace") for text in some])
+            ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN))
+            sizes += map(len, encoded)
+        return np.concatenate(ids), np.array(sizes, np.int64)
+
 
 class SharedEncoder:
     """A tokenizer file, broadcast once. Each worker keeps one `Encoder` for all its tasks."""

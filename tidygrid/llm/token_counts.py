@@ -12,15 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidygrid.llm.arrays import GOLDEN, numbers_of, offsets_of
+from tidygrid.llm.arrays import numbers_of, offsets_of
 from tidygrid.llm.chunks import Batches, Columns, annotate, map_batches, text_chunks
 from tidygrid.llm.corpus import as_corpus
 from tidygrid.llm.encoding import TOKEN, Encoder, SharedEncoder
-from tidygrid.llm.texts import binary_column, read_lanes, texts_of
+from tidygrid.llm.pre_tokens import LONGEST_KEY, keys_of
+from tidygrid.llm.texts import Texts, binary_column, texts_of
 
 # A slot holds a whole pre-token, its size and its token count in 17 bytes: 4.3 MiB in all.
 _SLOT_BITS = 18
-_LONGEST_ENTRY = 15
 _SURVEY_TASKS = 4
 _ENTRIES_PER_TASK = 2**16
 
@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, survey_documents: int = 4000)
         encoder, (heads, tails, known_lengths) = shared.local(), table.value
         texts = texts_of(chunk["text"])
         cuts = encoder.split(texts)
-        head, tail, slot = _keys(texts.data, cuts)
+        head, tail, slot = keys_of(Texts(texts.data, cuts), _SLOT_BITS)
         lengths = known_lengths[slot].astype(np.int64)
         misses = np.flatnonzero((heads[slot] != head) | (tails[slot] != tail))
         lengths[misses] = _lengths(encoder, binary_column(texts.data, cuts).take(misses))
@@ -63,7 +63,7 @@ def _frequent_pre_tokens(docs: DataFrame, shared: SharedEncoder, documents: int)
         for chunk in text_chunks(batches):
             texts = texts_of(chunk["text"])
             cuts = shared.local().split(texts)
-            short = binary_column(texts.data, cuts).filter(np.diff(cuts) <= _LONGEST_ENTRY)
+            short = binary_column(texts.data, cuts).filter(np.diff(cuts) <= LONGEST_KEY)
             uses.update(dict(zip(*(each.to_pylist() for each in short.value_counts().flatten()))))
         if commonest := uses.most_common(_ENTRIES_PER_TASK):
             pre_tokens, counts = map(pa.array, zip(*commonest))
@@ -77,20 +77,9 @@ def _frequent_pre_tokens(docs: DataFrame, shared: SharedEncoder, documents: int)
 def _length_table(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A table with one probe per lookup. Of pre-tokens that share a slot, the commonest gets it."""
     frequent = frequent.sort_by([("uses", "descending")])
-    head, tail, slot = _keys(*texts_of(frequent["pre_token"].combine_chunks()))
+    head, tail, slot = keys_of(texts_of(frequent["pre_token"].combine_chunks()), _SLOT_BITS)
     taken, winner = np.unique(slot, return_index=True)
     table = tuple(np.zeros(2**_SLOT_BITS, kind) for kind in (np.uint64, np.uint64, np.uint8))
     for column, values in zip(table, (head, tail, frequent["length"].to_numpy())):
         column[taken] = values[winner]
     return table
-
-
-def _keys(data: bytes, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each pre-token: its first eight bytes, the next seven with its size, and its slot."""
-    starts, sizes = cuts[:-1], np.minimum(np.diff(cuts), _LONGEST_ENTRY + 1)
-    head = read_lanes(data, starts, sizes)
-    tail = sizes.astype(np.uint64)
-    long = np.flatnonzero(sizes > 8)
-    tail[long] |= read_lanes(data, starts[long] + 8, sizes[long] - 8) << np.uint64(8)
-    slot = (head * GOLDEN + tail) * GOLDEN >> np.uint64(64 - _SLOT_BITS)
-    return head, tail, slot.view(np.int64)

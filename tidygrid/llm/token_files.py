@@ -49,7 +49,7 @@ def write_token_files(
         kind = np.uint16 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else np.uint32
         encoded = (
             (chunk["doc_id"], *encoder.encode_documents(chunk["text"], end_id))
-            for chunk in text_chunks(chain([first], batches), 4 * 2**20)
+            for chunk in text_chunks(chain([first], batches))
         )
         yield _write_file(folder, _sequence_batches(encoded, kind, sequence_length))
 
