@@ -21,20 +21,20 @@ from tidygrid.llm.texts import Texts, binary_column, texts_of
 
 # A slot holds a whole pre-token, its size and its token count in 17 bytes: 4.3 MiB in all.
 _SLOT_BITS = 18
-_SURVEY_TASKS = 4
+_SAMPLE_TASKS = 4
 _ENTRIES_PER_TASK = 2**16
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, survey_documents: int = 4000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, table_documents: int = 4000) -> DataFrame:
     """Every row, without `text` and with `n_bytes` and `n_tokens` of the whole text.
 
     Null and empty texts count 0, and ids are only passed on, so they may repeat or be null.
-    The table is filled from about `survey_documents` random documents. It holds whole pre-tokens,
-    not their hashes, so the survey affects the speed and never a count.
+    The table is filled from about `table_documents` random documents. It holds whole pre-tokens,
+    not their hashes, so the sample affects the speed and never a count.
     """
     docs = as_corpus(docs)
     shared = SharedEncoder(docs.sparkSession, tokenizer)
-    frequent = _frequent_pre_tokens(docs, shared, survey_documents)
+    frequent = _frequent_pre_tokens(docs, shared, table_documents)
     table = docs.sparkSession.sparkContext.broadcast(_length_table(frequent))
 
     def count(chunk: pa.RecordBatch) -> Columns:
@@ -56,9 +56,9 @@ def _lengths(encoder: Encoder, pre_tokens: pa.Array) -> np.ndarray:
 
 
 def _frequent_pre_tokens(docs: DataFrame, shared: SharedEncoder, documents: int) -> pa.Table:
-    """(pre_token, uses, length) for the commonest short pre-tokens of a few survey tasks."""
+    """(pre_token, uses, length) for the commonest short pre-tokens in a sample of documents."""
 
-    def survey(batches: Batches) -> Iterator[Columns]:
+    def commonest_of(batches: Batches) -> Iterator[Columns]:
         uses = Counter()
         for chunk in text_chunks(batches):
             texts = texts_of(chunk["text"])
@@ -70,8 +70,8 @@ def _frequent_pre_tokens(docs: DataFrame, shared: SharedEncoder, documents: int)
             yield pre_tokens, counts, _lengths(shared.local(), pre_tokens)
 
     share = min(1.0, documents / max(docs.count(), 1))
-    sample = docs.select("text").sample(share, seed=0).repartition(_SURVEY_TASKS)
-    return map_batches(sample, survey, "pre_token binary, uses bigint, length int").toArrow()
+    sample = docs.select("text").sample(share, seed=0).repartition(_SAMPLE_TASKS)
+    return map_batches(sample, commonest_of, "pre_token binary, uses bigint, length int").toArrow()
 
 
 def _length_table(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
