@@ -93,8 +93,10 @@ def fact_merge(spark: SparkSession, data: Data, output: str | None = None) -> Da
 def load_diff(spark: SparkSession, data: Data) -> DataFrame:
     """Per delivering source and subject, what a reload would add, remove and change."""
     tables = open_tables(spark, data)
-    staged = _staged_side(spark, tables)
-    delivering = Scratch(spark).keep(staged.select("source_id").distinct())
+    vocabulary = read_vocabulary(spark, tables)
+    valid = valid_rows(read_staged(tables), vocabulary)
+    delivering = Scratch(spark).keep(valid.select("source_id").distinct())
+    staged = _staged_side(valid, vocabulary)
     stored = union_all(_stored_side(tables, fact) for fact in FACTS)
     replaced = join_evenly(stored, delivering, ["source_id"], "semi")
     return (
@@ -108,11 +110,10 @@ def load_diff(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _staged_side(spark: SparkSession, tables: Tables) -> DataFrame:
+def _staged_side(valid: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Valid rows with folded names. Systems and items are terms, so each is folded only once."""
-    vocabulary = read_vocabulary(spark, tables)
     keys = vocabulary.select("term", folded("term").alias("key"))
-    rows = valid_rows(read_staged(tables), vocabulary).withColumn("region", folded("region"))
+    rows = valid.withColumn("region", folded("region"))
     for name in ("sistema", "item"):
         rows = rows.join(broadcast_if_small(keys.withColumnRenamed("term", name)), name)
         rows = rows.drop(name).withColumnRenamed("key", name)
