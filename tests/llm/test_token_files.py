@@ -45,6 +45,19 @@ def test_sequences_are_views_of_equal_length(spark, tmp_path, many_partitions, e
     ]
 
 
+def test_a_large_partition_is_cut_into_files_that_keep_the_order(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    expected = [[*library_ids(WORD_TOKENIZER, text), 1] for _, text in DOCS]
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    index = write_token_files(frame(spark, DOCS), str(tmp_path), tokenizer, 1, file_tokens=3000)
+    sizes = [entry.tokens for entry in index.collect()]
+    assert len(sizes) > 10 and max(sizes) < 3000 + max(map(len, expected))
+    rows = read_token_documents(spark, str(tmp_path)).orderBy("start").collect()
+    assert [np.frombuffer(row.ids, TOKEN).tolist() for row in rows] == expected
+    assert [row.start for row in rows] == [0, *accumulate(map(len, expected))][:-1]
+
+
 def test_files_of_failed_attempts_are_not_read(spark, tmp_path):
     name = write(spark, tmp_path).first().file
     (tmp_path / f"other-{name}").write_bytes((tmp_path / name).read_bytes())

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests.llm.corpora import bag, frame, ranked, read_rows, utf8
+from tests.llm.corpora import bag, frame, prose, ranked, read_rows, utf8
 from tidygrid.llm.queries import archived_pages
 from tidygrid.llm.warc import find_archives, read_records, read_warc, write_warc
 from tidygrid.operators.lookups import LOOKUP_BYTES_SETTING
@@ -65,6 +65,18 @@ def test_a_payload_shared_by_most_pages_is_spread(spark, tmp_path, configure, ma
     assert bag(read_warc(archives), "refers_to") == {(None,): 101, (1,): 299}
 
 
+def test_a_large_partition_is_cut_into_archives_of_bounded_size(spark, tmp_path):
+    pages = [(number, "u", prose(number, 100)) for number in range(60)]
+    given = frame(spark, pages, "pages").coalesce(1)
+    archives = write_warc(given, str(tmp_path), archive_bytes=5000)
+    sizes = [file.stat().st_size for file in tmp_path.glob("*.warc.gz")]
+    assert len(sizes) > 5 and max(sizes) < 6000
+    assert sum(row.records for row in archives.collect()) == len(pages)
+    assert bag(read_warc(archives), "page_id", "payload", "problem") == Counter(
+        (page_id, html.encode(), None) for page_id, _, html in pages
+    )
+
+
 # Each of these members is deliberately damaged.
 LARGE = member(random.Random(0).randbytes(100_000))
 DAMAGE = {

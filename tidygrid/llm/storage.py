@@ -4,6 +4,9 @@ Every task attempt writes under a new name and reports it as a row. Only the row
 succeeded reach the folder's index, so a lost executor leaves at most a file that nobody reads.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from typing import TypeVar
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tidygrid.sources import files
 
+Item = TypeVar("Item")
+
 _INDEX = "index.parquet"
 
 
@@ -38,6 +43,22 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return index.withColumn("path", F.concat(F.lit(f"{prefix}/"), "file"))
 
 
+def per_file(
+    items: Iterable[Item], size_of: Callable[[Item], int], file_size: int
+) -> Iterator[Iterator[Item]]:
+    """The items in lazy runs, each ending with the item that takes it to `file_size`."""
+    number = used = 0
+
+    def file_of(item: Item) -> int:
+        nonlocal number, used
+        if used >= file_size:
+            number, used = number + 1, 0
+        used += size_of(item)
+        return number
+
+    return (run for _, run in groupby(items, file_of))
+
+
 def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """A new file for the running task: its name within the folder, and the open stream."""
     name = f"shard-{TaskContext.get().partitionId():06}-{uuid4().hex}{suffix}"

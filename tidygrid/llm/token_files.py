@@ -20,7 +20,14 @@ from tidygrid.llm.arrays import lists_of, owners_of
 from tidygrid.llm.chunks import Batches, Columns, map_batches, text_chunks
 from tidygrid.llm.corpus import ids_and_texts, row_hash
 from tidygrid.llm.encoding import TOKEN, SharedEncoder
-from tidygrid.llm.storage import create_file, open_file, read_index, unused_folder, write_index
+from tidygrid.llm.storage import (
+    create_file,
+    open_file,
+    per_file,
+    read_index,
+    unused_folder,
+    write_index,
+)
 from tidygrid.llm.texts import binary_column
 from tidygrid.operators.skew import shuffle_tasks
 from tidygrid.sources.scratch import Scratch
@@ -29,7 +36,12 @@ SEQUENCES_PER_BATCH = 256
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int, sequence_length: int = 2048
+    docs: DataFrame,
+    folder: str,
+    tokenizer: str,
+    end_id: int,
+    sequence_length: int = 2048,
+    file_tokens: int = 2**29,
 ) -> DataFrame:
     """Write each document's ids and then `end_id`; return the index, with a row for each file.
 
@@ -37,6 +49,9 @@ def write_token_files(
     files. A null or empty text is the end id alone. Rows without an id come last, and rows that
     share one are all written, in the order of a hash of their texts. An empty corpus gives no
     files.
+
+    A file is closed after the chunk of documents that takes it to `file_tokens`, so its size does
+    not grow with the corpus.
     """
     spark = docs.sparkSession
     folder = unused_folder(spark, folder)
@@ -51,16 +66,17 @@ def write_token_files(
             (chunk["doc_id"], *encoder.encode_documents(chunk["text"], end_id))
             for chunk in text_chunks(chain([first], batches))
         )
-        yield _write_file(folder, _sequence_batches(encoded, kind, sequence_length))
+        for part, chunks in enumerate(per_file(encoded, lambda chunk: len(chunk[1]), file_tokens)):
+            yield *_write_file(folder, _sequence_batches(chunks, kind, sequence_length)), [part]
 
     # The ranges are fixed before the shuffle, so a task that runs again writes the same documents.
     order = [F.col("doc_id").asc_nulls_last(), "row_hash"]
     rows = ids_and_texts(docs).select("*", row_hash())
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    written = map_batches(in_order, write, "file string, documents bigint, tokens bigint")
+    written = map_batches(in_order, write, "file string, documents bigint, tokens bigint, part int")
     with Scratch(spark) as scratch:
         index = scratch.keep(written.withColumn("shard", F.spark_partition_id()))
-        start = F.sum("tokens").over(Window.orderBy("shard")) - F.col("tokens")
+        start = F.sum("tokens").over(Window.orderBy("shard", "part")) - F.col("tokens")
         return write_index(index.withColumn("start", start), folder)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.llm.chunks import CHUNK_BYTES, Batches, Columns, map_batches
-from tidygrid.llm.storage import create_file, open_file, unused_folder, write_index
+from tidygrid.llm.storage import create_file, open_file, per_file, unused_folder, write_index
 from tidygrid.operators.skew import join_evenly, shuffle_tasks
 from tidygrid.sources.scratch import Scratch
 
@@ -60,6 +60,7 @@ def write_warc(
     least_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     compression_level: int = 1,
+    archive_bytes: int = 10**9,
 ) -> DataFrame:
     """Archive rows of `page_id`, `url` and `html`; return `file`, `path` and `records` per archive.
 
@@ -68,6 +69,9 @@ def write_warc(
     smallest id are all responses, and a null id counts as the largest. Null html is empty, a null
     url becomes `about:blank`, and spaces and control characters in a url are percent-encoded.
     No pages give no archives.
+
+    An archive is read by one task, so it is closed after the record that takes it to
+    `archive_bytes`, however large the partitions of `pages` are.
     """
     spark = pages.sparkSession
     folder = unused_folder(spark, folder)
@@ -78,18 +82,21 @@ def write_warc(
         "binary(coalesce(html, '')) AS payload",
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
 
+    def members(batches: Batches) -> Iterator[bytes]:
+        for batch in batches:
+            for page in zip(*(column.to_pylist() for column in batch.columns)):
+                packer = zlib.compressobj(compression_level, wbits=_GZIP)
+                yield packer.compress(_format_record(*page, date)) + packer.flush()
+
     def write(batches: Batches) -> Iterator[Columns]:
-        if (first := next(batches, None)) is None:
-            return
-        name, stream = create_file(folder, ".warc.gz")
-        count = 0
-        with stream:
-            for batch in chain([first], batches):
-                count += batch.num_rows
-                for page in zip(*(column.to_pylist() for column in batch.columns)):
-                    packer = zlib.compressobj(compression_level, wbits=_GZIP)
-                    stream.write(packer.compress(_format_record(*page, date)) + packer.flush())
-        yield [name], [count]
+        for archive in per_file(members(batches), len, archive_bytes):
+            name, stream = create_file(folder, ".warc.gz")
+            count = 0
+            with stream:
+                for member in archive:
+                    stream.write(member)
+                    count += 1
+            yield [name], [count]
 
     with Scratch(spark) as scratch:
         originals = scratch.keep(
