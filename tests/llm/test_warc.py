@@ -5,12 +5,14 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.corpora import bag, frame, prose, ranked, read_rows, utf8
+from tidygrid.llm import warc
 from tidygrid.llm.queries import archived_pages
 from tidygrid.llm.warc import find_archives, read_records, read_warc, write_warc
 from tidygrid.operators.lookups import LOOKUP_BYTES_SETTING
@@ -106,3 +108,30 @@ def test_reading_goes_on_after_damage(problem):
 )
 def test_files_that_are_no_whole_archives(content, problems):
     assert [record.problem for record in read_records(io.BytesIO(content))] == problems
+
+
+@pytest.mark.parametrize("read_bytes", [4, 7, 2**14])
+def test_framing_does_not_depend_on_how_the_bytes_arrive(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc, "_READ_BYTES", read_bytes)
+    blocks = [b"", b"WARC/1.0\r\n\r\n", b"abc"]
+    plain = b"".join(gzip.decompress(member(block)) for block in blocks)
+
+    # Three records in one member; then, made up, a wrong checksum, a cut record, a negative length.
+    parts = [gzip.compress(plain), member(b"x")[:-8] + bytes(8), gzip.compress(plain[:-1])]
+    records = read_records(io.BytesIO(b"".join(parts) + member(b"", length=-4)))
+    assert [record.problem or record.payload for record in records] == [
+        *blocks, "corrupt", *blocks[:2], "malformed", "malformed"
+    ]
+
+
+@pytest.mark.parametrize("lead, problems", [(b"", {None: 200}), (b"no record", {"malformed": 1})])
+def test_an_archive_gzipped_as_a_whole_is_never_held_whole(lead, problems):
+    stream = io.BytesIO(gzip.compress(lead + gzip.decompress(LARGE) * 200, 0))
+    tracemalloc.start()
+    try:
+        found = Counter(record.problem for record in read_records(stream))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == problems
+    assert peak < 10 * len(LARGE)

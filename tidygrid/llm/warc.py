@@ -33,6 +33,7 @@ RECORDS = (
 
 _GZIP = 16 + zlib.MAX_WBITS
 _MEMBER_START = b"\x1f\x8b\x08"
+_RECORD_START = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 2**14
 
@@ -125,7 +126,7 @@ def read_warc(archives: DataFrame) -> DataFrame:
     of the one it stands for. `problem` is null for a sound record, and else `corrupt` or
     `truncated` for the member, `malformed` for its framing, or `block_digest` or `payload_digest`
     for a digest that does not match. Reading goes on with the next member, so damage never stops
-    the job.
+    the job. An archive that was gzipped as a whole is read too; its records share one `offset`.
     """
 
     def read(batches: Batches) -> Iterator[Columns]:
@@ -142,15 +143,16 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
     """The records of one archive in order, and one with a `problem` for each damaged stretch."""
     offset, unread, damaged = 0, b"", False
     while unread := unread or stream.read(_READ_BYTES):
-        inflater, parts, problem = zlib.decompressobj(_GZIP), [], "truncated"
+        inflater, framer, problem = zlib.decompressobj(_GZIP), _Framer(offset), "truncated"
         try:
             while unread and not inflater.eof:
-                parts.append(inflater.decompress(unread))
+                for record in framer.feed(inflater.decompress(unread), inflater.eof):
+                    damaged = False
+                    yield record
                 unread = inflater.unused_data if inflater.eof else stream.read(_READ_BYTES)
         except zlib.error:
             problem = "corrupt"
         if inflater.eof:
-            yield _parse_record(offset, b"".join(parts))
             offset, damaged = stream.tell() - len(unread), False
         else:
             if not damaged:
@@ -158,6 +160,47 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
             offset, unread, damaged = _seek_member(stream, offset + 1), b"", True
 
 
+class _Framer:
+    """Cuts the bytes of one member into records as they are inflated, and holds only the latest."""
+
+    def __init__(self, offset: int) -> None:
+        self._offset = offset
+        self._held = bytearray()
+        self._lost = False
+
+    def feed(self, data: bytes, is_last: bool) -> Iterator[Record]:
+        """The records that `data` completes. Once the framing is lost, the rest is passed over."""
+        if not self._lost:
+            self._held += data
+            while record := self._take(is_last):
+                yield record
+        if is_last and self._held:
+            yield Record(self._offset, "malformed")
+
+    def _take(self, is_last: bool) -> Record | None:
+        held = self._held
+        self._lost = not _RECORD_START.startswith(held[: len(_RECORD_START)])
+        if self._lost or (head_size := held.find(_BLANK_LINE)) < 0:
+            return None
+        fields = _fields(held[:head_size])
+        length = _number(fields.get("content-length"))
+        if length is None or length < 0:
+            self._lost = True
+            return None
+
+        # A record that nothing follows yet waits for the checksum at the end of its member.
+        start = head_size + len(_BLANK_LINE)
+        size = start + length + len(_BLANK_LINE)
+        if len(held) < size or (len(held) == size and not is_last):
+            return None
+        if held[start + length : size] != _BLANK_LINE:
+            self._lost = True
+            return None
+        block = bytes(held[start : start + length])
+        del held[:size]
+        return _verified(self._offset, fields, block)
+
+
 def _seek_member(stream: BinaryIO, position: int) -> int:
     """Move to the next place from `position` on where a member could start, or to the end."""
     while True:
@@ -212,15 +255,8 @@ def _format_record(
     return b"".join([b"WARC/1.1", head.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def _parse_record(offset: int, member: bytes) -> Record:
-    head, _, rest = member.partition(_BLANK_LINE)
-    fields = _fields(head)
-    length = _number(fields.get("content-length"))
-    if not head.startswith(b"WARC/") or length is None or rest[max(length, 0) :] != _BLANK_LINE:
-        return Record(offset, "malformed")
-
-    block = payload = rest[:length]
-    http_head = b""
+def _verified(offset: int, fields: dict[str, str], block: bytes) -> Record:
+    http_head, payload = b"", block
     if fields.get("content-type", "").startswith("application/http"):
         http_head, _, payload = block.partition(_BLANK_LINE)
     payload_digest, payload_bytes = fields.get("warc-payload-digest"), len(payload)
