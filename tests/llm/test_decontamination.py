@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from tests.llm.corpora import bag, frame, hex_digest, read_rows, utf8
+from tests.llm.corpora import bag, frame, hex_digest, prose, read_rows, utf8
 from tidygrid.llm import decontamination
 from tidygrid.llm.decontamination import decontaminate
 from tidygrid.llm.queries import benchmark_overlap
@@ -59,6 +59,23 @@ def test_spans_are_cut_alike_however_many_parts_are_broadcast(spark):
         }
 
 
+def test_a_template_of_many_items_may_recur_throughout_a_document(spark):
+    template = prose(1, 40)
+    items = [(number, f"{template} question{number}") for number in range(3000)]
+    docs = [(1, f"{template} and then " * 3000), (2, prose(2, 40))]
+    found = decontaminate(frame(spark, docs), frame(spark, items, "benchmark"))
+    assert {row.doc_id: (row.item_ids, row.kept_text) for row in found.collect()} == {
+        1: (sorted(map(str, range(3000))), "and then " * 3000),
+        2: ([], prose(2, 40)),
+    }
+
+
+def test_item_ids_may_be_any_text(spark):
+    names = ["", 'a"b\\', "a,b\n", "ñ😀"]
+    items = spark.createDataFrame(pa.table({"item_id": names, "text": ["word"] * len(names)}))
+    assert decontaminate(frame(spark, [(1, "a word")]), items).first().item_ids == names
+
+
 def test_an_equal_hash_alone_is_no_hit():
     phrases = decontamination._Phrases(pa.array(["some words"]))
     forged = pa.table(

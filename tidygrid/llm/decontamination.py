@@ -4,6 +4,7 @@ The benchmark's n-grams are broadcast as a hash set. Every window of the corpus
 and every hit is verified against the n-gram's words. The corpus is never shuffled.
 """
 
+import json
 import math
 from collections.abc import Iterator
 
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidygrid.llm.arrays import expand, numbers_of, owners_of
+from tidygrid.llm.arrays import expand, numbers_of
 from tidygrid.llm.chunks import Batches, Columns, annotate, map_batches, text_chunks
 from tidygrid.llm.corpus import as_corpus
 from tidygrid.llm.texts import (
@@ -62,7 +63,7 @@ def decontaminate(
     spark = docs.sparkSession
     scratch = Scratch(spark)
     grams = scratch.keep(_benchmark_grams(benchmark, window))
-    entry_bytes = F.length("gram") + F.octet_length(F.array_join("item_ids", "    "))
+    entry_bytes = F.length("gram") + F.octet_length("items")
     total_bytes = grams.agg(F.sum(entry_bytes + _ENTRY_OVERHEAD)).first()[0] or 1
     parts = math.ceil(total_bytes / broadcast_bytes)
 
@@ -91,7 +92,7 @@ class _Phrases:
 
 
 def _benchmark_grams(benchmark: DataFrame, window: int) -> DataFrame:
-    """(hash, size, gram, item_ids) for every distinct n-gram."""
+    """(hash, size, gram, items) for every distinct n-gram; `items` lists their ids in JSON."""
 
     def grams(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
@@ -108,7 +109,7 @@ def _benchmark_grams(benchmark: DataFrame, window: int) -> DataFrame:
     return (
         map_batches(items, grams, "hash bigint, size int, gram binary, item_id string")
         .groupBy("hash", "size", "gram")
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        .agg(F.to_json(F.sort_array(F.collect_set("item_id"))).alias("items"))
     )
 
 
@@ -118,17 +119,22 @@ def _scan(found: DataFrame, grams: pa.Table) -> DataFrame:
     sizes = pc.unique(grams["size"]).to_pylist()
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[_sieve_slots(grams["hash"].to_numpy())] = True
-    hash_set = found.sparkSession.sparkContext.broadcast((grams, sieve))
+    share = found.sparkSession.sparkContext.broadcast
+    hash_set = share((grams.select(["hash", "gram"]), sieve))
+
+    # The n-grams of a template that thousands of items use all point to one copy of their list.
+    item_lists = share(grams["items"].combine_chunks().dictionary_encode())
 
     def scan(chunk: pa.RecordBatch) -> Columns:
         phrases = _Phrases(chunk["text"])
         spans = [spans_of(chunk["removed"])]
         items = [set(earlier) for earlier in chunk["item_ids"].to_pylist()]
+        lists, list_of_gram = item_lists.value.dictionary, numbers_of(item_lists.value.indices)
         for size in sizes:
-            hits, item_ids = _occurrences(phrases, size, *hash_set.value)
+            hits, entries = _occurrences(phrases, size, *hash_set.value)
             spans.append(hits)
-            for row, item in zip(hits.rows[owners_of(item_ids)], item_ids.flatten().to_pylist()):
-                items[row].add(item)
+            for row, number in set(zip(hits.rows.tolist(), list_of_gram[entries].tolist())):
+                items[row].update(json.loads(lists[number].as_py()))
         removed = merge_spans(*spans)
         return (
             np.diff(phrases.words.bounds),
@@ -142,20 +148,20 @@ def _scan(found: DataFrame, grams: pa.Table) -> DataFrame:
 
 def _occurrences(
     phrases: _Phrases, size: int, grams: pa.Table, sieve: np.ndarray
-) -> tuple[Spans, pa.ListArray]:
-    """The verified occurrences of the n-grams of one size, and the items of each."""
+) -> tuple[Spans, np.ndarray]:
+    """The verified occurrences of the n-grams of one size, and the row in `grams` of each."""
     hashes, known = phrases.hashes.sliding(size).view(np.int64), grams["hash"].to_numpy()
     starts = np.flatnonzero(sieve[_sieve_slots(hashes)])
     first = np.searchsorted(known, hashes[starts], "left")
     hit, further = expand(np.searchsorted(known, hashes[starts], "right") - first)
-    starts, entries = starts[hit], grams.take(first[hit] + further)
+    starts, entries = starts[hit], first[hit] + further
 
     bounds = phrases.words.bounds
     rows = np.searchsorted(bounds, starts, "right") - 1
-    same_words = numbers_of(pc.equal(phrases.spelled(starts, starts + size), entries["gram"]))
-    real = same_words & (starts + size <= bounds[rows + 1])
+    same_words = pc.equal(phrases.spelled(starts, starts + size), grams["gram"].take(entries))
+    real = numbers_of(same_words) & (starts + size <= bounds[rows + 1])
     rows, places = rows[real], (starts - bounds[rows])[real]
-    return Spans(rows, places, places + size), entries["item_ids"].combine_chunks().filter(real)
+    return Spans(rows, places, places + size), entries[real]
 
 
 def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
