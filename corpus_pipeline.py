@@ -8,6 +8,8 @@ Null and empty texts, null and shared ids and further columns are all allowed, a
 describe. No documents give no rows.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,11 +73,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the `documents` table in `sf_dir`."""
-    scratch = Scratch(spark)
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the `documents` table in `sf_dir`.
+
+    Each stage's copy of the corpus is removed as soon as the next stage has written its own.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        docs = scratch.keep(stage(spark, spread(docs, "doc_id"), sf_dir))
+        scratch = Scratch(spark)
+        with earlier:
+            docs = scratch.keep(stage(spark, spread(docs, "doc_id"), sf_dir))
+        earlier = scratch
     return docs
 
 
