@@ -1,5 +1,6 @@
 """Numbering, windows and joins give the plain answers when their work is cut between tasks."""
 
+import re
 from collections import defaultdict
 from random import Random
 
@@ -142,3 +143,15 @@ def test_jobs_stay_exact_when_their_hot_keys_are_split(spark, configure, hot_dat
     configure(lookups.LOOKUP_BYTES_SETTING, "-1")
     query = all_queries()[name]
     assert assert_matches_sql(query(spark, hot_data), query, hot_data) > 0
+
+
+@pytest.mark.parametrize("name", ["star_join", "referential_integrity", "resolve_surrogate_keys"])
+def test_dimensions_beyond_a_broadcast_are_joined_with_salt(spark, configure, hot_data, name):
+    configure(skew.GROUP_ROWS_SETTING, "10")
+    configure(lookups.LOOKUP_BYTES_SETTING, "-1")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    query = all_queries()[name]
+    result = query(spark, hot_data)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\((id_)?sistema#\w+, _salt", plan)
+    assert assert_matches_sql(result, query, hot_data) > 0

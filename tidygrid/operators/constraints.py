@@ -11,7 +11,7 @@ from tidygrid.functions.text import folded
 from tidygrid.model.inputs import MEASURE
 from tidygrid.model.star import Dimension, Fact, Field, Table
 from tidygrid.operators import union_all, windows
-from tidygrid.operators.lookups import broadcast_if_small
+from tidygrid.operators.skew import join_evenly
 from tidygrid.sources.tables import Tables
 
 KEPT = "kept"
@@ -74,10 +74,11 @@ def broken_links(fact: Fact, rows: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _with_link_flags(fact: Fact, rows: DataFrame, tables: Tables) -> DataFrame:
+def _with_link_flags(fact: Fact, scan: DataFrame, tables: Tables) -> DataFrame:
+    rows = scan
     for dimension in fact.dimensions:
         ids = tables[dimension.name].selectExpr(dimension.id, f"true AS _has_{dimension.topic}")
-        rows = rows.join(broadcast_if_small(ids), dimension.id, "left")
+        rows = join_evenly(rows, ids, [dimension.id], "left", scan)
     return rows
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidygrid.functions.text import fold_name, folded
 from tidygrid.model.star import DIM_DATE, FACTS, Fact, Table
 from tidygrid.operators import union_all
-from tidygrid.operators.lookups import broadcast_if_small
+from tidygrid.operators.skew import join_evenly
 from tidygrid.sources.tables import Tables
 
 
@@ -45,11 +45,11 @@ def star_view(tables: Tables, fact: Fact) -> DataFrame:
 
     Two dimensions have a `pais`; they appear as `pais_sistema` and `pais_region`.
     """
-    rows = tables[fact.name]
+    rows = scan = tables[fact.name]
     for dimension in fact.dimensions:
         country = f"pais_{dimension.name.removeprefix('dim_')}"
         members = tables[dimension.name].withColumnRenamed("pais", country)
-        rows = rows.join(broadcast_if_small(members), dimension.id)
+        rows = join_evenly(rows, members, [dimension.id], "inner", scan)
     return rows
 
 

@@ -144,14 +144,11 @@ def resolve_keys(rows: DataFrame, members: DataFrame) -> DataFrame:
     systems = ids([DIM_SYSTEM], "member AS sistema", "member_id AS id_sistema")
     regions = ids([DIM_REGION], "member AS region", "member_id AS id_region")
     items = ids([DIM_TECHNOLOGY, DIM_CLIENT], "dimension", "member AS item", "member_id AS id_item")
-    return (
-        join_evenly(rows, regions, ["region"], "left")
-        .withColumn("dimension", F.expr(_ITEM_TOPIC))
-        .join(broadcast_if_small(dates), "fecha", "left")
-        .join(broadcast_if_small(systems), "sistema", "left")
-        .join(broadcast_if_small(items), ["dimension", "item"], "left")
-        .drop("dimension")
-    )
+    scan = rows.withColumn("dimension", F.expr(_ITEM_TOPIC))
+    resolved = join_evenly(scan, regions, ["region"], "left")
+    resolved = join_evenly(resolved, dates, ["fecha"], "left", scan)
+    resolved = join_evenly(resolved, systems, ["sistema"], "left", scan)
+    return join_evenly(resolved, items, ["dimension", "item"], "left", scan).drop("dimension")
 
 
 def upsert_dimension(

@@ -34,14 +34,20 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return bucket.isin(crowded) if crowded else None
 
 
-def join_evenly(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_evenly(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, scan: DataFrame | None = None
+) -> DataFrame:
     """An inner, left, semi or anti join for `rows` that may have a hot key.
 
     A small `other` is broadcast. Beyond that, the crowded keys are salted: their rows stay as
     spread out as they were read, and only their matches are copied to every task. The keys must
     have the same types on both sides.
+
+    In a chain of joins, pass the `scan` that the chain starts from. The keys are then counted
+    there, without running the earlier joins again.
     """
-    crowded = None if is_small(other) or is_small(rows) else crowded_groups(rows, keys)
+    scan = rows if scan is None else scan
+    crowded = None if is_small(other) or is_small(scan) else crowded_groups(scan, keys)
     if crowded is None:
         return rows.join(broadcast_if_small(other), list(keys), how)
     salts = F.when(crowded, shuffle_tasks(rows)).otherwise(1)
