@@ -9,17 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidygrid.expected import expected_sql
-from tidygrid.model import DECLARED_SCHEMAS
 
 
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """Run a statement in DuckDB over the tables in a folder."""
     with duckdb.connect() as database:
-        for name in DECLARED_SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
