@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.llm.corpora import odd_docs, prose, write_folder
+from tests.llm.corpora import odd_docs, odd_vectors, prose, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +23,8 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     urls = [None, "", "https://example.org/a b\r\nWARC-Type: forged", "https://example.org/ñ"]
     pages = [(doc_id, urls[place % 4], text) for place, (doc_id, text) in enumerate(docs)]
     folder = tmp_path_factory.mktemp("odd corpus")
-    return write_folder(folder, documents=docs, benchmark=benchmark, labels=labels, pages=pages)
+    tables = {"benchmark": benchmark, "labels": labels, "pages": pages, "embeddings": odd_vectors()}
+    return write_folder(folder, documents=docs, **tables)
 
 
 @pytest.fixture(scope="session")

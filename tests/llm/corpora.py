@@ -1,5 +1,6 @@
 """Small corpora, all made up for the tests, and helpers to compare results."""
 
+import math
 import random
 from collections import Counter
 from collections.abc import Iterable
@@ -21,14 +22,18 @@ SCHEMAS = {
     "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
+    "embeddings": pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    ),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
 }
 
-# Names that the operators use for results or on the way.
+# Names that the operators use for results or on the way, and one that looks like a path.
 CLASHING = """
     anchor blocks certified component_id content document edited fingerprint first found ids
     item_ids keep kept kept_text label log_weight n_bytes N_TOKENS n_words number offset original
     payload piece pool rank removed root row_hash sequence_id serial shard simhash start turn
+    code error grade input_runs probability runs meta.url
 """.split()
 
 
@@ -65,6 +70,23 @@ def odd_docs() -> Docs:
     ]
 
 
+def odd_vectors() -> list[tuple]:
+    """Unusable, short, huge and repeated vectors among ordinary ones, with null ids and labels."""
+    chance = random.Random(0)
+
+    def vector(size: int = 32) -> list[float]:
+        return [chance.gauss(0, 0.1) for _ in range(size)]
+
+    copied = vector()
+    faulty = [None, *([*vector(31), fault] for fault in (None, math.nan, math.inf, -math.inf))]
+    unusual = [[], vector(5), [5e5, -5e5] * 16, [-0.0, -1e-30] * 16, copied, copied]
+    return [
+        *((-number, each, number % 2) for number, each in enumerate(faulty + unusual)),
+        *((number // 2, vector(), number % 3 or None) for number in range(200)),
+        *[(None, copied, 7)] * 100,
+    ]
+
+
 def as_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     schema = SCHEMAS[name]
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -90,7 +112,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], name: str = "documents") -
 
 def bag(result: DataFrame, *columns: str) -> Counter:
     """The rows of a result, in no order."""
-    return Counter(map(tuple, result.select(*columns or result.columns).collect()))
+    return Counter(map(tuple, result.select(*columns or "*").collect()))
 
 
 def ranked(doc_id: int | None) -> float:

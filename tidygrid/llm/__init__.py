@@ -1,8 +1,8 @@
 """Preparing text for language-model training: filter, deduplicate, tokenise, pack and store.
 
 A *corpus* is a DataFrame with an integer `doc_id` and a string `text`. Every row is a document of
-its own, even if its id is null or occurs twice. Other columns are welcome; one that has the name of
-a result column is replaced by it.
+its own, even if its id is null or occurs twice. Other columns are welcome under any name. Where an
+operator passes them on, one that has the name of a result column becomes `input_<name>`.
 
 Nothing else in tidygrid imports this package.
 """

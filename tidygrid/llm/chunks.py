@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tidygrid.llm.arrays import numbers_of, offsets_of, run_edges
+from tidygrid.session import ARROW_BATCH_BYTES, SETTINGS
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -17,8 +18,6 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Text per chunk. The arrays derived from a chunk take up to a hundred times as much.
 CHUNK_BYTES = 2**20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * 2**20
 _STRINGS = (pa.string(), pa.large_string())
 
 
@@ -27,22 +26,25 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a task that yields plain columns, in the order of `schema`.
 
-    This sets the session's Arrow batches to 4 MiB. Spark's 64 MiB are held several times over,
-    outside the heap, by every running task.
+    A session that has not chosen a size for Arrow batches gets the recommended one. Spark's own
+    64 MiB are held several times over, outside the heap, by every running task.
     """
-    rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    settings = rows.sparkSession.conf
+    if settings.get(ARROW_BATCH_BYTES, None) is None:
+        settings.set(ARROW_BATCH_BYTES, SETTINGS[ARROW_BATCH_BYTES])
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    layout = to_arrow_schema(schema)
+    names, layout = rows.columns, to_arrow_schema(schema)
 
     def typed(column: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
         return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
 
     def run(batches: Batches) -> Batches:
-        for columns in task(batch for batch in batches if batch.num_rows):
+        for columns in task(batch.rename_columns(names) for batch in batches if batch.num_rows):
             if len(columns[0]):
                 yield pa.record_batch(list(map(typed, columns, layout.types)), schema=layout)
 
-    return rows.mapInArrow(run, schema)
+    # The columns travel under their numbers, because Spark would parse a name such as `meta.url`.
+    return rows.toDF(*(f"column{place}" for place in range(len(names)))).mapInArrow(run, schema)
 
 
 def annotate(
@@ -51,26 +53,50 @@ def annotate(
     added: str,
     dropped: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns that `compute` gives for each chunk, replacing any of the same name."""
+    """Add the columns that `compute` gives for each chunk, in place of the `dropped` ones.
+
+    Any other column stays; one that has the name of an added column as `input_<name>`.
+    """
     new = StructType.fromDDL(added)
-    gone = {name.lower() for name in (*new.names, *dropped)}
-    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in gone]
+    kept = [place for place, name in enumerate(rows.columns) if name.lower() not in dropped]
+    names = _free_names([rows.columns[place] for place in kept], new.names)
+    passed = [StructField(name, rows.schema[place].dataType) for name, place in zip(names, kept)]
 
     def task(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):
             yield [*(chunk.column(place) for place in kept), *compute(chunk)]
 
-    return map_batches(rows, task, StructType([*(rows.schema[place] for place in kept), *new]))
+    return map_batches(rows, task, StructType([*passed, *new]))
+
+
+def make_room(rows: DataFrame, *needed: str) -> DataFrame:
+    """The same rows, with `input_` before the name of any column that has a `needed` name."""
+    return rows.toDF(*_free_names(rows.columns, needed))
+
+
+def _free_names(names: Sequence[str], needed: Sequence[str]) -> list[str]:
+    reserved = {name.lower() for name in needed}
+    taken = reserved | {name.lower() for name in names}
+
+    def moved(name: str) -> str:
+        return moved(f"input_{name}") if name.lower() in taken else name
+
+    return [moved(name) if name.lower() in reserved else name for name in names]
 
 
 def text_chunks(batches: Batches) -> Batches:
-    """Cut batches by the size of their string columns. A longer text is never cut."""
+    """Cut batches by the size of their strings and lists. A longer value is never cut."""
     for batch in batches:
-        strings = (column for column in batch.columns if column.type in _STRINGS)
-        sizes = sum(numbers_of(pc.binary_length(column).fill_null(0)) for column in strings)
+        sizes = sum(map(_value_bytes, batch.columns), np.zeros(batch.num_rows, np.int64))
         yield from cut_between(batch, offsets_of(sizes)[:-1] // CHUNK_BYTES)
 
 
+def _value_bytes(column: pa.Array) -> np.ndarray | int:
+    if pa.types.is_list(column.type):
+        return 8 * numbers_of(column.value_lengths().fill_null(0))
+    return numbers_of(pc.binary_length(column).fill_null(0)) if column.type in _STRINGS else 0
+
+
 def cut_between(batch: pa.RecordBatch, labels: np.ndarray) -> Batches:
     """One slice for each run of equal labels."""
     edges = np.flatnonzero(run_edges(labels)).tolist()

@@ -32,6 +32,22 @@ def keep_rows(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFra
     return (kept.dropDuplicates(key) if once else kept).select("document.*")
 
 
+def label_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
+    """(doc_id, label) for at most `limit` documents, chosen by hash; the label is 1 if `wanted`.
+
+    Labels with a null are ignored, and contradicting ones count as unwanted.
+    """
+    usable = labels.selectExpr("bigint(doc_id) AS doc_id", "int(boolean(wanted)) AS label").dropna()
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1) / 2.0**63
+    thinned = usable.where(lot * usable.count() < 2 * limit)
+    return thinned.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(lot).limit(limit)
+
+
+def single_spaced(text: str) -> Column:
+    """The words of a text joined by one space; empty for null."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D]\s*| \s+", " "))
+
+
 def covered(spans: str) -> Column:
     """How many words or bytes a column of disjoint spans covers."""
     nothing = F.lit(0).cast("bigint")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidygrid.llm.arrays import GOLDEN, numbers_of, run_edges
 from tidygrid.llm.chunks import Batches, Columns, annotate, map_batches, text_chunks
-from tidygrid.llm.corpus import ids_and_texts, row_hash
+from tidygrid.llm.corpus import ids_and_texts, label_sample, row_hash
 from tidygrid.llm.texts import NON_SPACE, Texts, hash_words, split_words, texts_of
 from tidygrid.operators.numbering import number_all
 from tidygrid.sources.scratch import Scratch
@@ -61,7 +61,7 @@ def importance_resample(
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
-    sample = scratch.keep(_label_sample(labels, max_labels, seed))
+    sample = scratch.keep(label_sample(labels, max_labels, seed))
     labelled = ids_and_texts(docs).join(F.broadcast(sample), "doc_id", "left")
     rows = labelled.select(
         "doc_id", row_hash(), F.coalesce("label", F.lit(_UNLABELLED)).alias("label"), "text"
@@ -87,14 +87,6 @@ def importance_resample(
     )
 
 
-def _label_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
-    """(doc_id, label) for at most `limit` documents."""
-    usable = labels.selectExpr("bigint(doc_id) AS doc_id", "int(boolean(wanted)) AS label").dropna()
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1) / 2.0**63
-    thinned = usable.where(lot * usable.count() < 2 * limit)
-    return thinned.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(lot).limit(limit)
-
-
 def _features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """(text, feature) for every n-gram, and the same for every distinct word of a text."""
     texts = texts_of(column)

@@ -5,7 +5,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tidygrid.llm.arrays import GOLDEN, expand, lists_of, mix, offsets_of, owners_of, run_edges
+from tidygrid.llm.arrays import (
+    GOLDEN,
+    expand,
+    lists_of,
+    mix,
+    offsets_of,
+    owners_of,
+    run_edges,
+    value_numbers,
+)
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -70,6 +79,12 @@ def split_words(texts: Texts, classes: bytes = NON_SPACE) -> Units:
     return Units(starts, ends, np.searchsorted(starts, texts.bounds))
 
 
+def unit_numbers(data: bytes, units: Units) -> np.ndarray:
+    """Small numbers that are equal exactly where the units have the same bytes."""
+    units_and_gaps = np.append(np.column_stack([units.starts, units.ends]), len(data))
+    return value_numbers(binary_column(data, units_and_gaps))[::2]
+
+
 def read_lanes(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Up to eight bytes from each start, as a little-endian number."""
     lanes = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
