@@ -3,21 +3,27 @@
 Texts and token ids are reduced to digests here, which makes two runs cheap to compare.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidygrid.llm.corpus import covered, ids_and_texts
+from tidygrid.llm.corpus import covered, ids_and_texts, single_spaced
 from tidygrid.llm.decontamination import decontaminate
 from tidygrid.llm.encoding import tokenizer_file
+from tidygrid.llm.gram_classifier import fit_classifier
 from tidygrid.llm.packing import cut_pieces, pack_pieces
 from tidygrid.llm.quality import importance_resample
+from tidygrid.llm.quality_rules import apply_quality_rules
 from tidygrid.llm.simhash import near_duplicates
 from tidygrid.llm.substring_dedup import remove_repeated_passages
 from tidygrid.llm.suffix_dedup import remove_repeated_bytes
 from tidygrid.llm.token_counts import count_tokens
 from tidygrid.llm.token_files import read_token_documents, write_token_files
+from tidygrid.llm.vector_codes import fit_quantiser
 from tidygrid.llm.warc import read_warc, write_warc
-from tidygrid.sources.scratch import new_folder
+from tidygrid.operators.skew import join_evenly
+from tidygrid.sources.scratch import Scratch, new_folder
 from tidygrid.sources.tables import spread
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -104,13 +110,11 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier one has."""
-    kept = F.coalesce("kept_text", F.lit(""))
-    single_spaced = F.trim(F.regexp_replace(kept, r"[\x09-\x0D]\s*| \s+", " "))
     return remove_repeated_passages(read_texts(spark, folder), window=13).select(
         "doc_id",
         "n_words",
         covered("removed").alias("n_removed"),
-        F.sha2(single_spaced, 256).alias("kept_sha256"),
+        F.sha2(single_spaced("kept_text"), 256).alias("kept_sha256"),
     )
 
 
@@ -123,5 +127,31 @@ def stored_tokens(spark: SparkSession, folder: str, output: str | None = None) -
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding as 16 one-byte codes, with its squared error and that of its label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    quantiser = fit_quantiser(vectors, parts=16, entries=64, rounds=2, scale=256)
+    scratch = Scratch(spark)
+
+    # In a struct, a null label joins like any other.
+    coded = scratch.keep(quantiser.encode(vectors).withColumn("label", F.struct("label")))
+    by_label = scratch.keep(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    components = ",".join(map(str, quantiser.codebooks.ravel().tolist()))
+    return join_evenly(coded, by_label, ["label"], "inner").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's signs of junk, its probability of being good, and whether it passes both."""
+    docs = read_texts(spark, folder)
+    labels = read_table(spark, folder, "labels").selectExpr("doc_id", "quality = 1 AS wanted")
+    return apply_quality_rules(docs, fit_classifier(docs, labels), keep_text=False)
+
+
 def _count(array: str) -> Column:
     return F.size(array).cast("bigint")
