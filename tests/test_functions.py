@@ -2,6 +2,7 @@
 
 import re
 import sys
+import timeit
 import unicodedata
 from datetime import date, datetime
 from decimal import ROUND_HALF_EVEN, Decimal
@@ -122,6 +123,22 @@ def test_folding_trims_all_white_space_but_keeps_inner_spaces(spark):
     assert evaluate(spark, values, text.folded("value")) == expected
 
 
+def test_characters_that_grow_are_folded_wherever_they_stand(spark):
+    values = ["½", "ǆ\nﬃ…😀", "a\u0301한글ĳ㍿'\\", "\U0001f248\U000e0100x", "Ā…" * 15_000]
+    assert evaluate(spark, values, text.folded("value")) == list(map(text.fold_name, values))
+
+
+def test_unusual_spaces_and_accents_fold_about_as_fast_as_spanish(spark):
+    def seconds(label: str, rows: int) -> float:
+        labels = spark.range(0, rows, 1, 1).select(F.concat(F.lit(label), "id").alias("label"))
+        lengths = labels.select(F.sum(F.length(text.folded("label"))))
+        return min(timeit.repeat(lambda: lengths.select("*").collect(), number=1, repeat=3))
+
+    spanish, *others = (seconds(each, 50_000) for each in ("Los Ríos", "Los\xa0Lagos", "Ainsè"))
+    assert max(others) < 2 * spanish
+    assert seconds("è" * 30_000, 10) < 2 * seconds("é" * 30_000, 10)
+
+
 def test_header_keys_lose_their_asterisks(spark):
     values = ["Petróleo *", "**Otros**", "Otros (*)"]
     assert evaluate(spark, values, text.header_key("value")) == ["petroleo", "otros", "otros ()"]

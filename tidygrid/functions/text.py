@@ -1,9 +1,10 @@
 """Labels as people type them, reduced to keys that can be compared."""
 
-import sys
 import unicodedata
+from collections.abc import Iterable
 from functools import cache
-from itertools import groupby
+from itertools import accumulate, chain, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,12 +17,34 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-_SPANISH_LETTERS = "áéíóúüñ"
+# Only the first three planes of Unicode and the fifteenth have marks or decompositions.
+_PLANES = (range(0x30000), range(0xE0000, 0xF0000))
 
 # Hangul syllables count through their leading, vowel and optional trailing letters.
 _SYLLABLES = range(0xAC00, 0xD7A4)
 _LEADS, _VOWELS, _TRAILS = range(0x1100, 0x1113), range(0x1161, 0x1176), range(0x11A8, 0x11C3)
 
+# An offset is written as the character that far beyond this one, which leaves out the surrogates.
+_OFFSET_ZERO = 0xF0000
+
+
+class _Folding(NamedTuple):
+    """NFKD without marks, in the form that Spark's functions take.
+
+    `singles` translate to `results`, and those beyond its end vanish. The other characters grow:
+    they match the pattern `growing` and stand alone among the `pieces` of a text. Hangul aside,
+    these `ligatures` translate to `offsets` into the lines of `expansions`.
+    """
+
+    singles: str
+    results: str
+    growing: str
+    pieces: str
+    ligatures: str
+    offsets: str
+    expansions: bytes
+    longest_line: int
+
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without leading and trailing Unicode white space."""
@@ -32,15 +55,14 @@ def folded(text: ColumnOrName) -> Column:
     """The text trimmed, lower-cased, NFKD-decomposed and stripped of combining marks.
 
     Two names match if they fold to the same key. Spark has no normalisation function, but without
-    the marks NFKD works character by character. Spanish letters are translated, and only a text
-    with other characters beyond ASCII is looked up in the whole table.
+    the marks NFKD works character by character, at a constant cost for each. All go through one
+    `translate`, after ligatures and the like have been spelled out from a table.
     """
-    plain = F.translate(F.lower(trimmed(text)), _SPANISH_LETTERS, _unmarked(_SPANISH_LETTERS))
-    return (
-        F.when(_is_ascii(text), F.lower(trimmed(text)))
-        .when(_is_ascii(plain), plain)
-        .otherwise(F.regexp_replace(_decomposed(plain), r"\p{M}", ""))
-    )
+    table, lowered = _folding(), F.lower(trimmed(text))
+    pieces = F.regexp_extract_all(lowered, F.lit(table.pieces), 0)
+    grown = F.when(lowered.rlike(table.growing), F.array_join(F.transform(pieces, _expanded), ""))
+    plain = F.translate(grown.otherwise(lowered), table.singles, table.results)
+    return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(plain)
 
 
 def fold_name(name: str) -> str:
@@ -53,42 +75,66 @@ def header_key(header: ColumnOrName) -> Column:
     return trimmed(F.replace(folded(header), F.lit("*")))
 
 
-def _is_ascii(text: ColumnOrName) -> Column:
-    return F.octet_length(text) == F.length(text)
-
-
 def _unmarked(text: str) -> str:
     decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(each for each in decomposed if not unicodedata.category(each).startswith("M"))
+    return "".join(each for each in decomposed if not _is_mark(each))
 
 
-def _decomposed(text: Column) -> Column:
-    """Cut the text before every character that decomposes, and replace each piece's first."""
-    before_each, replace_first = _decomposition()
-    pieces = F.split(text, before_each)
-    return F.array_join(F.call_function("transform", pieces, F.expr(replace_first)), "")
+def _is_mark(character: str) -> bool:
+    return unicodedata.category(character)[0] == "M"
 
 
 @cache
-def _decomposition() -> tuple[str, str]:
-    """The pattern and the SQL function of `_decomposed`, built from Python's Unicode database."""
-    points = [point for point in range(sys.maxunicode) if unicodedata.decomposition(chr(point))]
-    runs = groupby(enumerate(sorted({*points, *_SYLLABLES})), lambda pair: pair[1] - pair[0])
+def _folding() -> _Folding:
+    """Built from Python's Unicode database."""
+    characters = map(chr, chain(*_PLANES))
+    changes = {c: _unmarked(c) for c in characters if unicodedata.decomposition(c) or _is_mark(c)}
+    lines = {ord(c): f"{result}\n".encode() for c, result in changes.items() if len(result) > 1}
+    offsets = accumulate(map(len, lines.values()), initial=_OFFSET_ZERO)
+    singles = [c for size in (1, 0) for c, result in changes.items() if len(result) == size]
+
+    # Java tries the ranges of a class in turn, so a short class first lets Latin text pass.
+    growing = _character_class([*lines, *_SYLLABLES])
+    roughly = _character_class(point for point in lines if point < 0x100) + "\u0100-\U0010ffff"
+    return _Folding(
+        singles="".join(singles),
+        results="".join(changes[each] for each in singles),
+        growing=f"(?=[{roughly}])[{growing}]",
+        pieces=f"[^{roughly}]+|(?s:.)",
+        ligatures="".join(map(chr, lines)),
+        offsets="".join(map(chr, offsets)),
+        expansions=b"".join(lines.values()),
+        longest_line=max(map(len, lines.values())),
+    )
+
+
+def _character_class(points: Iterable[int]) -> str:
+    runs = groupby(enumerate(sorted(set(points))), lambda pair: pair[1] - pair[0])
     ranges = ([chr(point) for _, point in run] for _, run in runs)
-    before_each = "(?=[" + "".join(f"{run[0]}-{run[-1]}" for run in ranges) + "])"
-
-    def letter(letters: range, place: str) -> str:
-        return f"substr('{''.join(map(chr, letters))}', {place} + 1, 1)"
-
-    # Each line of the table has a character, a tab and what the character becomes.
-    table = "".join(f"{chr(point)}\t{_unmarked(chr(point))}\n" for point in points)
-    escaped = table.replace("\\", "\\\\").replace("'", "\\'")
-    number, endings = f"(ascii(piece) - {_SYLLABLES[0]})", len(_TRAILS) + 1
-    return before_each, f"""piece -> CASE
-        WHEN left(piece, 1) NOT RLIKE '{before_each}' THEN left(piece, 1)
-        WHEN ascii(piece) >= {_SYLLABLES[0]} AND ascii(piece) <= {_SYLLABLES[-1]}
-        THEN {letter(_LEADS, f'int({number} / {endings * len(_VOWELS)})')}
-            || {letter(_VOWELS, f'int({number} / {endings}) % {len(_VOWELS)}')}
-            || {letter(_TRAILS, f'pmod({number} - 1, {endings})')}
-        ELSE substring_index(substring_index('{escaped}', left(piece, 1) || '\t', -1), '\n', 1)
-        END || substr(piece, 2)"""
+    return "".join(f"{run[0]}-{run[-1]}" for run in ranges)
+
+
+def _expanded(piece: Column) -> Column:
+    """A character that grows, spelled out; any other piece as it is."""
+    table, first = _folding(), F.left(piece, F.lit(1))
+    offset = F.translate(first, table.ligatures, table.offsets)
+    start = F.ascii(offset) - (_OFFSET_ZERO - 1)
+    lines = F.substring(F.lit(table.expansions), start, table.longest_line).cast("string")
+    number = F.ascii(first) - _SYLLABLES[0]
+    return (
+        F.when(offset != first, F.substring_index(lines, "\n", 1))
+        .when((number >= 0) & (number < len(_SYLLABLES)), _hangul_letters(number))
+        .otherwise(piece)
+    )
+
+
+def _hangul_letters(number: Column) -> Column:
+    def letter(letters: range, place: Column) -> Column:
+        return F.substring(F.lit("".join(map(chr, letters))), place.cast("int") + 1, 1)
+
+    endings = len(_TRAILS) + 1
+    return F.concat(
+        letter(_LEADS, number / (endings * len(_VOWELS))),
+        letter(_VOWELS, F.floor(number / endings) % len(_VOWELS)),
+        letter(_TRAILS, F.pmod(number - 1, endings)),
+    )
