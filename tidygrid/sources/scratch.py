@@ -41,9 +41,13 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        """A path inside the folder that nothing else uses."""
+        return f"{self._folder}/{uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as written, without their lineage."""
-        path = f"{self._folder}/{uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
