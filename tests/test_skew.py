@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.builders import rows_of, sheet, staged, write_tables
 from tests.compare import assert_matches_sql
+from tests.metrics import metric_total
 from tidygrid.catalog import all_queries
 from tidygrid.operators import lookups, skew, windows
 from tidygrid.operators.numbering import SLICE, number_rows, sorted_slices
@@ -155,3 +156,15 @@ def test_dimensions_beyond_a_broadcast_are_joined_with_salt(spark, configure, ho
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\((id_)?sistema#\w+, _salt", plan)
     assert assert_matches_sql(result, query, hot_data) > 0
+
+
+def test_the_versions_of_a_hot_grain_travel_as_bits(spark, tmp_path, configure):
+    configure(skew.GROUP_ROWS_SETTING, "100")
+    revisions = [staged(seq, seq % 7) for seq in range(-3200, 3200)]
+    others = [staged(10**15 + 64 * no, source_id=2 + no // 2) for no in range(20)]
+    data = write_tables(tmp_path, staged_rows=(revisions + others) * 2)
+    found = all_queries()["dedup_last_wins"](spark, data)
+    assert metric_total(found, "Exchange", "shuffleRecordsWritten") < 200
+    rows = rows_of(found, "source_id", "medida", "first_seq", "last_seq", "versions")
+    assert rows[0] == (1, 3199 % 7, -3200, 3199, 6400)
+    assert [row[-1] for row in rows[1:]] == [2] * 10

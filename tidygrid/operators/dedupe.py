@@ -9,7 +9,7 @@ from tidygrid.functions import ColumnOrName
 from tidygrid.functions.text import folded
 from tidygrid.model import terms
 from tidygrid.model.inputs import GRAIN
-from tidygrid.operators.skew import join_evenly
+from tidygrid.operators.skew import crowded_groups, join_evenly
 
 CHANGE_KINDS = {
     "added": "old IS NULL",
@@ -39,6 +39,30 @@ def last_wins(
     )
 
 
+def last_wins_counted(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """`last_wins` by grain, with the number of distinct row_seq as `versions`.
+
+    Each row_seq is a bit in a block of 64, so a repeated row sets a bit that is set already. Most
+    rows are shuffled once, by source and date. Where those are crowded in the `scan` that the rows
+    come from, every task reduces them to blocks first, and the blocks spread over all tasks.
+    """
+
+    def counted(part: DataFrame) -> DataFrame:
+        blocked = part.withColumn("block", F.shiftright("row_seq", 6))
+        seen = F.bit_or(F.expr("shiftleft(1L, int(row_seq & 63))"))
+        blocks = last_wins(blocked, keys=[*GRAIN, "block"], seen=seen)
+        totals = {"earliest": F.min("first_seq"), "versions": F.sum(F.bit_count("seen"))}
+        grains = last_wins(blocks, "last_seq", **totals)
+        return grains.withColumn("first_seq", F.col("earliest")).drop("earliest")
+
+    keys = ["source_id", "fecha"]
+    rows = rows.select(*GRAIN, "row_seq", "nivel_geografico", "medida")
+    crowded = crowded_groups(scan, keys)
+    if crowded is None:
+        return counted(rows.repartition(*keys))
+    return counted(rows.where(~crowded).repartition(*keys)).union(counted(rows.where(crowded)))
+
+
 def overwrite(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

@@ -9,18 +9,21 @@ from tidygrid.model import terms
 from tidygrid.model.inputs import GRAIN, MEASURE
 from tidygrid.model.star import DIMENSIONS
 from tidygrid.operators import windows
-from tidygrid.operators.dedupe import last_wins
+from tidygrid.operators.dedupe import last_wins, last_wins_counted
 from tidygrid.operators.members import member_uses
 from tidygrid.operators.numbering import number_rows
+from tidygrid.operators.validation import valid_rows
 from tidygrid.plans.staging import read_valid_rows
 from tidygrid.sources.scratch import Scratch
-from tidygrid.sources.tables import Data
+from tidygrid.sources.staged import read_staged
+from tidygrid.sources.tables import Data, open_tables, read_vocabulary
 
 
 def dedup_last_wins(spark: SparkSession, data: Data) -> DataFrame:
     """One row per grain: the last value, the first position and the number of versions."""
-    rows = read_valid_rows(spark, data).select(*GRAIN, "row_seq", "nivel_geografico", "medida")
-    return last_wins(rows.distinct(), versions=F.count("*"))
+    tables = open_tables(spark, data)
+    staged = read_staged(tables)
+    return last_wins_counted(valid_rows(staged, read_vocabulary(spark, tables)), staged)
 
 
 def conformed_members(spark: SparkSession, data: Data) -> DataFrame:
