@@ -5,11 +5,13 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.builders import rows_of, write_tables
+from tests.builders import rows_of, write_table, write_tables
 from tidygrid.session import build_session
+from tidygrid.sources.store import TableStore
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -63,6 +65,33 @@ def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Cal
     )
 
 
+@pytest.fixture
+def run_bumpily(spark, tmp_path, monkeypatch):
+    """Run a stream once per arriving file, and let it die in the second batch.
+
+    It dies after publishing that batch but before Spark notes it as done, so the batch runs again.
+    """
+
+    def run(query, table, arrivals):
+        publish = TableStore.publish
+
+        def publish_and_die(*arguments, **notes):
+            publish(*arguments, **notes)
+            raise OSError("power cut")
+
+        for number, rows in enumerate(arrivals):
+            write_table(tmp_path / "inbox" / f"{table}.parquet" / f"{number}.parquet", table, rows)
+            if number != 1:
+                result = query(spark, tmp_path / "inbox", str(tmp_path / "out"))
+                continue
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(TableStore, "publish", publish_and_die)
+                query(spark, tmp_path / "inbox", str(tmp_path / "out"))
+        return result
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

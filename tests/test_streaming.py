@@ -4,12 +4,12 @@ import os
 from collections import defaultdict
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.builders import delivery, rows_of, sheet, staged, workbooks_of, write_table, write_tables
 from tests.compare import assert_matches_sql, run_sql
+from tests.metrics import metric_total
 from tidygrid.expected import expected_sql
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.plans.extraction import findings, tidy
@@ -29,33 +29,6 @@ from tidygrid.streaming.staged import (
 from tidygrid.streaming.star import stream_load_star
 
 
-@pytest.fixture
-def run_bumpily(spark, tmp_path, monkeypatch):
-    """Run a stream once per arriving file, and let it die in the second batch.
-
-    It dies after publishing that batch but before Spark notes it as done, so the batch runs again.
-    """
-
-    def run(query, table, arrivals):
-        publish = TableStore.publish
-
-        def publish_and_die(*arguments, **notes):
-            publish(*arguments, **notes)
-            raise OSError("power cut")
-
-        for number, rows in enumerate(arrivals):
-            write_table(tmp_path / "inbox" / f"{table}.parquet" / f"{number}.parquet", table, rows)
-            if number != 1:
-                result = query(spark, tmp_path / "inbox", str(tmp_path / "out"))
-                continue
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(TableStore, "publish", publish_and_die)
-                query(spark, tmp_path / "inbox", str(tmp_path / "out"))
-        return result
-
-    return run
-
-
 @pytest.mark.parametrize("query", [stream_current_values, stream_sales_totals, stream_daily_intake])
 def test_staged_rows_count_once_in_any_order(spark, run_bumpily, awkward_data, tmp_path, query):
     rows = awkward_tables()["staged_rows"]
@@ -128,6 +101,38 @@ def test_a_batch_writes_only_its_own_rows_however_large_the_table(spark):
     assert rows_of(table.read(store.latest())) == [(key, min(key // 5, 19)) for key in range(105)]
 
 
+def test_a_batch_reads_as_few_rows_after_twenty_batches_as_after_one(spark):
+    store, read = TableStore(spark), []
+    for number in range(20):
+        # All ten sources report a new year, and correct the one before.
+        changes = spark.range(120 * number, 120 * number + 240, 1, 1).selectExpr(
+            "id % 10 AS source_id",
+            "add_months(DATE '2000-01-01', int(id div 10)) AS fecha",
+            *("'SIC' AS sistema", "'Libre' AS tipo_cliente", "1 AS medida"),
+            *(f"{number} AS first_seq", f"{number} AS last_seq"),
+        )
+        batch = sink.BatchSink(store, f"batch-{number}")
+        before, _ = batch.upsert(CURRENT_SALES, changes)
+        store.publish(batch.written, batch.base)
+        if number in (1, 10, 15, 19):
+            read.append(metric_total(before, "Scan", "numOutputRows"))
+    assert read == [2 * 240] * 4
+    assert before.count() == 120
+
+
+def test_an_empty_file_in_a_watched_folder_is_quarantined_once(spark, tmp_path):
+    folder = tmp_path / "landing" / "7"
+    folder.mkdir(parents=True)
+    sound = workbooks_of(delivery(1))[0]["content"]
+    for name, content in [("ventas 1+1 100%.xlsx", b""), ("generación 1+1 100%.xlsx", sound)]:
+        (folder / name).write_bytes(content)
+        result = landing.stream_workbook_ingest(spark, folder.parent, str(tmp_path / "out"))
+    assert rows_of(result, "file_seq", "source_id", "layout", "status") == [
+        (1, 7, "sales", "unreadable"),
+        (2, 7, "generation", "staged"),
+    ]
+
+
 def test_totals_stay_right_while_parts_are_merged(
     spark, run_bumpily, awkward_data, tmp_path, monkeypatch
 ):

@@ -2,9 +2,11 @@
 
 import io
 import os
+import tracemalloc
 import zipfile
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tests.awkward import awkward_tables
@@ -25,6 +27,8 @@ from tidygrid.sources.tables import open_tables
 from tidygrid.sources.workbooks import read_workbook_folder
 from tidygrid.streaming.landing import stream_workbook_ingest
 
+NUMBER_ROW = "<row><c><v>1</v></c></row>"
+
 
 def values_of(cells_xml: str, shared_strings: str = "") -> list[tuple[str, str]]:
     content = xlsx_archive([f"<row>{cells_xml}</row>"], shared_strings)
@@ -76,7 +80,7 @@ def test_any_damage_is_reported_as_an_unreadable_workbook():
         damaged = bytearray(intact)
         damaged[random.randrange(len(intact))] = random.randrange(256)
         try:
-            assert xlsx.read_cells(bytes(damaged)) == xlsx.read_cells(intact)
+            assert list(xlsx.read_cells(bytes(damaged))) == list(xlsx.read_cells(intact))
         except xlsx.UnreadableWorkbook:
             continue
 
@@ -100,7 +104,7 @@ def test_a_corrupt_lzma_member_stops_only_its_own_file(answer):
     files = workbooks_of(delivery(1) + delivery(2))
     files[0]["content"] = archive.getvalue()[:49] + b"\xff" * 20 + archive.getvalue()[69:]
     with pytest.raises(xlsx.UnreadableWorkbook, match="LZMAError"):
-        xlsx.read_cells(files[0]["content"])
+        list(xlsx.read_cells(files[0]["content"]))
 
     assert len({row[0] for row in answer(workbook_scan, workbooks=files)}) == 7
     loaded = answer(load_star_from_workbooks, workbooks=files)
@@ -118,6 +122,45 @@ def test_a_workbook_may_be_larger_than_a_batch(spark, tmp_path):
     assert cells.distinct().count() == xlsx.BATCH_ROWS + 10
 
 
+def test_the_cells_of_a_workbook_are_never_all_in_memory(monkeypatch):
+    monkeypatch.setattr(xlsx, "BATCH_ROWS", 500)
+
+    def peak_bytes(rows: int) -> int:
+        files = pa.record_batch({"no": [1], "content": [xlsx_archive([NUMBER_ROW * rows])]})
+        tracemalloc.start()
+        try:
+            assert sum(batch.num_rows for batch in xlsx.decode_batches([files])) == rows + 1
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(30_000) < 1.5 * peak_bytes(3000)
+
+
+def test_a_large_file_that_is_damaged_near_its_end_gives_no_cell(spark, tmp_path):
+    # The long notes fill a batch with few cells.
+    note, notes = f"<si><t>{'n' * 30_000}</t></si>", '<row><c t="s"><v>0</v></c></row>' * 300
+    contents = [xlsx_archive([notes + end], note) for end in (NUMBER_ROW, "<row><c><v>")]
+    files = workbooks_of(delivery(1))
+    files[:2] = [file | {"content": content} for file, content in zip(files, contents)]
+    data = write_tables(tmp_path / "data", workbooks=files)
+    cells = workbook_scan(spark, data, str(tmp_path / "out"))
+    release = open_tables(spark, tmp_path / "out")
+    counts = [(10, 301), (12, 4), (13, 4)]
+    assert rows_of(cells.groupBy("file_seq").count()) == counts
+    assert rows_of(release["scanned_workbooks"], "file_seq", "cell_count") == counts
+    assert rows_of(release["unreadable_workbooks"], "file_seq") == [(11,)]
+
+
+def test_a_lack_of_memory_is_not_taken_for_damage(monkeypatch):
+    def exhausted(archive):
+        raise MemoryError
+
+    monkeypatch.setattr(xlsx, "_workbook_cells", exhausted)
+    with pytest.raises(MemoryError):
+        xlsx.is_readable(xlsx_archive([NUMBER_ROW]))
+
+
 def test_a_folder_gives_source_layout_and_edition_by_path_and_time(spark, tmp_path):
     paths = {
         "7/2024/Ventas (copia).xlsx": (7, "sales"),

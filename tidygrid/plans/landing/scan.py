@@ -1,23 +1,20 @@
 """Turning landed workbooks into the cell table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidygrid.model.inputs import FILE, POSITION, SHEET_CELLS
+from tidygrid.model.inputs import POSITION
 from tidygrid.sources.store import Release, TableStore
 from tidygrid.sources.tables import Data, open_tables
-from tidygrid.sources.workbooks import decode_workbooks, read_workbooks
+from tidygrid.sources.workbooks import read_workbooks, write_cells
 
 
 def scan_workbooks(workbooks: DataFrame, store: TableStore) -> Release:
-    """Publish `sheet_cells` and `unreadable_workbooks`, decoding every file only once."""
-    route = F.when(F.isnull("problem"), "cells").otherwise("unreadable")
-    decoded = decode_workbooks(workbooks).withColumn("route", route)
-    written = store.write_parts("sheet_cells", decoded, "route")
-    quarantined = [*FILE, "file_path", "landed_at", "problem"]
+    """Publish `sheet_cells`, `scanned_workbooks` and `unreadable_workbooks`."""
+    scanned = write_cells(workbooks, store)
     tables = {
-        "sheet_cells": written.only(["cells"]).select(SHEET_CELLS.names),
-        "unreadable_workbooks": written.only(["unreadable"]).select(quarantined),
+        "sheet_cells": scanned.cells,
+        "scanned_workbooks": scanned.readable,
+        "unreadable_workbooks": scanned.unreadable,
     }
     return store.publish(tables, job="scan")
 

@@ -2,25 +2,29 @@
 
 import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tidygrid.errors import MissingInput
-from tidygrid.model.inputs import SHEET_CELLS, WORKBOOKS
+from tidygrid.model.inputs import SHEET_CELLS, WORKBOOKS, schema_of
 from tidygrid.operators import union_all
+from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.numbering import number_all
 from tidygrid.sources import files, xlsx
 from tidygrid.sources.scratch import Scratch
-from tidygrid.sources.store import Release
+from tidygrid.sources.store import Release, StoredTable, TableStore
 from tidygrid.sources.tables import Tables, spread
 
 # Executors need not have the package installed: the decoder travels with the task.
 cloudpickle.register_pickle_by_value(xlsx)
 
-DECODED = StructType([*SHEET_CELLS.fields, StructField("problem", StringType())])
+_DESCRIPTION = [name for name in SHEET_CELLS.names if name in WORKBOOKS.names]
+_STATUS = schema_of(route=StringType(), problem=StringType(), cell_count=LongType())
 
 # Reader options that find all workbooks below a folder, but not Excel's lock files.
 XLSX_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "[!~]*.{xlsx,XLSX}"}
@@ -36,15 +40,67 @@ LAYOUT_PATTERNS = {
 }
 
 
-def decode_workbooks(workbooks: DataFrame) -> DataFrame:
-    """The cells of every readable workbook, plus one row with a `problem` for every other file.
+class ScannedWorkbooks(NamedTuple):
+    """The cells of the readable files, those files with their `cell_count`, and the other files."""
 
-    A workbook cannot be split, so the work is shared out by file. Decoding costs far more than
-    moving the bytes, which makes it worth evening out anything up to one split per core.
+    cells: StoredTable
+    readable: StoredTable
+    unreadable: StoredTable
+
+
+def write_cells(workbooks: DataFrame, store: TableStore) -> ScannedWorkbooks:
+    """Decode every file once, in batches of bounded size, and write the result without publishing.
+
+    A file that is damaged anywhere gives no cell. If one was so large that cells had left before
+    the damage showed, the early cells of all large files are written again without its own.
+    """
+    decoded = _shared_out(workbooks.select(*_DESCRIPTION, "content")).mapInArrow(
+        xlsx.decode_batches, StructType([*SHEET_CELLS, *_STATUS])
+    )
+    written = store.write_parts("sheet_cells", decoded, "route")
+    cells = written.only([xlsx.CELL, xlsx.EARLY]).select(SHEET_CELLS.names)
+    early, unreadable = cells.only([xlsx.EARLY]), written.only([xlsx.UNREADABLE])
+    if early.parts:
+        spoilt = unreadable.read(store.spark).where("cell_count > 0").select("file_seq")
+        if not spoilt.isEmpty():
+            sound = early.read(store.spark).join(broadcast_if_small(spoilt), "file_seq", "anti")
+            cells = store.write("sheet_cells", sound.to(SHEET_CELLS), xlsx.EARLY).over(cells)
+    return ScannedWorkbooks(
+        cells,
+        written.only([xlsx.READABLE]).select([*_DESCRIPTION, "cell_count"]),
+        unreadable.select([*_DESCRIPTION, "problem"]),
+    )
+
+
+def with_problem(workbooks: DataFrame) -> DataFrame:
+    """Replace `content` by its `size_bytes` and its `problem`, which is null for a readable file.
+
+    A file is 'absent' without content and 'empty' without bytes. Any other that cannot be read is
+    'damaged' if it starts like a zip archive, and else 'not_workbook'.
+    """
+
+    @F.arrow_udf("boolean")
+    def readable(contents: pa.Array) -> pa.Array:
+        return pa.array([xlsx.is_readable(each.as_py()) for each in contents], pa.bool_())
+
+    problem = (
+        F.when(F.isnull("content"), "absent")
+        .when(F.length("content") == 0, "empty")
+        .when(readable("content"), None)
+        .when(F.startswith("content", F.lit(b"PK")), "damaged")
+        .otherwise("not_workbook")
+    )
+    judged = {"size_bytes": F.length("content").cast("bigint"), "problem": problem}
+    return _shared_out(workbooks).withColumns(judged).drop("content")
+
+
+def _shared_out(workbooks: DataFrame) -> DataFrame:
+    """A workbook cannot be split, so the work is shared out by file.
+
+    Decoding costs far more than moving the bytes, which makes it worth evening out anything up to
+    one split per core.
     """
-    described = [name for name in SHEET_CELLS.names if name in WORKBOOKS.names]
-    contents = spread(workbooks.select(*described, "content"), "file_seq", splits_per_core=1)
-    return contents.mapInArrow(xlsx.decode_batches, DECODED)
+    return spread(workbooks, *workbooks.drop("content").columns, splits_per_core=1)
 
 
 def read_workbooks(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -105,21 +161,36 @@ def number_files(described: DataFrame, after: int = 0, scratch: Scratch | None =
     return union_all(map(with_numbers, range(lots)))
 
 
+def files_without_bytes(folder: str, known: DataFrame, scratch: Scratch) -> DataFrame:
+    """The zero-byte .xlsx files below a folder whose `file_path` is not `known`, described.
+
+    A stream passes over such files in silence, so its batches ask for them here. The folder is only
+    listed, unless that shows files which are not known.
+    """
+    found = known.sparkSession.read.load(folder, "binaryFile", **XLSX_FILES)
+    paths = known.selectExpr("file_path AS path")
+    unknown = scratch.keep(_listed(found).join(paths, "path", "anti"))
+    empty = unknown.limit(0) if unknown.isEmpty() else scratch.keep(_unread(unknown, found))
+    return describe_files(empty, folder)
+
+
 def _read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The .xlsx files below a folder with their `uri`, lock files aside."""
     if files.exists(spark, folder):
         found = spark.read.load(folder, "binaryFile", **XLSX_FILES)
-        if not (listed := files.scanned_files(found)).isEmpty():
+        if not (listed := _listed(found)).isEmpty():
             filled = found.withColumn("uri", F.col("_metadata.file_path")).drop("length")
-            return filled.unionByName(Scratch(spark).keep(_empty_files(found, listed)))
+            return filled.unionByName(Scratch(spark).keep(_unread(listed, found)))
     raise MissingInput(f"There are no .xlsx files in {folder}.")
 
 
-def _empty_files(found: DataFrame, listed: DataFrame) -> DataFrame:
-    """Spark lists files of zero bytes but gives no row for them, which would hide failed uploads.
-
-    Their time is not known, so they are dated at the epoch.
-    """
+def _listed(found: DataFrame) -> DataFrame:
+    """Every file that a scan has listed, as if it were empty and, for want of a time, from 1970."""
     path = "replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path"
-    unread = listed.selectExpr("uri", path).join(found.select("path"), "path", "anti")
-    return unread.selectExpr("*", "timestamp_seconds(0) AS modificationTime", "X'' AS content")
+    nothing = ["timestamp_seconds(0) AS modificationTime", "X'' AS content"]
+    return files.scanned_files(found).selectExpr("uri", path, *nothing)
+
+
+def _unread(listed: DataFrame, found: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives no row for them, which hides failed uploads."""
+    return listed.join(found.select("path"), "path", "anti")

@@ -7,10 +7,13 @@ import io
 import posixpath
 import re
 import zipfile
+from collections import deque
 from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 import pyarrow as pa
 
@@ -19,66 +22,115 @@ Cell = tuple[int, int, int, str, str]
 # The ids of the built-in number formats that show a date or a time.
 DATE_FORMATS = range(14, 23)
 
+# A task holds back no more cells than this, and no more of their text.
 BATCH_ROWS = 100_000
+BATCH_CHARACTERS = 2**23
+
+# The `route` of a decoded row. A cell is `EARLY` if it left before the end of its file was seen.
+CELL, EARLY, READABLE, UNREADABLE = "cell", "early", "readable", "unreadable"
 
 _ESCAPED_CONTROL = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_PARSER_OUT_OF_MEMORY = expat.errors.codes[expat.errors.XML_ERROR_NO_MEMORY]
+_NO_CELL = (None,) * 5
 
-_FOUND = pa.struct(
+_CELL = pa.struct(
     {
         "sheet_no": pa.int32(),
         "row_no": pa.int32(),
         "col_no": pa.int32(),
         "kind": pa.string(),
         "cell_value": pa.string(),
-        "problem": pa.string(),
     }
 )
+_STATUS = pa.struct({"route": pa.string(), "problem": pa.string(), "cell_count": pa.int64()})
 
 
 class UnreadableWorkbook(Exception):
     """The bytes are not a complete .xlsx file."""
 
 
+class _Lot(NamedTuple):
+    """Rows of one file that share their status, with the number of characters in them."""
+
+    status: tuple[str, str | None, int | None]
+    cells: list[tuple]
+    characters: int = 0
+
+
 def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each file's `content` by one row per cell, or by one row that names a `problem`."""
+    """Replace each file's `content` by one row per cell, and a closing row without a cell.
+
+    The closing row has the `cell_count` of the rows before it and, if the file is unreadable, its
+    `problem`. Such a file's rows are all `EARLY`, and whoever reads them must drop them.
+    """
     for batch in batches:
         described = batch.drop_columns(["content"])
-        owners, found = [], []
+        owners, lots, rows, characters = [], [], 0, 0
         for index, content in enumerate(batch["content"]):
-            try:
-                rows = [(*cell, None) for cell in read_cells(content.as_py())]
-            except UnreadableWorkbook as problem:
-                rows = [(None, None, None, None, None, str(problem))]
-            owners += [index] * len(rows)
-            found += rows
-            if len(found) >= BATCH_ROWS or index == len(batch) - 1:
-                yield from _to_batches(described, owners, found)
-                owners, found = [], []
-
-
-def _to_batches(
-    described: pa.RecordBatch, owners: list[int], found: list[tuple]
-) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(found), BATCH_ROWS):
-        repeated = described.take(owners[start : start + BATCH_ROWS])
-        cells = pa.array(found[start : start + BATCH_ROWS], _FOUND)
-        yield pa.record_batch(
-            repeated.columns + cells.flatten(), names=repeated.schema.names + _FOUND.names
-        )
+            for lot in _lots(content.as_py()):
+                owners.append(index)
+                lots.append(lot)
+                rows, characters = rows + len(lot.cells), characters + lot.characters
+                if rows >= BATCH_ROWS or characters >= BATCH_CHARACTERS:
+                    yield _to_batch(described.take(owners), lots)
+                    owners, lots, rows, characters = [], [], 0, 0
+        if lots:
+            yield _to_batch(described.take(owners), lots)
+
+
+def is_readable(content: bytes | None) -> bool:
+    """Whether the whole file can be decoded. No cell is kept."""
+    try:
+        deque(read_cells(content), maxlen=0)
+    except UnreadableWorkbook:
+        return False
+    return True
 
 
-def read_cells(content: bytes | None) -> list[Cell]:
+def _lots(content: bytes | None) -> Iterator[_Lot]:
+    held, characters, given = [], 0, 0
+    try:
+        for cell in read_cells(content):
+            held.append(cell)
+            characters += len(cell[-1])
+            if len(held) >= BATCH_ROWS or characters >= BATCH_CHARACTERS:
+                yield _Lot((EARLY, None, None), held, characters)
+                held, characters, given = [], 0, given + len(held)
+    except UnreadableWorkbook as problem:
+        yield _Lot((UNREADABLE, str(problem), given), [_NO_CELL])
+    else:
+        yield _Lot((CELL, None, None), held, characters)
+        yield _Lot((READABLE, None, given + len(held)), [_NO_CELL])
+
+
+def _to_batch(files: pa.RecordBatch, lots: list[_Lot]) -> pa.RecordBatch:
+    """The rows of the lots. `files` describes the file of each."""
+    cells = pa.array([lot.cells for lot in lots], pa.list_(_CELL))
+    lot_numbers = cells.value_parent_indices()
+    statuses = pa.array([lot.status for lot in lots], _STATUS).take(lot_numbers)
+    return pa.record_batch(
+        files.take(lot_numbers).columns + cells.flatten().flatten() + statuses.flatten(),
+        names=files.schema.names + _CELL.names + _STATUS.names,
+    )
+
+
+def read_cells(content: bytes | None) -> Iterator[Cell]:
     """Every non-blank cell as (sheet, row, column, kind, value), counted from 0 in tab order.
 
-    A file that is damaged anywhere gives no cell at all but raises `UnreadableWorkbook`.
+    Only the file, its shared strings and one sheet row are in memory. Damage raises
+    `UnreadableWorkbook` where it is met. A lack of memory is no damage, and fails the task.
     """
     if not content:
         raise UnreadableWorkbook("the file has no content")
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return list(_workbook_cells(archive))
+            yield from _workbook_cells(archive)
+    except MemoryError:
+        raise
     except Exception as damage:
         # Every codec and parser has errors of its own, and none of them may stop the other files.
+        if getattr(damage, "code", None) == _PARSER_OUT_OF_MEMORY:
+            raise MemoryError(str(damage)) from damage
         raise UnreadableWorkbook(f"{type(damage).__name__}: {damage}") from damage
 
 
@@ -124,12 +176,16 @@ def _parse(archive: zipfile.ZipFile, part: str) -> Element:
 
 def _stream(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
     """The elements with a tag, one at a time, so that a large sheet is never held as a tree."""
-    suffix = "}" + tag
+    suffix, builder = "}" + tag, ElementTree.TreeBuilder()
+    document = builder.start("document", {})
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
+        parent = None
+        for _, element in ElementTree.iterparse(xml, parser=ElementTree.XMLParser(target=builder)):
             if element.tag.endswith(suffix):
                 yield element
-                element.clear()
+                if parent is None or element not in parent:
+                    parent = next(each for each in document.iter() if element in each)
+                parent.remove(element)
 
 
 def _placed(rows: Iterable[Element]) -> Iterator[tuple[int, int, Element]]:

@@ -11,15 +11,21 @@ from tidygrid.model.inputs import FILE, GRAIN, POSITION
 from tidygrid.operators import union_all
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.operators.lookups import broadcast_if_small
+from tidygrid.operators.ranges import near
 from tidygrid.operators.readings import extract_readings, extraction_order
 from tidygrid.operators.validation import Rule, first_broken
-from tidygrid.session import map_together
+from tidygrid.session import map_together, run_together
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import STAGED_READINGS
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
-from tidygrid.sources.workbooks import decode_workbooks, number_files
-from tidygrid.streaming.runtime import read_stream, read_workbook_stream, start_batches
+from tidygrid.sources.workbooks import files_without_bytes, number_files, write_cells
+from tidygrid.streaming.runtime import (
+    WorkbookFeed,
+    read_stream,
+    read_workbook_stream,
+    start_batches,
+)
 from tidygrid.streaming.sink import BatchSink, KeyedTable
 
 INGESTED_FILES = "ingested_files"
@@ -27,7 +33,7 @@ QUARANTINED_FILES = "quarantined_files"
 
 
 def start_workbook_ingest(
-    workbooks: DataFrame, vocabulary: DataFrame, store: TableStore, every: str | None = None
+    feed: WorkbookFeed, vocabulary: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Extract each landed file once and note it in `ingested_files`.
 
@@ -37,9 +43,21 @@ def start_workbook_ingest(
 
     def handle(batch: DataFrame, sink: BatchSink) -> None:
         with Scratch(store.spark) as scratch:
-            ingest_batch(batch, vocabulary, sink, scratch)
+            ingest_batch(numbered_batch(batch, feed, sink, scratch), vocabulary, sink, scratch)
 
-    return start_batches(workbooks, store, INGESTED_FILES, handle, every=every)
+    return start_batches(feed.files, store, INGESTED_FILES, handle, every=every)
+
+
+def numbered_batch(
+    batch: DataFrame, feed: WorkbookFeed, sink: BatchSink, scratch: Scratch
+) -> DataFrame:
+    """A batch as a workbooks table. In a watched folder, the new files without bytes join it."""
+    if feed.watched is None:
+        return batch
+    known = sink.earlier(INGESTED_FILES, batch.selectExpr("0L AS file_seq", "file_path"))
+    paths = known.select("file_path").union(batch.select("file_path"))
+    landed = batch.unionByName(files_without_bytes(feed.watched, paths, scratch))
+    return number_files(landed, known.agg(F.max("file_seq")).first()[0] or 0, scratch)
 
 
 def ingest_batch(
@@ -55,18 +73,22 @@ def ingest_batch(
     decided from its number alone, so its bytes go straight from the scan to the decoder.
     """
     spark = batch.sparkSession
-    known = sink.earlier(INGESTED_FILES, spark.range(0).toDF("file_seq"))
-    if "file_seq" not in batch.columns:
-        batch = number_files(batch, known.agg(F.max("file_seq")).first()[0] or 0, scratch)
     has_layout = F.col("layout").isin(LAYOUT_NAMES).eqNullSafe(True)
-    new = batch.drop("content").dropDuplicates(["file_seq"]).join(known, "file_seq", "anti")
-    files, cells = map_together(
-        spark, scratch.keep, [new, decode_workbooks(batch.where(has_layout))]
+
+    def new_files() -> DataFrame:
+        listed = scratch.keep(batch.drop("content").dropDuplicates(["file_seq"]))
+        known = sink.earlier(INGESTED_FILES, listed).where(near(listed, "file_seq"))
+        return scratch.keep(listed.join(known, "file_seq", "anti"))
+
+    files, scanned = run_together(
+        spark,
+        new_files,
+        lambda: write_cells(batch.where(has_layout), TableStore(spark, scratch.new_path())),
     )
 
     arrivals = broadcast_if_small(files.selectExpr("file_seq", "landed_at AS staged_at"))
     readings = scratch.keep(
-        extract_readings(cells, vocabulary)
+        extract_readings(scanned.cells.read(spark), vocabulary)
         .join(arrivals, "file_seq")
         .select(
             *POSITION, "layout", *GRAIN, "nivel_geografico", "medida", "staged_at",
@@ -75,7 +97,7 @@ def ingest_batch(
         )
         .withColumn("sound", F.count("reason").over(Window.partitionBy("file_seq")) == 0)
     )
-    unreadable = cells.where("problem IS NOT NULL").dropDuplicates(["file_seq"])
+    unreadable = scanned.unreadable.read(spark).dropDuplicates(["file_seq"])
     findings = [
         files.where(~has_layout).selectExpr(*FILE, "'no_layout' AS status", "NULL AS detail"),
         unreadable.join(arrivals, "file_seq").selectExpr(
@@ -91,7 +113,7 @@ def ingest_batch(
         STAGED_READINGS: readings.where("sound").drop("sound", "reason"),
         QUARANTINED_FILES: by_reason.agg(F.count("*").alias("cases")),
     }
-    map_together(spark, lambda name: sink.append(name, added[name]), added)
+    map_together(spark, lambda name: sink.append(name, added[name], sorted_by=["source_id"]), added)
     return files
 
 

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from os import fspath
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidygrid.errors import MissingInput
 from tidygrid.model import DECLARED_SCHEMAS
 from tidygrid.sources import files
 from tidygrid.sources.store import TableStore
@@ -22,13 +24,25 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
-    """The table `<folder>/<name>.parquet`, one file or many, with its declared schema."""
+class WorkbookFeed(NamedTuple):
+    """A stream of workbooks, and the folder that it `watched` if they are files of their own."""
+
+    files: DataFrame
+    watched: str | None = None
+
+
+def read_stream(
+    spark: SparkSession, folder: Folder, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """The table `<folder>/<name>.parquet`, one file or many; its schema is by default declared."""
+    if not files.exists(spark, f"{fspath(folder)}/{name}.parquet"):
+        raise MissingInput(f"There is no table {name} in {fspath(folder)}.")
     # Braces make the path a pattern; a plain path would have to be a folder.
-    return _reader(spark, DECLARED_SCHEMAS[name]).parquet(f"{fspath(folder)}/{{{name}.parquet}}")
+    pattern = f"{fspath(folder)}/{{{name}.parquet}}"
+    return _reader(spark, schema or DECLARED_SCHEMAS[name]).parquet(pattern)
 
 
-def read_workbook_stream(spark: SparkSession, folder: Folder) -> DataFrame:
+def read_workbook_stream(spark: SparkSession, folder: Folder) -> WorkbookFeed:
     """The `workbooks` table in a folder or, if it has none, the .xlsx files that land below it.
 
     Such files have a `uri` instead of a file_seq. Each is read once, so it must appear whole, by a
@@ -36,9 +50,9 @@ def read_workbook_stream(spark: SparkSession, folder: Folder) -> DataFrame:
     """
     folder = files.qualified(spark, fspath(folder))
     if files.exists(spark, f"{folder}/workbooks.parquet"):
-        return read_stream(spark, folder, "workbooks")
+        return WorkbookFeed(read_stream(spark, folder, "workbooks"))
     found = _reader(spark, _BINARY_FILE).load(folder, "binaryFile", **XLSX_FILES)
-    return describe_files(found.withColumn("uri", found["path"]), folder)
+    return WorkbookFeed(describe_files(found.withColumn("uri", found["path"]), folder), folder)
 
 
 def _reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:

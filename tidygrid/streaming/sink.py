@@ -2,10 +2,11 @@
 
 A batch writes only its own rows, as a new part of each table. Once `LOOSE_PARTS` parts of one
 generation have gathered they are merged into one of the next, so a row is rewritten only a few
-times in the life of a stream.
+times in the life of a stream. Parts can be sorted, so that later batches read only the files and
+pages that are `near` their own keys.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidygrid.operators.lookups import broadcast_if_small
+from tidygrid.operators.ranges import near
 from tidygrid.sources.store import StoredTable, TableStore
 from tidygrid.sources.tables import Tables
 
@@ -26,12 +28,13 @@ class KeyedTable:
     """A table that batches upsert into. Until its parts are merged, several may hold the same key.
 
     `settle` reduces rows to one for each of the `keys`, whatever their order and however often they
-    are repeated.
+    are repeated. `sorted_by` names keys that suit `near`, by which `upsert` finds earlier rows.
     """
 
     name: str
     keys: tuple[str, ...]
     settle: Reduction
+    sorted_by: tuple[str, ...] = ()
 
     def read(self, tables: Tables) -> DataFrame:
         """The current row of every key."""
@@ -55,27 +58,45 @@ class BatchSink:
         """A table that this batch has written to, as it will be published."""
         return self.written[name].read(self._store.spark)
 
+    def added(self, name: str) -> DataFrame:
+        """The rows that this batch has appended to a table."""
+        return self.written[name].only([self._label]).read(self._store.spark)
+
     def replace(self, name: str, rows: DataFrame) -> None:
         self.written[name] = self._store.write(name, rows)
 
-    def append(self, name: str, rows: DataFrame, merge: Reduction = lambda rows: rows) -> None:
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        merge: Reduction = lambda rows: rows,
+        sorted_by: Sequence[str] = (),
+    ) -> None:
         """Add the rows as this batch's part, in place of that of a first attempt."""
-        earlier = self._merged(name, self._stored(name, rows).without(self._label), merge)
-        self.written[name] = self._store.write(name, rows, self._label).over(earlier)
+
+        def merge_in_order(loose: DataFrame) -> DataFrame:
+            return merge(loose).orderBy(*sorted_by)
+
+        stored = self._stored(name, rows).without(self._label)
+        earlier = self._merged(name, stored, merge_in_order if sorted_by else merge)
+        own = rows.sortWithinPartitions(*sorted_by) if sorted_by else rows
+        self.written[name] = self._store.write(name, own, self._label).over(earlier)
 
     def upsert(self, table: KeyedTable, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add changes to a table; return the rows of their keys as they were and as they are now.
 
         The stored table is read only if the caller uses those rows.
         """
-        spark = self._store.spark
-        self.append(table.name, table.settle(changes), table.settle)
-        news = self.written[table.name].only([self._label]).read(spark)
+        self.append(table.name, table.settle(changes), table.settle, table.sorted_by)
+        news = self.added(table.name)
+        stored = self._stored(table.name, news).read(self._store.spark)
+        if table.sorted_by and table.name in self.base:
+            stored = stored.where(near(news, *table.sorted_by))
 
         # Hashes match null keys too. A row that they let in by chance is on both sides alike.
         key = F.xxhash64(*table.keys).alias("key")
-        stored = self._stored(table.name, news).read(spark).select("*", key)
-        before = stored.join(broadcast_if_small(news.select(key)), "key", "semi").drop("key")
+        wanted = broadcast_if_small(news.select(key))
+        before = stored.select("*", key).join(wanted, "key", "semi").drop("key")
         return table.settle(before), table.settle(before.unionByName(news))
 
     def _merged(self, name: str, table: StoredTable, merge: Reduction) -> StoredTable:

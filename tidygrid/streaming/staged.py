@@ -102,7 +102,7 @@ def _latest_sales(rows: DataFrame) -> DataFrame:
     )
 
 
-CURRENT_SALES = KeyedTable("current_sales", _SALE, _latest_sales)
+CURRENT_SALES = KeyedTable("current_sales", _SALE, _latest_sales, ("source_id", "fecha"))
 
 
 def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def _merged_blocks(blocks: DataFrame) -> DataFrame:
     return _per_day(blocks, F.bit_or, "block")
 
 
-SEEN_ROWS = KeyedTable("seen_rows", ("block", "staged_on", "subject"), _merged_blocks)
+SEEN_ROWS = KeyedTable("seen_rows", ("block", "staged_on", "subject"), _merged_blocks, ("block",))
 
 
 def _per_day(rows: DataFrame, combine: Callable[[str], Column], *keys: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tidygrid.operators import union_all
 from tidygrid.operators.dedupe import last_wins
 from tidygrid.operators.facts import star_rows
 from tidygrid.operators.layouts import absent_layouts
+from tidygrid.operators.ranges import near
 from tidygrid.operators.skew import join_evenly
 from tidygrid.operators.validation import REGION_RULE
 from tidygrid.plans.loading.create import as_created
@@ -19,13 +20,18 @@ from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import STAGED_READINGS
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
-from tidygrid.streaming.landing import INGESTED_FILES, QUARANTINED_FILES, ingest_batch
-from tidygrid.streaming.runtime import read_workbook_stream, start_batches
+from tidygrid.streaming.landing import (
+    INGESTED_FILES,
+    QUARANTINED_FILES,
+    ingest_batch,
+    numbered_batch,
+)
+from tidygrid.streaming.runtime import WorkbookFeed, read_workbook_stream, start_batches
 from tidygrid.streaming.sink import BatchSink
 
 
 def start_load_star(
-    workbooks: DataFrame, vocabulary: DataFrame, store: TableStore, every: str | None = None
+    feed: WorkbookFeed, vocabulary: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Stage each batch of files and renew the facts of their sources, all in one release.
 
@@ -35,10 +41,11 @@ def start_load_star(
 
     def handle(batch: DataFrame, sink: BatchSink) -> None:
         with Scratch(store.spark) as scratch:
-            landed = ingest_batch(batch, vocabulary, sink, scratch, [REGION_RULE])
-            sound = sink.current(INGESTED_FILES).join(
-                sink.current(QUARANTINED_FILES), "file_seq", "anti"
-            )
+            workbooks = numbered_batch(batch, feed, sink, scratch)
+            landed = ingest_batch(workbooks, vocabulary, sink, scratch, [REGION_RULE])
+            nearby = near(landed, "source_id")
+            faulty = sink.current(QUARANTINED_FILES).where(nearby)
+            sound = sink.current(INGESTED_FILES).where(nearby).join(faulty, "file_seq", "anti")
             ready = scratch.keep(
                 sound.groupBy("source_id")
                 .agg(absent_layouts().alias("absent"))
@@ -46,12 +53,13 @@ def start_load_star(
                 .join(landed.select("source_id").distinct(), "source_id", "semi")
                 .select("source_id")
             )
-            readings = join_evenly(sink.current(STAGED_READINGS), ready, ["source_id"], "semi")
+            staged = sink.current(STAGED_READINGS).where(nearby)
+            readings = join_evenly(staged, ready, ["source_id"], "semi")
             figures = scratch.keep(_last_figures(readings))
             base = as_created(sink.base)
             sink.written |= write_replacement(figures, ready, vocabulary, store, base, scratch)
 
-    return start_batches(workbooks, store, "star", handle, every=every)
+    return start_batches(feed.files, store, "star", handle, every=every)
 
 
 def _last_figures(readings: DataFrame) -> DataFrame:
