@@ -1,6 +1,7 @@
 """Hand-written sheets and the rows that they must give."""
 
 from datetime import date
+from decimal import Decimal
 
 from tests.builders import delivery, rows_of, sheet, write_tables
 from tidygrid.model.terms import NATIONAL_GRID
@@ -111,3 +112,46 @@ def test_dry_run_notices_an_alias_that_names_no_technology(spark, tmp_path):
     vocabulary = [term for term in built_in_terms() if term[:2] != ("Solar", "technology")]
     data = write_tables(tmp_path, sheet_cells=delivery(1), vocabulary=vocabulary)
     assert rows_of(dry_run(spark, data), "status") == [("invalid",)]
+
+
+def test_every_cell_is_cleansed_once_by_its_kind(answer):
+    values = [" Setiembre ", "2.02e3", ("number", "0.0000025"), "1,5", -1, "1e14", True]
+    found = answer(tidy.cleanse_cells, sheet_cells=sheet(None, {0: values}) * 2)
+    assert [row[4:] for row in found] == [
+        ("setiembre", "not_numeric", None, None, 9),
+        ("2.02e3", "ok", 2020, 2020, None),
+        (None, "ok", Decimal("0.000002"), None, None),
+        ("1,5", "not_numeric", None, None, None),
+        (None, "negative", None, None, None),
+        ("1e14", "overflow", None, None, None),
+        (None, "not_numeric", None, None, None),
+    ]
+
+
+def test_the_renewable_share_takes_last_editions_and_no_source_with_a_rejection(answer):
+    def edition(source_id, file_seq, *years):
+        grid = dict(enumerate([["Año", "Solar", "Carbón"], *years], 2))
+        return sheet("generation", grid, source_id=source_id, file_seq=file_seq)
+
+    cells = edition(1, 1, [2020, 99, 30], [2021, 0, 0]) + edition(1, 2, [2020, 20])
+    cells += edition(2, 3, [2020, "-", 30], [2022, "-", 5]) + edition(3, 4, [2020, 7], [2021, -1])
+    assert answer(tidy.renewable_share_from_sheets, sheet_cells=cells) == [
+        (2020, 2, 80, 20, 0.25),
+        (2021, 1, 0, 0, None),
+        (2022, 1, 5, 0, 0.0),
+    ]
+
+
+def test_a_layout_counts_as_delivered_whatever_its_cells_are(answer):
+    cells = [
+        *sheet("generation", {2: ["Año", "Solar"]}, file_seq=1),
+        *sheet("sales", {3: [("number", None)]}, file_seq=2),
+        *sheet("capacity_system", {0: ["Portada"]}, file_seq=3, sheet_no=0),
+        *sheet("capacity_region", {5: {12: "between the panels"}}, file_seq=4),
+        *sheet(None, {3: [2020, 1]}, file_seq=5, source_id=2),
+        *sheet("Sales", {3: [2020, "Enero", 7]}, file_seq=6, source_id=2),
+    ]
+    assert answer(dry_run, sheet_cells=cells) == [
+        (1, "ok", 0, *[0] * 7),
+        (2, "missing_input", 4, *[0] * 7),
+    ]

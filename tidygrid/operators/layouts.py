@@ -296,7 +296,7 @@ LAYOUT_NAMES = [layout.name for layout in LAYOUTS]
 HEADED_LAYOUTS = (GENERATION, CAPACITY_BY_SYSTEM, CAPACITY_BY_REGION)
 
 
-def absent_layouts() -> Column:
+def absent_layouts(column: str = "layout") -> Column:
     """Aggregate: the sorted names of the required layouts that no row of the group has."""
-    tests = (f"if(any(layout <=> '{name}'), NULL, '{name}')" for name in sorted(LAYOUT_NAMES))
+    tests = (f"if(any({column} <=> '{name}'), NULL, '{name}')" for name in sorted(LAYOUT_NAMES))
     return F.expr(f"array_compact(array({', '.join(tests)}))")

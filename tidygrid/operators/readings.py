@@ -1,4 +1,8 @@
-"""From cells to readings: the numbers in a sheet, each with its date, grid, item and region."""
+"""From cells to readings: the numbers in a sheet, each with its date, grid, item and region.
+
+A load must also know which files exist, even those without a single reading. It can ask for
+*receipts*: rows without a cell, at least one for every file, that travel through the same scan.
+"""
 
 import operator
 from collections.abc import Sequence
@@ -19,7 +23,14 @@ from tidygrid.functions.text import header_key, trimmed
 from tidygrid.model.inputs import POSITION
 from tidygrid.operators.layouts import DATA_ROW, LAYOUTS, Layout, per_layout, with_layout_no
 from tidygrid.operators.lookups import broadcast_if_small
-from tidygrid.operators.reshape import cell_at, fill_down, gather_rows, unpivot_rows, values_across
+from tidygrid.operators.reshape import (
+    cell_at,
+    fill_down,
+    gather_rows,
+    opens_panel,
+    unpivot_rows,
+    values_across,
+)
 
 # More columns than any layout spans, and more rows than a row number can count.
 _COLUMNS = 2**10
@@ -28,19 +39,37 @@ _ROWS = 2**31
 # More places than the first 44 sheets of a file have; no layout reads further.
 _PLACES = 10**17 - 1
 
+# What is left of a cell that cannot matter. All such cells of a file shrink to one in the scan.
+_STRAY_CELL = {"sheet_no": -1, "row_no": -1, "col_no": -1, "kind": "", "cell_value": ""}
+
+
+def is_receipt() -> Column:
+    return F.isnull("col_no")
 
-def sheet_rows(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+
+def sheet_rows(
+    cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS, receipts: bool = False
+) -> DataFrame:
     """The gathered rows of all panels, each with its `role` and the year and headers in force.
 
     `stub` is the row's first cell. `headers` and `header_keys` have one place per panel column.
     """
     each = partial(per_layout, layouts)
-    covered = cells.where(reduce(operator.or_, (layout.covers() for layout in layouts)))
-    placed = with_layout_no(covered, layouts).withColumn("panel", each(lambda it: it.panel()))
+    covered = reduce(operator.or_, (layout.covers() for layout in layouts))
+    numbered, panel = with_layout_no(cells, layouts), each(lambda it: it.panel())
+    if receipts:
+        stand_ins = {
+            name: F.expr(f"if(panel IS NULL, {value!r}, {name})")
+            for name, value in _STRAY_CELL.items()
+        }
+        matters = covered & F.isnotnull("cell_value")
+        placed = numbered.withColumn("panel", F.when(matters, panel)).withColumns(stand_ins)
+    else:
+        placed = numbered.withColumn("panel", panel).where(covered & F.isnotnull("panel"))
     widest = max(layout.width for layout in layouts)
     own_headers = F.when(each(lambda it: it.is_header()).cast("boolean"), values_across(widest))
     return (
-        gather_rows(placed.where("panel IS NOT NULL"))
+        gather_rows(placed)
         .withColumn("stub", cell_at("panel"))
         .withColumn("stub_number", number_text("stub.kind", "stub.cell_value"))
         .withColumn("own_year", year_number("stub_number"))
@@ -51,6 +80,7 @@ def sheet_rows(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
                 "last_year": fill_down("own_year"),
                 "headers": fill_down("headers"),
                 "header_keys": fill_down("header_keys"),
+                "opens_panel": opens_panel(),
             }
         )
         .withColumns(
@@ -65,7 +95,9 @@ def sheet_rows(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFra
     )
 
 
-def measure_cells(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def measure_cells(
+    cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS, receipts: bool = False
+) -> DataFrame:
     """Every non-blank cell that stands where a figure belongs, numeric or not."""
     each = partial(per_layout, layouts)
     about_row = {
@@ -74,10 +106,15 @@ def measure_cells(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
         "region": each(lambda it: it.region()).cast("string"),
         "nivel_geografico": each(lambda it: it.level).cast("string"),
     }
-    rows = sheet_rows(cells, layouts).where(F.col("role") == DATA_ROW).withColumns(about_row)
+    rows, is_data = sheet_rows(cells, layouts, receipts), f"role = '{DATA_ROW}'"
+    if receipts:
+        with_receipt = f"if({is_data}, cells, array()) || if(opens_panel, array(NULL), array())"
+        rows = rows.withColumn("cells", F.expr(with_receipt))
+    else:
+        rows = rows.where(is_data)
     return (
-        unpivot_rows(rows)
-        .where(each(lambda it: it.is_measure()))
+        unpivot_rows(rows.withColumns(about_row))
+        .where(each(lambda it: it.is_measure()) | is_receipt())
         .select(
             *POSITION,
             "panel", "source_id", "layout", "layout_no", "kind", "cell_value",
@@ -90,9 +127,12 @@ def measure_cells(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> Data
     )
 
 
-def numeric_cells(cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def numeric_cells(
+    cells: DataFrame, layouts: Sequence[Layout] = LAYOUTS, receipts: bool = False
+) -> DataFrame:
     """The measure cells that hold a number. Zeros stay; junk such as '-' or '1,5' is skipped."""
-    return measure_cells(cells, layouts).where(is_numeric("kind", "cell_value"))
+    measures = measure_cells(cells, layouts, receipts)
+    return measures.where(is_numeric("kind", "cell_value") | is_receipt())
 
 
 def with_technology(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -104,16 +144,20 @@ def with_technology(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def extract_readings(
-    cells: DataFrame, vocabulary: DataFrame, layouts: Sequence[Layout] = LAYOUTS
+    cells: DataFrame,
+    vocabulary: DataFrame,
+    layouts: Sequence[Layout] = LAYOUTS,
+    receipts: bool = False,
 ) -> DataFrame:
     """The numeric measure cells with their `item`, and either a `medida` or a `reason` to reject.
 
     Rejected readings stay in the result, so that a caller can report all of them at once.
     """
     item = F.coalesce("client", "tecnologia")
-    reason = F.when(item.isNull(), "unknown_technology").otherwise(range_fault("amount"))
+    unknown = item.isNull() & ~is_receipt()
+    reason = F.when(unknown, "unknown_technology").otherwise(range_fault("amount"))
     numbers = (
-        numeric_cells(cells, layouts)
+        numeric_cells(cells, layouts, receipts)
         .withColumn("number", trimmed("cell_value"))
         .withColumn("amount", amount("number"))
     )

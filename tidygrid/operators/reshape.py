@@ -55,6 +55,11 @@ def fill_down(value: ColumnOrName) -> Column:
     return F.last(value, ignorenulls=True).over(above)
 
 
+def opens_panel() -> Column:
+    """Whether a gathered row is the highest of its panel."""
+    return F.row_number().over(Window.partitionBy(*PANEL).orderBy("row_no")) == 1
+
+
 def unpivot_rows(rows: DataFrame) -> DataFrame:
     """One row per cell of gathered rows, with all that is known about its row."""
     return rows.select("*", F.inline("cells"))

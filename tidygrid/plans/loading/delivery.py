@@ -1,6 +1,6 @@
 """What the sources deliver to a load, and which of them the load must refuse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,8 @@ from tidygrid.model.inputs import GRAIN
 from tidygrid.operators import union_all, validation
 from tidygrid.operators.dedupe import colliding_grains, last_wins
 from tidygrid.operators.layouts import absent_layouts
-from tidygrid.operators.readings import extract_readings, extraction_order
+from tidygrid.operators.readings import extract_readings, extraction_order, is_receipt
 from tidygrid.operators.skew import join_evenly
-from tidygrid.session import map_together
 from tidygrid.sources.scratch import Scratch
 
 MISSING_INPUT = "missing_input"
@@ -24,28 +23,30 @@ CONFLICT = "conflict"
 # The reasons for refusing a source, the most basic first.
 REASONS = (MISSING_INPUT, UNREADABLE, REJECTED, INVALID, CONFLICT)
 
-_FIGURE_COLUMNS = (*GRAIN, "nivel_geografico", "medida", "first_seq", "reason", "detail")
+_COLUMNS = (*GRAIN, "nivel_geografico", "medida", "first_seq", "reason", "detail", "received")
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The input of a load, whatever form it came in.
+    """The input of a load, whatever form it came in, as one table of figures and receipts.
 
-    `figures` has one row per grain with its last value and its `first_seq`. Faulty values form
-    rows of their own with a `reason` and a `detail`, so that a later correction cannot hide them.
-    `sources` names every source, with a `reason` and a `detail` for each problem of its files.
+    A figure is a grain with its last value and its `first_seq`. Faulty values form rows of their
+    own with a `reason` and a `detail`, so that a later correction cannot hide them. A receipt says
+    that a file of some layout was `received`, and has a `reason` if that file is of no use.
     """
 
-    figures: DataFrame
-    sources: DataFrame
+    rows: DataFrame
+    needs_all_layouts: bool
 
     @classmethod
-    def of_sheets(cls, cells: DataFrame, files: DataFrame, vocabulary: DataFrame) -> "Delivery":
-        """Extract all four layouts. `files` tells by source_id and layout what was delivered."""
-        readings = extract_readings(cells, vocabulary).withColumnRenamed("reason", "rejection")
-        figures = last_wins(
-            readings, extraction_order(), [*GRAIN, "rejection"], readings=F.count("*")
+    def of_sheets(cls, cells: DataFrame, vocabulary: DataFrame) -> "Delivery":
+        """Extract all four layouts and note which of them each source has, in one scan."""
+        readings = extract_readings(cells, vocabulary, receipts=True).withColumns(
+            {"rejection": F.col("reason"), "received": F.when(is_receipt(), _any_layout())}
         )
+        keys = [*GRAIN, "rejection", "received"]
+        figures = last_wins(readings, extraction_order(), keys, readings=F.count("col_no"))
+        detail = F.when(F.isnull("received"), F.coalesce("rejection", validation.first_broken()))
         reason = (
             F.when(F.isnotnull("rejection"), REJECTED)
             .when(F.col("detail") == validation.REGION_RULE.name, CONFLICT)
@@ -53,16 +54,10 @@ class Delivery:
         )
         judged = (
             validation.with_known_names(figures, vocabulary)
-            .withColumn("detail", F.coalesce("rejection", validation.first_broken()))
+            .withColumn("detail", detail)
             .withColumn("reason", reason)
         )
-        sources = (
-            files.groupBy("source_id")
-            .agg(absent_layouts().alias("absent"))
-            .select("source_id", F.explode_outer("absent").alias("detail"))
-            .withColumn("reason", F.when(F.isnotnull("detail"), MISSING_INPUT))
-        )
-        return cls(judged.select(*_FIGURE_COLUMNS, "readings"), sources)
+        return cls(judged.select(*_COLUMNS, "readings"), needs_all_layouts=True)
 
     @classmethod
     def of_staged_rows(cls, staged: DataFrame, vocabulary: DataFrame) -> "Delivery":
@@ -70,46 +65,63 @@ class Delivery:
         checked = validation.without_stray_regions(validation.checked_rows(staged, vocabulary))
         figures = last_wins(
             checked.withColumn("detail", validation.first_broken()), keys=[*GRAIN, "detail"]
-        ).withColumn("reason", F.when(F.isnotnull("detail"), INVALID))
-        nothing = F.lit(None).cast("string")
-        sources = staged.select("source_id").distinct()
-        return cls(
-            figures.select(*_FIGURE_COLUMNS),
-            sources.withColumns({"reason": nothing, "detail": nothing}),
         )
-
-    def with_unreadable(self, files: DataFrame) -> "Delivery":
-        """Also refuse the sources of files that have a `problem`."""
-        problems = files.selectExpr("source_id", f"'{UNREADABLE}' AS reason", "problem AS detail")
-        return Delivery(self.figures, self.sources.unionByName(problems))
+        reason, nothing = F.when(F.isnotnull("detail"), INVALID), F.lit(None).cast("string")
+        judged = figures.withColumns({"reason": reason, "received": nothing})
+        return cls(judged.select(*_COLUMNS), needs_all_layouts=False)
+
+    @property
+    def figures(self) -> DataFrame:
+        return self.rows.where("received IS NULL").drop("received")
+
+    @property
+    def sources(self) -> DataFrame:
+        return self.rows.select("source_id").distinct()
+
+    def with_files(self, files: DataFrame) -> "Delivery":
+        """Add receipts for files that may have no cells. A `problem` refuses the source."""
+        receipts = files.select(
+            "source_id",
+            _any_layout().alias("received"),
+            F.when(F.isnotnull("problem"), UNREADABLE).alias("reason"),
+            F.col("problem").alias("detail"),
+        )
+        return replace(self, rows=self.rows.unionByName(receipts, allowMissingColumns=True))
 
     def kept(self, scratch: Scratch) -> "Delivery":
         """The same delivery, computed once for the several steps that read it."""
-        parts = [self.figures, self.sources]
-        return Delivery(*map_together(self.figures.sparkSession, scratch.keep, parts))
+        return replace(self, rows=scratch.keep(self.rows))
 
     def without(self, refused: DataFrame) -> "Delivery":
         """What the sources delivered whose source_id is not among the refused."""
         ids = refused.select("source_id")
-        return Delivery(
-            join_evenly(self.figures, ids, ["source_id"], "anti"),
-            self.sources.join(ids, "source_id", "anti"),
-        )
+        return replace(self, rows=join_evenly(self.rows, ids, ["source_id"], "anti"))
 
     def refusals(self) -> DataFrame:
         """(source_id, reason, detail, cases) for everything that keeps a source from loading."""
         collisions = colliding_grains(self.figures.where("reason IS NULL")).withColumns(
             {"reason": F.lit(CONFLICT), "detail": F.lit("colliding_grains")}
         )
-        finding = ("source_id", "reason", "detail")
+        findings, finding = [self.rows, collisions], ("source_id", "reason", "detail")
+        if self.needs_all_layouts:
+            findings.append(
+                self.rows.where("received IS NOT NULL")
+                .groupBy("source_id")
+                .agg(F.explode(absent_layouts("received")).alias("detail"))
+                .withColumn("reason", F.lit(MISSING_INPUT))
+            )
         return (
-            union_all(rows.select(*finding) for rows in (self.sources, self.figures, collisions))
+            union_all(rows.select(*finding) for rows in findings)
             .where("reason IS NOT NULL")
             .groupBy(*finding)
             .agg(F.count("*").alias("cases"))
         )
 
 
+def _any_layout() -> Column:
+    return F.coalesce("layout", F.lit("unknown"))
+
+
 def first_reason() -> Column:
     """Aggregate: the most basic of a source's reasons; null without any."""
     ranked = F.lit(list(REASONS))
@@ -121,32 +133,26 @@ def summarize_sheets(delivery: Delivery) -> DataFrame:
 
     Conflicts between region names concern the warehouse, and only a real load looks for them.
     """
-    survives = f"reason IS DISTINCT FROM '{REJECTED}'"
+    survives = f"received IS NULL AND reason IS DISTINCT FROM '{REJECTED}'"
     surviving_level = f"{survives} AND nivel_geografico"
     counts = {
-        "readings": "sum(readings)",
-        "rejected": f"sum(if({survives}, 0, readings))",
+        "readings": "sum(coalesce(readings, 0))",
+        "rejected": f"sum(if(reason = '{REJECTED}', readings, 0))",
         **{f"{s}_rows": f"count_if({survives} AND subject = '{s}')" for s in terms.SUBJECTS},
         "capacity_region_rows": f"count_if({surviving_level} = '{terms.REGION_LEVEL}')",
         "capacity_system_rows": f"count_if({surviving_level} = '{terms.SYSTEM_LEVEL}')",
     }
-    extracted = delivery.figures.groupBy("source_id").agg(
-        F.expr(f"any(reason = '{INVALID}') AS invalid"),
-        *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
-    )
     status = (
-        F.when(F.isnotnull("file_status"), F.col("file_status"))
-        .when(F.col("rejected") > 0, REJECTED)
-        .when(F.col("invalid"), INVALID)
+        F.when(F.col("missing_layouts") > 0, MISSING_INPUT)
+        .when(F.col("first_reason") != CONFLICT, F.col("first_reason"))
         .otherwise("ok")
     )
     return (
-        delivery.sources.groupBy("source_id")
+        delivery.rows.groupBy("source_id")
         .agg(
-            F.count_if(F.col("reason") == MISSING_INPUT).cast("int").alias("missing_layouts"),
-            first_reason().alias("file_status"),
+            F.size(absent_layouts("received")).alias("missing_layouts"),
+            first_reason().alias("first_reason"),
+            *(F.expr(f"{count} AS {name}") for name, count in counts.items()),
         )
-        .join(extracted, "source_id", "left")
-        .fillna(0, list(counts))
         .select("source_id", status.alias("status"), "missing_layouts", *counts)
     )

@@ -18,7 +18,7 @@ from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import read_staged
 from tidygrid.sources.store import Release, TableStore
 from tidygrid.sources.tables import Data, Tables, open_tables, read_checked, read_vocabulary, spread
-from tidygrid.sources.workbooks import decode_workbooks, read_workbooks
+from tidygrid.sources.workbooks import read_workbooks, write_cells
 
 
 def load_sheets(
@@ -67,19 +67,19 @@ def _deliver_cells(
     tables: Tables, vocabulary: DataFrame, scratch: Scratch, realign_sheets: bool
 ) -> Delivery:
     cells = read_checked(tables, "sheet_cells")
-    return Delivery.of_sheets(
-        _placed(cells, vocabulary, scratch, realign_sheets), cells, vocabulary
-    )
+    return Delivery.of_sheets(_placed(cells, vocabulary, scratch, realign_sheets), vocabulary)
 
 
 def _deliver_workbooks(
     tables: Tables, vocabulary: DataFrame, scratch: Scratch, realign_sheets: bool
 ) -> Delivery:
-    landed = read_workbooks(vocabulary.sparkSession, tables)
-    decoded = scratch.keep(decode_workbooks(landed.where(F.col("layout").isin(LAYOUT_NAMES))))
-    cells = _placed(decoded.where("problem IS NULL"), vocabulary, scratch, realign_sheets)
-    delivery = Delivery.of_sheets(cells, landed, vocabulary)
-    return delivery.with_unreadable(decoded.where("problem IS NOT NULL"))
+    spark = vocabulary.sparkSession
+    landed = read_workbooks(spark, tables)
+    assigned = landed.where(F.col("layout").isin(LAYOUT_NAMES))
+    scanned = write_cells(assigned, TableStore(spark, scratch.new_path()))
+    cells = _placed(scanned.cells.read(spark), vocabulary, scratch, realign_sheets)
+    files = landed.unionByName(scanned.unreadable.read(spark), allowMissingColumns=True)
+    return Delivery.of_sheets(cells, vocabulary).with_files(files)
 
 
 def _placed(
