@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
@@ -21,7 +22,7 @@ from tidygrid.plans.extraction.tidy import stage_readings
 from tidygrid.plans.loading import loads, replace
 from tidygrid.plans.loading.create import create_warehouse, working_copy
 from tidygrid.plans.loading.merge import fact_merge
-from tidygrid.plans.loading.parts import FACT_PARTS_SETTING
+from tidygrid.plans.loading.parts import PART_ROWS_SETTING
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import TableStore
 from tidygrid.sources.tables import open_tables
@@ -180,8 +181,10 @@ def test_every_kind_of_constraint_is_verified(spark, tmp_path):
         (1, "Chile", None, "Maule"), (1, None, None, "x" * 101), (2, "CHILE", None, " maulé")
     ]
     data = write_tables(tmp_path, dim_region=regions)
-    tables = open_tables(spark, data)
-    assert rows_of(constraints.all_violations({DIM_REGION: tables[DIM_REGION.name]}, tables)) == [
+    rows = open_tables(spark, data)[DIM_REGION.name]
+    counted = rows.agg(*constraints.breach_counts(DIM_REGION, F.lit(True))).first().asDict()
+    repeats = constraints.key_violations(constraints.repeated_keys({DIM_REGION: rows}))
+    assert sorted(entry for entry in [*counted.items(), *rows_of(repeats)] if entry[1]) == [
         ("dim_region: length(region) <= 100", 1),
         ("dim_region: pais IS NOT NULL", 1),
         ("dim_region: primary key", 1),
@@ -191,6 +194,26 @@ def test_every_kind_of_constraint_is_verified(spark, tmp_path):
         unique_grain(spark, data)
 
 
+def test_row_rules_are_counted_in_the_write_and_only_for_new_rows(spark, tmp_path, monkeypatch):
+    resolve = replace.resolve_keys
+
+    def negated(*given):
+        return resolve(*given).withColumn("medida", -F.col("medida"))
+
+    monkeypatch.setattr(replace, "resolve_keys", negated)
+    terms = [(NATIONAL_GRID, "system", "x" * 101), ("Solar", "technology", "Renovable")]
+    faulty = [(7, 2, 99, 99, 99, Decimal(-1))]
+    data = write_tables(
+        tmp_path, staged_rows=[staged(1)], vocabulary=terms, fact_generacion_electrica=faulty
+    )
+    with pytest.raises(ConstraintViolation) as refusal:
+        loads.fact_full_refresh(spark, data)
+    assert str(refusal.value).split("; ") == [
+        "dim_sistema: length(tipo_sistema) <= 100 fails 1 times",
+        "fact_generacion_electrica: energia_generada_gwh >= 0 fails 1 times",
+    ]
+
+
 def test_staging_sheets_and_loading_the_rows_equals_loading_the_sheets(spark, tmp_path):
     cells = [cell for cell in awkward_tables()["sheet_cells"] if cell["source_id"] in (1, 2, 3, 7)]
     data = write_tables(tmp_path / "data", sheet_cells=cells)
@@ -212,8 +235,8 @@ def test_one_source_rewrites_one_part_and_the_others_keep_their_folders(
 ):
     warehouse, folders = str(tmp_path / "warehouse"), []
     deliveries = [[staged(source, source_id=source) for source in range(100)], [staged(500, 9)]]
+    configure(PART_ROWS_SETTING, "16")
     for number, rows in enumerate(deliveries):
-        configure(FACT_PARTS_SETTING, str(6 + number))
         facts = job(spark, write_tables(tmp_path / str(number), staged_rows=rows), warehouse)
         folders.append(
             set(open_tables(spark, warehouse).stored(FACT_GENERATION.name).parts.values())

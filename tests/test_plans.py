@@ -3,15 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import delivery, rows_of, workbooks_of
 from tests.compare import assert_matches_sql
+from tests.metrics import metric_total
 from tidygrid.catalog import all_queries
+from tidygrid.model.star import TABLES
+from tidygrid.operators.constraints import repeated_keys
+from tidygrid.operators.dedupe import last_wins
 from tidygrid.operators.lookups import LOOKUP_BYTES_SETTING
 from tidygrid.operators.members import resolve_keys
 from tidygrid.operators.readings import extract_readings
 from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.loads import reload_star
+from tidygrid.plans.staging import read_valid_rows
 from tidygrid.sources import workbooks
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import open_tables, spread
@@ -40,9 +46,7 @@ def test_all_layouts_are_extracted_in_one_filtered_scan(spark, sample_data, plan
 def test_the_extraction_loop_is_short_enough_to_be_compiled(spark, sample_data, configure):
     configure("spark.sql.adaptive.enabled", "false")
     tables = open_tables(spark, sample_data)
-    figures = Delivery.of_sheets(
-        tables["sheet_cells"], tables["sheet_cells"], tables["vocabulary"]
-    ).figures
+    figures = Delivery.of_sheets(tables["sheet_cells"], tables["vocabulary"]).rows
     stages = figures._jdf.queryExecution().debug().codegenToSeq()
     longest = max(stages.apply(no)._3().maxMethodCodeSize() for no in range(stages.size()))
     assert 0 < longest < JIT_LIMIT_BYTES
@@ -102,6 +106,27 @@ def test_readings_are_deduplicated_without_a_sort(spark, sample_data, plan_of):
     assert "SortAggregate" not in plan_of(all_queries()["dry_run"](spark, sample_data))
 
 
+def test_a_dry_run_scans_the_cells_once(spark, sample_data, plan_of):
+    plan = plan_of(all_queries()["dry_run"](spark, sample_data))
+    (scan,) = re.findall(r"FileScan.*sheet_cells.*", plan)
+    assert "file_path" not in scan
+
+
+def test_ids_and_grains_are_checked_in_one_scan_and_one_shuffle(spark, sample_data, plan_of):
+    tables = open_tables(spark, sample_data)
+    plan = plan_of(repeated_keys({table: tables[table.name] for table in TABLES}))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (len(TABLES), 1)
+    assert "Sort" not in plan
+
+
+def test_counting_versions_shuffles_less_than_dropping_repeated_rows(spark, sample_data):
+    rows = read_valid_rows(spark, sample_data).drop("staged_at", "tecnologia", "tipo_cliente")
+    plain = last_wins(rows.distinct(), versions=F.count("*"))
+    counted = all_queries()["dedup_last_wins"](spark, sample_data)
+    shuffled = [metric_total(each, "Exchange", "shuffleBytesWritten") for each in (counted, plain)]
+    assert 0 < shuffled[0] < 0.6 * shuffled[1]
+
+
 def test_a_preview_drops_other_sources_before_it_shuffles_grains(spark, sample_data, plan_of):
     plan = plan_of(all_queries()["load_diff"](spark, sample_data))
     assert plan.rindex("Exchange hashpartitioning") < plan.index("LeftSemi")

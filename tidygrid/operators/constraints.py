@@ -1,6 +1,7 @@
 """The warehouse's constraints as queries, since Parquet enforces none of them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,18 @@ from pyspark.sql.types import StringType
 from tidygrid.errors import ConstraintViolation
 from tidygrid.functions.text import folded
 from tidygrid.model.inputs import MEASURE
-from tidygrid.model.star import Dimension, Fact, Field, Table
+from tidygrid.model.star import FACTS, TABLES, Dimension, Fact, Field, Table
 from tidygrid.operators import union_all, windows
 from tidygrid.operators.skew import join_evenly
+from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import Tables
 
 KEPT = "kept"
 
+# The unique key of any table in one shape: a member's names, or the ids of a fact's grain.
+_IDS = tuple(f"id_{place}" for place in range(max(len(fact.unique_key) for fact in FACTS)))
+_KEY = ("table_no", "names", *_IDS)
+
 
 def check_violations(table: Table, rows: DataFrame) -> DataFrame:
     """One row per row and value rule that it breaks, with the offending number or text."""
@@ -40,23 +46,67 @@ def _row_identity(table: Table) -> tuple[str, str]:
     return f"'{table.name}' AS table_name", f"{table.id} AS row_id"
 
 
-def duplicate_keys(table: Table, rows: DataFrame) -> DataFrame:
-    """Every row that shares its natural key or grain, with the group's lowest id and size."""
-    grouped = windows.with_window_columns(
-        rows.select(table.id, *(_comparable(table[c]).alias(c) for c in table.unique_key)),
-        table.unique_key,
-        [table.id],
-        first_id=windows.overall(F.min, table.id),
-        group_size=windows.group_size(),
-    )
-    return grouped.where("group_size > 1").selectExpr(
-        *_row_identity(table), "first_id", "group_size"
+def repeated_keys(checked: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row for each natural key or grain that several rows have, and for repeated ids (`is_id`).
+
+    Both kinds come from one scan of each table and one shuffle of the bare keys. In it a key that
+    is repeated countless times is one row for each task, and an id is one bit in a block of 64.
+    `surplus` counts the rows beyond the first, and `first_id` and `group_size` describe a key.
+    """
+    is_id, size = F.grouping("block") == 0, F.count("*")
+    distinct_ids = F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(row_id & 63))")))
+    return (
+        _bare_keys(checked)
+        .withColumn("block", F.shiftright("row_id", 6))
+        .groupingSets([["table_no", "block"], list(_KEY)], "block", *_KEY)
+        .agg(
+            is_id.alias("is_id"),
+            F.min("row_id").alias("first_id"),
+            size.alias("group_size"),
+            (size - F.when(is_id, distinct_ids).otherwise(1)).alias("surplus"),
+        )
+        .where("surplus > 0")
     )
 
 
-def _comparable(column: Field) -> Column:
-    """A key column as the warehouse compares it: case and accents do not tell names apart."""
-    return folded(column.name) if column.type == StringType() else F.col(column.name)
+def key_violations(repeats: DataFrame) -> DataFrame:
+    """(rule, breaches) for each table and kind of key among `repeated_keys`."""
+    rule = F.concat(_table_name(), F.expr("if(is_id, ': primary key', ': unique key')"))
+    return repeats.groupBy(rule.alias("rule")).agg(F.sum("surplus").alias("breaches"))
+
+
+def duplicate_keys(checked: Mapping[Table, DataFrame], scratch: Scratch) -> DataFrame:
+    """Every row that shares its natural key or grain, with the group's lowest id and size.
+
+    Rows are named by their ids, so a repeated primary key raises `ConstraintViolation`.
+    """
+    repeats = scratch.keep(repeated_keys(checked))
+    require_none(key_violations(repeats.where("is_id")).collect())
+
+    # Structs join on null fields too.
+    key = F.struct(*_KEY).alias("key")
+    groups = repeats.select(key, "first_id", "group_size")
+    rows = _bare_keys(checked).select(key, _table_name().alias("table_name"), "row_id")
+    return join_evenly(rows, groups, ["key"], "inner").drop("key")
+
+
+def _bare_keys(checked: Mapping[Table, DataFrame]) -> DataFrame:
+    """`row_id` and the unique key of all rows. Case and accents do not tell names apart."""
+
+    def keys_of(table: Table, rows: DataFrame) -> DataFrame:
+        names, ids = F.lit(None).cast("string"), list(table.unique_key)
+        if isinstance(table, Dimension):
+            parts = (folded(c) if table[c].type == StringType() else c for c in table.unique_key)
+            names, ids = F.to_json(F.array(*parts)), []
+        padded = [*ids, *[F.lit(None).cast("bigint")] * (len(_IDS) - len(ids))]
+        keys = rows.select(table.id, F.lit(TABLES.index(table)), names, *padded)
+        return keys.toDF("row_id", *_KEY)
+
+    return union_all(starmap(keys_of, checked.items()))
+
+
+def _table_name() -> Column:
+    return F.get(F.lit([table.name for table in TABLES]), F.col("table_no"))
 
 
 def broken_links(fact: Fact, rows: DataFrame, tables: Tables) -> DataFrame:
@@ -67,14 +117,15 @@ def broken_links(fact: Fact, rows: DataFrame, tables: Tables) -> DataFrame:
         for dimension in fact.dimensions
     )
     return (
-        _with_link_flags(fact, rows, tables)
+        with_link_flags(fact, rows, tables)
         .where(" OR ".join(map(_is_orphan, fact.dimensions)))
         .selectExpr(*_row_identity(fact), f"inline(array({findings}))")
         .where("column_name IS NOT NULL")
     )
 
 
-def _with_link_flags(fact: Fact, scan: DataFrame, tables: Tables) -> DataFrame:
+def with_link_flags(fact: Fact, scan: DataFrame, tables: Tables) -> DataFrame:
+    """Add a flag for each foreign key, which is null unless its dimension has that member."""
     rows = scan
     for dimension in fact.dimensions:
         ids = tables[dimension.name].selectExpr(dimension.id, f"true AS _has_{dimension.topic}")
@@ -96,7 +147,7 @@ def with_verdict(fact: Fact, tables: Tables) -> DataFrame:
     fault = F.when(orphan, "orphan").when(~F.expr(fact[fact.measure].check), "negative")
     if fact.regional:
         fault = fault.when(~F.expr(fact["nivel_geografico"].check), "bad_level")
-    judged = _with_link_flags(fact, tables[fact.name], tables).select(
+    judged = with_link_flags(fact, tables[fact.name], tables).select(
         *fact.columns, fault.alias("fault")
     )
     sound_id = F.when(F.isnull("fault"), F.col(fact.id))
@@ -107,64 +158,26 @@ def with_verdict(fact: Fact, tables: Tables) -> DataFrame:
     return ranked.selectExpr(*fact.columns, verdict)
 
 
-def repeated_ids(checked: Mapping[Table, DataFrame]) -> DataFrame:
-    """(rule, breaches) for each table whose primary key is not unique."""
-    return _tally(
-        _repeats(table, rows, "primary key", [table.id]) for table, rows in checked.items()
-    )
-
-
-def all_violations(checked: Mapping[Table, DataFrame], tables: Tables) -> DataFrame:
-    """(rule, breaches) for every broken constraint, foreign keys into `tables` included.
+def breach_counts(table: Table, judged: Column) -> list[Column]:
+    """Aggregates, each named after a rule on single rows, that count the `judged` rows breaking it.
 
-    Rules on single rows are checked in the scan. Only the bare key columns are shuffled.
+    They need no shuffle, so they suit `DataFrame.observe`. Facts must come `with_link_flags`.
     """
-    return _tally(
-        breaches
-        for table, rows in checked.items()
-        for breaches in (
-            _broken_row_rules(table, rows, tables),
-            _repeats(table, rows, "primary key", [table.id]),
-            _repeats(table, rows, "unique key", table.unique_key),
-        )
-    )
-
-
-def require_none(violations: DataFrame) -> None:
-    """Raise `ConstraintViolation` if any rule has breaches."""
-    if broken := sorted(violations.collect()):
-        raise ConstraintViolation(
-            "; ".join(f"{rule} fails {times} times" for rule, times in broken)
-        )
-
-
-def _tally(findings: Iterable[DataFrame]) -> DataFrame:
-    return union_all(findings).groupBy("rule").agg(F.sum("breaches").alias("breaches"))
-
-
-def _repeats(table: Table, rows: DataFrame, rule: str, key: Sequence[str]) -> DataFrame:
-    """(rule, breaches) for each value of a key that several rows have."""
-    repeated = rows.groupBy(*(_comparable(table[name]) for name in key)).count().where("count > 1")
-    return repeated.selectExpr(f"{_label(table, rule)} AS rule", "count - 1 AS breaches")
-
-
-def _broken_row_rules(table: Table, rows: DataFrame, tables: Tables) -> DataFrame:
-    """(rule, 1) for each row and rule on its own values that it breaks."""
     conditions = [f"{column.name} IS NOT NULL" for column in table.fields if not column.nullable]
     conditions += [f"length({c.name}) <= {c.max_length}" for c in table.fields if c.max_length]
     conditions += [column.check for column in table.fields if column.check]
     tests = {condition: f"NOT ({condition})" for condition in conditions}
     if isinstance(table, Fact):
-        rows = _with_link_flags(table, rows, tables)
         tests |= {f"{d.id} is in {d.name}": _is_orphan(d) for d in table.dimensions}
-    broken = ", ".join(f"if({test}, {_label(table, rule)}, NULL)" for rule, test in tests.items())
-    return (
-        rows.where(" OR ".join(tests.values()))
-        .selectExpr(f"explode(array({broken})) AS rule", "1L AS breaches")
-        .where("rule IS NOT NULL")
-    )
+    return [
+        F.count_if(F.expr(test) & judged).alias(f"{table.name}: {rule}")
+        for rule, test in tests.items()
+    ]
 
 
-def _label(table: Table, rule: str) -> str:
-    """The name of a rule as a SQL literal."""
-    return repr(f"{table.name}: {rule}".replace("'", ""))
+def require_none(breaches: Iterable[tuple[str, int]]) -> None:
+    """Raise `ConstraintViolation` if any rule has breaches."""
+    if broken := sorted((rule, times) for rule, times in breaches if times):
+        raise ConstraintViolation(
+            "; ".join(f"{rule} fails {times} times" for rule, times in broken)
+        )

@@ -6,6 +6,7 @@ once per distinct spelling there; the many rows that use them then join on the e
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,8 +49,11 @@ def member_uses(rows: DataFrame, *kept: str) -> DataFrame:
 
 def distinct_members(rows: DataFrame) -> DataFrame:
     """Each (dimension, member) that the rows name, once."""
-    combinations = rows.select("subject", "fecha", "sistema", "item", "region").distinct()
-    return member_uses(combinations).distinct()
+    named = [["fecha"], ["sistema"], ["subject", "item"], ["region"]]
+
+    # All subjects but sales name the same items, so only that one is told apart.
+    uses = rows.withColumn("subject", F.when(F.col("subject") == terms.SALES, terms.SALES))
+    return member_uses(uses.groupingSets(named, *chain(*named)).count())
 
 
 def match_members(

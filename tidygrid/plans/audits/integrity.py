@@ -1,7 +1,5 @@
 """Rows that break the warehouse's constraints or contradict its vocabulary."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tidygrid.functions.text import folded
 from tidygrid.model.star import DIM_DATE, DIMENSIONS, FACTS, TABLES, Dimension
 from tidygrid.operators import constraints, union_all
 from tidygrid.operators.members import describe_members, stored_labels
-from tidygrid.session import run_together
+from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import Data, open_tables, read_vocabulary
 
 
@@ -29,13 +27,7 @@ def unique_grain(spark: SparkSession, data: Data) -> DataFrame:
     Findings name rows by their ids, so a repeated primary key raises `ConstraintViolation`.
     """
     tables = open_tables(spark, data)
-    stored = {table: tables[table.name] for table in TABLES}
-    _, *findings = run_together(
-        spark,
-        lambda: constraints.require_none(constraints.repeated_ids(stored)),
-        *(partial(constraints.duplicate_keys, table, rows) for table, rows in stored.items()),
-    )
-    return union_all(findings)
+    return constraints.duplicate_keys({each: tables[each.name] for each in TABLES}, Scratch(spark))
 
 
 def referential_integrity(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upserting dimensions, on their own or as the first half of a load."""
+"""Upserting dimensions on their own, and previewing the ids that a load would give."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,6 @@ from tidygrid.model.star import (
     DIM_REGION,
     DIM_SYSTEM,
     DIM_TECHNOLOGY,
-    DIMENSIONS,
     Dimension,
 )
 from tidygrid.operators import union_all
@@ -31,12 +30,12 @@ from tidygrid.sources.store import StoredTable, TableStore
 from tidygrid.sources.tables import Data, Tables, open_tables, read_vocabulary
 
 
-def write_dimensions(
+def _write_by_action(
     warehouse: TableStore,
     stored: Tables,
     members: DataFrame,
     vocabulary: DataFrame,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
+    dimensions: Sequence[Dimension],
 ) -> dict[str, StoredTable]:
     """Write the upserted dimensions, each in parts labelled by what happened to their rows."""
 
@@ -83,7 +82,7 @@ def _upsert(
     with Scratch(spark) as scratch:
         members = assign_members(read_valid_rows(spark, tables), base, scratch, dimensions)
         vocabulary = read_vocabulary(spark, tables)
-        written = write_dimensions(warehouse, base, members, vocabulary, dimensions)
+        written = _write_by_action(warehouse, base, members, vocabulary, dimensions)
     warehouse.publish(written, base, job="upsert dimensions")
     return {each: written[each.name].read_labelled(spark, "action") for each in dimensions}
 

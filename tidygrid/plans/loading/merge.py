@@ -7,19 +7,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidygrid.functions.numbers import total_or_zero
 from tidygrid.functions.text import folded
 from tidygrid.model.inputs import GRAIN
-from tidygrid.model.star import FACTS, TABLES, Fact
+from tidygrid.model.star import FACTS, Fact
 from tidygrid.operators import union_all
 from tidygrid.operators.dedupe import change_counts, last_wins, overwrite, pair_versions
-from tidygrid.operators.facts import all_facts, highest_ids, id_form, star_rows, table_form
+from tidygrid.operators.facts import all_facts, id_form, star_rows, table_form
 from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.members import assign_members, resolve_keys
 from tidygrid.operators.skew import join_evenly
 from tidygrid.operators.validation import INVALID_ROWS, invalid_rows, valid_rows
 from tidygrid.plans.loading.create import as_created, working_copy
-from tidygrid.plans.loading.dimensions import write_dimensions
 from tidygrid.plans.loading.parts import FactParts
-from tidygrid.plans.loading.replace import number_facts, verify_new_rows
-from tidygrid.session import map_together, run_together
+from tidygrid.plans.loading.writer import StarWriter
+from tidygrid.session import run_together
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import read_staged
 from tidygrid.sources.store import Release, StoredTable, TableStore
@@ -37,41 +36,53 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
     """
     spark = warehouse.spark
     staged, vocabulary = read_staged(tables, checked=True), read_vocabulary(spark, tables)
-    valid = valid_rows(staged, vocabulary)
     base = as_created(warehouse.latest())
     with Scratch(spark) as scratch:
-        members, highest, quarantine = run_together(
+        # Revisions are reduced once, and all later steps read only the last value of each grain.
+        current, quarantine, writer = run_together(
             spark,
-            lambda: assign_members(valid, base, scratch),
-            lambda: highest_ids(base, TABLES),
+            lambda: scratch.keep(last_wins(valid_rows(staged, vocabulary))),
             lambda: warehouse.write(INVALID_ROWS, invalid_rows(staged, vocabulary)),
+            lambda: StarWriter(warehouse, base),
         )
-        # Deduplicating on ids, not on names, also settles grains that differ only in spelling.
-        incoming, dimensions = run_together(
+        members, parts = run_together(
             spark,
-            lambda: scratch.keep(last_wins(resolve_keys(valid, members), keys=_ID_GRAIN)),
-            lambda: write_dimensions(warehouse, base, members, vocabulary),
+            lambda: assign_members(current, base, scratch),
+            lambda: FactParts.for_sources(base, current),
         )
-        sources = scratch.keep(incoming.select("source_id").distinct())
-        parts = FactParts.for_sources(base, sources)
         touched = {fact.name: parts.touched(fact) for fact in FACTS}
-        of_sources = join_evenly(all_facts(touched), sources, ["source_id"], "semi")
-        known = of_sources.select(*_ID_GRAIN).distinct()
-        same_grain = [incoming[name].eqNullSafe(known[name]) for name in _ID_GRAIN]
-        unknown = incoming.join(known, same_grain, "anti")
-        inserted = number_facts(unknown, ["last_seq"], highest, scratch)
+        stored = all_facts(touched)
+        incoming, _ = run_together(
+            spark,
+            lambda: scratch.keep(_with_is_stored(resolve_keys(current, members), stored)),
+            lambda: writer.write_dimensions(members, vocabulary),
+        )
+        unknown = incoming.where("NOT is_stored")
+        inserted, _ = run_together(
+            spark,
+            lambda: writer.numbered(unknown, ["last_seq"], scratch),
+            lambda: writer.plan_parts(parts, stored, unknown),
+        )
 
-        def write(fact: Fact) -> tuple[str, StoredTable]:
+        def rows_of(fact: Fact) -> DataFrame:
             added = table_form(fact, inserted).selectExpr(*fact.columns, "'inserted' AS action")
-            news = table_form(fact, incoming)
+            news = table_form(fact, incoming.where("is_stored"))
             rows = overwrite(touched[fact.name], news, fact.unique_key, fact.attributes)
-            return fact.name, parts.write(warehouse, fact, rows.unionByName(added))
+            return writer.clustered(fact, rows.unionByName(added))
+
+        changes = writer.finish(parts, rows_of) | {INVALID_ROWS: quarantine}
+    spared = {fact.name: parts.spared_labels(fact) for fact in FACTS}
+    return warehouse.publish(changes, base, job="merge", spared=spared)
 
-        facts = dict(map_together(spark, write, FACTS))
-    verify_new_rows(warehouse, dimensions | facts, highest)
-    changes = dimensions | {fact.name: parts.completed(fact, facts[fact.name]) for fact in FACTS}
-    changes[INVALID_ROWS] = quarantine
-    return warehouse.publish(changes, base, job="merge", spared=sorted(parts.spared))
+
+def _with_is_stored(resolved: DataFrame, stored: DataFrame) -> DataFrame:
+    """The last incoming row for each combination of ids, and whether a stored fact has those ids.
+
+    Deduplicating on ids, not on names, also settles grains that differ only in spelling.
+    """
+    rows = resolved.unionByName(stored.select(*_ID_GRAIN), allowMissingColumns=True)
+    paired = last_wins(rows, "last_seq", _ID_GRAIN, is_stored=F.bool_or(F.isnull("last_seq")))
+    return paired.where("last_seq IS NOT NULL").drop("first_seq")
 
 
 def fact_merge(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -79,15 +90,14 @@ def fact_merge(spark: SparkSession, data: Data, output: str | None = None) -> Da
     tables = open_tables(spark, data)
     release = merge_staged_rows(tables, working_copy(spark, tables, output))
 
-    def with_action(stored: StoredTable) -> DataFrame:
-        spared = stored.only(release.notes["spared"])
+    def with_action(fact: Fact) -> DataFrame:
+        stored = release.stored(fact.name)
+        spared = stored.only(release.notes["spared"][fact.name])
         schema = StructType([*stored.schema, StructField("action", StringType())])
         rewritten = StoredTable(schema, stored.without(*spared.parts).parts).read(spark)
         return rewritten.unionByName(spared.read(spark).withColumn("action", F.lit("unchanged")))
 
-    return union_all(
-        id_form(fact, with_action(release.stored(fact.name)), "action") for fact in FACTS
-    )
+    return union_all(id_form(fact, with_action(fact), "action") for fact in FACTS)
 
 
 def load_diff(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,55 +1,76 @@
-"""Fact tables in parts by source, so that a load rewrites only those of its own sources."""
+"""Fact tables partitioned by ranges of sources, so that a load rewrites only those of its own.
 
+A part is labelled with the first source of its range. A job reads the parts that hold one of its
+sources, and cuts what it writes into parts of even size again. So each source brings along at most
+one part of neighbours, however large the table is, and a large source brings none.
+"""
+
+import math
+from bisect import bisect_right
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tidygrid.model.star import FACTS, Fact
-from tidygrid.sources.store import Release, StoredTable, TableStore
+from tidygrid.operators.ranges import LOWEST, KeySample, range_start
+from tidygrid.sources.store import Release, StoredTable
 
-# Session setting: the number of parts that a warehouse gets with its first load, and then keeps.
-# By default there is one for each core.
-FACT_PARTS_SETTING = "spark.tidygrid.factParts"
+# Session setting: the number of rows in a part.
+PART_ROWS_SETTING = "spark.tidygrid.factPartRows"
 
 
-@dataclass(frozen=True)
-class FactParts:
-    """Which parts of a release a job leaves alone. Parts are labelled like '3-of-8'.
+def part_rows(spark: SparkSession, fact_rows: int) -> int:
+    """By default, the size of the parts and their number both grow as the root of all facts.
 
-    A part with any other label, such as a restored table, may hold every source and is rewritten.
+    A million facts lie in 125 parts of 8,000, and a trillion in 125,000 parts of 8 million.
     """
+    return max(int(spark.conf.get(PART_ROWS_SETTING, str(8 * math.isqrt(fact_rows)))), 1)
+
+
+@dataclass(frozen=True)
+class FactParts:
+    """The fact tables of a release, and the starts of the ranges that a job leaves alone."""
 
     base: Release
-    count: int
-    spared: frozenset[str]
+    spared: Mapping[Fact, frozenset[int]]
 
     @classmethod
     def for_sources(cls, base: Release, sources: DataFrame) -> "FactParts":
         """The split for a job that changes the facts of the `source_id`s in `sources`."""
-        spark = base.spark
-        labels = {label for fact in FACTS for label in base.stored(fact.name).parts}
-        counts = [int(label.partition("-of-")[2]) for label in labels if "-of-" in label]
-        if not counts:
-            cores = str(spark.sparkContext.defaultParallelism)
-            return cls(base, int(spark.conf.get(FACT_PARTS_SETTING, cores)), frozenset())
-        count = max(counts)
-        touched = {label for (label,) in sources.select(_label(count)).distinct().collect()}
-        return cls(base, count, frozenset(f"{no}-of-{count}" for no in range(count)) - touched)
+        starts = {fact: _starts(base.stored(fact.name)) for fact in FACTS}
+        finest, reached = sorted(set().union(*starts.values())), []
+        if finest:
+            ranges = sources.select(range_start("source_id", finest)).distinct()
+            reached = [start for (start,) in ranges.collect()]
+
+        def spared(own: list[int]) -> frozenset[int]:
+            return frozenset(own) - {own[bisect_right(own, at) - 1] for at in reached if own}
+
+        return cls(base, {fact: spared(own) for fact, own in starts.items()})
+
+    def spared_labels(self, fact: Fact) -> list[str]:
+        return [str(start) for start in sorted(self.spared[fact])]
 
     def touched(self, fact: Fact) -> DataFrame:
-        """The stored rows that have to be written again."""
-        return self.base.stored(fact.name).without(*self.spared).read(self.base.spark)
+        """The stored rows that have to be written again. No other folder is even listed."""
+        return self.base.stored(fact.name).without(*self.spared_labels(fact)).read(self.base.spark)
 
-    def write(self, warehouse: TableStore, fact: Fact, rows: DataFrame) -> StoredTable:
-        """Write what replaces the touched rows. Spark shares a busy source out among tasks."""
-        labelled = rows.withColumn("part", _label(self.count)).hint("rebalance", "part")
-        return warehouse.write_parts(fact.name, labelled, "part")
+    def new_starts(self, fact: Fact, sample: KeySample) -> list[int]:
+        """Even ranges for the rows to be written, none of them reaching into a spared part."""
+        spared, stored = self.spared[fact], _starts(self.base.stored(fact.name))
+        edges = [at for before, at in pairwise(stored) if (before in spared) != (at in spared)]
+        return sample.even_ranges(edges)
 
     def completed(self, fact: Fact, written: StoredTable) -> StoredTable:
         """The whole table: the written parts, and the spared ones in the folders they had."""
-        return written.select(fact.columns).over(self.base.stored(fact.name).only(self.spared))
+        kept = self.base.stored(fact.name).only(self.spared_labels(fact))
+        return written.select(fact.columns).over(kept)
 
 
-def _label(count: int) -> Column:
-    return F.expr(f"concat(pmod(xxhash64(source_id), {count}), '-of-{count}')")
+def _starts(table: StoredTable) -> list[int]:
+    """A table that is cut in any other way, such as a restored one, has none and is rewritten."""
+    if table.parts and all(label.removeprefix("-").isdigit() for label in table.parts):
+        return sorted({LOWEST, *map(int, table.parts)})
+    return []

@@ -1,20 +1,16 @@
 """The full load: every accepted source's facts are replaced, and all tables change at once."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 
-from tidygrid.model.star import DIMENSIONS, FACTS, TABLES, Fact, Table
-from tidygrid.operators.constraints import all_violations, require_none
-from tidygrid.operators.facts import highest_ids, table_form
+from tidygrid.model.star import FACTS, Fact
+from tidygrid.operators.facts import all_facts, table_form
 from tidygrid.operators.members import assign_members, resolve_keys
-from tidygrid.operators.numbering import number_rows
 from tidygrid.operators.skew import join_evenly
 from tidygrid.plans.loading.create import as_created
 from tidygrid.plans.loading.delivery import Delivery
-from tidygrid.plans.loading.dimensions import write_dimensions
 from tidygrid.plans.loading.parts import FactParts
-from tidygrid.session import map_together, run_together
+from tidygrid.plans.loading.writer import StarWriter
+from tidygrid.session import run_together
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release, StoredTable, TableStore
 
@@ -53,56 +49,36 @@ def write_replacement(
 
     Only the parts of the fact tables that hold those sources are rewritten.
     """
-    spark = warehouse.spark
-
-    def number() -> tuple[dict[Table, int], DataFrame]:
-        highest = highest_ids(base, TABLES)
-        return highest, number_facts(figures, ["source_id", "first_seq"], highest, scratch)
-
-    members, (highest, numbered), replaced_sources = run_together(
-        spark,
-        lambda: assign_members(figures, base, scratch),
-        number,
-        lambda: scratch.keep(sources.select("source_id")),
+    writer = StarWriter(warehouse, base)
+
+    def upsert_members() -> DataFrame:
+        members = assign_members(figures, base, scratch)
+        writer.write_dimensions(members, vocabulary)
+        return members
+
+    def find_neighbours() -> tuple[FactParts, dict[str, DataFrame]]:
+        replaced = sources.select("source_id")
+        if any(base.stored(fact.name).parts for fact in FACTS):
+            replaced = scratch.keep(replaced)
+        parts = FactParts.for_sources(base, replaced)
+        others = {
+            fact.name: join_evenly(parts.touched(fact), replaced, ["source_id"], "anti")
+            for fact in FACTS
+        }
+        writer.plan_parts(parts, figures, all_facts(others))
+        return parts, others
+
+    members, numbered, (parts, neighbours) = run_together(
+        warehouse.spark,
+        upsert_members,
+        lambda: writer.numbered(figures, ["source_id", "first_seq"], scratch),
+        find_neighbours,
     )
     new_facts = resolve_keys(numbered, members)
-    parts = FactParts.for_sources(base, replaced_sources)
-
-    def write(fact: Fact) -> tuple[str, StoredTable]:
-        others = join_evenly(parts.touched(fact), replaced_sources, ["source_id"], "anti")
-        rows = table_form(fact, new_facts).select(*fact.columns).unionByName(others)
-        return fact.name, parts.write(warehouse, fact, rows)
-
-    dimensions, facts = run_together(
-        spark,
-        lambda: write_dimensions(warehouse, base, members, vocabulary),
-        lambda: dict(map_together(spark, write, FACTS)),
-    )
-    verify_new_rows(warehouse, dimensions | facts, highest)
-    return dimensions | {fact.name: parts.completed(fact, facts[fact.name]) for fact in FACTS}
-
-
-def number_facts(
-    rows: DataFrame, order: list[str], highest: Mapping[Table, int], scratch: Scratch
-) -> DataFrame:
-    """Add `fact_id`, counting on from the highest id of each subject's table."""
-    after = {fact.subject: highest[fact] for fact in FACTS}
-    return number_rows(rows, "fact_id", series="subject", order=order, after=after, scratch=scratch)
-
-
-def verify_new_rows(
-    warehouse: TableStore, written: Mapping[str, StoredTable], highest: Mapping[Table, int]
-) -> None:
-    """Read the written tables back and require that the rows added to them break no constraint.
-
-    Older rows are not judged: a fault that one source left behind must not block the others.
-    """
-    tables = {name: table.read(warehouse.spark) for name, table in written.items()}
-
-    def added_to(table: Table) -> DataFrame:
-        return tables[table.name].where(f"({table.id} <= {highest[table]}) IS NOT TRUE")
 
-    def verify(group: Sequence[Table]) -> None:
-        require_none(all_violations({table: added_to(table) for table in group}, tables))
+    def rows_of(fact: Fact) -> DataFrame:
+        # Numbering has sorted the new facts by source, so they need no further shuffle.
+        added = table_form(fact, new_facts).select(*fact.columns)
+        return added.unionByName(writer.clustered(fact, neighbours[fact.name]))
 
-    map_together(warehouse.spark, verify, [DIMENSIONS, *([fact] for fact in FACTS)])
+    return writer.finish(parts, rows_of)

@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from tidygrid.model.star import DIMENSIONS, FACTS, Dimension, Fact
 from tidygrid.operators import union_all, windows
-from tidygrid.operators.constraints import broken_links, duplicate_keys, require_none
+from tidygrid.operators.constraints import (
+    broken_links,
+    duplicate_keys,
+    key_violations,
+    repeated_keys,
+    require_none,
+)
 from tidygrid.operators.facts import id_form
 from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.skew import join_evenly
 from tidygrid.plans.loading.create import working_copy
 from tidygrid.session import map_together, run_together
+from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release, StoredTable, TableStore
 from tidygrid.sources.tables import Data, Tables, open_tables
 
@@ -29,13 +36,12 @@ def consolidate_members(warehouse: TableStore) -> Release:
     """
     spark, base = warehouse.spark, warehouse.latest()
     run = f"release-{base.number}"
-    twins = map_together(spark, lambda each: duplicate_keys(each, base[each.name]), DIMENSIONS)
-    replaced = union_all(twins).where("row_id <> first_id")
-    merged = warehouse.write(
-        MERGED_MEMBERS,
-        replaced.selectExpr("table_name", "row_id AS merged_id", "first_id AS kept_id"),
-        run,
-    )
+    with Scratch(spark) as scratch:
+        twins = duplicate_keys({each: base[each.name] for each in DIMENSIONS}, scratch)
+        replaced = twins.where("row_id <> first_id").selectExpr(
+            "table_name", "row_id AS merged_id", "first_id AS kept_id"
+        )
+        merged = warehouse.write(MERGED_MEMBERS, replaced, run)
     merges = merged.read(spark)
 
     def survivors(dimension: Dimension) -> DataFrame:
@@ -103,11 +109,6 @@ def _repointed(fact: Fact, tables: Tables, merges: DataFrame) -> DataFrame:
 
 def _verify(before: Release, after: Tables) -> None:
     """Require unique natural keys, and that no fact has lost a member that it had."""
-
-    def twins(dimension: Dimension) -> DataFrame:
-        found = duplicate_keys(dimension, after[dimension.name])
-        return found.selectExpr("table_name || ': unique key' AS rule")
-
     members = union_all(
         before[each.name].selectExpr(f"'{each.id}' AS column_name", f"{each.id} AS missing_id")
         for each in DIMENSIONS
@@ -117,5 +118,5 @@ def _verify(before: Release, after: Tables) -> None:
         .join(broadcast_if_small(members), ["column_name", "missing_id"], "semi")
         .selectExpr("table_name || ': ' || column_name || ' keeps its member' AS rule")
     )
-    findings = union_all([lost, *map_together(before.spark, twins, DIMENSIONS)])
-    require_none(findings.groupBy("rule").count())
+    twins = key_violations(repeated_keys({each: after[each.name] for each in DIMENSIONS}))
+    require_none(lost.groupBy("rule").count().union(twins).collect())
