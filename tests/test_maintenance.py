@@ -7,6 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.builders import rows_of, write_tables
+from tests.stars import sold, star
 from tidygrid.errors import IncompleteBackup
 from tidygrid.model.star import DIM_REGION, DIMENSIONS, FACT_SALES, TABLES
 from tidygrid.operators.facts import all_facts
@@ -14,9 +15,15 @@ from tidygrid.plans.audits import integrity
 from tidygrid.plans.loading.create import as_created, create_warehouse, working_copy
 from tidygrid.plans.maintenance.backup import back_up, restore
 from tidygrid.plans.maintenance.consolidate import MERGED_MEMBERS, member_consolidation
-from tidygrid.plans.maintenance.publish import jdbc_catalog, publish_star, read_published
+from tidygrid.plans.maintenance.publish import (
+    jdbc_catalog,
+    open_database,
+    publish_star,
+    read_published,
+)
 from tidygrid.plans.maintenance.repair import QUARANTINED_FACTS, repair_facts, warehouse_repair
 from tidygrid.plans.reports.dashboard import report_refresh, star_join
+from tidygrid.sources import mirror
 from tidygrid.sources.ddl import Transfer, dialect_of
 from tidygrid.sources.jdbc import Database
 from tidygrid.sources.store import TableStore
@@ -108,14 +115,16 @@ def test_the_database_enforces_the_constraints(database, breach):
 
 
 def test_publishing_again_with_every_task_run_twice_changes_nothing(
-    spark, awkward_data, database, monkeypatch
+    spark, awkward_data, empty_data, database, monkeypatch
 ):
     before = rows_of(all_facts(read_published(database)))
     append = Database.append
     monkeypatch.setattr(
         Database, "append", lambda self, name, rows: append(self, name, rows.union(rows))
     )
-    publish_star(open_tables(spark, awkward_data), database)
+    assert not any(publish_star(open_tables(spark, awkward_data), database).values())
+    for data in (empty_data, awkward_data):
+        assert all(publish_star(open_tables(spark, data), database).values())
     assert rows_of(all_facts(read_published(database))) == before
 
 
@@ -166,17 +175,48 @@ def test_databases_get_unicode_text_and_the_indexes_that_they_lack():
     ]
 
 
-def test_rows_move_in_a_transaction_of_their_own(spark, empty_data, monkeypatch):
+def test_only_changes_move_in_bounded_statements_of_one_transaction(spark, tmp_path, monkeypatch):
     transactions, execute = [], Database.execute
 
     def record(self, statements):
-        statements = list(statements)
-        transactions.append({statement.split()[0] for statement in statements})
-        execute(self, statements)
+        transactions.append(list(statements))
+        execute(self, transactions[-1])
 
+    def fail_last(self, statements):
+        statements = list(statements)
+        moving = any(each.startswith("INSERT") for each in statements)
+        execute(self, statements + ["no such statement"] * moving)
+
+    old = star(sales=[sold(no // 5, 2020, no % 5 + 1, 1) for no in range(100)])
+    corrected = [(500 + no, *sold(7, 2020, month, 2)) for no, month in enumerate((3, 2, 1))]
+    new = old | {
+        FACT_SALES.name: [row for row in old[FACT_SALES.name] if row[1] != 7] + corrected,
+        "dim_tipo_cliente": [(0, "Libre", "Industria", None), (3, "Regulado", None, "")],
+    }
+    old_tables, new_tables = (
+        open_tables(spark, write_tables(tmp_path / str(no), **each))
+        for no, each in enumerate([old, new])
+    )
+    database = open_database(spark, None)
+    monkeypatch.setattr(mirror, "STATEMENT_ROWS", 10)
     monkeypatch.setattr(Database, "execute", record)
-    jdbc_catalog(spark, empty_data)
-    assert [verbs for verbs in transactions if "INSERT" in verbs] == [{"DELETE", "INSERT"}]
+    publish_star(old_tables, database)
+    (moves,) = [each for each in transactions if any("INSERT" in text for text in each)]
+    assert {text.split()[0] for text in moves} == {"INSERT"}
+    assert sum(FACT_SALES.name in text for text in moves) == 10
+
+    def assert_published(expected):
+        published = read_published(database)
+        for name in (FACT_SALES.name, "dim_tipo_cliente"):
+            assert rows_of(published[name]) == expected[name]
+
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError, match="Syntax error"):
+        patch.setattr(Database, "execute", fail_last)
+        publish_star(new_tables, database)
+    assert_published(old)
+    sent = {name: count for name, count in publish_star(new_tables, database).items() if count}
+    assert sent == {"dim_tipo_cliente": 4, FACT_SALES.name: 5 + 3}
+    assert_published(new)
 
 
 def test_twin_members_become_one_and_their_facts_are_never_summed(spark, tmp_path):
