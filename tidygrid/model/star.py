@@ -5,7 +5,7 @@ declarations. Table and column names are what BI tools see, so they stay in Span
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     BooleanType,
@@ -238,3 +238,13 @@ FACT_CAPACITY = _fact(
 DIMENSIONS = (DIM_DATE, DIM_SYSTEM, DIM_TECHNOLOGY, DIM_CLIENT, DIM_REGION)
 FACTS = (FACT_GENERATION, FACT_SALES, FACT_CAPACITY)
 TABLES = (*DIMENSIONS, *FACTS)
+
+# The fact tables of the national star, in which all sources are added up.
+NATIONAL_FACTS = tuple(
+    replace(
+        fact,
+        fields=tuple(column for column in fact.fields if column.name != "source_id"),
+        unique_key=tuple(dimension.id for dimension in fact.dimensions),
+    )
+    for fact in FACTS
+)
