@@ -18,7 +18,9 @@ from tidygrid.plans.loading.merge import merge_staged_rows
 from tidygrid.plans.loading.replace import REFUSED_SOURCES
 from tidygrid.plans.maintenance.backup import back_up, restore
 from tidygrid.plans.maintenance.consolidate import MERGED_MEMBERS, consolidate_members
+from tidygrid.plans.maintenance.exchange import export_dump, import_dump
 from tidygrid.plans.maintenance.inventory import describe_tables, load_summary
+from tidygrid.plans.maintenance.national import national_star
 from tidygrid.plans.maintenance.publish import jdbc_publish
 from tidygrid.plans.maintenance.repair import QUARANTINED_FACTS, repair_facts
 from tidygrid.plans.reports.dashboard import register_views
@@ -38,6 +40,7 @@ _PLACES = {
     "data": "folder of <table>.parquet inputs, or a location that a job has published to",
     "warehouse": "location of the warehouse",
     "backup": "folder of the backup",
+    "dump": "folder of SQL files or, to read, also a single file that MySQL has written",
     "url": f"JDBC URL; the login comes from {' and '.join(LOGIN_VARIABLES)}",
     "statement": "SQL over the tables and the views star_generation, star_sales and star_capacity",
 }
@@ -133,13 +136,33 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
     load_summary(spark, restore(spark, options.backup, options.warehouse)).show()
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write the warehouse as a SQL dump for MySQL."""
+    export_dump(spark, options.warehouse, options.dump)
+
+
+def _import(spark: SparkSession, options: Namespace) -> None:
+    """Replace the eight tables by those of a SQL dump."""
+    release = import_dump(spark, options.dump, options.warehouse, options.source_id)
+    load_summary(spark, release).show()
+
+
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Replace the star schema in a relational database."""
-    login = {key: os.environ[name] for name, key in LOGIN_VARIABLES.items() if name in os.environ}
-    inventory = jdbc_publish(spark, options.warehouse, options.url, login)
+    """Bring the star schema in a relational database up to date."""
+    inventory = jdbc_publish(spark, options.warehouse, options.url, _login())
     inventory.groupBy("table_name").sum("row_count").orderBy("table_name").show(truncate=False)
 
 
+def _national(spark: SparkSession, options: Namespace) -> None:
+    """Publish the sums over all sources to a database that enforces every constraint."""
+    sums = national_star(spark, options.warehouse, options.url, _login(), options.output)
+    sums.groupBy("subject").count().orderBy("subject").show()
+
+
+def _login() -> dict[str, str]:
+    return {key: os.environ[name] for name, key in LOGIN_VARIABLES.items() if name in os.environ}
+
+
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """Name the folders that recent releases no longer need. Nothing is deleted."""
     for folder in TableStore(spark, options.warehouse).unused_folders(options.releases):
@@ -217,7 +240,12 @@ def _parser() -> ArgumentParser:
     command("consolidate", _consolidate, "warehouse")
     command("backup", _backup, "warehouse", "backup")
     command("restore", _restore, "backup", "warehouse")
+    command("export", _export, "warehouse", "dump")
+    imports = command("import", _import, "dump", "warehouse")
+    imports.add_argument("--source-id", type=int, default=0, help="for facts that name no source")
     command("publish", _publish, "warehouse", "url")
+    national = command("national", _national, "warehouse", "url")
+    national.add_argument("--output", help="where to publish the table uncounted_facts")
     unused = command("unused", _unused, "warehouse")
     unused.add_argument("--releases", type=int, default=3, help="how many releases must stay whole")
 

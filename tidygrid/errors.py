@@ -29,3 +29,7 @@ class ConcurrentUpdate(TidygridError):
 
 class IncompleteBackup(TidygridError):
     """A backup lacks a table or no longer holds the rows that were saved."""
+
+
+class IncompleteDump(TidygridError):
+    """A SQL dump is cut off, lacks a table or has rows that do not fit their table."""

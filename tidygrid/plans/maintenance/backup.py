@@ -22,10 +22,10 @@ def back_up(spark: SparkSession, data: Data, backup: str) -> Release:
     tables = open_tables(spark, data)
     originals = {name: tables[name] for name in _NAMES}
     store = TableStore(spark, backup)
-    written, fingerprints = run_together(
-        spark, lambda: store.write_all(originals), lambda: _fingerprints(originals)
+    written, prints = run_together(
+        spark, lambda: store.write_all(originals), lambda: fingerprints(originals)
     )
-    return store.publish(written, job="backup", fingerprints=fingerprints)
+    return store.publish(written, job="backup", fingerprints=prints)
 
 
 def restore(spark: SparkSession, backup: str, warehouse: str) -> Release:
@@ -35,14 +35,14 @@ def restore(spark: SparkSession, backup: str, warehouse: str) -> Release:
     is missing or differs, `IncompleteBackup` is raised and the warehouse stays as it was.
     """
     saved = TableStore(spark, backup).latest()
-    fingerprints = saved.notes.get("fingerprints", {})
-    if missing := [name for name in _NAMES if name not in fingerprints or _is_gone(saved, name)]:
+    prints = saved.notes.get("fingerprints", {})
+    if missing := [name for name in _NAMES if name not in prints or _is_gone(saved, name)]:
         raise IncompleteBackup(f"The backup in {backup} lacks {', '.join(missing)}.")
     store = TableStore(spark, warehouse)
     base = store.latest()
     written = store.write_all({name: saved[name] for name in _NAMES})
-    found = _fingerprints({name: table.read(spark) for name, table in written.items()})
-    if changed := [name for name in _NAMES if found[name] != fingerprints[name]]:
+    found = fingerprints({name: table.read(spark) for name, table in written.items()})
+    if changed := [name for name in _NAMES if found[name] != prints[name]]:
         raise IncompleteBackup(f"In {backup}, the rows of {', '.join(changed)} have changed.")
     return store.publish(written, base, job="restore")
 
@@ -53,7 +53,7 @@ def _is_gone(saved: Release, name: str) -> bool:
     )
 
 
-def _fingerprints(tables: Tables) -> dict[str, str]:
+def fingerprints(tables: Tables) -> dict[str, str]:
     """Per table, a text that depends on every value of every row, but not on the rows' order."""
     # The hash skips nulls, so it also gets flags that tell which columns hold them.
     hashes = union_all(

@@ -51,6 +51,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_ends(spark: SparkSession, path: str, size: int) -> tuple[bytes, bytes] | None:
+    """Up to `size` bytes from the start of a file, and as many from its end; None for a folder."""
+    system, location = hadoop_path(spark, path)
+    status = system.getFileStatus(location)
+    if status.isDirectory():
+        return None
+    stream = system.open(location)
+    try:
+        start = stream.readNBytes(size)
+        stream.seek(max(status.getLen() - size, 0))
+        return bytes(start), bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a new file appear whole, by renaming a hidden draft. False if the name is taken."""
     system, location = hadoop_path(spark, path)
