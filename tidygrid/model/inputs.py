@@ -39,6 +39,9 @@ WORKBOOKS = schema_of(
     content=BinaryType(),
 )
 
+# The uploads that a watched folder is told to expect.
+ANNOUNCED_FILES = StructType([column for column in WORKBOOKS if column.name != "content"])
+
 SHEET_CELLS = schema_of(
     source_id=LongType(),
     layout=StringType(),

@@ -59,6 +59,18 @@ def position() -> WindowFunction:
     )
 
 
+def least_so_far(value: str) -> WindowFunction:
+    """A column's least value in this row and all before it; null while it has had none."""
+    return WindowFunction(
+        inside=lambda rows: F.min(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=F.min(value),
+        across=lambda least, slices: F.min(least).over(
+            slices.rowsBetween(Window.unboundedPreceding, -1)
+        ),
+        combine=F.least,
+    )
+
+
 def overall(aggregate: Callable[[ColumnOrName], Column], value: ColumnOrName) -> WindowFunction:
     """`F.sum`, `F.min` or `F.max` of a value over the whole group."""
     return WindowFunction(
