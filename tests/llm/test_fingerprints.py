@@ -1,11 +1,18 @@
 """Consistent weighted sampling against the exact generalised Jaccard similarity."""
 
+import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import bag, frame, odd_docs, prose
-from tidygrid.llm.fingerprints import likeness, with_fingerprints
+from tidygrid.llm import fingerprints
+from tidygrid.llm.arrays import GOLDEN, mix
+from tidygrid.llm.fingerprints import likeness, signatures, uniforms, with_fingerprints
+from tidygrid.llm.texts import hash_words, split_words, texts_of
 
 
 def jaccard(left: str, right: str) -> float:
@@ -50,3 +57,42 @@ def test_the_end_of_a_long_text_counts(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert with_fingerprints(frame(spark, [])).count() == 0
+
+
+def plain_samples(text: str, samples: int) -> list[int]:
+    """The sampler as its paper states it, one word and sample at a time."""
+    best = [(math.inf, 0)] * samples
+    for word, weight in Counter(text.split()).items():
+        alone = texts_of(pa.array([word]))
+        term = hash_words(alone.data, split_words(alone))
+        for sample, (*parts, beta) in enumerate(uniforms(term, 5, samples)[:, 0].T.tolist()):
+            r, c = -math.log(parts[0] * parts[1]), -math.log(parts[2] * parts[3])
+            t = math.floor(math.log(weight) / r + beta)
+            a = c / (math.exp(r * (t - beta)) * math.exp(r))
+            name = mix(term + np.array([t], np.uint64) * GOLDEN)
+            best[sample] = min(best[sample], (a, int(name[0]) >> 48))
+    return [name for _, name in best]
+
+
+@pytest.mark.parametrize("draws", [100, 2**23])
+def test_fingerprints_equal_the_plain_sampler_in_blocks_of_any_size(monkeypatch, draws):
+    monkeypatch.setattr(fingerprints, "_DRAWS_PER_BLOCK", draws)
+    texts = [prose(1, 300, 40), "", "one", prose(2, 300), prose(1, 300, 40) + " end"]
+    found = signatures(texts_of(pa.array(texts)), 16).tolist()
+    assert found == [plain_samples(text, 16) for text in texts]
+
+
+def test_memory_does_not_grow_with_words_times_samples(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_DRAWS_PER_BLOCK", 2**18)
+    texts = texts_of(pa.array([" ".join(map(hex, range(200_000)))]))
+    tracemalloc.start()
+    try:
+        signatures(texts, 64)
+        assert tracemalloc.get_traced_memory()[1] < 30 * len(texts.data)
+    finally:
+        tracemalloc.stop()
+
+
+def test_clashing_and_dotted_columns_are_kept(spark):
+    prints = with_fingerprints(frame(spark, [(1, "text")]))
+    assert bag(prints, "input_fingerprint", "`meta.url`") == {("in the way", "in the way"): 1}

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidygrid.llm.arrays import GOLDEN, mix, value_numbers
+from tidygrid.llm.arrays import GOLDEN, first_appearances, mix, value_numbers
 from tidygrid.llm.chunks import Columns, annotate
 from tidygrid.llm.texts import Texts, hash_words, split_words, texts_of
 
@@ -21,6 +21,7 @@ from tidygrid.llm.texts import Texts, hash_words, split_words, texts_of
 _DIGITS = 4
 
 _TERMS_AT_ONCE = 512
+_DRAWS_PER_BLOCK = 2**23
 
 
 def with_fingerprints(
@@ -29,7 +30,9 @@ def with_fingerprints(
     """Every row with the hex `fingerprint` of its whole text; nothing is shuffled.
 
     `columns` maps new columns to text columns, to fingerprint several in one pass. Equal texts get
-    equal fingerprints whatever their ids. Texts without words, null included, get all zeros.
+    equal fingerprints whatever their ids. Texts without words, null included, get all zeros. No
+    rows give no rows. Other columns pass through, one with the name of a result as `input_<name>`.
+    A long text is read whole, in about 30 bytes of memory for each of its bytes.
     """
     columns = dict(columns or {"fingerprint": "text"})
 
@@ -54,29 +57,38 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def signatures(texts: Texts, samples: int) -> np.ndarray:
     """A row of 16-bit samples for each text."""
+    rows, terms, weights, vocabulary = _weighted_terms(texts)
+    drawn = np.zeros((len(texts.bounds) - 1, samples), ">u2")
+    least_costs = np.full(drawn.shape, np.inf, np.float32)
+    each_sample, step = np.arange(samples), max(_DRAWS_PER_BLOCK // samples, 1)
+    for block in (slice(start, start + step) for start in range(0, len(rows), step)):
+        # Most weighted terms occur in many documents, and are drawn for once.
+        weighted = terms[block] << 32 | weights[block]
+        entries = value_numbers(pa.array(weighted))
+        distinct = weighted[first_appearances(entries)]
+        hashes = vocabulary[distinct >> 32]
+        costs, levels = _draw(hashes, distinct & 0xFFFFFFFF, samples)
+
+        owners, starts = np.unique(rows[block], return_index=True)
+        winners = np.array([own[costs[own].argmin(0)] for own in np.split(entries, starts[1:])])
+        cost, level = costs[winners, each_sample], levels[winners, each_sample].astype(np.uint64)
+        values = mix(hashes[winners] + level * GOLDEN) >> np.uint64(48)
+        drawn[owners] = np.where(cost < least_costs[owners], values, drawn[owners])
+        least_costs[owners] = np.minimum(cost, least_costs[owners])
+    return drawn
+
+
+def _weighted_terms(texts: Texts) -> tuple[np.ndarray, ...]:
+    """Text, term and count of every distinct word of each text, and the hash of each term.
+
+    Terms are numbered in the order of their hashes, so that ties fall alike in every chunk.
+    """
     words = split_words(texts)
     hashes = pa.array(hash_words(texts.data, words)).dictionary_encode()
-
-    # Terms are numbered in the order of their hashes, so that ties fall alike in every chunk.
     vocabulary, ranks = np.unique(hashes.dictionary.to_numpy(), return_inverse=True)
     rows = np.repeat(np.arange(len(texts.bounds) - 1), np.diff(words.bounds))
     uses, weights = np.unique(rows << 32 | ranks[hashes.indices.to_numpy()], return_counts=True)
-
-    # Most weighted terms occur in many documents, and are drawn for once.
-    weighted = (uses & 0xFFFFFFFF) << 32 | weights
-    entries = value_numbers(pa.array(weighted))
-    distinct = np.empty(entries.max(initial=-1) + 1, np.int64)
-    distinct[entries] = weighted
-    terms = vocabulary[distinct >> 32]
-    costs, levels = _draw(terms, distinct & 0xFFFFFFFF, samples)
-
-    drawn = np.zeros((len(texts.bounds) - 1, samples), ">u2")
-    filled, starts = np.unique(uses >> 32, return_index=True)
-    if len(filled):
-        winners = np.array([own[costs[own].argmin(0)] for own in np.split(entries, starts[1:])])
-        level = levels[winners, np.arange(samples)].astype(np.uint64)
-        drawn[filled] = mix(terms[winners] + level * GOLDEN) >> np.uint64(48)
-    return drawn
+    return uses >> 32, uses & 0xFFFFFFFF, weights, vocabulary
 
 
 def _draw(terms: np.ndarray, weights: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +97,7 @@ def _draw(terms: np.ndarray, weights: np.ndarray, samples: int) -> tuple[np.ndar
     log_weights = np.log(weights).astype(np.float32)[:, None]
     for start in range(0, len(terms), _TERMS_AT_ONCE):
         part = slice(start, start + _TERMS_AT_ONCE)
-        first, second, third, fourth, shift = _uniforms(terms[part], 5, samples)
+        first, second, third, fourth, shift = uniforms(terms[part], 5, samples)
 
         # Minus the logarithm of a product of two uniforms follows Gamma(2, 1).
         step, scale = -np.log(first * second), -np.log(third * fourth)
@@ -94,7 +106,7 @@ def _draw(terms: np.ndarray, weights: np.ndarray, samples: int) -> tuple[np.ndar
     return costs, levels
 
 
-def _uniforms(terms: np.ndarray, count: int, samples: int) -> np.ndarray:
+def uniforms(terms: np.ndarray, count: int, samples: int) -> np.ndarray:
     """`count` arrays of numbers strictly between 0 and 1, fixed for each term and sample."""
     steps = np.arange(1, (count * samples + 3) // 4 + 1, dtype=np.uint64) * GOLDEN
     bits = mix(terms[:, None] + steps).astype("<u8", copy=False).view("<u2")[:, : count * samples]
