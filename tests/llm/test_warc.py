@@ -135,3 +135,18 @@ def test_an_archive_gzipped_as_a_whole_is_never_held_whole(lead, problems):
         tracemalloc.stop()
     assert found == problems
     assert peak < 10 * len(LARGE)
+
+
+def test_a_record_without_a_known_digest_is_not_verified():
+    known = f"WARC-Block-Digest: sha1:{hashlib.sha1(b'abc').hexdigest()}"
+    archive = member(b"abc") + member(b"abc", "WARC-Block-Digest: crc9:00") + member(b"abc", known)
+    found = [(record.problem, record.verified) for record in read_records(io.BytesIO(archive))]
+    assert found == [(None, False), (None, False), (None, True)]
+
+
+def test_repeated_rows_get_record_ids_of_their_own(spark, tmp_path):
+    pages = [(1, "u", "same"), (2, "u", "same"), (3, "u", "other"), (None, "u", "third")] * 2
+    records = read_warc(write_warc(frame(spark, pages, "pages"), str(tmp_path))).collect()
+    by_id = {row.record_id: row for row in records}
+    assert len(by_id) == len(pages) and all(row.verified for row in records)
+    assert [by_id[row.refers_to_record].page_id for row in records if row.page_id == 2] == [1, 1]

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from itertools import chain
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
-from uuid import NAMESPACE_URL, uuid5
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from tidygrid.llm.chunks import CHUNK_BYTES, Batches, Columns, map_batches
 from tidygrid.llm.storage import create_file, open_file, per_file, unused_folder, write_index
+from tidygrid.operators import windows
 from tidygrid.operators.skew import join_evenly, shuffle_tasks
 from tidygrid.sources.scratch import Scratch
 
 RECORDS = (
     "path string, offset bigint, problem string, record_type string, record_id string, "
     "url string, date string, page_id bigint, refers_to bigint, refers_to_record string, "
-    "payload_digest string, payload_bytes bigint, payload binary"
+    "payload_digest string, payload_bytes bigint, payload binary, verified boolean"
 )
 
 _GZIP = 16 + zlib.MAX_WBITS
@@ -53,6 +54,7 @@ class Record(NamedTuple):
     payload_digest: str | None = None
     payload_bytes: int | None = None
     payload: bytes | None = None
+    verified: bool = False
 
 
 def write_warc(
@@ -69,7 +71,7 @@ def write_warc(
     the response and the others are revisits of it. Every row gives a record: rows that share the
     smallest id are all responses, and a null id counts as the largest. Null html is empty, a null
     url becomes `about:blank`, and spaces and control characters in a url are percent-encoded.
-    No pages give no archives.
+    No pages give no archives, and other columns are ignored. A task holds a long page a few times.
 
     An archive is read by one task, so it is closed after the record that takes it to
     `archive_bytes`, however large the partitions of `pages` are.
@@ -102,15 +104,32 @@ def write_warc(
     with Scratch(spark) as scratch:
         originals = scratch.keep(
             rows.where(F.length("payload") >= least_revisit_bytes)
+            .groupBy("content", "page_id")
+            .count()
             .groupBy("content")
-            .agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
-            .where("copies > 1")
+            .agg(
+                F.min("page_id").alias("original"),
+                F.min_by("count", "page_id").alias("responses"),
+                F.count("*").alias("ids"),
+            )
+            .where("ids > 1")
         )
         matched = join_evenly(rows, originals, ["content"], "left")
+        if not originals.where("responses > 1").isEmpty():
+            matched = _with_one_original(matched)
         records = matched.select("page_id", "url", "payload", "original")
         return write_index(map_batches(records, write, "file string, records bigint"), folder)
 
 
+def _with_one_original(matched: DataFrame) -> DataFrame:
+    """Where several responses could be the one that revisits name, only the first stays so."""
+    is_rival = F.expr("(responses > 1 AND page_id = original) IS TRUE")
+    place = windows.position()
+    rivals = windows.with_window_columns(matched.where(is_rival), ["content"], ["url"], place=place)
+    settled = rivals.withColumn("original", F.expr("if(place = 1, original, NULL)")).drop("place")
+    return matched.where(~is_rival).unionByName(settled)
+
+
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` of every .warc.gz below a folder that some other program has filled."""
     found = spark.read.load(
@@ -127,6 +146,7 @@ def read_warc(archives: DataFrame) -> DataFrame:
     `truncated` for the member, `malformed` for its framing, or `block_digest` or `payload_digest`
     for a digest that does not match. Reading goes on with the next member, so damage never stops
     the job. An archive that was gzipped as a whole is read too; its records share one `offset`.
+    A record is `verified` only if a digest confirms it, not if all are absent or of unknown kind.
     """
 
     def read(batches: Batches) -> Iterator[Columns]:
@@ -234,9 +254,10 @@ def _format_record(
         b"Content-Length: %d\r\n\r\n%b" % (len(payload), b"" if revisit else payload)
     )
     payload_digest = _digest(payload)
+    revisited = original is not None and not revisit
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": _record_id(page_id, payload_digest),
+        "WARC-Record-ID": _record_id(page_id, payload_digest) if revisited else f"<{uuid4().urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(
             r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url.decode(errors="replace")
@@ -263,11 +284,10 @@ def _verified(offset: int, fields: dict[str, str], block: bytes) -> Record:
     if fields.get("warc-type") == "revisit":
         payload, payload_bytes = None, _number(_fields(http_head).get("content-length"))
 
-    problem = None
-    if _contradicts(fields.get("warc-block-digest"), block):
-        problem = "block_digest"
-    elif payload is not None and _contradicts(payload_digest, payload):
-        problem = "payload_digest"
+    agreement = {"block_digest": _agrees(fields.get("warc-block-digest"), block)}
+    if payload is not None:
+        agreement["payload_digest"] = _agrees(payload_digest, payload)
+    problem = next((name for name, agrees in agreement.items() if agrees is False), None)
     return Record(
         offset,
         problem,
@@ -278,6 +298,7 @@ def _verified(offset: int, fields: dict[str, str], block: bytes) -> Record:
         payload_digest,
         payload_bytes,
         payload,
+        problem is None and any(agreement.values()),
     )
 
 
@@ -304,11 +325,11 @@ def _digest(data: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
 
 
-def _contradicts(stated: str | None, data: bytes) -> bool:
-    """Whether a digest in base32 or hex is wrong. Absent ones and unknown algorithms pass."""
+def _agrees(stated: str | None, data: bytes) -> bool | None:
+    """Whether a digest in base32 or hex is right; None if it is absent or of an unknown kind."""
     algorithm, _, value = (stated or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return False
+        return None
     digest = hashlib.new(algorithm, data).digest()
     in_base32 = base64.b32encode(digest).decode().lower()
-    return value.rstrip("=") not in (in_base32.rstrip("="), digest.hex())
+    return value.rstrip("=") in (in_base32.rstrip("="), digest.hex())
