@@ -100,3 +100,9 @@ def test_sequences_are_put_together_from_their_pieces(spark):
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(Exception, match="from 1 to 10 tokens"):
         pack_pieces(spark.createDataFrame([(length,)], "length int"), 10)
+
+
+def test_clashing_and_dotted_columns_are_kept(spark):
+    placed = pack_pieces(frame(spark, [(3, None), (7, None)]).withColumnRenamed("doc_id", "length"))
+    kept = ["input_offset", "input_sequence_id", "serial", "`meta.url`"]
+    assert bag(placed, "offset", *kept) == {(offset, *["in the way"] * 4): 1 for offset in (0, 7)}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidygrid.llm.arrays import expand, numbers_of
-from tidygrid.llm.chunks import Batches, Columns, annotate, map_batches, text_chunks
+from tidygrid.llm.chunks import Batches, Columns, annotate, make_room, map_batches, text_chunks
 from tidygrid.llm.corpus import as_corpus
 from tidygrid.llm.texts import (
     SPANS,
@@ -38,13 +38,22 @@ _NORMAL = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in bytes(range(256)).lower()
 )
 
-_FINDINGS = f"n_words bigint, removed {SPANS}, item_ids array<string>, kept_text string"
+_FINDINGS = {
+    "n_words": "bigint",
+    "removed": SPANS,
+    "item_ids": "array<string>",
+    "kept_text": "string",
+}
 _SIEVE_BITS = 22
 _ENTRY_OVERHEAD = 24
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 64 * 2**20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    broadcast_bytes: int = 64 * 2**20,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Every row with what it shares with `benchmark`, a table of `item_id` and `text`.
 
@@ -58,16 +67,19 @@ def decontaminate(
 
     Null and empty texts have no words, on either side, and a null text stays null. Document ids are
     only passed on. Repeated items count once, and an item without an id hits but is not listed.
+    No documents give no rows, and no items give no hits. Other columns pass through, one with the
+    name of a result as `input_<name>`. A long text is read whole, in about 30 bytes a byte.
+
     A hash set beyond `broadcast_bytes` is broadcast in parts, with one pass over the corpus each.
+    The result then reads from `scratch` until it has been written.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark)
+    scratch = scratch or Scratch(docs.sparkSession)
     grams = scratch.keep(_benchmark_grams(benchmark, window))
     entry_bytes = F.length("gram") + F.octet_length("items")
     total_bytes = grams.agg(F.sum(entry_bytes + _ENTRY_OVERHEAD)).first()[0] or 1
     parts = math.ceil(total_bytes / broadcast_bytes)
 
-    found = as_corpus(docs).withColumns(
+    found = make_room(as_corpus(docs), *_FINDINGS).withColumns(
         {"removed": F.lit(None).cast(SPANS), "item_ids": F.array().cast("array<string>")}
     )
     for part in range(parts):
@@ -143,7 +155,8 @@ def _scan(found: DataFrame, grams: pa.Table) -> DataFrame:
             without_spans(chunk["text"], phrases.words, removed),
         )
 
-    return annotate(found, scan, _FINDINGS)
+    added = ", ".join(map(" ".join, _FINDINGS.items()))
+    return annotate(found, scan, added, dropped=list(_FINDINGS))
 
 
 def _occurrences(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidygrid.llm.arrays import expand, offsets_of
-from tidygrid.llm.chunks import Batches, Columns, map_batches, text_chunks
+from tidygrid.llm.chunks import Batches, Columns, make_room, map_batches, text_chunks
 from tidygrid.llm.corpus import ids_and_texts
 from tidygrid.llm.encoding import TOKEN, SharedEncoder
 from tidygrid.llm.texts import binary_column
@@ -35,7 +35,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: in
 
     Only a document beyond `capacity` is cut, into full pieces after a first that may be shorter.
     `ids` holds little-endian unsigned 32-bit numbers. A null or empty text is the end id alone.
-    Document ids are only passed on, so they may repeat or be null.
+    Document ids are only passed on, so they may repeat or be null. No rows give no rows, and other
+    columns are ignored. A long text is encoded whole, in up to about 100 bytes of memory a byte.
     """
     shared = SharedEncoder(docs.sparkSession, tokenizer)
 
@@ -55,19 +56,25 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: in
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, pool_size: int = 20_000, exchanges: int = 3
+    pieces: DataFrame,
+    capacity: int = 2048,
+    pool_size: int = 20_000,
+    exchanges: int = 3,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Every row with a `sequence_id` and its `offset` there, gapless from 0.
 
     `length` must be from 1 to `capacity`. `certified` says that the piece's last pool provably
     needs all the sequences it uses. Exchanges end early once one saves nothing, and they never add
     a sequence. Rows need no key: repeated ones are packed each, ties in the order they were read.
+    No rows give no rows. Other columns pass through, one with the name of a result as
+    `input_<name>`. The result reads from `scratch` until it has been written.
     """
-    scratch = Scratch(pieces.sparkSession)
+    scratch = scratch or Scratch(pieces.sparkSession)
     complaint = F.raise_error(F.lit(f"Every piece must have from 1 to {capacity} tokens."))
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(complaint)
     numbered = scratch.keep(
-        pieces.drop("sequence_id", "offset", "certified").select(
+        make_room(pieces, "sequence_id", "offset", "certified").select(
             F.monotonically_increasing_id().alias("serial"),
             length.cast("bigint").alias("length"),
             F.struct("*").alias("piece"),

@@ -31,15 +31,19 @@ SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, scratch: Scratch | None = None
+) -> DataFrame:
     """One row per document: doc_id, row_hash, simhash, component_id and `is_first`.
 
     Fingerprints link at `max_distance` differing bits or fewer. `component_id` is the smallest id
     that links lead to, and null only if no document of the group has one. `is_first` marks that
     document; of several texts under the id, the one with the lowest `row_hash`. Repeated rows give
     repeated results. Texts without words, null included, have fingerprint 0 and link like others.
+    No rows give no rows, and other columns are ignored. A long text is read whole, in about 30
+    bytes of memory a byte. The result reads from `scratch` until it has been written.
     """
-    scratch = Scratch(docs.sparkSession)
+    scratch = scratch or Scratch(docs.sparkSession)
     prints = scratch.keep(simhashes(docs, shingle_words))
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
 

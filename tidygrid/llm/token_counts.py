@@ -28,7 +28,10 @@ _ENTRIES_PER_TASK = 2**16
 def count_tokens(docs: DataFrame, tokenizer: str, table_documents: int = 4000) -> DataFrame:
     """Every row, without `text` and with `n_bytes` and `n_tokens` of the whole text.
 
-    Null and empty texts count 0, and ids are only passed on, so they may repeat or be null.
+    Null and empty texts count 0, and ids are only passed on, so they may repeat or be null. No rows
+    give no rows. Other columns pass through, one with the name of a result as `input_<name>`. A
+    long text is counted whole. If it has no spaces, that takes about 100 bytes of memory a byte.
+
     The table is filled from about `table_documents` random documents. It holds whole pre-tokens,
     not their hashes, so the sample affects the speed and never a count.
     """

@@ -48,7 +48,8 @@ def write_token_files(
     The index has `file`, `path`, `documents`, `tokens` and `start`, the tokens of all earlier
     files. A null or empty text is the end id alone. Rows without an id come last, and rows that
     share one are all written, in the order of a hash of their texts. An empty corpus gives no
-    files.
+    files, and other columns are ignored. A long text is encoded whole, in up to about 100 bytes of
+    memory a byte.
 
     A file is closed after the chunk of documents that takes it to `file_tokens`, so its size does
     not grow with the corpus.
