@@ -38,6 +38,16 @@ def run_numbers(values: np.ndarray) -> np.ndarray:
     return np.cumsum(run_edges(values)[:-1]) - 1
 
 
+def sliding_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """The least of the `size` values from each place on, as far as they fit."""
+    covered = 1
+    while covered < size:
+        further = min(covered, size - covered)
+        values = np.minimum(values[:-further], values[further:])
+        covered += further
+    return values
+
+
 def value_numbers(values: pa.Array) -> np.ndarray:
     """Numbers from 0 in order of first appearance, equal exactly where the values are."""
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -18,7 +18,7 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Text per chunk. The arrays derived from a chunk take up to a hundred times as much.
 CHUNK_BYTES = 2**20
 
-_STRINGS = (pa.string(), pa.large_string())
+_STRINGS = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 
 def map_batches(

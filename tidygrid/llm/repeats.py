@@ -9,20 +9,21 @@ equal windows have equal anchors. Neighbouring windows mostly share theirs, and
 3. The repeated spans return to their documents.
 
 Equal stretches are settled within each task before either shuffle, and only one witness travels on.
-Later copies of a whole text send none at all. An anchor that is still too crowded for one task is
-dissolved: its windows travel singly, as 128-bit digests, and spread over all tasks.
+Later copies of a whole text send none at all. The stretches of an anchor that is still too crowded
+for one task are cut by further anchors, each of which covers more of the window, until no crowd is
+left. Hashes only ever decide where windows meet; whether they are equal is decided on their text.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from tidygrid.llm.arrays import (
     expand,
@@ -32,6 +33,7 @@ from tidygrid.llm.arrays import (
     numbers_of,
     owners_of,
     run_edges,
+    sliding_minima,
     value_numbers,
 )
 from tidygrid.llm.chunks import (
@@ -40,16 +42,17 @@ from tidygrid.llm.chunks import (
     annotate,
     cut_between,
     gathered,
+    make_room,
     map_batches,
     text_chunks,
 )
 from tidygrid.llm.corpus import as_corpus, row_hash
 from tidygrid.llm.texts import (
     SPANS,
+    PhraseHashes,
     Spans,
     Texts,
     Units,
-    binary_column,
     merge_spans,
     slices,
     spans_column,
@@ -57,6 +60,7 @@ from tidygrid.llm.texts import (
     texts_of,
     without_spans,
 )
+from tidygrid.operators import union_all
 from tidygrid.operators.skew import join_evenly, shuffle_tasks
 from tidygrid.sources.scratch import Scratch
 
@@ -65,11 +69,16 @@ _COMBINED_BYTES = 8 * 2**20
 _WINDOWS_AT_ONCE = 2**17
 _NO_ID = 2**63 - 1
 
-# Crowded anchors are remembered by this many bits, which bounds their list at 64 MiB.
+# Crowded anchors are remembered by this many bits, which bounds their list at 64 MiB. An anchor
+# that only shares its bits with one of them is counted again, and then left whole.
 _CROWD_BITS = 24
+_SMALLEST_CROWD = 256
 
-# How a stretch travels: with its text, as the digest of one window, or already known to go.
-_TEXT, _DIGEST, _SETTLED = range(3)
+# From one cut of a crowd to the next, the part of a window outside its anchor shrinks this much.
+_SHRINKAGE = 5
+
+# How a stretch travels: with its text, or already known to go.
+_TEXT, _SETTLED = range(2)
 
 _CENSUS = (
     "bucket int, keys array<int>, addresses array<bigint>, numbers array<int>, copies array<int>"
@@ -87,7 +96,11 @@ class Matcher(ABC):
     # Whether a window stays in the document with the smallest id, or goes wherever it is repeated.
     spares_first: bool
 
-    def __init__(self, window: int, crowd_size: int) -> None:
+    # The usual size of a unit, and the most windows that `classes` should get under one anchor.
+    unit_bytes: int
+    most_windows: int
+
+    def __init__(self, window: int, crowd_size: int | None) -> None:
         if window < 1:
             raise ValueError("A window needs at least one unit.")
         self.window = window
@@ -97,6 +110,10 @@ class Matcher(ABC):
     def units(self, texts: Texts) -> Units:
         """The units of the texts."""
 
+    @abstractmethod
+    def unit_hashes(self, texts: Texts, units: Units) -> np.ndarray:
+        """An unsigned 64-bit number for each unit, equal for equal units."""
+
     @abstractmethod
     def anchors(self, texts: Texts, units: Units) -> tuple[np.ndarray, np.ndarray]:
         """The anchor of the window at each unit, and the windows that may recur in their stretch.
@@ -118,9 +135,14 @@ class Matcher(ABC):
         np.minimum.at(earliest, classes, doc_ids)
         return doc_ids > earliest[classes]
 
-    def spelling(self, window: bytes) -> bytes:
-        """The bytes of a window without whatever does not count in a comparison."""
-        return window
+    def spelling(self, stretch: bytes) -> bytes:
+        """The bytes of a stretch without whatever does not count in a comparison."""
+        return stretch
+
+    def crowd_limit(self, bytes_per_task: float) -> int:
+        """By default, one anchor may bring a task as much text as its share of the corpus."""
+        share = max(int(bytes_per_task / (2 * self.window * self.unit_bytes)), _SMALLEST_CROWD)
+        return self.crowd_size or min(share, max(self.most_windows // self.window, 1))
 
 
 class _Stretches(NamedTuple):
@@ -134,7 +156,12 @@ class _Stretches(NamedTuple):
     echoes: np.ndarray
 
 
-def remove_repeats(docs: DataFrame, matcher: Matcher, size: str, kept: str) -> DataFrame:
+_Choice = Callable[[pa.RecordBatch, _Stretches], np.ndarray]
+
+
+def remove_repeats(
+    docs: DataFrame, matcher: Matcher, size: str, kept: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Every row, with `text` replaced by its size in units, the `removed` spans and what is kept.
 
     `size` names the first of these columns, and `kept` declares the last as string or binary.
@@ -150,14 +177,14 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, size: str, kept: str) -> D
         rest = without_spans(chunk["text"], units, removed)
         return sizes, spans_column(removed, chunk.num_rows), rest
 
+    corpus = make_room(as_corpus(docs), "removed")
+    marked = _with_marks(corpus, matcher, scratch or Scratch(docs.sparkSession))
     added = f"{size} bigint, removed {SPANS}, {kept}"
-    return annotate(_with_marks(docs, matcher), cut, added, dropped=["text"])
+    return annotate(marked, cut, added, dropped=["text", "removed"])
 
 
-def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
+def _with_marks(docs: DataFrame, matcher: Matcher, scratch: Scratch) -> DataFrame:
     """Every row with `removed`: spans of losing windows, which may overlap and overshoot."""
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    docs = as_corpus(docs).drop("removed")
     content = F.unhex(F.sha2("text", 256)).alias("content")
     listed = scratch.keep(
         docs.select(_ranked_id(), row_hash(), content, F.octet_length("text").alias("size"))
@@ -165,6 +192,7 @@ def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
     count, text_bytes = listed.agg(F.count("*"), F.sum("size")).first()
     copies = _whole_copies(listed, scratch)
     buckets = max(math.ceil((text_bytes or 0) / _TEXT_PER_BUCKET), 2 * shuffle_tasks(docs))
+    limit = matcher.crowd_limit((text_bytes or 0) / shuffle_tasks(docs))
 
     # Findings return to a row by a short hash of it, which spreads even rows that share an id. The
     # few rows that also share an address check some stretches in vain, and pick their own marks.
@@ -172,13 +200,13 @@ def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
         return hashed.bitwiseAND(2 ** (count.bit_length() + 6) - 1).alias("address")
 
     def tally(bucket: pa.Table) -> pa.Table:
-        return _shared_stretches(bucket, matcher)
+        return _shared_stretches(bucket, limit)
 
     addressed = docs.select(address(row_hash()), "text")
     census = map_batches(addressed, lambda batches: _census(batches, matcher, buckets), _CENSUS)
     shared = scratch.keep(census.groupBy("bucket").applyInArrow(tally, _SHARED))
     crowds = shared.select("crowd").dropna().distinct().toArrow()["crowd"].to_numpy()
-    crowded = spark.sparkContext.broadcast(crowds)
+    crowded = docs.sparkSession.sparkContext.broadcast(crowds)
 
     # Both joins take whole documents, so that Spark shuffles the corpus once for the two.
     boxed = docs.select(_ranked_id(), row_hash(), F.struct("*").alias("document"))
@@ -191,9 +219,16 @@ def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
     wanted = F.when(~F.array_contains("excused", identity), F.col("wanted"))
     stretches = map_batches(
         boxed.join(orders, "address", "left").withColumn("wanted", wanted).drop("excused"),
-        lambda batches: _dispatch(batches, matcher, crowded.value),
+        lambda batches: _dispatch(_wanted_parcels(batches, matcher, crowded.value), matcher),
         _STRETCHES,
     )
+    if len(crowds):
+        in_crowds = map_batches(
+            docs.select(_ranked_id(), row_hash(), "text"),
+            lambda batches: _dispatch(_crowded_parcels(batches, matcher, crowded.value), matcher),
+            _STRETCHES,
+        )
+        stretches = union_all([stretches, *_without_crowds(in_crowds, matcher, limit, scratch)])
     by_anchor = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     marks = map_batches(by_anchor, lambda batches: _judge(batches, matcher), _MARKS)
 
@@ -214,6 +249,28 @@ def _with_marks(docs: DataFrame, matcher: Matcher) -> DataFrame:
     return marked.select("document.*", "removed")
 
 
+def _without_crowds(
+    stretches: DataFrame, matcher: Matcher, limit: int, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The same windows in stretches whose anchors have at most `limit` each, or only equal ones.
+
+    Near a passage that many documents share, each cut leaves only the windows at its very edge in
+    a crowd. Those inside it become identical stretches, and those further out part company.
+    """
+    stretches, slack = scratch.keep(stretches), matcher.window
+    while slack:
+        sizes = stretches.where(F.col("form") == _TEXT).groupBy("anchor").count()
+        crowds = scratch.keep(sizes.where(F.col("count") > limit).select("anchor"))
+        if crowds.isEmpty():
+            break
+        yield join_evenly(stretches, crowds, ["anchor"], "anti")
+        slack //= _SHRINKAGE
+        split = partial(_split, matcher=matcher, slack=slack)
+        in_crowds = join_evenly(stretches, crowds, ["anchor"], "semi")
+        stretches = scratch.keep(map_batches(in_crowds, split, _STRETCHES))
+    yield stretches
+
+
 def _whole_copies(listed: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows whose whole text occurs again; `is_later` if that is under a smaller id."""
     repeated = scratch.keep(
@@ -235,13 +292,21 @@ def _by_address(rows: DataFrame) -> GroupedData:
     return rows.repartition("address").groupBy("address")
 
 
-def _cut_stretches(texts: Texts, units: Units, matcher: Matcher) -> _Stretches:
-    """Group the windows of each text into runs of one anchor, of at most `window` windows."""
+def _cut_stretches(
+    texts: Texts, units: Units, matcher: Matcher, slack: int | None = None
+) -> _Stretches:
+    """Group the windows of each text into runs of one anchor, of at most `window` windows.
+
+    The anchors are the matcher's own or, with a `slack`, further ones.
+    """
     window, bounds = matcher.window, units.bounds
     fits = np.diff(bounds) >= window
     if not fits.any():
         return _Stretches(*np.empty((4, 0), np.int64), np.empty(0, np.uint64), np.empty(0, bool))
-    anchors, recurring = matcher.anchors(texts, units)
+    if slack is None:
+        anchors, recurring = matcher.anchors(texts, units)
+    else:
+        anchors, recurring = further_anchors(matcher.unit_hashes(texts, units), window, slack), []
     edges = run_edges(anchors)
     edges[bounds[:-1][fits]] = edges[bounds[1:][fits] - window + 1] = True
     cuts = np.flatnonzero(edges)
@@ -257,6 +322,11 @@ def _cut_stretches(texts: Texts, units: Units, matcher: Matcher) -> _Stretches:
     return _Stretches(rows, numbers, starts, counts, mix(anchors[starts]), echoes[run])
 
 
+def further_anchors(hashes: np.ndarray, window: int, slack: int) -> np.ndarray:
+    """For each window, the least hash of those of its parts that are `slack` units shorter."""
+    return sliding_minima(mix(PhraseHashes(hashes).sliding(window - slack)), slack + 1)
+
+
 def _census(batches: Batches, matcher: Matcher, buckets: int) -> Iterator[Columns]:
     """One row of arrays for each bucket of anchors, again and again.
 
@@ -286,7 +356,7 @@ def _census(batches: Batches, matcher: Matcher, buckets: int) -> Iterator[Column
         yield bucket[order[offsets[:-1]]], *lists
 
 
-def _shared_stretches(bucket: pa.Table, matcher: Matcher) -> pa.Table:
+def _shared_stretches(bucket: pa.Table, limit: int) -> pa.Table:
     """The stretches of a bucket that have company. Short keys only add a few that have none."""
     keys, addresses, numbers, copies = (
         bucket[name].combine_chunks().flatten().to_numpy()
@@ -294,14 +364,14 @@ def _shared_stretches(bucket: pa.Table, matcher: Matcher) -> pa.Table:
     )
     groups = value_numbers(pa.array(keys))
     sizes = np.bincount(groups, copies)[groups]
-    crowded = (sizes > matcher.crowd_size) & first_appearances(groups)
+    crowded = (sizes > limit) & first_appearances(groups)
     crowd = pa.array(_crowd_slots(keys), mask=~crowded)
     stretches = pa.table({"address": addresses, "number": numbers, "crowd": crowd})
     return stretches.filter((sizes > 1) | (copies == 0))
 
 
-def _dispatch(batches: Batches, matcher: Matcher, crowded: np.ndarray) -> Iterator[Columns]:
-    """The stretches that the census asks for, with the copies among them settled."""
+def _wanted_parcels(batches: Batches, matcher: Matcher, crowded: np.ndarray) -> Batches:
+    """The stretches that the census asks for, but for those of crowded anchors."""
 
     def asked() -> Batches:
         for batch in batches:
@@ -309,69 +379,95 @@ def _dispatch(batches: Batches, matcher: Matcher, crowded: np.ndarray) -> Iterat
             unboxed = batch.drop_columns("document").append_column("text", text)
             yield unboxed.filter(batch["wanted"].is_valid())
 
-    chunks = text_chunks(asked())
-    parcels = (parcel for chunk in chunks for parcel in _parcels(chunk, matcher, crowded))
+    def wanted(chunk: pa.RecordBatch, found: _Stretches) -> np.ndarray:
+        numbers = owners_of(chunk["wanted"]) << 32 | chunk["wanted"].flatten().to_numpy()
+        named = np.isin(found.rows << 32 | found.numbers, numbers, assume_unique=True)
+        return named & ~np.isin(_crowd_slots(found.anchors), crowded)
+
+    return (_parcel(chunk, matcher, wanted) for chunk in text_chunks(asked()))
+
+
+def _crowded_parcels(batches: Batches, matcher: Matcher, crowded: np.ndarray) -> Batches:
+    def in_crowd(chunk: pa.RecordBatch, found: _Stretches) -> np.ndarray:
+        return np.isin(_crowd_slots(found.anchors), crowded)
+
+    return (_parcel(chunk, matcher, in_crowd) for chunk in text_chunks(batches))
+
+
+def _parcel(chunk: pa.RecordBatch, matcher: Matcher, choose: _Choice) -> pa.RecordBatch:
+    """The chosen stretches of some documents, in the form in which they travel."""
+    texts = texts_of(chunk["text"])
+    units = matcher.units(texts)
+    found = _cut_stretches(texts, units, matcher)
+    chosen = choose(chunk, found)
+    found = _Stretches(*(column[chosen] for column in found))
+    return _travelling(chunk, found, -units.bounds, _bodies(texts, units, found, matcher))
+
+
+def _dispatch(parcels: Batches, matcher: Matcher) -> Iterator[Columns]:
+    """The stretches of the parcels, with the copies among them settled."""
     for lot in gathered(parcels, _COMBINED_BYTES):
         classes, lost = _settle_copies(lot, matcher)
         travels = ~lost | first_appearances(classes)
         yield _bundled(lot.filter(travels), classes[travels])
-        marks = _joined_marks(*map(numbers_of, lot.filter(lost).columns[:4]))
-        anywhere, nothing = marks[1] ^ marks[2], pa.nulls(len(marks[0]))
-        yield *marks, anywhere, np.full(len(anywhere), _SETTLED), nothing, nothing
+        yield _as_settled(_joined_marks(*map(numbers_of, lot.filter(lost).columns[:4])))
 
 
-def _parcels(chunk: pa.RecordBatch, matcher: Matcher, crowded: np.ndarray) -> Batches:
-    """The wanted stretches of a chunk, in the form in which they travel."""
-    texts = texts_of(chunk["text"])
-    units = matcher.units(texts)
-    found = _cut_stretches(texts, units, matcher)
-    asked = owners_of(chunk["wanted"]) << 32 | chunk["wanted"].flatten().to_numpy()
-    wanted = np.flatnonzero(np.isin(found.rows << 32 | found.numbers, asked, assume_unique=True))
-    dissolved = np.isin(_crowd_slots(found.anchors[wanted]), crowded)
-
-    def bodies(starts: np.ndarray, counts: np.ndarray | int) -> list[bytes]:
-        last = starts + counts + matcher.window - 2
-        return slices(texts.data, units.starts[starts], units.ends[last])
-
-    def parcel(
-        starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, form: int, body: pa.Array
-    ) -> pa.RecordBatch:
-        rows = np.searchsorted(units.bounds, starts, "right") - 1
-        return pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(rows),
-                "row_hash": chunk["row_hash"].take(rows),
-                "first": starts - units.bounds[rows],
-                "count": counts,
-                "anchor": anchors,
-                "form": np.full(len(rows), form, np.int8),
-                "body": body,
-            }
-        )
+def _split(batches: Batches, matcher: Matcher, slack: int) -> Iterator[Columns]:
+    """Stretches cut by further anchors, again with the copies settled."""
 
-    whole = wanted[~dissolved]
-    starts, counts = found.starts[whole], found.counts[whole]
-    body = pa.array(bodies(starts, counts), pa.large_binary())
-    yield parcel(starts, counts, found.anchors[whole].view(np.int64), _TEXT, body)
+    def pieces(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        texts = texts_of(chunk["body"])
+        units = matcher.units(texts)
+        found = _cut_stretches(texts, units, matcher, slack)
+        bodies = list(map(matcher.spelling, _bodies(texts, units, found, matcher)))
+        parcel = _travelling(chunk, found, numbers_of(chunk["first"]) - units.bounds[:-1], bodies)
+        return parcel.append_column("shifts", chunk["shifts"].take(found.rows))
 
-    split = wanted[dissolved]
-    step = max(_WINDOWS_AT_ONCE // matcher.window, 1)
-    for part in (split[start : start + step] for start in range(0, len(split), step)):
-        stretch, place = expand(found.counts[part])
-        starts = found.starts[part][stretch] + place
-        digests = b"".join(map(xxh3_128_digest, map(matcher.spelling, bodies(starts, 1))))
-        anchors = np.frombuffer(digests, np.int64)[::2]
-        body = binary_column(digests, 16 * np.arange(len(starts) + 1))
-        yield parcel(starts, np.ones_like(starts), anchors, _DIGEST, body)
+    for lot in gathered(map(pieces, text_chunks(batches)), _COMBINED_BYTES):
+        classes, lost = _settle_copies(lot, matcher)
+        yield lot.filter(~lost | first_appearances(classes)).columns
+        yield _as_settled(_whole_marks(lot, lost))
+
+
+def _bodies(texts: Texts, units: Units, found: _Stretches, matcher: Matcher) -> list[bytes]:
+    last = found.starts + found.counts + matcher.window - 2
+    return slices(texts.data, units.starts[found.starts], units.ends[last])
+
+
+def _travelling(
+    chunk: pa.RecordBatch, found: _Stretches, moves: np.ndarray, bodies: list[bytes]
+) -> pa.RecordBatch:
+    """`moves` turns, for each row of the chunk, a unit's place there into that in its document."""
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"].take(found.rows),
+            "row_hash": chunk["row_hash"].take(found.rows),
+            "first": found.starts + moves[found.rows],
+            "count": found.counts,
+            "anchor": found.anchors.view(np.int64),
+            "form": np.full(len(bodies), _TEXT, np.int8),
+            "body": pa.array(bodies, pa.large_binary()),
+        }
+    )
 
 
 def _settle_copies(lot: pa.RecordBatch, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
     """Classes of identical stretches, and which stretches lose to another of their class."""
-    bodies = 2 * value_numbers(lot["body"]) + (numbers_of(lot["form"]) == _DIGEST)
-    classes = value_numbers(pa.array(bodies))
+    classes = value_numbers(lot["body"])
     return classes, matcher.losers(classes, numbers_of(lot["doc_id"]))
 
 
+def _as_settled(marks: Columns) -> Columns:
+    anywhere, nothing = np.asarray(marks[1]) ^ marks[2], pa.nulls(len(marks[0]))
+    return *marks, anywhere, np.full(len(anywhere), _SETTLED), nothing, nothing
+
+
+def _whole_marks(stretches: pa.RecordBatch, lost: np.ndarray) -> Columns:
+    gone = np.flatnonzero(lost)
+    return _marks(stretches, gone, np.zeros_like(gone), numbers_of(stretches["count"])[gone])
+
+
 def _bundled(stretches: pa.RecordBatch, classes: np.ndarray) -> Columns:
     """One row, with `shifts`, for the identical stretches of a document. They share their fate."""
     texts = value_numbers(stretches["doc_id"]) << 32 | value_numbers(stretches["row_hash"])
@@ -385,7 +481,7 @@ def _bundled(stretches: pa.RecordBatch, classes: np.ndarray) -> Columns:
 def _judge(batches: Batches, matcher: Matcher) -> Iterator[Columns]:
     """The losing windows among stretches that arrive sorted by anchor and id.
 
-    Copies are settled on arrival. Only an anchor's texts and the first of a digest ever wait.
+    Copies are settled on arrival. Only the different texts of one anchor ever wait.
     """
     waiting = []
     for batch in batches:
@@ -394,11 +490,9 @@ def _judge(batches: Batches, matcher: Matcher) -> Iterator[Columns]:
 
         met = pa.concat_batches([*waiting, batch.filter(~settled)])
         classes, lost = _settle_copies(met, matcher)
-        gone = np.flatnonzero(lost)
-        yield _marks(met, gone, np.zeros_like(gone), numbers_of(met["count"])[gone])
+        yield _whole_marks(met, lost)
 
-        undecided = ~lost & (numbers_of(met["form"]) == _TEXT)
-        met = met.filter(undecided | first_appearances(classes))
+        met = met.filter(~lost | first_appearances(classes))
         anchors, counts = numbers_of(met["anchor"]), numbers_of(met["count"])
         earlier_windows = (np.cumsum(counts) - counts)[np.searchsorted(anchors, anchors)]
         parts = list(cut_between(met, earlier_windows // _WINDOWS_AT_ONCE))
@@ -409,7 +503,6 @@ def _judge(batches: Batches, matcher: Matcher) -> Iterator[Columns]:
 
 def _compare(stretches: pa.RecordBatch, matcher: Matcher) -> Columns:
     """The losing windows among all stretches of some anchors."""
-    stretches = stretches.filter(numbers_of(stretches["form"]) == _TEXT)
     doc_ids, counts, anchors = (
         numbers_of(stretches[name]) for name in ("doc_id", "count", "anchor")
     )

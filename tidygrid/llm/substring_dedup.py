@@ -19,16 +19,23 @@ from pyspark.sql import DataFrame
 
 from tidygrid.llm.arrays import GOLDEN, mix, offsets_of, run_edges, value_numbers
 from tidygrid.llm.repeats import Matcher, remove_repeats
-from tidygrid.llm.texts import PhraseHashes, Texts, Units, binary_column, hash_words, split_words
-
-_WINDOWS_PER_COMPARISON = 2**16
+from tidygrid.llm.texts import (
+    PhraseHashes,
+    Texts,
+    Units,
+    binary_column,
+    hash_words,
+    split_words,
+    unit_numbers,
+)
+from tidygrid.sources.scratch import Scratch
 
 # The name of each symbol, the first word of its context, and the word after the last.
 Symbols = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, crowd_size: int | None = None
+    docs: DataFrame, window: int = 13, crowd_size: int | None = None, scratch: Scratch | None = None
 ) -> DataFrame:
     """Every row, with `text` replaced by `n_words`, the `removed` spans and the `kept_text`.
 
@@ -36,13 +43,14 @@ def remove_repeated_passages(
     consecutive words that a document with a smaller id also has, judged on the input. So the first
     occurrence stays, and so do repeats within a document or between rows with the same id. A null
     id counts as the largest. The kept text keeps its layout; a null text has no words and stays
-    null.
+    null. No rows give no rows. Other columns pass through, one with the name of a result as
+    `input_<name>`. A long text is read whole, in about 40 bytes of memory for each of its bytes.
 
     `crowd_size` is the number of occurrences of one symbol beyond which its windows are spread over
-    all tasks. It does not affect the result.
+    more tasks. It does not affect the result, which reads from `scratch` until it has been written.
     """
-    matcher = _Passages(window, crowd_size or _WINDOWS_PER_COMPARISON // max(window, 1))
-    return remove_repeats(docs, matcher, "n_words", "kept_text string")
+    matcher = _Passages(window, crowd_size)
+    return remove_repeats(docs, matcher, "n_words", "kept_text string", scratch)
 
 
 def recompress(names: np.ndarray, rounds: int) -> Symbols:
@@ -79,13 +87,17 @@ def _name_pairs(names: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Symbo
 
 class _Passages(Matcher):
     spares_first = True
+    unit_bytes, most_windows = 6, 2**16
 
     def units(self, texts: Texts) -> Units:
         return split_words(texts)
 
+    def unit_hashes(self, texts: Texts, units: Units) -> np.ndarray:
+        return hash_words(texts.data, units)
+
     def anchors(self, texts: Texts, units: Units) -> tuple[np.ndarray, np.ndarray]:
         """The interior symbol with the narrowest context, or without one the window's own hash."""
-        words = hash_words(texts.data, units)
+        words = self.unit_hashes(texts, units)
         phrases = PhraseHashes(words)
 
         # After r rounds a context has about 12 * ((4/3)^r - 1) words: up to 3/4 of a window.
@@ -105,11 +117,10 @@ class _Passages(Matcher):
     def classes(
         self, texts: Texts, units: Units, starts: np.ndarray, anchors: np.ndarray
     ) -> np.ndarray:
-        words_and_gaps = binary_column(texts.data, np.column_stack(units[:2]).ravel())
-        words = value_numbers(words_and_gaps)[::2].astype(np.int32)
+        words = unit_numbers(texts.data, units).astype(np.int32)
         windows = sliding_window_view(words, self.window)[starts]
         bounds = np.arange(len(starts) + 1) * self.window * words.itemsize
         return value_numbers(binary_column(windows.tobytes(), bounds))
 
-    def spelling(self, window: bytes) -> bytes:
-        return b" ".join(window.split())
+    def spelling(self, stretch: bytes) -> bytes:
+        return b" ".join(stretch.split())

@@ -6,23 +6,26 @@ suffix leaves it as soon as it stands alone.
 
 The digit that deals suffixes out to tasks is the window's minimiser, the least hash of its
 substrings of a fixed length. Unlike leading bytes, it is evenly spread, and neighbouring suffixes
-share it and so share one copy of their text. The later digits are the bytes themselves.
+share it and so share one copy of their text. A group that is too large for a task is dealt out
+again by minimisers of longer substrings. The later digits are the bytes themselves.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tidygrid.llm.arrays import GOLDEN, run_edges
+from tidygrid.llm.arrays import GOLDEN, run_edges, sliding_minima
 from tidygrid.llm.repeats import Matcher, remove_repeats
 from tidygrid.llm.texts import Texts, Units
+from tidygrid.sources.scratch import Scratch
 
 DIGIT_BYTES = 32
 
-_SUFFIXES_PER_SORT = 2**21
-
 
 def remove_repeated_bytes(
-    docs: DataFrame, window: int = 400, crowd_size: int | None = None
+    docs: DataFrame,
+    window: int = 400,
+    crowd_size: int | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Every row, with `text` replaced by `n_bytes`, the `removed` spans and the `kept` bytes.
 
@@ -30,12 +33,13 @@ def remove_repeated_bytes(
     document too. All occurrences go, judged on the input, and no match crosses documents. `kept` is
     binary because a cut may fall inside a character; it is null for a null text, which has 0 bytes.
     Every row is a document, so repeated rows repeat each other, and ids may be null or shared.
+    No rows give no rows. Other columns pass through, one with the name of a result as
+    `input_<name>`. A long text is read whole, in about 40 bytes of memory for each of its bytes.
 
-    `crowd_size` is the number of stretches under one minimiser beyond which they are spread over
-    all tasks. It does not affect the result.
+    `crowd_size` is the number of stretches under one minimiser beyond which they are dealt out
+    again. It does not affect the result, which reads from `scratch` until it has been written.
     """
-    matcher = _Suffixes(window, crowd_size or _SUFFIXES_PER_SORT // max(window, 1))
-    return remove_repeats(docs, matcher, "n_bytes", "kept binary")
+    return remove_repeats(docs, _Suffixes(window, crowd_size), "n_bytes", "kept binary", scratch)
 
 
 def equal_prefixes(data: bytes, starts: np.ndarray, buckets: np.ndarray, depth: int) -> np.ndarray:
@@ -67,11 +71,15 @@ def equal_prefixes(data: bytes, starts: np.ndarray, buckets: np.ndarray, depth:
 
 class _Suffixes(Matcher):
     spares_first = False
+    unit_bytes, most_windows = 1, 2**21
 
     def units(self, texts: Texts) -> Units:
         positions = np.arange(len(texts.data) + 1)
         return Units(positions[:-1], positions[1:], texts.bounds)
 
+    def unit_hashes(self, texts: Texts, units: Units) -> np.ndarray:
+        return np.frombuffer(texts.data, np.uint8).astype(np.uint64)
+
     def anchors(self, texts: Texts, units: Units) -> tuple[np.ndarray, np.ndarray]:
         """Computed in overlapping blocks that fit the processor's cache."""
         minima = np.empty(len(texts.data) - self.window + 1, np.uint64)
@@ -99,9 +107,5 @@ class _Suffixes(Matcher):
             hashes = ((left ^ (left >> np.uint64(29))) + hashes[size:]) * GOLDEN
             size *= 2
 
-        minima, covered, choices = hashes, 1, self.window - size + 1
-        while covered < choices:
-            further = min(covered, choices - covered)
-            minima = np.minimum(minima[:-further], minima[further:])
-            covered += further
+        minima = sliding_minima(hashes, self.window - size + 1)
         return minima, minima == hashes[: len(minima)]
