@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import Docs, bag, frame, hex_digest, prose, ranked, read_rows, utf8
+from tidygrid.llm import repeats
 from tidygrid.llm.arrays import mix
 from tidygrid.llm.queries import repeated_bytes, repeated_passages
 from tidygrid.llm.substring_dedup import recompress, remove_repeated_passages
 from tidygrid.llm.suffix_dedup import equal_prefixes, remove_repeated_bytes
+from tidygrid.operators import union_all
 
 
 def covered(size: int, starts: list[int], window: int) -> np.ndarray:
@@ -72,7 +75,9 @@ def test_repeated_bytes_equal_a_count_of_all_windows(spark, folder):
         (doc_id, len(gone), gone.sum(), (np.diff(gone * 1, prepend=0) == 1).sum(), hex_digest(kept))
         for doc_id, gone, kept in plain_bytes(read_rows(folder, "documents"), 400)
     )
-    assert bag(repeated_bytes(spark, folder)) == expected
+    rows = repeated_bytes(spark, folder).collect()
+    assert Counter(row[:5] for row in rows) == expected
+    assert all(hex_digest(row.kept) == row.kept_sha256 for row in rows)
 
 
 def test_repeated_passages_equal_a_dictionary_of_all_windows(spark, folder):
@@ -153,3 +158,29 @@ def test_many_texts_under_one_id_are_each_judged_alone(spark, hot_id):
     docs += [(hot_id, f"{prose(-n, n % 30)} {prose(n, 10 + n % 30)}") for n in range(200)]
     found = remove_repeated_passages(frame(spark, docs))
     assert kept_words(found) == Counter(row[::2] for row in plain_words(docs, 13))
+
+
+def test_windows_whose_hashes_collide_in_a_crowd_are_still_told_apart(spark, monkeypatch):
+    def forged(hashes, window, slack):
+        return np.zeros(len(hashes) - window + 1, np.uint64)
+
+    monkeypatch.setattr(repeats, "further_anchors", forged)
+    docs = [(n, f"{prose(n, 30)} x{n} {prose(99, 12)} y{n} {prose(n + 100, 30)}") for n in range(9)]
+    for remove, window in ((remove_repeated_bytes, 80), (remove_repeated_passages, 13)):
+        found = remove(frame(spark, docs), window, crowd_size=1)
+        assert bag(found, F.size("removed"), "input_removed") == {(0, "in the way"): 9}
+
+
+def test_a_passage_in_every_document_leaves_no_anchor_crowded(spark, monkeypatch):
+    without_crowds, pieces = repeats._without_crowds, []
+
+    def recorded(*arguments):
+        pieces.extend(without_crowds(*arguments))
+        return pieces
+
+    monkeypatch.setattr(repeats, "_without_crowds", recorded)
+    docs = [(n, f"{prose(n, 30)} {prose(999, 40)} {prose(n + 1000, 30)}") for n in range(300)]
+    found = remove_repeated_bytes(frame(spark, docs), window=100, crowd_size=20)
+    assert bag(found, "doc_id", "kept") == Counter(row[::2] for row in plain_bytes(docs, 100))
+    sizes = union_all(pieces).groupBy("anchor").count()
+    assert len(pieces) > 2 and sizes.agg(F.max("count")).first()[0] <= 20

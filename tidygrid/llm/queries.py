@@ -1,6 +1,6 @@
 """Each operator on its whole table with its usual settings, summarised in a row per document.
 
-Texts and token ids are reduced to digests here, which makes two runs cheap to compare.
+Texts and token ids are given as digests here, which makes two runs cheap to compare.
 """
 
 from hashlib import sha256
@@ -99,12 +99,14 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
+    kept = F.coalesce("kept", F.lit(b""))
     return remove_repeated_bytes(read_texts(spark, folder), window=400).select(
         "doc_id",
         "n_bytes",
         covered("removed").alias("n_removed"),
         _count("removed").alias("n_spans"),
-        F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+        kept.alias("kept"),
     )
 
 

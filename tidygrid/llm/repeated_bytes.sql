@@ -20,9 +20,10 @@ WITH docs AS MATERIALIZED (
     SELECT *, goes AND NOT lag(goes, 1, false) OVER (PARTITION BY doc ORDER BY place) AS opens
     FROM marked
 )
-SELECT doc_id, count(place) AS n_bytes,
-    count(*) FILTER (goes) AS n_removed, count(*) FILTER (opens) AS n_spans,
-    sha256(unhex(coalesce(string_agg(digits, '' ORDER BY place) FILTER (NOT goes), '')))
-        AS kept_sha256
-FROM docs LEFT JOIN runs USING (doc)
-GROUP BY doc, doc_id
+SELECT * EXCLUDE (kept), sha256(kept) AS kept_sha256, kept FROM (
+    SELECT doc_id, count(place) AS n_bytes,
+        count(*) FILTER (goes) AS n_removed, count(*) FILTER (opens) AS n_spans,
+        unhex(coalesce(string_agg(digits, '' ORDER BY place) FILTER (NOT goes), '')) AS kept
+    FROM docs LEFT JOIN runs USING (doc)
+    GROUP BY doc, doc_id
+)
