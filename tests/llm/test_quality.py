@@ -1,12 +1,17 @@
 """Importance resampling: accuracy on held-out labels, and the draw itself."""
 
+import math
 import random
 from collections import Counter
+from itertools import pairwise
+from struct import pack
 
+import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import bag, frame, odd_docs, prose, read_rows
-from tidygrid.llm.quality import importance_resample
+from tidygrid.llm.quality import PASSAGE_GRAMS, importance_resample, resampled_documents
 from tidygrid.llm.queries import quality_selection, read_labels, read_table, read_texts
 
 
@@ -27,16 +32,18 @@ def test_held_out_documents_are_judged_well(spark, sample_data):
     assert kept[1, 0] >= 0.98
     assert kept[0, 0] <= 0.05
     assert kept[1, 1] <= 0.15
+    weights = bag(drawn.where("keep"), "log_weight")
+    assert len(weights) > 0.8 * weights.total()
 
 
-def test_every_document_gets_a_rank_and_the_first_are_kept(spark, folder):
+def test_every_document_gets_a_rank_and_the_first_are_drawn(spark, folder):
     rows = quality_selection(spark, folder).orderBy("rank").collect()
     assert Counter(row.doc_id for row in rows) == Counter(
         i for i, _ in read_rows(folder, "documents")
     )
     assert [row.rank for row in rows] == list(range(1, len(rows) + 1))
-    assert [row.keep for row in rows] == sorted((row.keep for row in rows), reverse=True)
-    assert all(-1e9 < row.log_weight <= 0 for row in rows)
+    assert [row.drawn for row in rows] == sorted((row.drawn for row in rows), reverse=True)
+    assert all(math.isfinite(row.log_weight) and row.keep <= row.drawn for row in rows)
 
 
 def test_one_bad_word_outweighs_a_long_good_text(spark):
@@ -72,3 +79,39 @@ def test_without_a_target_everything_stays(spark):
     labels = labelled(spark, [(13, True), (13, False), (None, True), (14, None)])
     drawn = importance_resample(frame(spark, odd_docs()), labels)
     assert bag(drawn, "log_weight", "keep") == {(0.0, True): len(odd_docs())}
+
+
+def test_weights_ranks_and_kept_rows_equal_a_plain_recomputation(spark):
+    chance, words = random.Random(0), ["sun", "wind", "coal", "gas"]
+    docs = [
+        (n, " ".join(chance.choices(words, [4, 3, 2, 1] if n % 3 else [1, 2, 3, 4], k=n % 150)))
+        for n in range(600)
+    ]
+
+    def grams(text: str) -> list:
+        tokens = text.split()
+        return tokens + [pair if pair[0] != pair[1] else "doubled" for pair in pairwise(tokens)]
+
+    raw = Counter(gram for _, text in docs for gram in grams(text))
+    target = Counter(gram for n, text in docs if n % 3 for gram in grams(text))
+    expected = credible = {gram: raw[gram] * target.total() / raw.total() for gram in raw}
+    for _ in range(5):
+        noise = {g: math.sqrt(2 * math.log(8192) * max(credible[g], target[g])) for g in raw}
+        moved = {g: min(max(credible[g], target[g] - noise[g]), target[g] + noise[g]) for g in raw}
+        credible = {gram: moved[gram] * target.total() / sum(moved.values()) for gram in raw}
+
+    corpus, labels = frame(spark, docs), labelled(spark, [(n, n % 3 > 0) for n, _ in docs])
+    rows = importance_resample(corpus, labels, size=250, seed=5).orderBy("rank").collect()
+    keys = []
+    for row in rows:
+        own = grams(docs[row.doc_id][1])
+        ratio = sum(math.log((credible[gram] + 0.1) / (expected[gram] + 0.1)) for gram in own)
+        weight = ratio * PASSAGE_GRAMS / max(len(own), PASSAGE_GRAMS)
+        assert (row.log_ratio, row.log_weight) == pytest.approx((ratio, weight), abs=1e-4)
+        bits = xxh64_intdigest(pack("<i", 5), xxh64_intdigest(pack("<q", row.row_hash), 42))
+        keys.append(weight - math.log(-math.log(((bits >> 12) + 0.5) / 2**52)))
+    assert keys == pytest.approx(sorted(keys, reverse=True), abs=1e-4)
+    assert rows[0].log_weight > 10
+
+    kept = resampled_documents(corpus, labels, size=250, seed=5)
+    assert bag(kept, "doc_id", "text") == Counter(docs[row.doc_id] for row in rows[:250])

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidygrid.operators.skew import join_evenly
+from tidygrid.sources.scratch import Scratch
+
 
 def as_corpus(docs: DataFrame) -> DataFrame:
     """All columns, with `doc_id` as bigint and `text` as string."""
@@ -20,16 +23,21 @@ def row_hash() -> Column:
     return F.xxhash64("doc_id", "text", F.isnull("text")).alias("row_hash")
 
 
-def keep_rows(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The documents that `chosen` names by `doc_id` and `row_hash`, with all their columns.
+def one_of_each(docs: DataFrame, verdicts: DataFrame, chosen: str, scratch: Scratch) -> DataFrame:
+    """The chosen documents with all their columns; of rows with the same id and text, only one.
 
-    With `once`, a single one stays of the rows that have the same id and text.
+    `verdicts` has doc_id, row_hash and the flag `chosen` for every row. Only the exceptions are
+    joined, the rows to drop or to thin out. As long as they can be broadcast, no text is shuffled.
     """
-    number = F.coalesce("doc_id", F.lit(0)).alias("number")
-    key = ["number", "row_hash"]
+    number, key = F.coalesce("doc_id", F.lit(0)).alias("number"), ["number", "row_hash"]
+    tally = verdicts.groupBy(number, "row_hash").agg(F.count_if(chosen).alias("times"))
+    exceptions = scratch.keep(tally.where("times <> 1"))
+    repeated = exceptions.where("times > 1")
     boxed = as_corpus(docs).select(number, row_hash(), F.struct("*").alias("document"))
-    kept = boxed.join(chosen.select(number, "row_hash"), key, "semi")
-    return (kept.dropDuplicates(key) if once else kept).select("document.*")
+    kept = join_evenly(boxed, exceptions, key, "anti")
+    if not repeated.isEmpty():
+        kept = kept.union(join_evenly(boxed, repeated, key, "semi").dropDuplicates(key))
+    return kept.select("document.*")
 
 
 def label_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:

@@ -1,30 +1,34 @@
 """Choosing documents that resemble a labelled target, by importance resampling (Xie et al., 2023).
 
-Hashed n-gram models are fitted to the target and to the whole raw corpus. A document's importance
-weight is the ratio of its probabilities under the two, and Gumbel top-k draws documents without
-replacement in proportion to it.
-
-The ratio has two factors. The bag of unigrams and bigrams shows what pervades a text, such as
-markup or stuttering. The set of words shows what needs to occur only once, such as abuse, which the
-first would drown in a long text. The target is part of the raw text, so no true ratio is far above
-1; each factor is truncated there, and good documents do not compete by their length.
+Hashed models of unigrams and bigrams are fitted to the target and to the whole raw corpus. A
+document's importance weight is the ratio of its probabilities under the two, and Gumbel top-k draws
+documents without replacement in proportion to it. So that long documents do not win by length
+alone, the log ratio of one with more than `PASSAGE_GRAMS` n-grams is scaled down to that many.
+
+The ratio shows what pervades a text, such as markup or stuttering. What needs to occur only once,
+such as abuse, would drown in it. Such marker words have a score of their own, which can veto a
+document that was drawn.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidygrid.llm.arrays import GOLDEN, numbers_of, run_edges
 from tidygrid.llm.chunks import Batches, Columns, annotate, map_batches, text_chunks
-from tidygrid.llm.corpus import ids_and_texts, label_sample, row_hash
+from tidygrid.llm.corpus import as_corpus, ids_and_texts, label_sample, row_hash
 from tidygrid.llm.texts import NON_SPACE, Texts, hash_words, split_words, texts_of
 from tidygrid.operators.numbering import number_all
 from tidygrid.sources.scratch import Scratch
 
+PASSAGE_GRAMS = 200
+
 # The features, in this order: buckets of n-grams, buckets of words, and one that every text has.
 _GRAM_BITS, _WORD_BITS = 13, 20
 _GRAMS = slice(0, 2**_GRAM_BITS)
@@ -38,10 +42,19 @@ _TOKEN_CLASSES = bytes(
     kind + (chr(byte) in string.punctuation) for byte, kind in enumerate(NON_SPACE)
 )
 
-# Weights are told apart in steps of a quarter down to -64 when the size of the draw is chosen.
+# Scores are told apart in steps of a quarter from 0 down to -64 when a threshold is chosen.
 _STEPS_PER_UNIT, _STEPS = 4, 256
 
 
+class _Draw(NamedTuple):
+    """The models' log ratios, every document with its `rank`, and what it takes to be kept."""
+
+    model: Broadcast
+    ranked: DataFrame
+    size: int
+    least_marker_score: float
+
+
 def importance_resample(
     docs: DataFrame,
     labels: DataFrame,
@@ -49,42 +62,90 @@ def importance_resample(
     max_labels: int = 200_000,
     seed: int = 0,
 ) -> DataFrame:
-    """One row per document: doc_id, row_hash, log_weight, its `rank` in the draw, and `keep`.
+    """One row per document, with doc_id and row_hash, and:
+
+    - `log_ratio` of the whole text, and the `log_weight` that this gives for its length;
+    - `rank` in the draw, and whether it is among the `size` that are `drawn`;
+    - `marker_score`, which is below 0 for words that are typical of unwanted documents;
+    - `keep`: drawn, and not vetoed by its marker score.
 
     `labels` has `doc_id` and a boolean `wanted`; the wanted documents are the target. The models
-    use at most `max_labels` labels, chosen by hash, and all of the raw text. `size` documents are
-    kept. By default that is as many as reach the weight that best separates the labelled ones.
+    use at most `max_labels` labels, chosen by hash, and all of the raw text. The threshold of the
+    veto is the one that best separates the labels. By default, `size` is the number of documents
+    whose weight reaches a threshold that is chosen in the same way.
 
     Labels with a null are ignored, and contradicting ones count as unwanted. Without a target, or
-    without words, there is no evidence against a document and its log weight is 0. Ids may be null
-    or shared. Repeated rows tie, and all stay unless the draw ends among them.
+    without words, there is no evidence about a document and its scores are 0. Ids may be null or
+    shared. Repeated rows tie, and all stay unless the draw ends among them. No rows give no rows,
+    and other columns are ignored. A long text is read whole, in about 30 bytes of memory a byte.
+    """
+    draw = _draw(docs, labels, size, max_labels, seed, Scratch(docs.sparkSession))
+    drawn = F.col("rank") <= draw.size
+    return draw.ranked.select(
+        *("doc_id", "row_hash", "log_ratio", "log_weight", "rank"),
+        drawn.alias("drawn"),
+        "marker_score",
+        (drawn & (F.col("marker_score") >= draw.least_marker_score)).alias("keep"),
+    )
+
+
+def resampled_documents(
+    docs: DataFrame,
+    labels: DataFrame,
+    size: int | None = None,
+    max_labels: int = 200_000,
+    seed: int = 0,
+) -> DataFrame:
+    """The documents that `importance_resample` keeps, and their repeats, with all their columns.
+
+    No text is shuffled. The scan weighs each document again and compares it with the last drawn.
     """
-    spark = docs.sparkSession
-    scratch = Scratch(spark)
-    sample = scratch.keep(label_sample(labels, max_labels, seed))
+    with Scratch(docs.sparkSession) as scratch:
+        draw = _draw(docs, labels, size, max_labels, seed, scratch)
+        (last_turn,) = draw.ranked.where(F.col("rank") <= draw.size).agg(F.max("turn")).first()
+    others = F.struct("*").withField("text", F.lit(None).cast("string"))
+    boxed = as_corpus(docs).select(row_hash(), "text", others.alias("document"))
+    kept = _weighed(boxed, draw.model).where(
+        (_turn(seed) <= last_turn) & (F.col("marker_score") >= draw.least_marker_score)
+    )
+    document = F.col("document").withField("text", F.col("text"))
+    return kept.select(document.alias("document")).select("document.*")
+
+
+def _draw(
+    docs: DataFrame, labels: DataFrame, size: int | None, limit: int, seed: int, scratch: Scratch
+) -> _Draw:
+    sample = scratch.keep(label_sample(labels, limit, seed))
     labelled = ids_and_texts(docs).join(F.broadcast(sample), "doc_id", "left")
     rows = labelled.select(
         "doc_id", row_hash(), F.coalesce("label", F.lit(_UNLABELLED)).alias("label"), "text"
     )
-    model = spark.sparkContext.broadcast(_log_ratios(_feature_counts(rows)))
+    model = docs.sparkSession.sparkContext.broadcast(_log_ratios(_feature_counts(rows)))
+    weighed = scratch.keep(_weighed(rows, model, dropped=["text"]).withColumn("turn", _turn(seed)))
+    if size is None:
+        _, size = _best_threshold(weighed, "log_weight")
+    ranked = number_all(weighed, "rank", ["turn", "row_hash"], scratch)
+    return _Draw(model, ranked, size, _best_threshold(weighed, "marker_score")[0])
+
 
+def _weighed(rows: DataFrame, model: Broadcast, dropped: Sequence[str] = ()) -> DataFrame:
     def weigh(chunk: pa.RecordBatch) -> Columns:
-        factors = (
+        grams, words = _features(chunk["text"])
+        ratios, markers = (
             np.bincount(owners, model.value[features], chunk.num_rows)
-            for owners, features in _features(chunk["text"])
+            for owners, features in (grams, words)
         )
-        return [sum(np.minimum(factor, 0.0) for factor in factors)]
+        lengths = np.maximum(np.bincount(grams[0], minlength=chunk.num_rows), PASSAGE_GRAMS)
+        return ratios, ratios * PASSAGE_GRAMS / lengths, markers
 
-    weighed = scratch.keep(annotate(rows, weigh, "log_weight double", dropped=["text"]))
-    size = _size_of_draw(weighed) if size is None else size
+    scores = "log_ratio double, log_weight double, marker_score double"
+    return annotate(rows, weigh, scores, dropped)
 
-    # The noise comes from the row, not from the task, so a task that runs again draws the same.
+
+def _turn(seed: int) -> Column:
+    """Minus the Gumbel key. The noise comes from the row, so a task that runs again draws alike."""
     uniform = (F.shiftrightunsigned(F.xxhash64("row_hash", F.lit(seed)), 12) + 0.5) / 2**52
-    keyed = weighed.withColumn("turn", F.log(-F.log(uniform)) - F.col("log_weight"))
-    ranked = number_all(keyed, "rank", ["turn", "row_hash"], scratch)
-    return ranked.select(
-        "doc_id", "row_hash", "log_weight", "rank", (F.col("rank") <= size).alias("keep")
-    )
+    return F.log(-F.log(uniform)) - F.col("log_weight")
 
 
 def _features(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -171,13 +232,14 @@ def _word_ratios(holders: np.ndarray, documents: np.ndarray) -> np.ndarray:
     return np.where(typical & (ratios < np.log(1 / 4)), np.maximum(ratios, -surplus), 0)
 
 
-def _size_of_draw(weighed: DataFrame) -> int:
-    """How many documents reach the weight that misjudges the fewest labelled ones."""
-    step = F.least(F.ceil(-F.col("log_weight") * _STEPS_PER_UNIT), F.lit(_STEPS))
+def _best_threshold(weighed: DataFrame, score: str) -> tuple[float, int]:
+    """The least score, at most 0, that misjudges the fewest labels, and how many rows reach it."""
+    step = F.expr(f"greatest(least(ceil(-{score} * {_STEPS_PER_UNIT}), {_STEPS}), 0)")
     histogram = np.zeros((3, _STEPS + 1), np.int64)
     for label, below, count in weighed.groupBy("label", step).count().collect():
         histogram[label, below] = count
     reaching = histogram.cumsum(1)
     merit = reaching[_WANTED] - reaching[_UNWANTED]
     best = np.flatnonzero(merit == merit.max())
-    return int(reaching[:, best[len(best) // 2]].sum())
+    chosen = int(best[len(best) // 2])
+    return -chosen / _STEPS_PER_UNIT, int(reaching[:, chosen].sum())
