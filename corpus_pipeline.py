@@ -5,7 +5,8 @@ and `benchmark` tables. Its result is written to the shared checkpoint folder an
 lost executor costs a few tasks of one stage. All stages but the last return the columns they got.
 
 Null and empty texts, null and shared ids and further columns are all allowed, as the operators
-describe. No documents give no rows.
+describe. A stage may be given a `scratch` for its intermediate results, which its own result reads
+until that has been written.
 """
 
 from contextlib import nullcontext
@@ -13,11 +14,11 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidygrid.llm.corpus import keep_rows
+from tidygrid.llm.corpus import one_of_each
 from tidygrid.llm.decontamination import decontaminate
 from tidygrid.llm.encoding import tokenizer_file
 from tidygrid.llm.packing import cut_pieces, pack_pieces
-from tidygrid.llm.quality import importance_resample
+from tidygrid.llm.quality import resampled_documents
 from tidygrid.llm.queries import BYTE_TOKENIZER, read_labels, read_table
 from tidygrid.llm.simhash import near_duplicates
 from tidygrid.llm.substring_dedup import remove_repeated_passages
@@ -25,23 +26,40 @@ from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.tables import spread
 
 
-def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws for being like the labelled good ones."""
-    return keep_rows(docs, importance_resample(docs, read_labels(spark, sf_dir)).where("keep"))
+def select_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Keep the documents that importance resampling draws for being like the labelled good ones.
+
+    Null and empty texts have weight 1, repeated rows share their fate, and long texts are weighed
+    whole. Other columns pass through under any name, and no rows give no rows.
+    """
+    return resampled_documents(docs, read_labels(spark, sf_dir))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each SimHash group, the one with the smallest id."""
-    groups = near_duplicates(docs, shingle_words=3, max_distance=3)
-    return keep_rows(docs, groups.where("is_first"), once=True)
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Keep one document of each SimHash group, the one with the smallest id; null is the largest.
+
+    Texts without words form one group, repeated rows leave one, and long texts are hashed whole.
+    Other columns pass through under any name, and no rows give no rows.
+    """
+    scratch = scratch or Scratch(spark)
+    groups = near_duplicates(docs, shingle_words=3, max_distance=3, scratch=scratch)
+    return one_of_each(docs, groups, "is_first", scratch)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def cut_repeated_passages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Cut the passages that an earlier document has, and drop a document that had nothing else.
 
-    `n_chars` is counted again for the texts that changed.
+    `n_chars` is counted again for the texts that changed. Null and empty texts stay, rows with the
+    same id do not cut each other, and long texts are searched whole. Other columns pass through
+    under any name, and no rows give no rows.
     """
-    cut = remove_repeated_passages(_boxed(docs), window=13)
+    cut = remove_repeated_passages(_boxed(docs), window=13, scratch=scratch)
     changed = F.size("removed") > 0
     left = cut.where(~changed | F.col("kept_text").rlike(r"\S"))
     document = F.col("document").withField("text", F.col("kept_text"))
@@ -51,16 +69,30 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return left.select(document.alias("document")).select("document.*")
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
-    found = decontaminate(_boxed(docs), read_table(spark, sf_dir, "benchmark"), window=10)
+def drop_contaminated(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Each row is judged alone on its whole text, whatever its id, and null and empty texts stay.
+    Other columns pass through under any name, and no rows give no rows.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    found = decontaminate(_boxed(docs), benchmark, window=10, scratch=scratch)
     document = F.col("document").withField("text", F.col("text"))
     return found.where("size(removed) = 0").select(document.alias("document")).select("document.*")
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token ids and its place in a 2,048-token sequence."""
-    return pack_pieces(cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), 2048, end_id=0), 2048)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Each piece of each document, with its token ids and its place in a 2,048-token sequence.
+
+    Every row is packed, whatever its id: a null or empty text as the end id alone, and a long one
+    in several pieces. Other columns are ignored, and no rows give no rows.
+    """
+    pieces = cut_pieces(docs, tokenizer_file(BYTE_TOKENIZER), 2048, end_id=0)
+    return pack_pieces(pieces, 2048, scratch=scratch)
 
 
 STAGES = [
@@ -75,14 +107,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the `documents` table in `sf_dir`.
 
-    Each stage's copy of the corpus is removed as soon as the next stage has written its own.
+    A stage's intermediate results are removed as soon as it has been written, and its copy of the
+    corpus as soon as the next stage has written its own.
     """
     docs, earlier = read_table(spark, sf_dir, "documents"), nullcontext()
     for _, stage in STAGES:
-        scratch = Scratch(spark)
-        with earlier:
-            docs = scratch.keep(stage(spark, spread(docs, "doc_id"), sf_dir))
-        earlier = scratch
+        result = Scratch(spark)
+        with earlier, Scratch(spark) as scratch:
+            docs = result.keep(stage(spark, spread(docs, "doc_id"), sf_dir, scratch))
+        earlier = result
     return docs
 
 
