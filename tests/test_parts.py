@@ -45,7 +45,6 @@ def test_twenty_of_a_thousand_sources_rewrite_about_their_share(spark, configure
     before = deliver(range(1000))
     after = deliver(Random(0).sample(range(1000), 20), medida=2)
     rewritten = sum(pq.read_metadata(path).num_rows for path in files_of(after) - files_of(before))
-    print(len(before.parts), len(after.parts), rewritten)
     assert 200 <= rewritten <= 500
     totals = ["count(*)", "sum(energia_generada_gwh)", "max(id_generacion)"]
     assert rows_of(after.read(spark), *totals) == [(10_000, 10_200, 10_200)]

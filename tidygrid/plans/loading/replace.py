@@ -9,10 +9,10 @@ from tidygrid.operators.skew import join_evenly
 from tidygrid.plans.loading.create import as_created
 from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.parts import FactParts
-from tidygrid.plans.loading.writer import StarWriter
+from tidygrid.plans.loading.writer import Changes, StarWriter
 from tidygrid.session import run_together
 from tidygrid.sources.scratch import Scratch
-from tidygrid.sources.store import Release, StoredTable, TableStore
+from tidygrid.sources.store import Release, TableStore
 
 REFUSED_SOURCES = "refused_sources"
 
@@ -28,12 +28,12 @@ def replace_facts(
     """
     base = as_created(warehouse.latest(), drop_existing=drop_existing)
     with Scratch(warehouse.spark) as scratch:
-        kept = delivery.kept(scratch)
+        kept, writer = run_together(
+            warehouse.spark, lambda: delivery.kept(scratch), lambda: StarWriter(warehouse, base)
+        )
         refusals = warehouse.write(REFUSED_SOURCES, kept.refusals())
         accepted = kept.without(refusals.read(warehouse.spark))
-        written = write_replacement(
-            accepted.figures, accepted.sources, vocabulary, warehouse, base, scratch
-        )
+        written = write_replacement(accepted.figures, accepted.sources, vocabulary, writer, scratch)
     return warehouse.publish(written | {REFUSED_SOURCES: refusals}, base, job="load")
 
 
@@ -41,15 +41,14 @@ def write_replacement(
     figures: DataFrame,
     sources: DataFrame,
     vocabulary: DataFrame,
-    warehouse: TableStore,
-    base: Release,
+    writer: StarWriter,
     scratch: Scratch,
-) -> dict[str, StoredTable]:
+) -> Changes:
     """The eight tables with `figures` as the only facts of `sources`: verified, not yet published.
 
     Only the parts of the fact tables that hold those sources are rewritten.
     """
-    writer = StarWriter(warehouse, base)
+    base = writer.base
 
     def upsert_members() -> DataFrame:
         members = assign_members(figures, base, scratch)
@@ -69,7 +68,7 @@ def write_replacement(
         return parts, others
 
     members, numbered, (parts, neighbours) = run_together(
-        warehouse.spark,
+        base.spark,
         upsert_members,
         lambda: writer.numbered(figures, ["source_id", "first_seq"], scratch),
         find_neighbours,

@@ -32,7 +32,8 @@ class StarWriter:
     """
 
     def __init__(self, warehouse: TableStore, base: Release) -> None:
-        self._warehouse, self._base, self._spark = warehouse, base, warehouse.spark
+        self.base = base
+        self._warehouse, self._spark = warehouse, warehouse.spark
         self._extents = table_extents(base, TABLES)
         self._written: dict[Table, StoredTable] = {}
         self._row_rules: dict[Table, Observation] = {}
@@ -48,7 +49,7 @@ class StarWriter:
         """Upsert the assigned members into the five dimensions."""
 
         def write(dimension: Dimension) -> None:
-            rows = upsert_dimension(dimension, self._base[dimension.name], members, vocabulary)
+            rows = upsert_dimension(dimension, self.base[dimension.name], members, vocabulary)
             watched = self._watched(dimension, rows).select(*dimension.columns)
             self._written[dimension] = self._warehouse.write(dimension.name, watched)
 

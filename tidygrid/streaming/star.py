@@ -16,6 +16,7 @@ from tidygrid.operators.skew import join_evenly
 from tidygrid.operators.validation import REGION_RULE
 from tidygrid.plans.loading.create import as_created
 from tidygrid.plans.loading.replace import write_replacement
+from tidygrid.plans.loading.writer import StarWriter
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import STAGED_READINGS
 from tidygrid.sources.store import TableStore
@@ -56,8 +57,8 @@ def start_load_star(
             staged = sink.current(STAGED_READINGS).where(nearby)
             readings = join_evenly(staged, ready, ["source_id"], "semi")
             figures = scratch.keep(_last_figures(readings))
-            base = as_created(sink.base)
-            sink.written |= write_replacement(figures, ready, vocabulary, store, base, scratch)
+            writer = StarWriter(store, as_created(sink.base))
+            sink.written |= write_replacement(figures, ready, vocabulary, writer, scratch)
 
     return start_batches(feed.files, store, "star", handle, every=every)
 
