@@ -88,7 +88,6 @@ def test_held_out_documents_get_accurate_and_honest_probabilities(spark, sample_
     verdicts = apply_quality_rules(docs, fit_classifier(docs, labels.where(~held_out)))
     judged = verdicts.join(labels.where(held_out), "doc_id").where("NOT base_failed").toPandas()
     good, bad = judged[judged.wanted], judged[~judged.wanted]
-    print(good.kept.mean(), bad.kept.mean(), ((judged.probability - judged.wanted) ** 2).mean())
     assert good.kept.mean() >= 0.99
     assert bad.kept.mean() <= 0.05
     assert ((judged.probability - judged.wanted) ** 2).mean() < 0.01
