@@ -13,6 +13,7 @@ from tests.builders import rows_of, staged, write_tables
 from tests.stars import generated, star
 from tidygrid.model.star import FACT_GENERATION, TABLES
 from tidygrid.operators.ranges import HIGHEST, LOWEST, KeySample, near, range_start
+from tidygrid.plans.loading.create import create_warehouse
 from tidygrid.plans.loading.loads import load_staged_rows
 from tidygrid.plans.loading.merge import merge_staged_rows
 from tidygrid.plans.loading.parts import PART_ROWS_SETTING, part_rows
@@ -87,6 +88,11 @@ def test_extents_are_right_with_and_without_statistics(spark, tmp_path, statisti
     assert spark.conf.getAll == settings
 
 
+def test_newly_created_tables_have_no_extent(spark, tmp_path):
+    created = create_warehouse(spark, str(tmp_path))
+    assert set(footers.table_extents(created, TABLES).values()) == {(0, 0)}
+
+
 def test_the_default_number_of_parts_grows_with_the_facts(spark):
     assert [rows // part_rows(spark, rows) for rows in (0, 10**6, 10**12)] == [0, 125, 125_000]
 

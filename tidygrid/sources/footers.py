@@ -34,7 +34,8 @@ def table_extents(release: Release, tables: Sequence[Table]) -> dict[Table, Exte
             found = extent_rows(footer_session(release.spark), release, filled).collect()
         except (Py4JJavaError, PySparkException):
             found = extent_rows(release.spark, release, filled).collect()
-    by_name = {row.name: Extent(row.rows, row.highest_id or 0) for row in found}
+    # Footers without any row group give null, even for the count.
+    by_name = {row.name: Extent(row.rows or 0, row.highest_id or 0) for row in found}
     return {table: by_name.get(table.name, Extent()) for table in tables}
 
 
