@@ -121,14 +121,7 @@ def hot_data(tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "revision_history",
-        "edition_changes",
-        "duplicate_workbooks",
-        "unique_grain",
-        "sales_outliers",
-    ],
+    "name", ["revision_history", "edition_changes", "duplicate_workbooks", "sales_outliers"]
 )
 def test_queries_slice_a_hot_group_and_stay_exact(spark, configure, hot_data, name):
     configure(skew.GROUP_ROWS_SETTING, "60")
@@ -138,6 +131,15 @@ def test_queries_slice_a_hot_group_and_stay_exact(spark, configure, hot_data, na
     assert assert_matches_sql(result, query, hot_data) > 0
 
 
+def test_the_rows_of_a_hot_grain_are_named_through_a_salted_join(spark, configure, hot_data):
+    configure(skew.GROUP_ROWS_SETTING, "60")
+    configure(lookups.LOOKUP_BYTES_SETTING, "-1")
+    query = all_queries()["unique_grain"]
+    result = query(spark, hot_data)
+    assert "_salt" in result._jdf.queryExecution().optimizedPlan().toString()
+    assert assert_matches_sql(result, query, hot_data) > 1400
+
+
 @pytest.mark.parametrize("name", ["fact_full_refresh", "fact_merge", "warehouse_repair"])
 def test_jobs_stay_exact_when_their_hot_keys_are_split(spark, configure, hot_data, name):
     configure(skew.GROUP_ROWS_SETTING, "10")
@@ -158,6 +160,15 @@ def test_dimensions_beyond_a_broadcast_are_joined_with_salt(spark, configure, ho
     assert assert_matches_sql(result, query, hot_data) > 0
 
 
+def test_the_rows_of_a_hot_grain_are_named_through_a_salted_join(spark, configure, hot_data):
+    configure(skew.GROUP_ROWS_SETTING, "60")
+    configure(lookups.LOOKUP_BYTES_SETTING, "-1")
+    query = all_queries()["unique_grain"]
+    result = query(spark, hot_data)
+    assert "_salt" in result._jdf.queryExecution().optimizedPlan().toString()
+    assert assert_matches_sql(result, query, hot_data) > 1400
+
+
 def test_the_versions_of_a_hot_grain_travel_as_bits(spark, tmp_path, configure):
     configure(skew.GROUP_ROWS_SETTING, "100")
     revisions = [staged(seq, seq % 7) for seq in range(-3200, 3200)]
