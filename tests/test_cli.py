@@ -33,6 +33,10 @@ def test_files_become_a_warehouse_that_answers_queries_and_sql(spark, tmp_path,
     assert run("create", warehouse, "--drop-existing") == cli.DONE
     assert run("restore", tmp_path / "backup", warehouse) == cli.DONE
 
+    assert run("export", warehouse, tmp_path / "dump") == cli.DONE
+    assert run("import", tmp_path / "dump", warehouse) == cli.DONE
+    assert run("national", warehouse, f"jdbc:derby:memory:{tmp_path.name};create=true") == cli.DONE
+
     assert run("query", "renewable_share", warehouse, "--save", tmp_path / "share") == cli.DONE
     assert rows_of(spark.read.parquet(str(tmp_path / "share"))) == [(2020, True, 5, 1.0)]
     assert run("sql", warehouse, "SELECT zona_geografica FROM star_capacity") == cli.DONE

@@ -31,8 +31,11 @@ def import_dump(
     all jobs expect, and facts that name no source get that one. If the dump is cut off or a row
     does not fit its table, `IncompleteDump` is raised and the warehouse stays as it was.
     """
+    store = TableStore(spark, warehouse)
+    base = store.latest()
     with Scratch(spark) as scratch:
-        return _publish(Dump(spark, dump, _NAMES, scratch), TableStore(spark, warehouse), source_id)
+        written = _write_tables(Dump(spark, dump, _NAMES, scratch), store, source_id)
+    return store.publish(written, base, job="import")
 
 
 def sql_dump_exchange(
@@ -44,13 +47,15 @@ def sql_dump_exchange(
     """
     tables, dump = open_tables(spark, data), dump or new_folder(spark, "dump")
     export_dump(spark, tables, dump)
-    dumped = Dump(spark, dump, _NAMES, Scratch(spark))
-    copy = _publish(dumped, TableStore(spark, output))
+    dumped, store = Dump(spark, dump, _NAMES, Scratch(spark)), TableStore(spark, output)
+    written = _write_tables(dumped, store)
+    copy = {name: table.read(spark) for name, table in written.items()}
     before, after = map_together(
         spark, lambda each: fingerprints({name: each[name] for name in _NAMES}), [tables, copy]
     )
     if changed := [name for name in _NAMES if before[name] != after[name]]:
         raise IncompleteDump(f"The rows of {', '.join(changed)} have changed in {dump}.")
+    store.publish(written, job="import")
 
     texts = union_all(
         dumped.typed(table.name).selectExpr(
@@ -62,7 +67,9 @@ def sql_dump_exchange(
     return texts.join(contents, ["table_name", "row_id"])
 
 
-def _publish(dump: Dump, warehouse: TableStore, source_id: int | None = None) -> Release:
+def _write_tables(
+    dump: Dump, warehouse: TableStore, source_id: int | None = None
+) -> dict[str, StoredTable]:
     def write(table: Table) -> tuple[str, StoredTable]:
         rows = dump.typed(table.name).select("row.*", "fits")
         if source_id is not None:
@@ -76,8 +83,7 @@ def _publish(dump: Dump, warehouse: TableStore, source_id: int | None = None) ->
         folders = {WHOLE: folder for folder in written.parts.values()}
         return table.name, StoredTable(written.schema.toNullable(), folders)
 
-    base = warehouse.latest()
-    return warehouse.publish(dict(map_together(warehouse.spark, write, TABLES)), base, job="import")
+    return dict(map_together(warehouse.spark, write, TABLES))
 
 
 def _contents(table: Table, rows: DataFrame) -> DataFrame:
