@@ -40,7 +40,7 @@ def collapse_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     Each row is judged alone and nothing is shuffled, so ids may be null or shared and repeated rows
     give repeated results. Null and empty texts have no runs, and null stays null. No rows give no
     rows. Other columns pass through, one with the name of a result as `input_<name>`. A long text
-    is searched whole, which takes up to 600 bytes of memory for each of its words.
+    is searched whole, which takes 350 to 650 bytes of memory for each of its words.
     """
 
     def collapse(chunk: pa.RecordBatch) -> Columns:
