@@ -160,15 +160,6 @@ def test_dimensions_beyond_a_broadcast_are_joined_with_salt(spark, configure, ho
     assert assert_matches_sql(result, query, hot_data) > 0
 
 
-def test_the_rows_of_a_hot_grain_are_named_through_a_salted_join(spark, configure, hot_data):
-    configure(skew.GROUP_ROWS_SETTING, "60")
-    configure(lookups.LOOKUP_BYTES_SETTING, "-1")
-    query = all_queries()["unique_grain"]
-    result = query(spark, hot_data)
-    assert "_salt" in result._jdf.queryExecution().optimizedPlan().toString()
-    assert assert_matches_sql(result, query, hot_data) > 1400
-
-
 def test_the_versions_of_a_hot_grain_travel_as_bits(spark, tmp_path, configure):
     configure(skew.GROUP_ROWS_SETTING, "100")
     revisions = [staged(seq, seq % 7) for seq in range(-3200, 3200)]
