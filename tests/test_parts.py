@@ -3,6 +3,7 @@
 from bisect import bisect_right
 from collections import Counter
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from random import Random
 
@@ -12,7 +13,7 @@ import pytest
 from tests.builders import rows_of, staged, write_tables
 from tests.stars import generated, star
 from tidygrid.model.star import FACT_GENERATION, TABLES
-from tidygrid.operators.ranges import HIGHEST, LOWEST, KeySample, near, range_start
+from tidygrid.operators.ranges import HIGHEST, LOWEST, KeySample, cluster_starts, near, range_start
 from tidygrid.plans.loading.create import create_warehouse
 from tidygrid.plans.loading.loads import load_staged_rows
 from tidygrid.plans.loading.merge import merge_staged_rows
@@ -113,3 +114,17 @@ def test_a_filter_for_nearby_values_passes_all_of_them_and_little_else(spark):
         rows = spark.createDataFrame([(key,) for key in wanted], "id bigint")
         passed = spark.range(10_000).union(rows).distinct().where(near(rows, "id"))
         assert rows_of(passed) == rows_of(rows)
+
+
+@pytest.mark.parametrize("size", [1, 8, 9, 3000])
+def test_clusters_start_after_the_widest_gaps(spark, many_partitions, size):
+    keys = sorted(Random(size).sample(range(-(10**15), 10**15), size))
+    rows = spark.createDataFrame([(key,) for key in keys + keys[:1] * 5000], "id bigint")
+    widest = sorted(pairwise(keys), key=lambda gap: gap[0] - gap[1])[:7]
+    assert cluster_starts(rows, "id", 8) == sorted([keys[0], *(after for _, after in widest)])
+
+
+def test_late_and_extreme_keys_do_not_widen_the_filter_for_nearby_values(spark):
+    wanted = [*range(0, 9000, 450), *range(9500, 10_000)]
+    rows = spark.createDataFrame([(key,) for key in [LOWEST, *wanted, HIGHEST]], "id bigint")
+    assert rows_of(spark.range(10_000).where(near(rows, "id"))) == [(key,) for key in wanted]

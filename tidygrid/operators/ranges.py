@@ -8,9 +8,11 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidygrid.operators.skew import shuffle_tasks
+
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 _SAMPLES_PER_RANGE = 16
@@ -69,21 +71,48 @@ def literal_array(values: Sequence[int | float], kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
 
 
+def cluster_starts(rows: DataFrame, key: str, clusters: int) -> list[int]:
+    """Cut the values of an integer key at their widest gaps; returns the first of each cluster.
+
+    No other choice of as many intervals covers the values more tightly. Gaps are measured in slices
+    of the distinct values, so neither a hot key nor a dense range burdens one task.
+    """
+    values = rows.select(F.col(key).cast("bigint").alias("value")).distinct()
+    slices = max(2 * clusters, shuffle_tasks(rows))
+    shares = literal_array([step / slices for step in range(slices)], "double")
+    quantiles = values.agg(F.percentile_approx("value", shares, 100 * slices)).first()[0]
+    cuts = sorted(set(quantiles or ()))
+    if len(cuts) <= clusters:
+        return cuts
+
+    next_in_slice = F.lead("value").over(Window.partitionBy("slice").orderBy("value"))
+    next_cut = F.get(literal_array(cuts, "bigint"), F.col("slice") + 1)
+    after_gaps = (
+        values.withColumn("slice", range_number("value", cuts))
+        .withColumn("next", F.coalesce(next_in_slice, next_cut))
+        .where("next IS NOT NULL")
+        # A gap that overflows is the widest. Among equal gaps, a hash spreads the cuts out.
+        .orderBy(F.try_subtract("next", "value").desc_nulls_first(), F.xxhash64("next"))
+        .limit(clusters - 1)
+    )
+    return sorted([cuts[0], *(row["next"] for row in after_gaps.collect())])
+
+
 def near(rows: DataFrame, key: str, *others: str) -> Column:
     """A filter for the values that `rows` has in some integer or date columns, and few others.
 
-    It consists of a fixed number of boxes along the integer `key`, so Parquet can skip files and
-    pages by it before a join finds the exact matches. None of the columns may hold nulls.
+    It consists of a bounded number of boxes, one for each cluster of the integer `key`, so Parquet
+    can skip files and pages by it before a join finds the exact matches. A few late or outlying
+    keys get boxes of their own. None of the columns may hold nulls.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    if low is None:
+    starts = cluster_starts(rows, key, _BOXES)
+    if not starts:
         return F.lit(False)
     names = (key, *others)
-    slab = F.floor((F.col(key) - float(low)) * (_BOXES / (high - low + 1)))
     limits = (F.array(F.min(name), F.max(name)).alias(name) for name in names)
     boxes = (
         " AND ".join(_between(name, *box[name]) for name in names)
-        for box in rows.groupBy(slab).agg(*limits).collect()
+        for box in rows.groupBy(range_number(key, starts)).agg(*limits).collect()
     )
     return F.expr(" OR ".join(boxes))
 
