@@ -21,6 +21,7 @@ from tidygrid.streaming.runtime import read_stream
 from tidygrid.streaming.staged import (
     CURRENT_SALES,
     CURRENT_VALUES,
+    SEEN_ROWS,
     start_current_values,
     stream_current_values,
     stream_daily_intake,
@@ -120,6 +121,47 @@ def test_a_batch_reads_as_few_rows_after_twenty_batches_as_after_one(spark):
     assert before.count() == 120
 
 
+@pytest.fixture
+def after_batches(spark):
+    """The sink of the next batch, over a table that so many batches gave 100 rows each."""
+
+    def prepare(name, batches, *columns):
+        store = TableStore(spark)
+        rows = spark.range(0, 100 * batches, 1, batches).selectExpr(*columns)
+        store.publish({name: store.write(name, rows)})
+        return sink.BatchSink(store, "next")
+
+    return prepare
+
+
+def new_and_late(spark, batches):
+    """The next 100 ids, two repeats from earlier batches, and one id far beyond all others."""
+    ids = [*range(100 * batches, 100 * batches + 100), 50, 250, 2**56]
+    return spark.createDataFrame([(each,) for each in ids], "id bigint").coalesce(1)
+
+
+@pytest.mark.parametrize("batches", [4, 40])
+def test_the_intake_reads_only_the_blocks_around_late_rows(spark, after_batches, batches):
+    day = "DATE '2024-01-01'"
+    columns = (
+        *("id AS block", f"{day} AS staged_on", "'sales' AS subject"),
+        *("1L AS row_count", "0L AS invalid_rows", "0L AS zero_rows"),
+        *(f"{day} AS oldest_fecha", f"{day} AS newest_fecha"),
+    )
+    batch = after_batches(SEEN_ROWS.name, batches, *columns)
+    before, _ = batch.upsert(SEEN_ROWS, new_and_late(spark, batches).selectExpr(*columns))
+    assert metric_total(before, "Scan", "numOutputRows") == 2 * 100 + 103
+    assert rows_of(before, "block") == [(50,), (250,)]
+
+
+@pytest.mark.parametrize("batches", [4, 40])
+def test_repeats_are_found_without_reading_the_whole_quarantine(spark, after_batches, batches):
+    batch = after_batches("quarantine", batches, "id")
+    unseen = batch.unseen("quarantine", new_and_late(spark, batches), "id")
+    assert metric_total(unseen, "Scan parquet", "numOutputRows") == 2 * 100
+    assert rows_of(unseen, "count(*)", "min(id)") == [(101, 100 * batches)]
+
+
 def test_an_empty_file_in_a_watched_folder_is_quarantined_once(spark, tmp_path):
     folder = tmp_path / "landing" / "7"
     folder.mkdir(parents=True)

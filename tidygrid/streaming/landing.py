@@ -11,7 +11,6 @@ from tidygrid.model.inputs import FILE, GRAIN, POSITION
 from tidygrid.operators import union_all
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.operators.lookups import broadcast_if_small
-from tidygrid.operators.ranges import near
 from tidygrid.operators.readings import extract_readings, extraction_order
 from tidygrid.operators.validation import Rule, first_broken
 from tidygrid.session import map_together, run_together
@@ -77,8 +76,7 @@ def ingest_batch(
 
     def new_files() -> DataFrame:
         listed = scratch.keep(batch.drop("content").dropDuplicates(["file_seq"]))
-        known = sink.earlier(INGESTED_FILES, listed).where(near(listed, "file_seq"))
-        return scratch.keep(listed.join(known, "file_seq", "anti"))
+        return scratch.keep(sink.unseen(INGESTED_FILES, listed, "file_seq"))
 
     files, scanned = run_together(
         spark,

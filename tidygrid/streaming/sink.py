@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidygrid.operators.lookups import broadcast_if_small
@@ -54,6 +54,15 @@ class BatchSink:
         """A table without what this batch appended in a first attempt; empty if it is new."""
         return self._stored(name, like).without(self._label).read(self._store.spark)
 
+    def nearby(self, name: str, rows: DataFrame, *keys: str) -> Column:
+        """The filter `near` for a table. While that is new, there is nothing to skip."""
+        return near(rows, *keys) if keys and name in self.base else F.lit(True)
+
+    def unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose integer `key` no earlier batch has put into a table."""
+        known = self.earlier(name, rows).where(self.nearby(name, rows, key))
+        return rows.join(known, key, "anti")
+
     def current(self, name: str) -> DataFrame:
         """A table that this batch has written to, as it will be published."""
         return self.written[name].read(self._store.spark)
@@ -90,8 +99,7 @@ class BatchSink:
         self.append(table.name, table.settle(changes), table.settle, table.sorted_by)
         news = self.added(table.name)
         stored = self._stored(table.name, news).read(self._store.spark)
-        if table.sorted_by and table.name in self.base:
-            stored = stored.where(near(news, *table.sorted_by))
+        stored = stored.where(self.nearby(table.name, news, *table.sorted_by))
 
         # Hashes match null keys too. A row that they let in by chance is on both sides alike.
         key = F.xxhash64(*table.keys).alias("key")

@@ -18,6 +18,7 @@ from tidygrid.operators.validation import (
     valid_rows,
 )
 from tidygrid.session import run_together
+from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import Release, TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
 from tidygrid.streaming.runtime import read_stream, start_batches
@@ -40,14 +41,18 @@ def start_current_values(
 ) -> StreamingQuery:
     """Upsert valid rows into `current_values`; the others are appended to `invalid_rows`."""
 
+    def quarantine(batch: DataFrame, sink: BatchSink) -> None:
+        with Scratch(store.spark) as scratch:
+            refused = scratch.keep(invalid_rows(batch, vocabulary))
+            unseen = sink.unseen(INVALID_ROWS, refused, "row_seq")
+            sink.append(INVALID_ROWS, unseen, sorted_by=["row_seq"])
+
     def handle(batch: DataFrame, sink: BatchSink) -> None:
         changes = valid_rows(batch, vocabulary).select(*_VALUE_COLUMNS)
-        refused = invalid_rows(batch, vocabulary)
-        unseen = refused.join(sink.earlier(INVALID_ROWS, refused), "row_seq", "anti")
         run_together(
             store.spark,
             lambda: sink.upsert(CURRENT_VALUES, changes),
-            lambda: sink.append(INVALID_ROWS, unseen),
+            lambda: quarantine(batch, sink),
         )
 
     return start_batches(staged, store, CURRENT_VALUES.name, handle, every=every)

@@ -11,7 +11,6 @@ from tidygrid.operators import union_all
 from tidygrid.operators.dedupe import last_wins
 from tidygrid.operators.facts import star_rows
 from tidygrid.operators.layouts import absent_layouts
-from tidygrid.operators.ranges import near
 from tidygrid.operators.skew import join_evenly
 from tidygrid.operators.validation import REGION_RULE
 from tidygrid.plans.loading.create import as_created
@@ -44,7 +43,7 @@ def start_load_star(
         with Scratch(store.spark) as scratch:
             workbooks = numbered_batch(batch, feed, sink, scratch)
             landed = ingest_batch(workbooks, vocabulary, sink, scratch, [REGION_RULE])
-            nearby = near(landed, "source_id")
+            nearby = sink.nearby(INGESTED_FILES, landed, "source_id")
             faulty = sink.current(QUARANTINED_FILES).where(nearby)
             sound = sink.current(INGESTED_FILES).where(nearby).join(faulty, "file_seq", "anti")
             ready = scratch.keep(

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tidygrid.model.inputs import ANNOUNCED_FILES
 from tidygrid.operators import windows
 from tidygrid.operators.layouts import LAYOUT_NAMES
-from tidygrid.operators.ranges import near
 from tidygrid.operators.skew import join_evenly
 from tidygrid.sources import files
 from tidygrid.sources.scratch import Scratch
@@ -93,10 +92,10 @@ def start_announced_uploads(
             empty = files_without_bytes(folder, known, scratch).select("file_path", "content")
             news = seen.unionByName(with_problem(empty), allowMissingColumns=True)
             sink.append(UPLOAD_EVENTS, news)
-        history = earlier.withColumn("is_new", F.lit(False)).union(
-            sink.added(UPLOAD_EVENTS).withColumn("is_new", F.lit(True))
-        )
-        _note_uploads(_paired(history.withColumn("path", _below(folder))), sink)
+        new = sink.added(UPLOAD_EVENTS).withColumns({"path": _below(folder), "is_new": F.lit(True)})
+        old = earlier.withColumns({"path": _below(folder), "is_new": F.lit(False)})
+        related = join_evenly(old, new.select("path"), ["path"], "semi")
+        _note_uploads(_paired(new.unionByName(related)), sink)
 
     return start_batches(events, store, FAILED_UPLOADS.name, handle, every=every)
 
@@ -131,7 +130,7 @@ def _note_uploads(judged: DataFrame, sink: BatchSink) -> None:
     release = F.lit(sink.base.number + 1).alias("noted_in")
     sink.append(UPLOADS, judged.select(*_UPLOAD, release), sorted_by=["source_id"])
     news = sink.added(UPLOADS)
-    nearby = sink.current(UPLOADS).where(near(news, "source_id"))
+    nearby = sink.current(UPLOADS).where(sink.nearby(UPLOADS, news, "source_id"))
     logged = join_evenly(nearby, news.select("source_id").distinct(), ["source_id"], "semi")
     ever_failed = logged.where("problem IS NOT NULL").select("file_seq")
     notices = with_state(_newest(logged).drop("noted_in")).join(ever_failed, "file_seq", "semi")
