@@ -109,8 +109,7 @@ def assign_members(
 
     def match() -> tuple[DataFrame, int]:
         found = match_members(distinct_members(rows), tables, dimensions)
-        kept = scratch.keep(found.withColumns(extremes))
-        return kept, kept.count()
+        return scratch.keep_counted(found.withColumns(extremes))
 
     (matched, count), highest = run_together(
         rows.sparkSession, match, lambda: highest_ids(tables, dimensions)

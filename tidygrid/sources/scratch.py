@@ -7,7 +7,8 @@ Spark broadcast the small ones and shuffle the others.
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tidygrid.errors import MissingInput
 from tidygrid.session import is_local
@@ -51,6 +52,11 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """`keep`, and the number of rows, counted while they are written."""
+        seen = Observation()
+        return self.keep(rows.observe(seen, F.count(F.lit(1)).alias("rows"))), seen.get["rows"]
+
     def __enter__(self) -> "Scratch":
         return self
 
