@@ -22,7 +22,7 @@ from tidygrid.session import run_together
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import read_staged
 from tidygrid.sources.store import Release, StoredTable, TableStore
-from tidygrid.sources.tables import Data, Tables, open_tables, read_vocabulary
+from tidygrid.sources.tables import Data, Tables, open_tables, read_vocabulary, spread
 
 _ID_GRAIN = ("subject", "source_id", "id_date", "id_sistema", "id_item", "id_region")
 
@@ -36,25 +36,21 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
     """
     spark = warehouse.spark
     staged, vocabulary = read_staged(tables, checked=True), read_vocabulary(spark, tables)
+    valid = valid_rows(spread(staged, "source_id", "fecha"), vocabulary)
     base = as_created(warehouse.latest())
     with Scratch(spark) as scratch:
-        # Revisions are reduced once, and all later steps read only the last value of each grain.
-        current, quarantine, writer = run_together(
+        members, parts, quarantine, writer = run_together(
             spark,
-            lambda: scratch.keep(last_wins(valid_rows(staged, vocabulary))),
+            lambda: assign_members(valid, base, scratch),
+            lambda: FactParts.for_sources(base, valid),
             lambda: warehouse.write(INVALID_ROWS, invalid_rows(staged, vocabulary)),
             lambda: StarWriter(warehouse, base),
         )
-        members, parts = run_together(
-            spark,
-            lambda: assign_members(current, base, scratch),
-            lambda: FactParts.for_sources(base, current),
-        )
         touched = {fact.name: parts.touched(fact) for fact in FACTS}
         stored = all_facts(touched)
         incoming, _ = run_together(
             spark,
-            lambda: scratch.keep(_with_is_stored(resolve_keys(current, members), stored)),
+            lambda: scratch.keep(_with_is_stored(resolve_keys(valid, members), stored)),
             lambda: writer.write_dimensions(members, vocabulary),
         )
         unknown = incoming.where("NOT is_stored")
@@ -78,10 +74,10 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
 def _with_is_stored(resolved: DataFrame, stored: DataFrame) -> DataFrame:
     """The last incoming row for each combination of ids, and whether a stored fact has those ids.
 
-    Deduplicating on ids, not on names, also settles grains that differ only in spelling.
+    One shuffle settles revisions, grains that differ only in spelling, and what is stored already.
     """
     rows = resolved.unionByName(stored.select(*_ID_GRAIN), allowMissingColumns=True)
-    paired = last_wins(rows, "last_seq", _ID_GRAIN, is_stored=F.bool_or(F.isnull("last_seq")))
+    paired = last_wins(rows, keys=_ID_GRAIN, is_stored=F.bool_or(F.isnull("row_seq")))
     return paired.where("last_seq IS NOT NULL").drop("first_seq")
 
 
