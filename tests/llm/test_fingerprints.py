@@ -82,6 +82,20 @@ def test_fingerprints_equal_the_plain_sampler_in_blocks_of_any_size(monkeypatch,
     assert found == [plain_samples(text, 16) for text in texts]
 
 
+def test_a_recurring_text_is_sampled_once(monkeypatch):
+    sampled = []
+
+    def recording(texts, samples):
+        sampled.append(len(texts.bounds) - 1)
+        return signatures(texts, samples)
+
+    monkeypatch.setattr(fingerprints, "signatures", recording)
+    texts = ["A b", None, "c", "A b", "", "c"]
+    found = fingerprints.sample_once(pa.array(texts), 8).tolist()
+    assert found == [plain_samples((text or "").lower(), 8) for text in texts]
+    assert sampled == [3]
+
+
 def test_memory_does_not_grow_with_words_times_samples(monkeypatch):
     monkeypatch.setattr(fingerprints, "_DRAWS_PER_BLOCK", 2**18)
     texts = texts_of(pa.array([" ".join(map(hex, range(200_000)))]))

@@ -37,8 +37,7 @@ def with_fingerprints(
     columns = dict(columns or {"fingerprint": "text"})
 
     def fingerprint(chunk: pa.RecordBatch) -> Columns:
-        texts = texts_of(pa.concat_arrays([chunk[name] for name in columns.values()]))
-        drawn = signatures(Texts(texts.data.lower(), texts.bounds), samples)
+        drawn = sample_once(pa.concat_arrays([chunk[name] for name in columns.values()]), samples)
         return [[row.tobytes().hex() for row in part] for part in np.split(drawn, len(columns))]
 
     return annotate(docs, fingerprint, ", ".join(f"`{name}` string" for name in columns))
@@ -55,6 +54,13 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.size(agreeing) / F.size(starts)
 
 
+def sample_once(values: pa.Array, samples: int) -> np.ndarray:
+    """The `signatures` of the lower-cased values. One that recurs is sampled only once."""
+    encoded = values.fill_null("").dictionary_encode()
+    texts = texts_of(encoded.dictionary)
+    return signatures(Texts(texts.data.lower(), texts.bounds), samples)[encoded.indices.to_numpy()]
+
+
 def signatures(texts: Texts, samples: int) -> np.ndarray:
     """A row of 16-bit samples for each text."""
     rows, terms, weights, vocabulary = _weighted_terms(texts)
