@@ -19,9 +19,7 @@ from tidygrid.sources.tables import open_tables, read_vocabulary
 from tidygrid.streaming import landing, sink
 from tidygrid.streaming.runtime import read_stream
 from tidygrid.streaming.staged import (
-    CURRENT_SALES,
     CURRENT_VALUES,
-    SEEN_ROWS,
     start_current_values,
     stream_current_values,
     stream_daily_intake,
@@ -86,41 +84,18 @@ def test_each_workbook_is_ingested_once(run_bumpily, awkward_data):
 
 def test_a_batch_writes_only_its_own_rows_however_large_the_table(spark):
     store, written = TableStore(spark), []
-    table = sink.KeyedTable(
-        "highest", ("id",), lambda rows: rows.groupBy("id").agg(F.max("n").alias("n"))
-    )
+    table = sink.KeyedTable("highest", lambda rows: rows.groupBy("id").agg(F.max("n").alias("n")))
     for number in range(20):
         batch = sink.BatchSink(store, f"batch-{number}")
         changes = spark.range(5 * number, 5 * number + 10, 1, 1).withColumn("n", F.lit(number))
-        before, after = batch.upsert(table, changes)
+        batch.upsert(table, changes)
         stored = store.publish(batch.written, batch.base).stored(table.name)
         older = batch.base.stored(table.name).parts if number else ()
         written.append(stored.without(*older).read(spark).count())
     assert written == [10] * 16 + [85 + 10] + [10] * 3
-    assert rows_of(before) == [(key, 18) for key in range(95, 100)]
-    assert rows_of(after) == [(key, 19) for key in range(95, 105)]
     assert rows_of(table.read(store.latest())) == [(key, min(key // 5, 19)) for key in range(105)]
 
 
-def test_a_batch_reads_as_few_rows_after_twenty_batches_as_after_one(spark):
-    store, read = TableStore(spark), []
-    for number in range(20):
-        # All ten sources report a new year, and correct the one before.
-        changes = spark.range(120 * number, 120 * number + 240, 1, 1).selectExpr(
-            "id % 10 AS source_id",
-            "add_months(DATE '2000-01-01', int(id div 10)) AS fecha",
-            *("'SIC' AS sistema", "'Libre' AS tipo_cliente", "1 AS medida"),
-            *(f"{number} AS first_seq", f"{number} AS last_seq"),
-        )
-        batch = sink.BatchSink(store, f"batch-{number}")
-        before, _ = batch.upsert(CURRENT_SALES, changes)
-        store.publish(batch.written, batch.base)
-        if number in (1, 10, 15, 19):
-            read.append(metric_total(before, "Scan", "numOutputRows"))
-    assert read == [2 * 240] * 4
-    assert before.count() == 120
-
-
 @pytest.fixture
 def after_batches(spark):
     """The sink of the next batch, over a table that so many batches gave 100 rows each."""
@@ -140,20 +115,6 @@ def new_and_late(spark, batches):
     return spark.createDataFrame([(each,) for each in ids], "id bigint").coalesce(1)
 
 
-@pytest.mark.parametrize("batches", [4, 40])
-def test_the_intake_reads_only_the_blocks_around_late_rows(spark, after_batches, batches):
-    day = "DATE '2024-01-01'"
-    columns = (
-        *("id AS block", f"{day} AS staged_on", "'sales' AS subject"),
-        *("1L AS row_count", "0L AS invalid_rows", "0L AS zero_rows"),
-        *(f"{day} AS oldest_fecha", f"{day} AS newest_fecha"),
-    )
-    batch = after_batches(SEEN_ROWS.name, batches, *columns)
-    before, _ = batch.upsert(SEEN_ROWS, new_and_late(spark, batches).selectExpr(*columns))
-    assert metric_total(before, "Scan", "numOutputRows") == 2 * 100 + 103
-    assert rows_of(before, "block") == [(50,), (250,)]
-
-
 @pytest.mark.parametrize("batches", [4, 40])
 def test_repeats_are_found_without_reading_the_whole_quarantine(spark, after_batches, batches):
     batch = after_batches("quarantine", batches, "id")
@@ -175,14 +136,14 @@ def test_an_empty_file_in_a_watched_folder_is_quarantined_once(spark, tmp_path):
     ]
 
 
-def test_totals_stay_right_while_parts_are_merged(
+def test_values_stay_right_while_parts_are_merged(
     spark, run_bumpily, awkward_data, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(sink, "LOOSE_PARTS", 2)
     rows = awkward_tables()["staged_rows"]
-    result = run_bumpily(stream_sales_totals, "staged_rows", [rows[start::4] for start in range(4)])
-    assert assert_matches_sql(result, stream_sales_totals, awkward_data) > 0
-    assert len(open_tables(spark, tmp_path / "out").stored(CURRENT_SALES.name).parts) == 3
+    result = run_bumpily(stream_current_values, "staged_rows", [rows[at::4] for at in range(4)])
+    assert assert_matches_sql(result, stream_current_values, awkward_data) > 0
+    assert len(open_tables(spark, tmp_path / "out").stored(CURRENT_VALUES.name).parts) == 3
 
 
 def test_loads_can_read_what_the_ingest_staged(spark, tmp_path):

@@ -5,7 +5,7 @@ and a `stream_` function, which processes whatever has arrived in a folder and r
 Given an interval as `every`, either keeps running instead.
 
 Spark runs a batch again if the job stopped before noting it as done. Every batch here can run
-twice with the effect of once: appended rows replace the part that bears the batch's number, and
-upserts keep the greater version of each row. There are no watermarks, since a correction can come
-years late and must still count.
+twice with the effect of once: appended rows replace the part that bears the batch's number,
+upserts keep the greater version of each row, and a report notes the last batch that it has added.
+There are no watermarks, since a correction can come years late and must still count.
 """

@@ -187,7 +187,7 @@ def _latest_states(states: DataFrame) -> DataFrame:
     return states.groupBy("source_id").agg(newest.alias("state")).select("state.*")
 
 
-SOURCE_READINESS = KeyedTable("source_readiness", ("source_id",), _latest_states)
+SOURCE_READINESS = KeyedTable("source_readiness", _latest_states)
 
 
 def stream_source_ready(

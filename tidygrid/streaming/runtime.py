@@ -78,7 +78,7 @@ def start_batches(
     """
 
     def publish(batch: DataFrame, number: int) -> None:
-        sink = BatchSink(store, f"{job}-{number}")
+        sink = BatchSink(store, f"{job}-{number}", first=number == 0)
         handle(batch, sink)
         store.publish(sink.written, sink.base, job=job, batch=number)
 

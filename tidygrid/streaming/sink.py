@@ -1,4 +1,4 @@
-"""Replacing, appending to and upserting into published tables from one batch of a stream.
+"""Adding to, appending to and upserting into published tables from one batch of a stream.
 
 A batch writes only its own rows, as a new part of each table. Once `LOOSE_PARTS` parts of one
 generation have gathered they are merged into one of the next, so a row is rewritten only a few
@@ -13,7 +13,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidygrid.operators.lookups import broadcast_if_small
 from tidygrid.operators.ranges import near
 from tidygrid.sources.store import StoredTable, TableStore
 from tidygrid.sources.tables import Tables
@@ -27,14 +26,11 @@ Reduction = Callable[[DataFrame], DataFrame]
 class KeyedTable:
     """A table that batches upsert into. Until its parts are merged, several may hold the same key.
 
-    `settle` reduces rows to one for each of the `keys`, whatever their order and however often they
-    are repeated. `sorted_by` names keys that suit `near`, by which `upsert` finds earlier rows.
+    `settle` reduces rows to one for each key, whatever their order and however often they recur.
     """
 
     name: str
-    keys: tuple[str, ...]
     settle: Reduction
-    sorted_by: tuple[str, ...] = ()
 
     def read(self, tables: Tables) -> DataFrame:
         """The current row of every key."""
@@ -42,13 +38,17 @@ class KeyedTable:
 
 
 class BatchSink:
-    """Collects the tables that one batch writes on top of the current release, `base`."""
+    """Collects the tables that one batch writes on top of the current release, `base`.
 
-    def __init__(self, store: TableStore, label: str) -> None:
+    `first` says that the stream begins with this batch, and so has no state yet.
+    """
+
+    def __init__(self, store: TableStore, label: str, *, first: bool = False) -> None:
         self.base = store.latest()
         self.written: dict[str, StoredTable] = {}
         self._store = store
         self._label = label
+        self._first = first
 
     def earlier(self, name: str, like: DataFrame) -> DataFrame:
         """A table without what this batch appended in a first attempt; empty if it is new."""
@@ -71,8 +71,15 @@ class BatchSink:
         """The rows that this batch has appended to a table."""
         return self.written[name].only([self._label]).read(self._store.spark)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self.written[name] = self._store.write(name, rows)
+    def accumulate(self, name: str, differences: DataFrame, add_up: Reduction) -> None:
+        """Add what a stateful stream emits to a report, unless a first attempt has done so."""
+        stored = StoredTable(differences.schema) if self._first else self.base.stored(name)
+        if self._label in stored.parts:
+            # Spark saves the state of a batch only as its rows are consumed.
+            differences.write.format("noop").mode("append").save()
+        else:
+            report = add_up(differences.unionByName(stored.read(self._store.spark)))
+            self.written[name] = self._store.write(name, report, self._label)
 
     def append(
         self,
@@ -91,21 +98,9 @@ class BatchSink:
         own = rows.sortWithinPartitions(*sorted_by) if sorted_by else rows
         self.written[name] = self._store.write(name, own, self._label).over(earlier)
 
-    def upsert(self, table: KeyedTable, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Add changes to a table; return the rows of their keys as they were and as they are now.
-
-        The stored table is read only if the caller uses those rows.
-        """
-        self.append(table.name, table.settle(changes), table.settle, table.sorted_by)
-        news = self.added(table.name)
-        stored = self._stored(table.name, news).read(self._store.spark)
-        stored = stored.where(self.nearby(table.name, news, *table.sorted_by))
-
-        # Hashes match null keys too. A row that they let in by chance is on both sides alike.
-        key = F.xxhash64(*table.keys).alias("key")
-        wanted = broadcast_if_small(news.select(key))
-        before = stored.select("*", key).join(wanted, "key", "semi").drop("key")
-        return table.settle(before), table.settle(before.unionByName(news))
+    def upsert(self, table: KeyedTable, changes: DataFrame) -> None:
+        """Add changes to a table without reading it; `KeyedTable.read` lets the latest win."""
+        self.append(table.name, table.settle(changes), table.settle)
 
     def _merged(self, name: str, table: StoredTable, merge: Reduction) -> StoredTable:
         """A part's label has one '+' for each merge that it has been through."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,17 +23,13 @@ from tidygrid.sources.store import Release, TableStore
 from tidygrid.sources.tables import Folder, open_tables, read_vocabulary
 from tidygrid.streaming.runtime import read_stream, start_batches
 from tidygrid.streaming.sink import BatchSink, KeyedTable
+from tidygrid.streaming.state import first_arrivals, signed_changes
 
 SALES_TOTALS = "sales_totals"
 DAILY_INTAKE = "daily_intake"
 
 _VALUE_COLUMNS = (*GRAIN, "row_seq", "staged_at", "nivel_geografico", "medida")
-_SALE = ("source_id", "fecha", "sistema", "tipo_cliente")
-
-# Count in the daily intake: the rows that it takes.
-_INTAKE_COUNTS = {
-    "row_count": "true", "invalid_rows": "NOT valid", "zero_rows": "valid AND medida = 0"
-}
+_SALE = ("fecha", "sistema", "tipo_cliente")
 
 
 def start_current_values(
@@ -63,7 +59,7 @@ def _latest_values(rows: DataFrame) -> DataFrame:
     return latest.withColumnRenamed("last_seq", "row_seq").select(*_VALUE_COLUMNS)
 
 
-CURRENT_VALUES = KeyedTable("current_values", GRAIN, _latest_values)
+CURRENT_VALUES = KeyedTable("current_values", _latest_values)
 
 
 def start_sales_totals(
@@ -71,94 +67,72 @@ def start_sales_totals(
 ) -> StreamingQuery:
     """Keep `sales_totals`, the sales per month and client type, right through all corrections.
 
-    `current_sales` remembers what each grain contributes.
+    Keyed state remembers what each grain contributes, with one entry for each source and decade.
+    The calendar and the vocabulary bound an entry's size; monthly figures give it about a thousand.
     """
+    sales = valid_rows(staged.where(F.col("subject") == terms.SALES), vocabulary).selectExpr(
+        *("source_id", "year(fecha) div 10 AS decade", *_SALE),
+        *("medida", "row_seq AS first_seq", "row_seq AS last_seq"),
+    )
+    differences = signed_changes(sales, ["source_id", "decade"], _SALE).selectExpr(
+        "trunc(fecha, 'month') AS month_start",
+        "tipo_cliente",
+        "if(sign < 0, -medida, medida) AS gwh",
+        "sign AS grains",
+        "if(first_seq < last_seq, sign, 0) AS revised_grains",
+    )
 
     def handle(batch: DataFrame, sink: BatchSink) -> None:
-        changes = valid_rows(batch.where(F.col("subject") == terms.SALES), vocabulary).selectExpr(
-            *_SALE, "medida", "row_seq AS first_seq", "row_seq AS last_seq"
-        )
-        difference = _signed(*sink.upsert(CURRENT_SALES, changes)).selectExpr(
-            "trunc(fecha, 'month') AS month_start",
-            "tipo_cliente",
-            "sign * medida AS gwh",
-            "sign AS grains",
-            "if(first_seq < last_seq, sign, 0) AS revised_grains",
-        )
-        report = (
-            difference.unionByName(sink.earlier(SALES_TOTALS, difference))
-            .groupBy("month_start", "tipo_cliente")
-            .agg(
-                total("gwh").alias("gwh"),
-                F.sum("grains").alias("grains"),
-                F.sum("revised_grains").alias("revised_grains"),
-            )
-        )
-        sink.replace(SALES_TOTALS, report)
+        sink.accumulate(SALES_TOTALS, batch, _per_month)
 
-    return start_batches(staged, store, SALES_TOTALS, handle, every=every)
+    return start_batches(differences, store, SALES_TOTALS, handle, every=every)
 
 
-def _latest_sales(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_SALE).agg(
-        F.max_by("medida", "last_seq").alias("medida"),
-        F.min("first_seq").alias("first_seq"),
-        F.max("last_seq").alias("last_seq"),
+def _per_month(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month_start", "tipo_cliente").agg(
+        total("gwh").alias("gwh"),
+        F.sum("grains").alias("grains"),
+        F.sum("revised_grains").alias("revised_grains"),
     )
 
 
-CURRENT_SALES = KeyedTable("current_sales", _SALE, _latest_sales, ("source_id", "fecha"))
-
-
-def _signed(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows to take back from a report and rows to add to it, so that it is never recomputed."""
-    return before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-
-
 def start_daily_intake(
     staged: DataFrame, vocabulary: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_intake`: volume and quality per day of arrival and subject, each row once.
 
-    `seen_rows` remembers every row_seq for ever, as one bit in a block of 64. A repeat sets a bit
-    that is set already, and a flood of repeats is merged before the shuffle.
+    Keyed state remembers every row_seq for ever, since a repeat may come at any time.
     """
-
-    def handle(batch: DataFrame, sink: BatchSink) -> None:
-        bit = "shiftleft(1L, int(row_seq & 63))"
-        changes = (
-            checked_rows(batch, vocabulary)
-            .withColumn("valid", passes().eqNullSafe(True))
-            .selectExpr(
-                "shiftright(row_seq, 6) AS block",
-                "date(staged_at) AS staged_on",
-                "subject",
-                *(f"if({test}, {bit}, 0) AS {name}" for name, test in _INTAKE_COUNTS.items()),
-                "if(valid, fecha, NULL) AS oldest_fecha",
-                "if(valid, fecha, NULL) AS newest_fecha",
-            )
-        )
-        difference = (
-            _signed(*sink.upsert(SEEN_ROWS, changes))
-            .withColumns({name: F.expr(f"sign * bit_count({name})") for name in _INTAKE_COUNTS})
-            .drop("block", "sign")
+    counted = (
+        checked_rows(staged, vocabulary)
+        .withColumn("valid", passes().eqNullSafe(True))
+        .selectExpr(
+            "row_seq",
+            "date(staged_at) AS staged_on",
+            "subject",
+            "if(valid, fecha, NULL) AS valid_fecha",
+            "valid AND medida = 0 AS is_zero",
         )
-        days = difference.unionByName(sink.earlier(DAILY_INTAKE, difference))
-        sink.replace(DAILY_INTAKE, _per_day(days, F.sum))
-
-    return start_batches(staged, store, DAILY_INTAKE, handle, every=every)
-
-
-def _merged_blocks(blocks: DataFrame) -> DataFrame:
-    return _per_day(blocks, F.bit_or, "block")
+    )
+    differences = first_arrivals(counted, "row_seq").selectExpr(
+        "staged_on",
+        "subject",
+        "1L AS row_count",
+        "bigint(valid_fecha IS NULL) AS invalid_rows",
+        "bigint(is_zero) AS zero_rows",
+        "valid_fecha AS oldest_fecha",
+        "valid_fecha AS newest_fecha",
+    )
 
+    def handle(batch: DataFrame, sink: BatchSink) -> None:
+        sink.accumulate(DAILY_INTAKE, batch, _per_day)
 
-SEEN_ROWS = KeyedTable("seen_rows", ("block", "staged_on", "subject"), _merged_blocks, ("block",))
+    return start_batches(differences, store, DAILY_INTAKE, handle, every=every)
 
 
-def _per_day(rows: DataFrame, combine: Callable[[str], Column], *keys: str) -> DataFrame:
-    return rows.groupBy(*keys, "staged_on", "subject").agg(
-        *(combine(name).alias(name) for name in _INTAKE_COUNTS),
+def _per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("staged_on", "subject").agg(
+        *(F.sum(name).alias(name) for name in ("row_count", "invalid_rows", "zero_rows")),
         F.min("oldest_fecha").alias("oldest_fecha"),
         F.max("newest_fecha").alias("newest_fecha"),
     )

@@ -33,7 +33,7 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 # A row without a `problem` withdraws the notice of a file that was absent and has landed after all.
-FAILED_UPLOADS = KeyedTable("failed_uploads", ("file_seq",), _newest)
+FAILED_UPLOADS = KeyedTable("failed_uploads", _newest)
 
 
 def stream_failed_uploads(
