@@ -1,6 +1,7 @@
 """Backup, repair, dashboards and publishing to a database."""
 
 import shutil
+from datetime import date
 from uuid import uuid4
 
 import pytest
@@ -8,13 +9,17 @@ from py4j.protocol import Py4JJavaError
 
 from tests.builders import rows_of, write_tables
 from tests.stars import sold, star
-from tidygrid.errors import IncompleteBackup
+from tidygrid.errors import ConstraintViolation, IncompleteBackup
 from tidygrid.model.star import DIM_REGION, DIMENSIONS, FACT_SALES, TABLES
 from tidygrid.operators.facts import all_facts
 from tidygrid.plans.audits import integrity
 from tidygrid.plans.loading.create import as_created, create_warehouse, working_copy
 from tidygrid.plans.maintenance.backup import back_up, restore
-from tidygrid.plans.maintenance.consolidate import MERGED_MEMBERS, member_consolidation
+from tidygrid.plans.maintenance.consolidate import (
+    MERGED_MEMBERS,
+    consolidate_members,
+    member_consolidation,
+)
 from tidygrid.plans.maintenance.publish import (
     jdbc_catalog,
     open_database,
@@ -148,6 +153,26 @@ def test_a_second_repair_reports_no_old_faults(spark, awkward_data, tmp_path):
     assert rows_of(second) == rows_of(first.where("verdict = 'kept'")) != rows_of(first)
 
 
+TWIN_REGIONS = [(1, "Chile", None, "Biobío"), (2, "Chile", None, "BIOBIO")]
+
+
+def test_a_strict_publication_names_faulty_members_and_creates_nothing(spark, tmp_path):
+    dates = [(1, date(2020, 12, 31), 2020, 4, 13, "Diciembre")]
+    tables = open_tables(spark, write_tables(tmp_path, dim_region=TWIN_REGIONS, dim_date=dates))
+    target = open_database(spark, None)
+    with pytest.raises(ConstraintViolation, match="range of mes fails 1 .* unique key fails 1"):
+        publish_star(tables, target, strict=True)
+    assert not any(target.has_table(table.name) for table in TABLES)
+
+
+def test_consolidated_members_can_be_published_under_unique_natural_keys(spark, tmp_path):
+    warehouse = TableStore(spark, str(write_tables(tmp_path, dim_region=TWIN_REGIONS)))
+    target = open_database(spark, None)
+    publish_star(consolidate_members(warehouse), target, strict=True)
+    assert rows_of(read_published(target)[DIM_REGION.name]) == TWIN_REGIONS[:1]
+    assert not any(mirror.accepts_twins(target, dimension) for dimension in DIMENSIONS)
+
+
 def test_a_longer_name_can_be_published_over_an_earlier_publication(spark, tmp_path):
     url = f"jdbc:derby:memory:test_{uuid4().hex};create=true"
     for name in ("Ñuble", "ñ😀" * 200):

@@ -149,7 +149,7 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Bring the star schema in a relational database up to date."""
-    inventory = jdbc_publish(spark, options.warehouse, options.url, _login())
+    inventory = jdbc_publish(spark, options.warehouse, options.url, _login(), strict=options.strict)
     inventory.groupBy("table_name").sum("row_count").orderBy("table_name").show(truncate=False)
 
 
@@ -243,7 +243,10 @@ def _parser() -> ArgumentParser:
     command("export", _export, "warehouse", "dump")
     imports = command("import", _import, "dump", "warehouse")
     imports.add_argument("--source-id", type=int, default=0, help="for facts that name no source")
-    command("publish", _publish, "warehouse", "url")
+    publish = command("publish", _publish, "warehouse", "url")
+    publish.add_argument(
+        "--strict", action="store_true", help="let the database enforce unique natural keys too"
+    )
     national = command("national", _national, "warehouse", "url")
     national.add_argument("--output", help="where to publish the table uncounted_facts")
     unused = command("unused", _unused, "warehouse")
