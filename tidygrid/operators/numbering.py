@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidygrid.operators.lookups import broadcast_if_small
+from tidygrid.operators.ranges import literal_array
 from tidygrid.sources.scratch import Scratch
 
 SLICE = "_slice"
@@ -45,25 +45,33 @@ def number_rows(
     from. `order` must not have ties within a series. A caller that has counted the rows says so in
     `known_rows`, which spares a few thousand rows the trouble of being sliced.
     """
-    starts = F.create_map(*(F.lit(value) for entry in after.items() for value in entry))
-    start = starts[F.col(series)].cast("bigint")
     if known_rows is not None and known_rows <= FEW_ROWS:
+        start = _by_series(series, {value: F.lit(last) for value, last in after.items()})
         in_order = Window.partitionBy(series).orderBy(*order)
-        return rows.withColumn(name, start + F.row_number().over(in_order))
+        return rows.withColumn(name, start.cast("bigint") + F.row_number().over(in_order))
 
     sliced = sorted_slices(rows, [series, *order], scratch)
-    earlier = Window.partitionBy(series).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    shift = start + F.coalesce(F.sum("size").over(earlier), F.lit(0)) + 1 - F.col("first")
-    shifts = scratch.keep(
-        sliced.groupBy(series, SLICE)
-        .agg(F.count("*").alias("size"), F.min(SERIAL).alias("first"))
-        .select(series, SLICE, shift.alias("_shift"))
-    )
-    return (
-        sliced.join(broadcast_if_small(shifts), [series, SLICE])
-        .withColumn(name, F.col(SERIAL) + F.col("_shift"))
-        .select(*rows.columns, name)
-    )
+    shift = F.get(_by_series(series, _shifts(sliced, series, after)), F.col(SLICE))
+    return sliced.select(*rows.columns, (F.col(SERIAL) + shift).alias(name))
+
+
+def _shifts(sliced: DataFrame, series: str, after: Mapping[str, int]) -> dict[str, Column]:
+    """For each series, an array of what to add to `SERIAL` in each slice.
+
+    The rows are sorted by series, so at most one count per slice and one per series are collected.
+    """
+    counts = sliced.groupBy(SLICE, series).agg(F.count("*"), F.min(SERIAL)).collect()
+    slices = 1 + max((count[SLICE] for count in counts), default=0)
+    shifts, last = {value: [0] * slices for value in after}, dict(after)
+    for place, value, size, first in sorted(counts):
+        shifts[value][place] = last[value] + 1 - first
+        last[value] += size
+    return {value: literal_array(own, "bigint") for value, own in shifts.items()}
+
+
+def _by_series(series: str, constants: Mapping[str, Column]) -> Column:
+    entries = (each for value, constant in constants.items() for each in (F.lit(value), constant))
+    return F.create_map(*entries)[F.col(series)]
 
 
 def number_all(rows: DataFrame, name: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
