@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With a class loader for each session, tasks ask the driver about every name in generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     ARROW_BATCH_BYTES: str(4 * 2**20),
