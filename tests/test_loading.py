@@ -176,6 +176,21 @@ def test_facts_that_break_a_constraint_are_never_published(spark, tmp_path, monk
     assert warehouse.latest().number == 0
 
 
+def test_a_dimension_that_loses_a_member_is_never_published(spark, tmp_path, monkeypatch):
+    write = TableStore.write
+
+    def lose_dates(store, name, rows):
+        stored = write(store, name, rows)
+        return stored.only([]) if name == "dim_date" else stored
+
+    monkeypatch.setattr(TableStore, "write", lose_dates)
+    data = write_tables(tmp_path, staged_rows=[staged(1), staged(2, fecha=date(2021, 12, 31))])
+    warehouse = TableStore(spark)
+    with pytest.raises(ConstraintViolation, match="^every date has its member fails 2 times$"):
+        loads.load_staged_rows(open_tables(spark, data), warehouse)
+    assert warehouse.latest().number == 0
+
+
 def test_every_kind_of_constraint_is_verified(spark, tmp_path):
     regions = [
         (1, "Chile", None, "Maule"), (1, None, None, "x" * 101), (2, "CHILE", None, " maulé")

@@ -131,6 +131,30 @@ def assign_members(
     )
 
 
+def assigned_ids(dimension: Dimension, members: DataFrame) -> DataFrame:
+    """The id of each assigned member of a dimension, once, under the name of its id column."""
+    own = members.where(f"dimension = '{dimension.topic}' AND member = greatest")
+    return _sized_alone(own.selectExpr(f"member_id AS {dimension.id}"))
+
+
+def unwritten_members(members: DataFrame, tables: Tables) -> DataFrame:
+    """(rule, breaches) for each dimension that lacks the ids of some assigned members."""
+    present = union_all(
+        tables[each.name].selectExpr(f"'{each.topic}' AS dimension", f"{each.id} AS member_id")
+        for each in DIMENSIONS
+    )
+    return (
+        members.where("member = greatest")
+        .join(present, ["dimension", "member_id"], "anti")
+        .groupBy(F.format_string("every %s has its member", "dimension").alias("rule"))
+        .agg(F.count("*").alias("breaches"))
+    )
+
+
+def _sized_alone(lookup: DataFrame) -> DataFrame:
+    return lookup if is_small(lookup) else Scratch(lookup.sparkSession).keep(lookup)
+
+
 def resolve_keys(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Add id_date, id_sistema, id_item and id_region from matched or assigned members.
 
@@ -140,8 +164,7 @@ def resolve_keys(rows: DataFrame, members: DataFrame) -> DataFrame:
 
     def ids(dimensions: Sequence[Dimension], *columns: str) -> DataFrame:
         topics = [dimension.topic for dimension in dimensions]
-        lookup = members.where(F.col("dimension").isin(topics)).selectExpr(*columns)
-        return lookup if is_small(lookup) else Scratch(rows.sparkSession).keep(lookup)
+        return _sized_alone(members.where(F.col("dimension").isin(topics)).selectExpr(*columns))
 
     dates = ids([DIM_DATE], "try_cast(member AS DATE) AS fecha", "member_id AS id_date")
     systems = ids([DIM_SYSTEM], "member AS sistema", "member_id AS id_sistema")

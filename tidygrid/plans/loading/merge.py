@@ -48,16 +48,16 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
         )
         touched = {fact.name: parts.touched(fact) for fact in FACTS}
         stored = all_facts(touched)
-        incoming, _ = run_together(
+        (incoming, delivered), _ = run_together(
             spark,
-            lambda: scratch.keep(_with_is_stored(resolve_keys(valid, members), stored)),
+            lambda: scratch.keep_counted(_with_is_stored(resolve_keys(valid, members), stored)),
             lambda: writer.write_dimensions(members, vocabulary),
         )
         unknown = incoming.where("NOT is_stored")
         inserted, _ = run_together(
             spark,
             lambda: writer.numbered(unknown, ["last_seq"], scratch),
-            lambda: writer.plan_parts(parts, stored, unknown),
+            lambda: writer.plan_parts(parts, stored, unknown, delivered=delivered),
         )
 
         def rows_of(fact: Fact) -> DataFrame:
@@ -66,7 +66,8 @@ def merge_staged_rows(tables: Tables, warehouse: TableStore) -> Release:
             rows = overwrite(touched[fact.name], news, fact.unique_key, fact.attributes)
             return writer.clustered(fact, rows.unionByName(added))
 
-        changes = writer.finish(parts, rows_of) | {INVALID_ROWS: quarantine}
+        writer.write_facts(members, rows_of)
+        changes = writer.finish(parts) | {INVALID_ROWS: quarantine}
     spared = {fact.name: parts.spared_labels(fact) for fact in FACTS}
     return warehouse.publish(changes, base, job="merge", spared=spared)
 

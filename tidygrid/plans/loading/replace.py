@@ -1,5 +1,7 @@
 """The full load: every accepted source's facts are replaced, and all tables change at once."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from tidygrid.model.star import FACTS, Fact
@@ -28,12 +30,17 @@ def replace_facts(
     """
     base = as_created(warehouse.latest(), drop_existing=drop_existing)
     with Scratch(warehouse.spark) as scratch:
-        kept, writer = run_together(
-            warehouse.spark, lambda: delivery.kept(scratch), lambda: StarWriter(warehouse, base)
+        (rows, delivered), writer = run_together(
+            warehouse.spark,
+            lambda: scratch.keep_counted(delivery.rows),
+            lambda: StarWriter(warehouse, base),
         )
+        kept = replace(delivery, rows=rows)
         refusals = warehouse.write(REFUSED_SOURCES, kept.refusals())
         accepted = kept.without(refusals.read(warehouse.spark))
-        written = write_replacement(accepted.figures, accepted.sources, vocabulary, writer, scratch)
+        written = write_replacement(
+            accepted.figures, accepted.sources, vocabulary, writer, scratch, delivered
+        )
     return warehouse.publish(written | {REFUSED_SOURCES: refusals}, base, job="load")
 
 
@@ -43,18 +50,15 @@ def write_replacement(
     vocabulary: DataFrame,
     writer: StarWriter,
     scratch: Scratch,
+    delivered: int,
 ) -> Changes:
     """The eight tables with `figures` as the only facts of `sources`: verified, not yet published.
 
-    Only the parts of the fact tables that hold those sources are rewritten.
+    Only the parts of the fact tables that hold those sources are rewritten. Their size follows from
+    the stored facts and the number of rows that were `delivered`.
     """
     base = writer.base
 
-    def upsert_members() -> DataFrame:
-        members = assign_members(figures, base, scratch)
-        writer.write_dimensions(members, vocabulary)
-        return members
-
     def find_neighbours() -> tuple[FactParts, dict[str, DataFrame]]:
         replaced = sources.select("source_id")
         if any(base.stored(fact.name).parts for fact in FACTS):
@@ -64,12 +68,12 @@ def write_replacement(
             fact.name: join_evenly(parts.touched(fact), replaced, ["source_id"], "anti")
             for fact in FACTS
         }
-        writer.plan_parts(parts, figures, all_facts(others))
+        writer.plan_parts(parts, figures, all_facts(others), delivered=delivered)
         return parts, others
 
     members, numbered, (parts, neighbours) = run_together(
         base.spark,
-        upsert_members,
+        lambda: assign_members(figures, base, scratch),
         lambda: writer.numbered(figures, ["source_id", "first_seq"], scratch),
         find_neighbours,
     )
@@ -80,4 +84,9 @@ def write_replacement(
         added = table_form(fact, new_facts).select(*fact.columns)
         return added.unionByName(writer.clustered(fact, neighbours[fact.name]))
 
-    return writer.finish(parts, rows_of)
+    run_together(
+        base.spark,
+        lambda: writer.write_facts(members, rows_of),
+        lambda: writer.write_dimensions(members, vocabulary),
+    )
+    return writer.finish(parts)

@@ -1,7 +1,6 @@
 """Writing the eight tables of a load or a merge, and proving the rows that it adds sound."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidygrid.model.star import DIMENSIONS, FACTS, TABLES, Dimension, Fact, Table
 from tidygrid.operators import constraints, union_all
-from tidygrid.operators.members import upsert_dimension
+from tidygrid.operators.members import assigned_ids, unwritten_members, upsert_dimension
 from tidygrid.operators.numbering import number_rows
 from tidygrid.operators.ranges import KeySample, range_start
 from tidygrid.plans.loading.parts import FactParts, part_rows
@@ -24,11 +23,14 @@ _PART = "from_source"
 
 
 class StarWriter:
-    """One job's new version of the tables in `base`: first the dimensions, then the facts.
+    """One job's new version of the tables in `base`.
 
     Rules on single rows, foreign keys included, are counted while the rows are being written. Only
     the keys are read back. Older rows are not judged, because a fault that one source left behind
     must not block the others.
+
+    A new fact must point at assigned members, and each of those must be in its written dimension.
+    Proved in these two halves, the foreign keys let all eight tables be written at once.
     """
 
     def __init__(self, warehouse: TableStore, base: Release) -> None:
@@ -38,6 +40,7 @@ class StarWriter:
         self._written: dict[Table, StoredTable] = {}
         self._row_rules: dict[Table, Observation] = {}
         self._starts: dict[Fact, list[int]] = {}
+        self._breaches: list[Row] = []
 
     def numbered(self, rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
         """Add `fact_id`, counting on from the highest id of each subject's table."""
@@ -54,12 +57,18 @@ class StarWriter:
             self._written[dimension] = self._warehouse.write(dimension.name, watched)
 
         map_together(self._spark, write, DIMENSIONS)
+        written = {each.name: self._written[each].read(self._spark) for each in DIMENSIONS}
+        faults = self._repeated_keys(DIMENSIONS).union(unwritten_members(members, written))
+        self._breaches.extend(faults.collect())
+
+    def plan_parts(self, parts: FactParts, *rows: DataFrame, delivered: int) -> None:
+        """Choose the ranges of sources for the rows to be written, which have a `subject`.
 
-    def plan_parts(self, parts: FactParts, *rows: DataFrame) -> None:
-        """Choose the ranges of sources for the rows to be written, which have a `subject`."""
+        `delivered` is about how many rows came in. It only sets the size of the parts.
+        """
         owners = union_all(each.select("source_id", "subject") for each in rows)
         stored = sum(self._extents[fact].rows for fact in FACTS)
-        sample = KeySample.of(owners, part_rows(self._spark, max(stored, owners.count())))
+        sample = KeySample.of(owners, part_rows(self._spark, max(stored, delivered)))
         for fact in FACTS:
             self._starts[fact] = parts.new_starts(fact, sample.where("subject", fact.subject))
 
@@ -67,25 +76,26 @@ class StarWriter:
         """The rows of each part brought together. Spark shares a busy source out among tasks."""
         return self._with_part(fact, rows).hint("rebalance", _PART).drop(_PART)
 
-    def finish(self, parts: FactParts, rows_of: Callable[[Fact], DataFrame]) -> Changes:
-        """Write what replaces the touched parts, and return the eight whole tables to publish.
-
-        The rows must be sorted by source or `clustered`. If any new row, member or fact, breaks a
-        constraint, `ConstraintViolation` names all broken rules.
-        """
-        dimensions = {each.name: self._written[each].read(self._spark) for each in DIMENSIONS}
+    def write_facts(self, members: DataFrame, rows_of: Callable[[Fact], DataFrame]) -> None:
+        """Write what replaces the touched parts: rows that are sorted by source or `clustered`."""
+        ids = {dimension.name: assigned_ids(dimension, members) for dimension in DIMENSIONS}
 
-        def write(fact: Fact) -> list[Row]:
+        def write(fact: Fact) -> None:
             rows = rows_of(fact)
-            watched = self._watched(fact, constraints.with_link_flags(fact, rows, dimensions))
+            watched = self._watched(fact, constraints.with_link_flags(fact, rows, ids))
             labelled = self._with_part(fact, watched.select(*rows.columns))
             self._written[fact] = self._warehouse.write_parts(fact.name, labelled, _PART)
-            return self._repeated_keys([fact])
+            self._breaches.extend(self._repeated_keys([fact]).collect())
+
+        map_together(self._spark, write, FACTS)
 
-        steps = [partial(self._repeated_keys, DIMENSIONS), *(partial(write, f) for f in FACTS)]
-        repeats = run_together(self._spark, *steps)
+    def finish(self, parts: FactParts) -> Changes:
+        """The eight whole tables to publish, once dimensions and facts have been written.
+
+        If any new row breaks a constraint, `ConstraintViolation` names all broken rules.
+        """
         counted = (observed.get.items() for observed in self._row_rules.values())
-        constraints.require_none(chain(*repeats, *counted))
+        constraints.require_none(chain(self._breaches, *counted))
         return {each.name: self._written[each] for each in DIMENSIONS} | {
             fact.name: parts.completed(fact, self._written[fact]) for fact in FACTS
         }
@@ -93,9 +103,9 @@ class StarWriter:
     def _with_part(self, fact: Fact, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_PART, range_start("source_id", self._starts[fact]))
 
-    def _repeated_keys(self, tables: Sequence[Table]) -> list[Row]:
+    def _repeated_keys(self, tables: Sequence[Table]) -> DataFrame:
         added = {t: self._written[t].read(self._spark).where(self._is_new(t)) for t in tables}
-        return constraints.key_violations(constraints.repeated_keys(added)).collect()
+        return constraints.key_violations(constraints.repeated_keys(added))
 
     def _watched(self, table: Table, rows: DataFrame) -> DataFrame:
         self._row_rules[table] = Observation()

@@ -55,9 +55,9 @@ def start_load_star(
             )
             staged = sink.current(STAGED_READINGS).where(nearby)
             readings = join_evenly(staged, ready, ["source_id"], "semi")
-            figures = scratch.keep(_last_figures(readings))
+            figures, count = scratch.keep_counted(_last_figures(readings))
             writer = StarWriter(store, as_created(sink.base))
-            sink.written |= write_replacement(figures, ready, vocabulary, writer, scratch)
+            sink.written |= write_replacement(figures, ready, vocabulary, writer, scratch, count)
 
     return start_batches(feed.files, store, "star", handle, every=every)
 
