@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.errors import PythonException
 from tests.llm.corpora import bag, frame, hex_digest, odd_vectors, ranked, read_rows
 from tidygrid.llm import vector_codes
 from tidygrid.llm.queries import embedding_codes
-from tidygrid.llm.vector_codes import CellSearch, fit_quantiser
+from tidygrid.llm.vector_codes import CellSearch, Quantiser, fit_quantiser
 from tidygrid.operators.lookups import LOOKUP_BYTES_SETTING
 from tidygrid.operators.skew import GROUP_ROWS_SETTING
 
@@ -124,3 +125,31 @@ def test_vectors_that_are_too_long_for_the_codebooks_are_refused(spark):
     quantiser = fit_quantiser(frame(spark, [(1, [1.0] * 16, None)], "embeddings"))
     with pytest.raises(PythonException, match="up to 16 components"):
         quantiser.encode(frame(spark, [(1, [1.0] * 17, None)], "embeddings")).collect()
+
+
+@pytest.mark.parametrize("rows", [odd_vectors(), []], ids=["odd", "empty"])
+def test_saved_codebooks_give_the_same_codes(spark, tmp_path, rows):
+    vectors, path = frame(spark, rows, "embeddings"), str(tmp_path / "codebooks")
+    fitted = fit_quantiser(vectors, parts=4, entries=9, rounds=1, scale=100)
+    fitted.save(spark, path)
+    loaded = Quantiser.load(spark, path)
+    assert np.array_equal(loaded.codebooks, fitted.codebooks) and loaded.scale == 100
+    assert bag(loaded.encode(vectors), "code") == bag(fitted.encode(vectors), "code")
+
+
+def test_a_missing_code_decodes_to_null_and_a_foreign_one_is_refused(spark):
+    def decoded(*codes):
+        coded = spark.createDataFrame(pa.table({"code": pa.array(codes, pa.binary())})).coalesce(1)
+        quantiser = Quantiser(np.arange(4).reshape(2, 2, 1), scale=1)
+        return [row.decoded for row in quantiser.decode(coded).collect()]
+
+    assert decoded(None, b"\1\0", None, b"\0\1") == [None, [1.5, 2.5], None, [0.5, 3.5]]
+    assert decoded(None) == [None]
+    for foreign in ([b"\0", b"\0\0\0"], [b"\0\2"]):
+        with pytest.raises(PythonException, match="2 bytes, each below 2"):
+            decoded(*foreign)
+
+
+def test_empty_codebooks_say_why_they_cannot_be_searched():
+    with pytest.raises(ValueError, match="no usable vector"):
+        CellSearch(np.empty((0, 4), np.int64))

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidygrid.llm.arrays import (
@@ -40,6 +40,8 @@ class CellSearch:
 
     def __init__(self, codebook: np.ndarray) -> None:
         entries, width = codebook.shape
+        if not entries:
+            raise ValueError("The codebooks are empty, because no usable vector was there to fit.")
         flag_bytes = math.ceil(entries / 8)
         slots = max(MEMO_BYTES // (8 * width + flag_bytes), 1)
         self._codebook = codebook
@@ -99,7 +101,8 @@ class Quantiser:
 
         Nothing is shuffled, so ids may be null or shared and repeated rows give repeated results.
         Other columns pass through, one with the name of a result as `input_<name>`. A vector that
-        is longer than all that the codebooks were fitted to raises an error.
+        is longer than all that the codebooks were fitted to raises an error, as any vector does if
+        they were fitted to none.
         """
         searches: list[CellSearch] = []
 
@@ -112,16 +115,36 @@ class Quantiser:
         return annotate(usable(vectors), encode, "code binary, error bigint", dropped=["embedding"])
 
     def decode(self, coded: DataFrame) -> DataFrame:
-        """The rows that `encode` gave, with the vector that each code stands for as `decoded`."""
-        parts, _, width = self.codebooks.shape
+        """Every row, with the vector that its `code` stands for as `decoded`; null for null.
+
+        A code that these codebooks cannot have given raises an error.
+        """
+        parts, size, width = self.codebooks.shape
 
         def decode(chunk: pa.RecordBatch) -> Columns:
-            entries = np.frombuffer(texts_of(chunk["code"]).data, np.uint8).reshape(-1, parts)
-            middles = (self.codebooks[np.arange(parts), entries].ravel() + 0.5) / self.scale
-            return [pa.FixedSizeListArray.from_arrays(middles, parts * width)]
+            codes, given = texts_of(chunk["code"]), numbers_of(chunk["code"].is_valid())
+            entries = np.frombuffer(codes.data, np.uint8)
+            if (np.diff(codes.bounds) != parts * given).any() or (entries >= size).any():
+                raise ValueError(f"A code must have {parts} bytes, each below {size}.")
+            chosen = self.codebooks[np.arange(parts), entries.reshape(-1, parts)].ravel()
+            vectors = pa.FixedSizeListArray.from_arrays((chosen + 0.5) / self.scale, parts * width)
+            places = pa.array(np.cumsum(given) - 1, mask=~given)
+            return [vectors.cast(pa.list_(pa.float64())).take(places)]
 
         return annotate(coded, decode, "decoded array<double>")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the codebooks to a new Parquet folder. Stored codes are useless without them."""
+        shape, components = self.codebooks.shape, self.codebooks.ravel()
+        row = pa.table({"shape": [shape], "components": [components], "scale": [self.scale]})
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Quantiser":
+        """The quantiser that `save` wrote."""
+        (row,) = spark.read.parquet(path).take(2)
+        return cls(np.array(row.components, np.int64).reshape(row.shape), row.scale)
+
     def refined(self, vectors: DataFrame) -> "Quantiser":
         """Each entry moved to the mean of the parts nearest to it, rounded down; unused ones stay.
 
