@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import bag, frame, odd_docs, prose, read_rows
 from tidygrid.llm import gram_classifier
-from tidygrid.llm.gram_classifier import FEATURES, fit_classifier, gram_features, platt_scaling
+from tidygrid.llm.gram_classifier import (
+    FEATURES,
+    GramClassifier,
+    fit_classifier,
+    gram_features,
+    platt_scaling,
+    reliability,
+)
 from tidygrid.llm.quality_rules import Thresholds, apply_quality_rules, measure
 from tidygrid.llm.queries import quality_verdicts, read_table, read_texts
 from tidygrid.llm.texts import texts_of
@@ -128,3 +135,33 @@ def test_without_labels_of_both_kinds_the_hard_rules_decide_alone(spark, labels)
         (True, False, None, "failed"),
         (False, True, None, "fair"),
     }
+
+
+def test_a_saved_classifier_judges_a_stream_as_it_judged_a_table(spark, tmp_path, monkeypatch):
+    inbox, model, judged = (str(tmp_path / name) for name in ("inbox", "model", "judged"))
+    docs = frame(spark, odd_docs()).select("doc_id", "text")
+    docs.write.parquet(inbox)
+    classifier = GramClassifier(np.random.default_rng(0).normal(size=FEATURES), 0.25)
+    classifier.save(spark, model)
+
+    stream = spark.readStream.schema(docs.schema).parquet(inbox)
+    verdicts = apply_quality_rules(stream, GramClassifier.load(spark, model))
+    writer = verdicts.writeStream.trigger(availableNow=True)
+    writer.start(judged, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert bag(spark.read.parquet(judged)) == bag(apply_quality_rules(docs, classifier))
+
+    monkeypatch.setattr(gram_classifier, "_RECIPE", "other features")
+    with pytest.raises(ValueError, match="not other features"):
+        GramClassifier.load(spark, model)
+
+
+def test_reliability_sets_probabilities_against_labels_band_by_band(spark):
+    rows = [(1, 0.0), (2, 0.25), (2, 0.25), (3, 0.5), (4, 1.0), (5, None), (6, 0.9), (None, 0.1)]
+    scored = spark.createDataFrame(rows, "doc_id int, probability double")
+    labels = [(1, False), (2, True), (3, True), (3, False), (4, True), (5, True), (6, None)]
+    cluttered = scored.withColumn("label", F.lit("in the way"))
+    assert sorted(bag(reliability(cluttered, labelled(spark, labels), bands=2))) == [
+        pytest.approx((0, 3, 1 / 6, 2 / 3, 0.375)),
+        pytest.approx((0.5, 2, 0.75, 0.5, 0.125)),
+    ]
+    assert not bag(reliability(scored.limit(0), labelled(spark, labels)))

@@ -40,12 +40,17 @@ def one_of_each(docs: DataFrame, verdicts: DataFrame, chosen: str, scratch: Scra
     return kept.select("document.*")
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, label) of the rows without a null; the label is 1 if `wanted`, and else 0."""
+    return labels.selectExpr("bigint(doc_id) AS doc_id", "int(boolean(wanted)) AS label").dropna()
+
+
 def label_sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
     """(doc_id, label) for at most `limit` documents, chosen by hash; the label is 1 if `wanted`.
 
     Labels with a null are ignored, and contradicting ones count as unwanted.
     """
-    usable = labels.selectExpr("bigint(doc_id) AS doc_id", "int(boolean(wanted)) AS label").dropna()
+    usable = usable_labels(labels)
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1) / 2.0**63
     thinned = usable.where(lot * usable.count() < 2 * limit)
     return thinned.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(lot).limit(limit)

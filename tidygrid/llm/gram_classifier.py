@@ -15,13 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidygrid.llm.arrays import GOLDEN, lists_of, mix, offsets_of, run_edges
 from tidygrid.llm.chunks import Batches, Columns, annotate, map_batches, text_chunks
-from tidygrid.llm.corpus import ids_and_texts, label_sample
+from tidygrid.llm.corpus import ids_and_texts, label_sample, usable_labels
 from tidygrid.llm.texts import hash_words, slices, split_words, texts_of
 from tidygrid.sources.scratch import Scratch
 
@@ -31,6 +31,9 @@ WORD_GRAMS, CHARACTER_GRAMS = (1, 2), (3, 4)
 _BITS = 16
 FEATURES = 2 * 2**_BITS
 
+# Saved with the weights, which mean nothing under other features.
+_RECIPE = f"words {WORD_GRAMS}, characters {CHARACTER_GRAMS}, {_BITS} bits"
+
 _UNITS_AT_ONCE = 2**18
 _LABELS_PER_TASK = 500
 
@@ -58,6 +61,19 @@ class GramClassifier:
         """For each text, the probability that it is wanted."""
         return _sigmoid(self.log_odds(texts))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a new Parquet folder, so that later jobs judge alike."""
+        row = {"weights": [self.weights], "intercept": [self.intercept], "features": [_RECIPE]}
+        spark.createDataFrame(pa.table(row)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "GramClassifier":
+        """A saved classifier. One that was fitted to other features raises `ValueError`."""
+        (row,) = spark.read.parquet(path).take(2)
+        if row.features != _RECIPE:
+            raise ValueError(f"The classifier in {path} is for {row.features}, not {_RECIPE}.")
+        return cls(np.array(row.weights), row.intercept)
+
 
 def fit_classifier(
     docs: DataFrame, labels: DataFrame, max_labels: int = 4000, seed: int = 0
@@ -87,6 +103,35 @@ def fit_classifier(
         return _calibrated(_regression(sample.where("NOT held_out")), sample.where("held_out"))
 
 
+def reliability(scored: DataFrame, labels: DataFrame, bands: int = 10) -> DataFrame:
+    """Whether probabilities still hold, on all rows of `scored` whose `doc_id` has a label.
+
+    There is a row for each of `bands` equal ranges of `probability` that has any: its `lowest`
+    probability, its `documents`, the `expected` and the `observed` share of wanted ones, and their
+    mean squared error as `brier`. Where the two shares drift apart, it is time to fit again.
+
+    Labels count as in `fit_classifier`. Rows without an id or a probability are left out, repeated
+    rows count each time, other columns are ignored, and no rows give no rows.
+    """
+    chance = F.col("probability")
+    lowest = F.least(F.floor(chance * bands), F.lit(bands - 1)) / bands
+
+    # Summing by id first leaves a row per band of an id that very many rows share.
+    sums = (
+        scored.select(F.col("doc_id").cast("bigint"), chance)
+        .dropna()
+        .groupBy("doc_id", lowest.alias("lowest"))
+        .agg(F.count("*").alias("n"), F.sum(chance).alias("p"), F.sum(chance**2).alias("squares"))
+    )
+    known = usable_labels(labels).groupBy("doc_id").agg(F.min("label").alias("label"))
+    return sums.join(known, "doc_id").groupBy("lowest").agg(
+        F.expr("sum(n) AS documents"),
+        F.expr("sum(p) / sum(n) AS expected"),
+        F.expr("sum(n * label) / sum(n) AS observed"),
+        F.expr("sum(squares + label * (n - 2 * p)) / sum(n) AS brier"),
+    )
+
+
 def gram_features(column: pa.Array) -> Features:
     """The features of each text; null is empty. Case is kept, since shouting is a sign of junk."""
     texts = texts_of(column)
