@@ -3,7 +3,6 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from tidygrid.operators.skew import shuffle_tasks
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 _SAMPLES_PER_RANGE = 16
-_BOXES = 32
+_INTERVALS = 32
 
 
 @dataclass(frozen=True)
@@ -98,25 +97,15 @@ def cluster_starts(rows: DataFrame, key: str, clusters: int) -> list[int]:
     return sorted([cuts[0], *(row["next"] for row in after_gaps.collect())])
 
 
-def near(rows: DataFrame, key: str, *others: str) -> Column:
-    """A filter for the values that `rows` has in some integer or date columns, and few others.
+def near(rows: DataFrame, key: str) -> Column:
+    """A filter for the values that `rows` has in an integer column without nulls, and few others.
 
-    It consists of a bounded number of boxes, one for each cluster of the integer `key`, so Parquet
-    can skip files and pages by it before a join finds the exact matches. A few late or outlying
-    keys get boxes of their own. None of the columns may hold nulls.
+    It consists of a bounded number of intervals, one for each cluster of values, so Parquet can
+    skip files and pages by it before a join finds the exact matches. A few late or outlying keys
+    get intervals of their own.
     """
-    starts = cluster_starts(rows, key, _BOXES)
+    starts = cluster_starts(rows, key, _INTERVALS)
     if not starts:
         return F.lit(False)
-    names = (key, *others)
-    limits = (F.array(F.min(name), F.max(name)).alias(name) for name in names)
-    boxes = (
-        " AND ".join(_between(name, *box[name]) for name in names)
-        for box in rows.groupBy(range_number(key, starts)).agg(*limits).collect()
-    )
-    return F.expr(" OR ".join(boxes))
-
-
-def _between(name: str, *limits: int | date) -> str:
-    low, high = (f"DATE '{each}'" if isinstance(each, date) else f"{each}L" for each in limits)
-    return f"{name} >= {low} AND {name} <= {high}"
+    limits = rows.groupBy(range_number(key, starts)).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in limits))

@@ -54,9 +54,9 @@ class BatchSink:
         """A table without what this batch appended in a first attempt; empty if it is new."""
         return self._stored(name, like).without(self._label).read(self._store.spark)
 
-    def nearby(self, name: str, rows: DataFrame, *keys: str) -> Column:
+    def nearby(self, name: str, rows: DataFrame, key: str) -> Column:
         """The filter `near` for a table. While that is new, there is nothing to skip."""
-        return near(rows, *keys) if keys and name in self.base else F.lit(True)
+        return near(rows, key) if name in self.base else F.lit(True)
 
     def unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose integer `key` no earlier batch has put into a table."""
