@@ -105,6 +105,16 @@ def test_a_flood_of_one_figure_shrinks_before_the_shuffle(spark, monkeypatch):
     ]
 
 
+def test_a_task_holds_a_few_megabytes_before_it_combines_them(spark):
+    def weigh(held):
+        return pa.table({"size": [held.nbytes], "text": [""]})
+
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id AS size", "sha2(string(id), 256) AS text")
+    sizes = [size for (size,) in rows_of(state.combined(rows, weigh), "size")]
+    assert sum(sizes) > 200_000 * 64
+    assert max(sizes) < 6 * 2**20
+
+
 def test_a_repeated_batch_adds_nothing_and_a_new_stream_starts_from_nothing(spark):
     store, totals = TableStore(spark), []
     for number in (0, 0, 1, 1, 2, 0):

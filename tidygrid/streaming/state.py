@@ -21,8 +21,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # Executors need not have the package installed: these functions travel with the tasks.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds about this many rows before it combines them and passes them on.
+# A task holds about this many rows or bytes, whichever come first, before it combines them and
+# passes them on. Sorting and grouping them takes several times their size.
 COMBINED_ROWS = 2**19
+COMBINED_BYTES = 4 * 2**20
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
@@ -62,16 +64,17 @@ def signed_changes(rows: DataFrame, group: Sequence[str], keys: Sequence[str]) -
 
 
 def combined(rows: DataFrame, reduce: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """The rows after each task has reduced its own, a bounded number at a time."""
+    """The rows after each task has reduced its own, a bounded amount at a time."""
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, weight = [], 0, 0
         for batch in batches:
             held.append(batch)
             size += batch.num_rows
-            if size >= COMBINED_ROWS:
+            weight += batch.nbytes
+            if size >= COMBINED_ROWS or weight >= COMBINED_BYTES:
                 yield from reduce(pa.Table.from_batches(held)).to_batches()
-                held, size = [], 0
+                held, size, weight = [], 0, 0
         if size:
             yield from reduce(pa.Table.from_batches(held)).to_batches()
 
