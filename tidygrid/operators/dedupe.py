@@ -1,6 +1,6 @@
 """Last value wins: a figure that is reported again replaces the earlier one, never adds to it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from tidygrid.functions import ColumnOrName
 from tidygrid.functions.text import folded
 from tidygrid.model import terms
 from tidygrid.model.inputs import GRAIN
+from tidygrid.operators.sizing import tasks_for
 from tidygrid.operators.skew import crowded_groups, join_evenly
 
 CHANGE_KINDS = {
@@ -18,6 +19,9 @@ CHANGE_KINDS = {
     "unchanged": "old = new",
 }
 
+# What a staged row takes in the hash tables of one task, of which there are up to four.
+_HASHED_ROW_BYTES = 900
+
 
 def last_wins(
     rows: DataFrame, order: ColumnOrName = "row_seq", keys: Sequence[str] = GRAIN, **more: Column
@@ -42,9 +46,8 @@ def last_wins(
 def last_wins_counted(rows: DataFrame, scan: DataFrame) -> DataFrame:
     """`last_wins` by grain, with the number of distinct row_seq as `versions`.
 
-    Each row_seq is a bit in a block of 64, so a repeated row sets a bit that is set already. Most
-    rows are shuffled once, by source and date. Where those are crowded in the `scan` that the rows
-    come from, every task reduces them to blocks first, and the blocks spread over all tasks.
+    Each row_seq is a bit in a block of 64, so a repeated row sets a bit that is set already. The
+    blocks of a crowded grain spread over all tasks. For `scan`, see `reduce_grains`.
     """
 
     def counted(part: DataFrame) -> DataFrame:
@@ -55,12 +58,25 @@ def last_wins_counted(rows: DataFrame, scan: DataFrame) -> DataFrame:
         grains = last_wins(blocks, "last_seq", **totals)
         return grains.withColumn("first_seq", F.col("earliest")).drop("earliest")
 
-    keys = ["source_id", "fecha"]
     rows = rows.select(*GRAIN, "row_seq", "nivel_geografico", "medida")
-    crowded = crowded_groups(scan, keys)
+    return reduce_grains(rows, scan, counted)
+
+
+def reduce_grains(
+    rows: DataFrame, scan: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Aggregate by grain in tasks of bounded size, given the `scan` that the rows come from.
+
+    Most rows are shuffled once, by source and date, because grouping them in the scan would hold a
+    whole split in memory. Only where those are crowded does every task reduce its own rows first.
+    """
+    keys = ["source_id", "fecha"]
+    tasks = tasks_for(rows.sparkSession, scan.count(), _HASHED_ROW_BYTES)
+    crowded = crowded_groups(scan, keys, tasks)
     if crowded is None:
-        return counted(rows.repartition(*keys))
-    return counted(rows.where(~crowded).repartition(*keys)).union(counted(rows.where(crowded)))
+        return reduce(rows.repartition(tasks, *keys))
+    ordinary = rows.where(~crowded).repartition(tasks, *keys)
+    return reduce(ordinary).union(reduce(rows.where(crowded)))
 
 
 def overwrite(
