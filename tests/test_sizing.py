@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of, staged, write_tables
+from tests.builders import rows_of, sheet, staged, write_tables
 from tests.compare import assert_matches_sql
 from tidygrid.operators import sizing
+from tidygrid.plans.extraction.tidy import cleanse_cells
 from tidygrid.plans.staging.versions import dedup_last_wins
 
 
@@ -26,3 +27,12 @@ def test_versions_are_counted_in_tasks_of_bounded_size(spark, tmp_path, configur
     found = dedup_last_wins(spark, data)
     assert largest_task(found) < 150
     assert assert_matches_sql(found, dedup_last_wins, data) == 2000
+
+
+def test_the_cells_of_one_long_sheet_are_cleansed_in_bounded_tasks(spark, tmp_path, configure):
+    configure(sizing.TASK_BYTES_SETTING, "50000")
+    cells = sheet("generation", {no: [no] for no in range(1, 2001)})
+    data = write_tables(tmp_path, sheet_cells=cells * 2)
+    found = cleanse_cells(spark, data)
+    assert largest_task(found) < 150
+    assert assert_matches_sql(found, cleanse_cells, data) == 2000

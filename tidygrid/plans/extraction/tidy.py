@@ -27,7 +27,7 @@ from tidygrid.operators.readings import extract_readings, extraction_order
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import as_staged_rows
 from tidygrid.sources.store import TableStore
-from tidygrid.sources.tables import Data, open_tables, read_cells, read_vocabulary
+from tidygrid.sources.tables import Data, deal_cells, open_tables, read_cells, read_vocabulary
 
 REJECTED_COLUMNS = (*POSITION, "source_id", "layout", "fecha", "header", "cell_value", "reason")
 
@@ -110,7 +110,7 @@ def cleanse_cells(spark: SparkSession, data: Data) -> DataFrame:
     key = F.when(F.col("kind") == "text", folded("cell_value"))
     status = F.when(F.isnull("amount"), "not_numeric").otherwise(range_fault("amount"))
     return (
-        read_cells(open_tables(spark, data))
+        deal_cells(open_tables(spark, data)["sheet_cells"], "file_seq", "sheet_no", "row_no")
         .select(*POSITION, "kind", "cell_value")
         .distinct()
         .withColumns({"label_key": key, "number": number_text("kind", "cell_value")})
