@@ -1,12 +1,17 @@
 """More rows make more tasks, not larger ones, and pass through no more shuffles than needed."""
 
+import re
+from datetime import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import rows_of, sheet, staged, write_tables
 from tests.compare import assert_matches_sql
 from tidygrid.operators import sizing
-from tidygrid.plans.extraction.tidy import cleanse_cells
+from tidygrid.plans.extraction.tidy import cleanse_cells, stage_readings
 from tidygrid.plans.staging.versions import dedup_last_wins
+from tidygrid.sources.scratch import Scratch
 
 
 def largest_task(rows) -> int:
@@ -36,3 +41,39 @@ def test_the_cells_of_one_long_sheet_are_cleansed_in_bounded_tasks(spark, tmp_pa
     found = cleanse_cells(spark, data)
     assert largest_task(found) < 150
     assert assert_matches_sql(found, cleanse_cells, data) == 2000
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def kept_plans(monkeypatch) -> list[str]:
+    """The plans of all intermediate results that are written during a test."""
+    keep, plans = Scratch.keep, []
+
+    def note_and_keep(scratch, rows):
+        plans.append(plan_of(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", note_and_keep)
+    return plans
+
+
+def test_readings_are_extracted_and_dated_in_one_shuffle(spark, tmp_path, configure, kept_plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    grid = {2: ["Año", "Solar"], 3: [2020, 1], 4: [2021, 2]}
+    cells = [
+        cell | {"landed_at": datetime(2024, number, 10 - cell["row_no"])}
+        for number in (1, 2, 3)
+        for cell in sheet("generation", grid, file_seq=number)
+    ]
+    found = stage_readings(spark, write_tables(tmp_path, sheet_cells=cells))
+    assert rows_of(found, "row_seq", "staged_at") == [
+        (no + 1, datetime(2024, 1 + no // 2, 6)) for no in range(6)
+    ]
+    (plan,) = [plan for plan in kept_plans if "collect_set" in plan]
+    readings = plan[: plan.index("FileScan")]
+    assert len(re.findall("Exchange", readings)) == 1
+    assert "SortMergeJoin" not in plan

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidygrid.operators.ranges import literal_array
+from tidygrid.operators.sizing import tasks_for
 from tidygrid.sources.scratch import Scratch
 
 SLICE = "_slice"
@@ -13,6 +14,9 @@ SERIAL = "_serial"
 
 FEW_ROWS = 10_000
 
+# What a reading or a fact takes in a sort.
+SORTED_ROW_BYTES = 250
+
 
 def sorted_slices(
     rows: DataFrame, order: Sequence[str], scratch: Scratch, slices: int | None = None
@@ -43,14 +47,16 @@ def number_rows(
 
     `after` lists every value of the `series` column with the number that its count continues
     from. `order` must not have ties within a series. A caller that has counted the rows says so in
-    `known_rows`, which spares a few thousand rows the trouble of being sliced.
+    `known_rows`, which spares a few thousand rows the trouble of being sliced, and gives more of
+    them slices that can be sorted in memory.
     """
     if known_rows is not None and known_rows <= FEW_ROWS:
         start = _by_series(series, {value: F.lit(last) for value, last in after.items()})
         in_order = Window.partitionBy(series).orderBy(*order)
         return rows.withColumn(name, start.cast("bigint") + F.row_number().over(in_order))
 
-    sliced = sorted_slices(rows, [series, *order], scratch)
+    slices = known_rows and tasks_for(rows.sparkSession, known_rows, SORTED_ROW_BYTES)
+    sliced = sorted_slices(rows, [series, *order], scratch, slices)
     shift = F.get(_by_series(series, _shifts(sliced, series, after)), F.col(SLICE))
     return sliced.select(*rows.columns, (F.col(SERIAL) + shift).alias(name))
 
@@ -74,8 +80,14 @@ def _by_series(series: str, constants: Mapping[str, Column]) -> Column:
     return F.create_map(*entries)[F.col(series)]
 
 
-def number_all(rows: DataFrame, name: str, order: Sequence[str], scratch: Scratch) -> DataFrame:
+def number_all(
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str],
+    scratch: Scratch,
+    known_rows: int | None = None,
+) -> DataFrame:
     """`number_rows` with all rows in one series that starts at 1."""
     together = rows.withColumn("_series", F.lit("all"))
     options = {"series": "_series", "order": order, "after": {"all": 0}, "scratch": scratch}
-    return number_rows(together, name, **options).drop("_series")
+    return number_rows(together, name, known_rows=known_rows, **options).drop("_series")

@@ -6,7 +6,7 @@ from tidygrid.model.inputs import POSITION
 from tidygrid.operators.alignment import SHEET, realigned_readings, safe_moves, try_moves
 from tidygrid.operators.skew import join_evenly
 from tidygrid.sources.scratch import Scratch
-from tidygrid.sources.tables import Data, open_tables, read_cells, read_vocabulary
+from tidygrid.sources.tables import Data, open_tables, read_vocabulary, scan_cells
 
 
 def layout_recovery(spark: SparkSession, data: Data) -> DataFrame:
@@ -18,14 +18,14 @@ def layout_recovery(spark: SparkSession, data: Data) -> DataFrame:
     """
     tables = open_tables(spark, data)
     vocabulary = read_vocabulary(spark, tables)
-    return try_moves(read_cells(tables), vocabulary, Scratch(spark)).drop("moves")
+    return try_moves(scan_cells(tables), vocabulary, Scratch(spark)).drop("moves")
 
 
 def recovered_readings(spark: SparkSession, data: Data) -> DataFrame:
     """The readings of shifted sheets after realigning, at the positions where they were sent."""
     tables, scratch = open_tables(spark, data), Scratch(spark)
     vocabulary = read_vocabulary(spark, tables)
-    moves = scratch.keep(safe_moves(try_moves(read_cells(tables), vocabulary, scratch)))
+    moves = scratch.keep(safe_moves(try_moves(scan_cells(tables), vocabulary, scratch)))
     shifted = join_evenly(tables["sheet_cells"], moves, SHEET, "semi")
     return realigned_readings(shifted, moves, vocabulary).select(
         *POSITION, "source_id", "layout", "fecha", "sistema", "item", "region", "medida", "reason"

@@ -27,7 +27,14 @@ from tidygrid.operators.readings import extract_readings, extraction_order
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import as_staged_rows
 from tidygrid.sources.store import TableStore
-from tidygrid.sources.tables import Data, deal_cells, open_tables, read_cells, read_vocabulary
+from tidygrid.sources.tables import (
+    Data,
+    cell_tasks,
+    deal_cells,
+    open_tables,
+    read_cells,
+    read_vocabulary,
+)
 
 REJECTED_COLUMNS = (*POSITION, "source_id", "layout", "fecha", "header", "cell_value", "reason")
 
@@ -97,14 +104,31 @@ def stage_readings(spark: SparkSession, data: Data, output: str | None = None) -
     """
     tables = open_tables(spark, data)
     readings = extract_readings(read_cells(tables), read_vocabulary(spark, tables))
-    landed = tables["sheet_cells"].groupBy(*FILE).agg(F.min("landed_at").alias("staged_at"))
-    placed = readings.join(landed, list(FILE)).withColumn("place", extraction_order())
+    placed = _with_arrival(readings, tables["sheet_cells"]).withColumn("place", extraction_order())
     store = TableStore(spark, output)
     with Scratch(spark) as scratch:
         written = store.write("staged_rows", as_staged_rows(placed, scratch))
     return store.publish({"staged_rows": written}, job="stage readings")["staged_rows"]
 
 
+def _with_arrival(readings: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add `staged_at`, the time at which a reading's file landed.
+
+    The readings already lie by file_seq. A join on that alone neither shuffles nor sorts them.
+    """
+    owner = F.struct("source_id", "layout")
+    landed = (
+        cells.dropna(subset=list(FILE))
+        .groupBy(*FILE)
+        .agg(F.min("landed_at").alias("landed_at"))
+        .repartition(cell_tasks(cells), "file_seq")
+        .groupBy("file_seq")
+        .agg(F.map_from_entries(F.collect_list(F.struct(owner, "landed_at"))).alias("arrivals"))
+    )
+    joined = readings.where("source_id IS NOT NULL").join(landed.hint("shuffle_hash"), "file_seq")
+    return joined.withColumn("staged_at", F.try_element_at("arrivals", owner)).drop("arrivals")
+
+
 def cleanse_cells(spark: SparkSession, data: Data) -> DataFrame:
     """Every distinct cell read as label, measure, year and month, for new layouts to build on."""
     key = F.when(F.col("kind") == "text", folded("cell_value"))

@@ -13,7 +13,7 @@ from tidygrid.model.inputs import FILE
 from tidygrid.operators.layouts import LAYOUT_NAMES
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.store import TableStore
-from tidygrid.sources.tables import Data, open_tables, read_cells
+from tidygrid.sources.tables import Data, open_tables, scan_cells
 
 TRAINED_BEFORE = "2025-10-01"
 
@@ -32,7 +32,7 @@ def layout_classifier(
     The model is saved below the output, where the release's note `model` points to it, and the
     predictions come from the saved copy.
     """
-    files = Scratch(spark).keep(file_tokens(read_cells(open_tables(spark, data))))
+    files = Scratch(spark).keep(file_tokens(scan_cells(open_tables(spark, data))))
     early = F.col("landed_at") < F.lit(trained_before).cast("timestamp_ntz")
     teaches = (F.col("layout").isin(LAYOUT_NAMES) & early).eqNullSafe(True)
     if files.where(teaches).isEmpty():

@@ -31,4 +31,7 @@ def as_staged_rows(readings: DataFrame, scratch: Scratch) -> DataFrame:
         {"tecnologia": F.when(~is_sale, item), "tipo_cliente": F.when(is_sale, item)}
     )
     rows = named.select("place", *(name for name in STAGED_ROWS.names if name != "row_seq"))
-    return number_all(rows, "row_seq", ["source_id", "place"], scratch).select(*STAGED_ROWS.names)
+    # Sorting reads its input twice, and needs its size to cut slices that fit in memory.
+    rows, count = scratch.keep_counted(rows)
+    numbered = number_all(rows, "row_seq", ["source_id", "place"], scratch, count)
+    return numbered.select(*STAGED_ROWS.names)
