@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from tests.builders import rows_of, sheet, staged, write_tables
 from tests.compare import assert_matches_sql
 from tidygrid.operators import sizing
+from tidygrid.operators.facts import all_facts
 from tidygrid.plans.extraction.tidy import cleanse_cells, stage_readings
+from tidygrid.plans.loading import loads
+from tidygrid.plans.loading.create import working_copy
+from tidygrid.plans.loading.parts import PART_ROWS_SETTING
+from tidygrid.plans.loading.replace import replace_facts
 from tidygrid.plans.staging.versions import dedup_last_wins
 from tidygrid.sources.scratch import Scratch
+from tidygrid.sources.tables import open_tables, read_vocabulary
 
 
 def largest_task(rows) -> int:
@@ -77,3 +83,24 @@ def test_readings_are_extracted_and_dated_in_one_shuffle(spark, tmp_path, config
     readings = plan[: plan.index("FileScan")]
     assert len(re.findall("Exchange", readings)) == 1
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(("task_bytes", "sliced"), [(2**27, False), (500, True)])
+def test_new_facts_are_written_twice_only_if_a_part_overfills_a_task(
+    spark, awkward_data, configure, kept_plans, task_bytes, sliced
+):
+    configure(PART_ROWS_SETTING, "4")
+    tables, scratch = open_tables(spark, awkward_data), Scratch(spark)
+    delivery = loads.deliver_sheets(spark, tables, scratch)
+    configure(sizing.TASK_BYTES_SETTING, str(task_bytes))
+    warehouse = working_copy(spark, tables, None)
+    facts = all_facts(replace_facts(delivery, read_vocabulary(spark, tables), warehouse))
+    assert assert_matches_sql(facts, loads.reload_star, awkward_data) > 0
+    assert any("rangepartitioning" in plan for plan in kept_plans) == sliced
+
+
+def test_a_load_shuffles_cells_once_and_figures_once(spark, awkward_data, configure):
+    configure("spark.sql.files.maxPartitionBytes", "100")
+    delivery = loads.deliver_sheets(spark, open_tables(spark, awkward_data), Scratch(spark))
+    plan = plan_of(delivery.rows)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["subject", "file_seq"]

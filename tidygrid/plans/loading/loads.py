@@ -17,7 +17,15 @@ from tidygrid.plans.loading.replace import REFUSED_SOURCES, replace_facts
 from tidygrid.sources.scratch import Scratch
 from tidygrid.sources.staged import read_staged
 from tidygrid.sources.store import Release, TableStore
-from tidygrid.sources.tables import Data, Tables, open_tables, read_checked, read_vocabulary, spread
+from tidygrid.sources.tables import (
+    Data,
+    Tables,
+    deal_cells,
+    open_tables,
+    read_checked,
+    read_vocabulary,
+    spread,
+)
 from tidygrid.sources.workbooks import read_workbooks, write_cells
 
 
@@ -85,9 +93,9 @@ def _deliver_workbooks(
 def _placed(
     cells: DataFrame, vocabulary: DataFrame, scratch: Scratch, realign_sheets: bool
 ) -> DataFrame:
-    cells = spread(cells, "file_seq")
     if not realign_sheets:
-        return cells
+        return deal_cells(cells, "file_seq")
+    cells = spread(cells, "file_seq")
     return realign(cells, scratch.keep(safe_moves(try_moves(cells, vocabulary, scratch))))
 
 

@@ -59,7 +59,7 @@ def write_replacement(
     """
     base = writer.base
 
-    def find_neighbours() -> tuple[FactParts, dict[str, DataFrame]]:
+    def lay_out() -> tuple[FactParts, dict[str, DataFrame], DataFrame]:
         replaced = sources.select("source_id")
         if any(base.stored(fact.name).parts for fact in FACTS):
             replaced = scratch.keep(replaced)
@@ -69,20 +69,15 @@ def write_replacement(
             for fact in FACTS
         }
         writer.plan_parts(parts, figures, all_facts(others), delivered=delivered)
-        return parts, others
+        return parts, others, writer.numbered_by_source(figures, "first_seq", scratch)
 
-    members, numbered, (parts, neighbours) = run_together(
-        base.spark,
-        lambda: assign_members(figures, base, scratch),
-        lambda: writer.numbered(figures, ["source_id", "first_seq"], scratch),
-        find_neighbours,
+    members, (parts, neighbours, numbered) = run_together(
+        base.spark, lambda: assign_members(figures, base, scratch), lay_out
     )
     new_facts = resolve_keys(numbered, members)
 
     def rows_of(fact: Fact) -> DataFrame:
-        # Numbering has sorted the new facts by source, so they need no further shuffle.
-        added = table_form(fact, new_facts).select(*fact.columns)
-        return added.unionByName(writer.clustered(fact, neighbours[fact.name]))
+        return writer.with_neighbours(fact, table_form(fact, new_facts), neighbours[fact.name])
 
     run_together(
         base.spark,

@@ -1,16 +1,17 @@
 """Writing the eight tables of a load or a merge, and proving the rows that it adds sound."""
 
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import accumulate, chain
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
 
 from tidygrid.model.star import DIMENSIONS, FACTS, TABLES, Dimension, Fact, Table
 from tidygrid.operators import constraints, union_all
 from tidygrid.operators.members import assigned_ids, unwritten_members, upsert_dimension
-from tidygrid.operators.numbering import number_rows
-from tidygrid.operators.ranges import KeySample, range_start
+from tidygrid.operators.numbering import SORTED_ROW_BYTES, number_rows
+from tidygrid.operators.ranges import KeySample, literal_array, range_number, range_start
+from tidygrid.operators.sizing import task_rows, tasks_for
 from tidygrid.plans.loading.parts import FactParts, part_rows
 from tidygrid.session import map_together, run_together
 from tidygrid.sources.footers import table_extents
@@ -20,6 +21,7 @@ from tidygrid.sources.store import Release, StoredTable, TableStore
 Changes = dict[str, StoredTable]
 
 _PART = "from_source"
+_PART_NO = "_part_no"
 
 
 class StarWriter:
@@ -48,6 +50,32 @@ class StarWriter:
         options = {"series": "subject", "order": order, "after": after, "scratch": scratch}
         return number_rows(rows, "fact_id", **options)
 
+    def numbered_by_source(self, rows: DataFrame, place: str, scratch: Scratch) -> DataFrame:
+        """`numbered` by source and `place`, and laid out in the parts that have been planned.
+
+        Parts are ranges of sources, so their sizes tell at which id each begins, and one shuffle
+        serves both numbering and writing. If a source overfills a task, the rows are sliced.
+        """
+        order, sizes = ["source_id", place], self._part_sizes(rows)
+        if max(chain(*sizes.values())) > task_rows(self._spark, SORTED_ROW_BYTES):
+            return self.numbered(rows, order, scratch)
+
+        def number(fact: Fact) -> DataFrame:
+            def of_part(values: Sequence[int]) -> Column:
+                return F.get(literal_array(values, "bigint"), F.col(_PART_NO))
+
+            after = list(accumulate(sizes[fact], initial=self._extents[fact].highest_id))
+            in_part = F.row_number().over(Window.partitionBy(_PART_NO).orderBy(*order))
+            return (
+                rows.where(F.col("subject") == fact.subject)
+                .withColumn(_PART_NO, range_number("source_id", self._starts[fact]))
+                .repartition(tasks_for(self._spark, sum(sizes[fact]), SORTED_ROW_BYTES), _PART_NO)
+                .withColumn("fact_id", of_part(after) + in_part)
+                .withColumns({"subject": F.lit(fact.subject), _PART: of_part(self._starts[fact])})
+            )
+
+        return union_all(map(number, FACTS))
+
     def write_dimensions(self, members: DataFrame, vocabulary: DataFrame) -> None:
         """Upsert the assigned members into the five dimensions."""
 
@@ -76,6 +104,11 @@ class StarWriter:
         """The rows of each part brought together. Spark shares a busy source out among tasks."""
         return self._with_part(fact, rows).hint("rebalance", _PART).drop(_PART)
 
+    def with_neighbours(self, fact: Fact, added: DataFrame, stored: DataFrame) -> DataFrame:
+        """Facts that were `numbered_by_source`, and the stored ones that share their parts."""
+        neighbours = self._with_part(fact, stored).hint("rebalance", _PART)
+        return self._with_part(fact, added).select(*fact.columns, _PART).unionByName(neighbours)
+
     def write_facts(self, members: DataFrame, rows_of: Callable[[Fact], DataFrame]) -> None:
         """Write what replaces the touched parts: rows that are sorted by source or `clustered`."""
         ids = {dimension.name: assigned_ids(dimension, members) for dimension in DIMENSIONS}
@@ -100,7 +133,22 @@ class StarWriter:
             fact.name: parts.completed(fact, self._written[fact]) for fact in FACTS
         }
 
+    def _part_sizes(self, rows: DataFrame) -> dict[Fact, list[int]]:
+        numbers = (
+            F.when(F.col("subject") == fact.subject, range_number("source_id", starts))
+            for fact, starts in self._starts.items()
+        )
+        by_source = rows.groupBy("subject", "source_id").count()
+        by_part = by_source.groupBy("subject", F.coalesce(*numbers)).sum("count")
+        sizes = {(subject, no): size for subject, no, size in by_part.collect()}
+        return {
+            fact: [sizes.get((fact.subject, no), 0) for no in range(len(starts))]
+            for fact, starts in self._starts.items()
+        }
+
     def _with_part(self, fact: Fact, rows: DataFrame) -> DataFrame:
+        if _PART in rows.columns:
+            return rows
         return rows.withColumn(_PART, range_start("source_id", self._starts[fact]))
 
     def _repeated_keys(self, tables: Sequence[Table]) -> DataFrame:
