@@ -13,6 +13,7 @@ from tidygrid.operators.facts import all_facts
 from tidygrid.plans.extraction.tidy import cleanse_cells, stage_readings
 from tidygrid.plans.loading import loads
 from tidygrid.plans.loading.create import working_copy
+from tidygrid.plans.loading.delivery import Delivery
 from tidygrid.plans.loading.parts import PART_ROWS_SETTING
 from tidygrid.plans.loading.replace import replace_facts
 from tidygrid.plans.staging.versions import dedup_last_wins
@@ -99,6 +100,17 @@ def test_new_facts_are_written_twice_only_if_a_part_overfills_a_task(
     assert any("rangepartitioning" in plan for plan in kept_plans) == sliced
 
 
+def test_staged_rows_are_delivered_in_tasks_of_bounded_size(spark, tmp_path, configure):
+    configure(sizing.TASK_BYTES_SETTING, "90000")
+    rows = [staged(no, no, source_id=no // 2) for no in range(2000)] + [staged(-1, -1, source_id=0)]
+    tables = open_tables(spark, write_tables(tmp_path, staged_rows=rows))
+    found = Delivery.of_staged_rows(tables["staged_rows"], read_vocabulary(spark, tables)).rows
+    assert largest_task(found) < 100
+    assert rows_of(found, "first_seq", "medida", "detail") == [
+        (-1, -1, "medida"), *((no, no + 1, None) for no in range(0, 2000, 2))
+    ]
+
+
 def test_a_load_shuffles_cells_once_and_figures_once(spark, awkward_data, configure):
     configure("spark.sql.files.maxPartitionBytes", "100")
     delivery = loads.deliver_sheets(spark, open_tables(spark, awkward_data), Scratch(spark))

@@ -78,7 +78,8 @@ def _load(spark: SparkSession, options: Namespace) -> int:
             delivery = deliver_sheets(spark, tables, scratch, **reading).kept(scratch)
             summary = summarize_sheets(delivery)
             summary.orderBy(summary.status == "ok", "source_id").show(truncate=False)
-            return _report_refusals(delivery.refusals(), "A load would refuse some sources.")
+            refusals = delivery.refusals(scratch)
+            return _report_refusals(refusals, "A load would refuse some sources.")
     if options.input == "staged":
         warehouse = TableStore(spark, options.warehouse)
         release = load_staged_rows(tables, warehouse, drop_existing=options.drop_existing)

@@ -53,7 +53,10 @@ def distinct_members(rows: DataFrame) -> DataFrame:
 
     # All subjects but sales name the same items, so only that one is told apart.
     uses = rows.withColumn("subject", F.when(F.col("subject") == terms.SALES, terms.SALES))
-    return member_uses(uses.groupingSets(named, *chain(*named)).count())
+
+    # Sources share their dates and names, so few combinations are left to be taken apart.
+    combinations = uses.select(*chain(*named)).distinct()
+    return member_uses(combinations.groupingSets(named, *chain(*named)).count())
 
 
 def match_members(

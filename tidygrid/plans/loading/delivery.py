@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidygrid.functions.text import folded
 from tidygrid.model import terms
 from tidygrid.model.inputs import GRAIN
 from tidygrid.operators import union_all, validation
-from tidygrid.operators.dedupe import colliding_grains, last_wins
+from tidygrid.operators.dedupe import colliding_grains, last_wins, reduce_grains
 from tidygrid.operators.layouts import absent_layouts
 from tidygrid.operators.readings import extract_readings, extraction_order, is_receipt
 from tidygrid.operators.skew import join_evenly
@@ -63,8 +64,10 @@ class Delivery:
     def of_staged_rows(cls, staged: DataFrame, vocabulary: DataFrame) -> "Delivery":
         """Validate rows that are extracted already."""
         checked = validation.without_stray_regions(validation.checked_rows(staged, vocabulary))
-        figures = last_wins(
-            checked.withColumn("detail", validation.first_broken()), keys=[*GRAIN, "detail"]
+        figures = reduce_grains(
+            checked.withColumn("detail", validation.first_broken()),
+            staged,
+            lambda rows: last_wins(rows, keys=[*GRAIN, "detail"]),
         )
         reason, nothing = F.when(F.isnotnull("detail"), INVALID), F.lit(None).cast("string")
         judged = figures.withColumns({"reason": reason, "received": nothing})
@@ -97,9 +100,10 @@ class Delivery:
         ids = refused.select("source_id")
         return replace(self, rows=join_evenly(self.rows, ids, ["source_id"], "anti"))
 
-    def refusals(self) -> DataFrame:
+    def refusals(self, scratch: Scratch) -> DataFrame:
         """(source_id, reason, detail, cases) for everything that keeps a source from loading."""
-        collisions = colliding_grains(self.figures.where("reason IS NULL")).withColumns(
+        suspects = _with_rival_spellings(self.figures.where("reason IS NULL"), scratch)
+        collisions = colliding_grains(suspects).withColumns(
             {"reason": F.lit(CONFLICT), "detail": F.lit("colliding_grains")}
         )
         findings, finding = [self.rows, collisions], ("source_id", "reason", "detail")
@@ -118,6 +122,19 @@ class Delivery:
         )
 
 
+def _with_rival_spellings(figures: DataFrame, scratch: Scratch) -> DataFrame:
+    """The figures whose source spells their region in several ways. No others can collide."""
+    spelling = ["source_id", "region"]
+    regional = figures.where(F.col("subject") == terms.CAPACITY)
+    rivals = (
+        regional.select(*spelling)
+        .distinct()
+        .withColumn("ways", F.count("*").over(Window.partitionBy("source_id", folded("region"))))
+        .where("ways > 1")
+    )
+    return join_evenly(regional, scratch.keep(rivals.select(*spelling)), spelling, "semi")
+
+
 def _any_layout() -> Column:
     return F.coalesce("layout", F.lit("unknown"))
 

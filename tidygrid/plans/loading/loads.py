@@ -116,7 +116,7 @@ def dry_run(spark: SparkSession, data: Data) -> DataFrame:
 def load_refusals(spark: SparkSession, data: Data) -> DataFrame:
     """Every reason for which loading the sheets would refuse a source, conflicts included."""
     scratch = Scratch(spark)
-    return deliver_sheets(spark, open_tables(spark, data), scratch).kept(scratch).refusals()
+    return deliver_sheets(spark, open_tables(spark, data), scratch).kept(scratch).refusals(scratch)
 
 
 def load_star_fresh(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

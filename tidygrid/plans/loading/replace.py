@@ -36,7 +36,7 @@ def replace_facts(
             lambda: StarWriter(warehouse, base),
         )
         kept = replace(delivery, rows=rows)
-        refusals = warehouse.write(REFUSED_SOURCES, kept.refusals())
+        refusals = warehouse.write(REFUSED_SOURCES, kept.refusals(scratch))
         accepted = kept.without(refusals.read(warehouse.spark))
         written = write_replacement(
             accepted.figures, accepted.sources, vocabulary, writer, scratch, delivered
