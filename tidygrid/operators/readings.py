@@ -106,14 +106,13 @@ def measure_cells(
         "region": each(lambda it: it.region()).cast("string"),
         "nivel_geografico": each(lambda it: it.level).cast("string"),
     }
-    rows, is_data = sheet_rows(cells, layouts, receipts), f"role = '{DATA_ROW}'"
+    rows = sheet_rows(cells, layouts, receipts).withColumns(about_row)
+    # As a column or a filter, Spark would copy this choice and work out each role several times.
+    chosen = f"if(role = '{DATA_ROW}', cells, array())"
     if receipts:
-        with_receipt = f"if({is_data}, cells, array()) || if(opens_panel, array(NULL), array())"
-        rows = rows.withColumn("cells", F.expr(with_receipt))
-    else:
-        rows = rows.where(is_data)
+        chosen = f"if(opens_panel, {chosen} || array(NULL), {chosen})"
     return (
-        unpivot_rows(rows.withColumns(about_row))
+        unpivot_rows(rows, F.expr(chosen))
         .where(each(lambda it: it.is_measure()) | is_receipt())
         .select(
             *POSITION,

@@ -60,6 +60,6 @@ def opens_panel() -> Column:
     return F.row_number().over(Window.partitionBy(*PANEL).orderBy("row_no")) == 1
 
 
-def unpivot_rows(rows: DataFrame) -> DataFrame:
-    """One row per cell of gathered rows, with all that is known about its row."""
-    return rows.select("*", F.inline("cells"))
+def unpivot_rows(rows: DataFrame, cells: ColumnOrName = "cells") -> DataFrame:
+    """One row for each of the `cells` of gathered rows, with all that is known about its row."""
+    return rows.select("*", F.inline(cells))
